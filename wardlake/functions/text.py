@@ -1,8 +1,13 @@
 """Tests and normal forms for text columns."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ACCENTED = "".join(map(chr, range(ord("à"), ord("ž") + 1)))
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+
 
 def is_filled(column: str | Column) -> Column:
     """True for non-empty text; null for null, which filters treat as false."""
@@ -41,3 +46,19 @@ def parent_folder(path: str | Column) -> Column:
 def file_name(path: str | Column) -> Column:
     """The part of a path after its last slash."""
     return F.substring_index(path, "/", -1)
+
+
+def plain_words(column: str | Column) -> Column:
+    """The text's words in lower case, without Latin accents, separated by single spaces."""
+    unaccented = F.translate(F.lower(column), _ACCENTED, _UNACCENTED)
+    return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]+", " "))
+
+
+def without_note(column: str | Column) -> Column:
+    """A category without the free text that staff append after a dash or in brackets."""
+    return F.regexp_replace(column, r"(?s) (?:- |\().*", "")
+
+
+def category_term(column: str) -> Column:
+    """A category in the same spelling whatever its case, punctuation or appended note."""
+    return plain_words(without_note(column))

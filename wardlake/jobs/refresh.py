@@ -43,7 +43,7 @@ def refresh(
     if not set(skip) <= set(OPTIONAL_STAGES):
         raise ValueError(f"only {' and '.join(OPTIONAL_STAGES)} can be skipped")
     journal = Journal(warehouse, "refresh")
-    run = f"{len(journal.runs(_STARTED)) + 1:08d}"
+    run = journal.next_run(_STARTED)
     stages = [stage for stage in STAGES if stage not in skip]
     journal.record(run, _STARTED, clock=clock.isoformat(), strict=strict, stages=stages)
     return resume(warehouse, landing, stop_after=stop_after)

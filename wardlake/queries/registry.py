@@ -5,11 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.queries import analytics, audits, governance, layers, maintenance, steps, streams
+from wardlake.queries import (
+    analytics,
+    audits,
+    governance,
+    layers,
+    learning,
+    maintenance,
+    steps,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (layers, audits, maintenance, governance, analytics, streams, steps)
+_MODULES = (layers, audits, maintenance, governance, analytics, learning, streams, steps)
 
 
 def all_queries() -> dict[str, Query]:

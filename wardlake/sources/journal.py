@@ -32,6 +32,10 @@ class Journal:
         entries = files.glob(self.warehouse.spark, self._folder(), f"*/{step}.json")
         return [entry.partition("/")[0] for entry in entries]
 
+    def next_run(self, first_step: str) -> str:
+        """A name for a new run that sorts after all runs named this way."""
+        return f"{len(self.runs(first_step)) + 1:08d}"
+
     def _folder(self) -> str:
         return f"{self.warehouse.folder}/_journal/{self.job}"
 

@@ -21,14 +21,17 @@ QUARANTINE = Table("silver", "csv_admission_quarantine", _PER_STAY)
 CURRENT = Table("silver", "csv_admission_current", _PER_STAY)
 HISTORY = Table("silver", "csv_admission_history", _PER_STAY)
 MERGE_LOG = Table("silver", "csv_admission_merge_log")
+CATEGORY_MAP = Table("silver", "category_map")
 
 ADMISSIONS = Table("gold", "csv_admissions", _PER_STAY)
 METRICS = Table("gold", "csv_admission_metrics", _PER_TENANT)
 CHANGE_FEED = Table("gold", "csv_admission_changes")
 PATIENTS = Table("gold", "patients", _PER_TENANT)
 PERSONS = Table("gold", "patient_persons", _PER_TENANT)
+PATIENT_MATCHES = Table("gold", "patient_matches")
 PATIENT_SKETCHES = Table("gold", "monthly_patient_sketches")
 SEGMENT_PROFILES = Table("gold", "patient_segment_profiles")
+FORECAST = Table("gold", "admission_forecast")
 PSEUDONYMIZED = Table("gold", "pseudonymized_admissions", _PER_TENANT)
 EXPORT_MANIFEST = Table("gold", "export_manifest")
 
