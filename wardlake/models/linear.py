@@ -1,50 +1,59 @@
-"""What the linear models of stays share: their inputs, and how they are fitted."""
+"""What the linear models of stays share: their inputs, and how they are fitted.
 
-from collections.abc import Collection, Sequence
+A stay is described by `traits` such as `department=oncology`. Stays with the same traits are folded
+into one weighted example, and the vocabulary is small enough to solve the normal equations
+directly. Training therefore reads the stays once, however many there are.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.text import category_term, diagnosis_category
+from wardlake.functions.text import diagnosis_category, without_note
 from wardlake.functions.times import completed_years
 from wardlake.sources.frames import local_frame
+from wardlake.sources.scratch import materialize
 
-# Hashing fixes the model's size whatever text turns up, and lets it score values it never saw.
-HASHED_FEATURES = 2**15
+# The commonest traits get a coefficient. Rarer and unseen ones have no effect on a prediction.
+MAX_TRAITS = 1_000
 
-# A value has to be seen about this often before the model trusts its effect.
-_RIDGE_ROWS = 10.0
+# A trait has to be seen about this often before the model trusts its effect.
+_RIDGE_STAYS = 10.0
 
 
 def admission_inputs() -> dict[str, Column]:
-    """What is known of a stay when it begins. Text is categorical, and nulls say nothing."""
-    age = completed_years("date_of_birth", F.to_date("admit_datetime"))
+    """What is known of a stay when it begins."""
     return {
-        "in_tenant": F.col("tenant_id"),
-        "in_admit_type": category_term("admit_type"),
-        "in_department": category_term("department"),
-        "in_admit_category": diagnosis_category("admit_diagnosis_code"),
-        "in_age_decade": F.floor(age / 10).cast("string"),
+        "tenant": F.col("tenant_id"),
+        "admit_type": F.lower(without_note("admit_type")),
+        "department": F.lower(without_note("department")),
+        "admit_category": diagnosis_category("admit_diagnosis_code"),
+        "age_decade": F.floor(completed_years("date_of_birth", F.to_date("admit_datetime")) / 10),
     }
 
 
-def fit(
-    regression: LinearRegression | LogisticRegression,
-    examples: DataFrame,
-    inputs: Collection[str],
-    prior_labels: Sequence[float],
-) -> PipelineModel:
-    """Fit a ridge `regression` of the examples' `label` on their hashed `inputs`.
+def traits(inputs: Mapping[str, Column]) -> Column:
+    """The inputs as an array of `name=value`. A null input gives the bare name."""
+    return F.array(
+        *[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in inputs.items()]
+    )
+
+
+def fit(stays: DataFrame, family: str, prior_label: float) -> PipelineModel:
+    """Fit a ridge regression of the given `family` that predicts `label` from `traits`.
 
-    Each of `prior_labels` counts as one example without inputs. That keeps the model defined when
-    there are no examples, or only such of one outcome.
+    `prior_label` counts as one more example, so that there is a model even without any stays.
     """
-    prior = local_frame(examples.sparkSession, [(label,) for label in prior_labels], "label double")
-    rows = examples.select("label", *inputs).unionByName(prior, allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression.setParams(regParam=_RIDGE_ROWS / rows.count(), standardization=False, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(rows)
+    folded = stays.groupBy("traits").agg(F.avg("label").alias("label"), F.count("*").alias("stays"))
+    prior = local_frame(stays.sparkSession, [(["prior"], prior_label, 1)], folded.schema)
+    examples = materialize(folded.union(prior))
+    (stay_count,) = examples.agg(F.sum("stays")).first()
+    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="stays", regParam=_RIDGE_STAYS / stay_count, tol=1e-2
+    )
+    return Pipeline(stages=[vectorizer, regression]).fit(examples)

@@ -3,13 +3,11 @@
 from datetime import timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.text import category_term
+from wardlake.functions.text import without_note
 from wardlake.functions.times import hours_between
 from wardlake.models import linear
 from wardlake.operators.timeline import Timeline
@@ -21,10 +19,9 @@ LOOKBACK = timedelta(days=180)
 
 
 def discharges(valid: DataFrame) -> DataFrame:
-    """Every discharged stay with the model's inputs as of that moment, and if it was `readmitted`."""
-    inputs = _stay_inputs()
-    stays = valid.where(pathways.is_discharged()).withColumns(inputs)
-    stays = stays.select(*STAY_KEY, "discharge_datetime", *inputs)
+    """Every discharged stay with its `traits` as of that moment, and if it was `readmitted`."""
+    traits = linear.traits(_stay_inputs()).alias("traits")
+    stays = valid.where(pathways.is_discharged()).select(*STAY_KEY, "discharge_datetime", traits)
 
     # A discharge starts to count when it happens and stops when it leaves the lookback.
     discharge = F.col("discharge_datetime")
@@ -36,22 +33,20 @@ def discharges(valid: DataFrame) -> DataFrame:
     timeline = Timeline.fit(events, PATIENT_KEY, "time", tiebreak=["step", "admit_datetime"])
     counted = timeline.scan(events, before={"recent": (F.sum, F.col("step"))}).where("step = 1")
 
-    doublings = F.ceil(F.log2(F.coalesce("recent", F.lit(0)) + 1))
-    recent = F.least(doublings, F.lit(4)).cast("string").alias("in_recent_stays")
-    return pathways.with_readmitted(counted.select(*stays.columns, recent), valid)
+    history = linear.traits({"recent_stays": _doublings(F.coalesce("recent", F.lit(0)))})
+    described = counted.withColumn("traits", F.concat("traits", history)).select(*stays.columns)
+    return pathways.with_readmitted(described, valid)
 
 
 def train(labelled: DataFrame) -> PipelineModel:
     """Learn from `discharges` that are old enough for their outcome to be known."""
     examples = labelled.withColumn("label", F.col("readmitted").cast("double"))
-    inputs = [*_stay_inputs(), "in_recent_stays"]
-    return linear.fit(LogisticRegression(), examples, inputs, prior_labels=[0.0, 1.0])
+    return linear.fit(examples, "binomial", prior_label=0.5)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """The `risk` of each of the given `discharges`."""
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return model.transform(rows).select(*STAY_KEY, "readmitted", risk)
+    return model.transform(rows).select(*STAY_KEY, "readmitted", F.col("prediction").alias("risk"))
 
 
 def evaluate(predictions: DataFrame) -> dict[str, float | None]:
@@ -67,6 +62,11 @@ def _stay_inputs() -> dict[str, Column]:
     hours = hours_between(F.col("admit_datetime"), F.col("discharge_datetime"))
     return {
         **linear.admission_inputs(),
-        "in_disposition": category_term("discharge_disposition"),
-        "in_log_days": F.log1p(hours / 24),
+        "disposition": F.lower(without_note("discharge_disposition")),
+        "stay_days": _doublings(hours / 24),
     }
+
+
+def _doublings(amount: Column) -> Column:
+    """The classes 0, up to 1, up to 3, up to 7 and more, as 0 to 4."""
+    return F.least(F.ceil(F.log2(amount + 1)), F.lit(4))

@@ -5,28 +5,24 @@ predicts is therefore the typical length, which is the best guess under absolute
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.models import linear
 from wardlake.schemas import STAY_KEY
-from wardlake.sources.scratch import materialize
 
 _DAYS = "length_of_stay_days"
 
 
 def train(stays: DataFrame) -> PipelineModel:
     """Learn from those of the `stays` whose length is given and not negative."""
-    inputs = linear.admission_inputs()
-    examples = _timed(stays).withColumns({**inputs, "label": F.log1p(_DAYS)})
-    examples = materialize(examples.select("label", *inputs))
-    return linear.fit(LinearRegression(solver="l-bfgs"), examples, inputs, prior_labels=[1.0])
+    examples = _with_traits(_timed(stays)).withColumn("label", F.log1p(_DAYS))
+    return linear.fit(examples, "gaussian", prior_label=1.0)
 
 
 def predict(model: PipelineModel, stays: DataFrame) -> DataFrame:
     """Each stay's `predicted_days`, beside its `actual_days` if it has them."""
-    scored = model.transform(stays.withColumns(linear.admission_inputs()))
+    scored = model.transform(_with_traits(stays))
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")
     return scored.select(*STAY_KEY, F.col(_DAYS).alias("actual_days"), predicted)
 
@@ -42,5 +38,9 @@ def evaluate(predictions: DataFrame, training: DataFrame) -> dict[str, float | N
     return errors.first().asDict()
 
 
+def _with_traits(stays: DataFrame) -> DataFrame:
+    return stays.withColumn("traits", linear.traits(linear.admission_inputs()))
+
+
 def _timed(stays: DataFrame) -> DataFrame:
     return stays.where(F.col(_DAYS) >= 0)

@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node merges into the neighbour, or itself, with the least hash. The hash is new
-each time, so the graph shrinks by a constant factor whatever its shape: a chain of n nodes takes
-about log n steps, and components that are done drop out.
+In each step every node goes to its neighbour with the least hash, and from there to that one's,
+and merges into the lesser of the two. The hash is new each time, so the graph shrinks by a constant
+factor whatever its shape: a star takes one step and a chain of n nodes about log n. Components that
+are done drop out.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,13 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("node"))
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best")
-    )
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    both_ways = edges.toDF("node", "neighbour").union(edges.select("b", "a"))
+    choices = as_lookup(both_ways.groupBy("node").agg(F.min(ranked("neighbour")).alias("first")))
+    followed = choices.join(choices.toDF("via", "second"), F.col("first.node") == F.col("via"))
+    return followed.select("node", F.least("first", "second")["node"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
