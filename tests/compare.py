@@ -30,6 +30,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that `sql` gives on the snapshot."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that `sql` gives on the snapshot."""
     with connect(data_dir) as connection:

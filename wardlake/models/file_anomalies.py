@@ -2,16 +2,17 @@
 
 A delivery is a file in one load. Normal is the middle half of the tenant's deliveries, which bad
 ones cannot shift. The score is the distance from that range, in units that allow both for the
-tenant's own variation and for the chance variation of a short file.
+tenant's own variation and for the chance variation of a short file. A format that the tenant also
+used just before or after is a lasting switch, and normal too.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import trim_upper
-from wardlake.operators.joins import with_group_totals
+from wardlake.operators.joins import join_lookup, with_group_totals
 from wardlake.operators.rules import is_valid
 from wardlake.plans import audit, curation
 from wardlake.schemas import FILE_FIELDS
@@ -35,8 +36,7 @@ def score_deliveries(raw: DataFrame, clock: datetime, threshold: float = 3.5) ->
     profiles = _profiles(raw, clock)
     rows = F.col("row_count")
 
-    # On these scales, chance variation depends on the number of rows but not on the value.
-    scaled = {name: 2 * F.asin(F.sqrt(name)) for name in FAULT_SHARES + FORMAT_SHARES}
+    scaled = {name: _evened(F.col(name)) for name in FAULT_SHARES + FORMAT_SHARES}
     scaled["row_count"] = F.log(rows)
     quartiles = [
         F.percentile_approx(value, [0.25, 0.75]).alias(f"usual_{name}")
@@ -45,6 +45,9 @@ def score_deliveries(raw: DataFrame, clock: datetime, threshold: float = 3.5) ->
 
     def score(name: str) -> Column:
         low, high = F.col(f"usual_{name}")[0], F.col(f"usual_{name}")[1]
+        if name in FORMAT_SHARES:
+            neighbours = [f"previous_{name}", f"next_{name}"]
+            low, high = F.least(low, *neighbours), F.greatest(high, *neighbours)
         below = F.lit(0.0) if name in FAULT_SHARES else low - scaled[name]
         floor = _MIN_SIZE_DEVIATION if name == "row_count" else 0.0
         variance = ((high - low) / _QUARTILE_SPREAD) ** 2 + floor**2 + 1 / rows
@@ -53,7 +56,8 @@ def score_deliveries(raw: DataFrame, clock: datetime, threshold: float = 3.5) ->
     scores = {name: score(name) for name in scaled}
     worst = F.greatest(*scores.values())
     reasons = [F.when(value > threshold, name) for name, value in scores.items()]
-    return with_group_totals(profiles, ["tenant_id"], *quartiles).select(
+    compared = with_group_totals(profiles, ["tenant_id"], *quartiles)
+    return _with_neighbouring_formats(compared).select(
         *profiles.columns,
         worst.alias("anomaly_score"),
         (worst > threshold).alias("is_anomalous"),
@@ -61,6 +65,24 @@ def score_deliveries(raw: DataFrame, clock: datetime, threshold: float = 3.5) ->
     )
 
 
+def _evened(share: Column) -> Column:
+    """A share on the arcsine scale, where its chance variance is one over the number of rows."""
+    return 2 * F.asin(F.sqrt(share))
+
+
+def _with_neighbouring_formats(profiles: DataFrame) -> DataFrame:
+    """Add the format shares of the tenant's previous and next day with deliveries."""
+    dated = profiles.withColumn("day", F.to_date("ingest_ts"))
+    by_day = Window.partitionBy("tenant_id").orderBy("day")
+    neighbours = [
+        shift(_evened(F.avg(name))).over(by_day).alias(f"{side}_{name}")
+        for name in FORMAT_SHARES
+        for side, shift in (("previous", F.lag), ("next", F.lead))
+    ]
+    days = dated.groupBy("tenant_id", "day").agg(*neighbours)
+    return join_lookup(dated, days, ["tenant_id", "day"])
+
+
 def _profiles(raw: DataFrame, clock: datetime) -> DataFrame:
     admit = F.col("admit_datetime")
     traits = {

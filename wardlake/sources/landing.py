@@ -5,6 +5,7 @@ tenant comes from the folder that holds its file and never from what the file sa
 """
 
 import posixpath
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -121,15 +122,17 @@ class LandingArea:
 
     def _one_glob(self, feeds: Sequence[Feed]) -> str:
         """A single pattern for all folders, also those not created yet, as a stream needs it."""
-        folders = [files.qualify(self.spark, path) for path in self._locations(feeds)]
+        # Hadoop drops escapes when it expands braces, so special characters become wildcards.
+        # Whatever else they match is left out when rows are joined to their feeds.
+        paths = [files.qualify(self.spark, path) for path in self._locations(feeds)]
+        folders = sorted({re.sub(r"[\\*\[\]{},]", "?", path) for path in paths})
         if not folders:
             return self._empty_folder()
         parent = posixpath.commonprefix(folders).rpartition("/")[0]
         if not parent or parent.endswith(":/"):
             raise FeedError("one stream cannot read feeds on different file systems")
-        branches = [files.escape_glob(folder[len(parent) + 1 :]) for folder in folders]
-        choices = ",".join(branch.replace(",", r"\,") for branch in branches)
-        return f"{files.escape_glob(parent)}/{{{choices}}}"
+        branches = ",".join(folder.removeprefix(f"{parent}/") for folder in folders)
+        return f"{parent}/{{{branches}}}"
 
     def _stamp(
         self, scan: DataFrame, feeds: Sequence[Feed], payload: Sequence[str | Column]
