@@ -1,31 +1,15 @@
-"""Changing the conditions under which code runs, and looking at what Spark did."""
+"""Making jobs fail on purpose, and looking at what Spark did."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from wardlake.sources.warehouse import Table, Warehouse
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Run a block with other session settings."""
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def crash_at(table: Table) -> Iterator[None]:
     """Make writing `table` fail within the block, and expect the block to fail of that."""

@@ -35,6 +35,17 @@ def test_ingestion_reports_findings_and_rejects_nothing(warehouse, landing):
     )
 
 
+def test_many_small_files_are_packed_into_few_and_settings_are_restored(spark, warehouse, landing):
+    cores = spark.sparkContext.defaultParallelism
+    configure(warehouse, "north")
+    for number in range(80 * cores):
+        deliver(landing, f"north/{number}.txt", line())
+    before = spark.conf.getAll
+    assert ingest.write_raw(warehouse, landing, CLOCK) == 80 * cores
+    assert len(data_files(warehouse, tables.RAW)) <= cores + 1
+    assert spark.conf.getAll == before
+
+
 def test_ingestion_fails_before_writing_without_feeds_or_when_strict(warehouse, landing):
     deliver(landing, "north/a.txt", line())
     deliver(landing, "south/a.csv", line())
@@ -74,9 +85,9 @@ def test_a_refresh_that_crashes_at_every_write_ends_like_an_unbroken_one(warehou
 
     with crash_at(tables.RAW):
         refresh.refresh(warehouse, landing, clock, skip=TABLES_ONLY)
-    for table in (tables.VALID, tables.QUARANTINE, tables.ADMISSIONS):
-        with crash_at(table):
-            refresh.resume(warehouse, landing)
+    for stage in ("valid", "quarantine", "admissions"):
+        with crash_at(refresh.TABLE_STAGES[stage]):
+            refresh.resume(warehouse, landing, stop_after=stage)
         assert_same_rows(warehouse.read(tables.ADMISSIONS), old_gold)
     ingested = data_files(warehouse, tables.RAW)
     with crash_at(tables.METRICS):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.harness import physical_plan, settings
+from tests.harness import physical_plan
 from wardlake.operators import edit_distance, heavy_keys
 from wardlake.operators.components import connected_components
 from wardlake.operators.joins import as_lookup, join_null_safe
@@ -19,6 +19,7 @@ from wardlake.operators.rules import Rule
 from wardlake.operators.sampling import stratified_sample
 from wardlake.operators.similar_sets import similar_sets
 from wardlake.operators.timeline import Timeline, nearest_event
+from wardlake.session import overridden
 from wardlake.sources.frames import local_frame
 
 START = datetime(2024, 3, 9)
@@ -92,7 +93,7 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, tiny_cluster):
+    with overridden(spark, tiny_cluster):
         small = join_null_safe(rows, as_lookup(totals), ["key"])
         large = join_null_safe(rows, as_lookup(totals, max_bytes=1_000), ["key"])
         assert_same_rows(small, large)

@@ -127,6 +127,14 @@ def test_attached_files_are_never_written(spark, tmp_path, warehouse):
     assert_same_rows(spark.read.parquet(path), spark.range(2))
 
 
+def test_somebody_elses_table_of_the_same_name_is_not_dropped(spark, warehouse):
+    warehouse.create_layer(tables.VALID.layer)
+    spark.range(2).write.saveAsTable(warehouse.name(tables.VALID))
+    with pytest.raises(ValueError, match="belongs to the catalog"):
+        warehouse.replace(tables.VALID, spark.range(5))
+    assert spark.table(warehouse.name(tables.VALID)).count() == 2
+
+
 def test_a_namespace_cannot_reach_outside_its_folder(spark, tmp_path):
     with pytest.raises(ValueError):
         Warehouse(spark, str(tmp_path), "../other")

@@ -9,10 +9,12 @@ from tests.builders import configure, deliver, line, raw_frame, raw_row
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.harness import crash_at
 from wardlake import tables
+from wardlake.jobs import curate, publish
 from wardlake.queries import streams
 from wardlake.queries.expected import expected_sql
 from wardlake.queries.snapshot import CLOCK, Snapshot
 from wardlake.sources.landing import FeedError
+from wardlake.sources.warehouse import LayoutError
 from wardlake.streaming import layers, monitors
 from wardlake.streaming.runner import finish
 
@@ -71,6 +73,19 @@ def test_random_order_and_a_crash_change_nothing(spark, warehouse, odd_dir, feed
         assert_matches_sql(warehouse.read(table), expected_sql(query), odd_dir)
 
 
+def test_curation_takes_over_batch_tables_and_publishing_refuses_to(spark, warehouse, feed):
+    stored = [raw_row(), raw_row(mrn="M2", gender="X"), raw_row(mrn="M3", gender="X")]
+    warehouse.replace(tables.RAW, raw_frame(spark, *stored))
+    curate.curate(warehouse, CLOCK, audit=False)
+    publish.write_gold(warehouse)
+
+    feed(layers.curate_rows, raw_frame(spark, raw_row(mrn="M2", source_path="north/batch_2.txt")))
+    assert_same_rows(warehouse.read(tables.VALID).select("mrn"), [("M1",), ("M2",)])
+    assert_same_rows(warehouse.read(tables.QUARANTINE).select("mrn"), [("M3",)])
+    with pytest.raises(LayoutError):
+        layers.publish_rows(warehouse, warehouse.read(tables.VALID))
+
+
 def test_a_silence_opens_closes_and_is_cancelled_by_a_late_row(spark, warehouse, feed):
     def alerts_after(*deliveries):
         rows = [raw_row(tenant_id=who, ingest_ts=datetime(2024, 4, day)) for who, day in deliveries]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A field that opens with a quote runs to its closing quote, or else to the end of the line.
 # The quantifiers are possessive, so that very long fields need no backtracking stack.
-_QUOTED_FIELD = r'(?s)(?<![^,])"(?:[^"\\]++|\\.?)*+"?'
+_QUOTED_FIELD = r'(?s)"(?<![^,]")(?:[^"\\]++|\\.?)*+"?'
 
 
 def is_record(line: str) -> Column:
@@ -17,8 +17,9 @@ def is_record(line: str) -> Column:
 
 def field_count(line: str) -> Column:
     """The number of fields on the line, empty ones included."""
-    unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
-    return F.regexp_count(unquoted, F.lit(",")) + 1
+    text = F.col(line)
+    unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
+    return F.size(F.split(unquoted, ","))
 
 
 def second_field_is(line: str, word: str) -> Column:

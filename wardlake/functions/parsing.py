@@ -37,8 +37,8 @@ def parse_timestamp(column: str, formats: tuple[str, ...] = TIMESTAMP_FORMATS) -
 
 def matching_format(column: str, formats: tuple[str, ...]) -> Column:
     """The one of `formats` in which the text is a real date or time, else null."""
-    fits = [F.when(F.col(column).rlike(_shape(pattern)), pattern) for pattern in formats]
-    return F.when(parse_timestamp(column, formats).isNotNull(), F.coalesce(*fits))
+    fitting = [F.when(_fits(F.col(column), pattern), pattern) for pattern in formats]
+    return F.when(parse_timestamp(column, formats).isNotNull(), F.coalesce(*fitting))
 
 
 def parse_integer(column: str) -> Column:
@@ -48,13 +48,15 @@ def parse_integer(column: str) -> Column:
 
 @cache
 def _in_iso_order(column: str, formats: tuple[str, ...]) -> Column:
-    by_shape = {_shape(pattern): pattern for pattern in formats}
-    if len(by_shape) < len(formats):
+    if len(set(map(_shape, formats))) < len(formats):
         raise ValueError(f"formats of the same shape cannot be told apart: {formats}")
     text = F.col(column)
-    return F.coalesce(
-        *[F.when(text.rlike(shape), _reorder(text, pattern)) for shape, pattern in by_shape.items()]
-    )
+    return F.coalesce(*[F.when(_fits(text, one), _reorder(text, one)) for one in formats])
+
+
+def _fits(text: Column, pattern: str) -> Column:
+    # The length is checked first only because that is far cheaper.
+    return (F.octet_length(text) == len(pattern.encode())) & text.rlike(_shape(pattern))
 
 
 def _shape(pattern: str) -> str:

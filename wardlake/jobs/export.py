@@ -10,6 +10,7 @@ from wardlake import tables
 from wardlake.functions.text import folder_name
 from wardlake.plans import access, publishing
 from wardlake.sources import files
+from wardlake.sources.frames import cluster_for_writing
 from wardlake.sources.scratch import materialize
 from wardlake.sources.warehouse import Warehouse
 
@@ -42,17 +43,17 @@ def export(warehouse: Warehouse) -> int:
     The manifest is computed from the files, and is stored only if the table gives the same.
     """
     rows = access.redacted(publishing.admissions(warehouse.read(tables.VALID)))
-    folders = {"tenant": folder_name(F.col("tenant_id")), "year": F.year("admit_datetime")}
+    layout = {"tenant": folder_name(F.col("tenant_id")), "year": F.year("admit_datetime")}
+    folder = export_folder(warehouse)
     (
-        rows.withColumns(folders)
-        .hint("rebalance", *folders)
-        .write.partitionBy(*folders)
+        cluster_for_writing(rows.withColumns(layout), list(layout))
+        .write.partitionBy(*layout)
         .options(maxRecordsPerFile=MAX_RECORDS_PER_FILE, partitionOverwriteMode="static")
         .options(**CSV_OPTIONS)
-        .csv(export_folder(warehouse), mode="overwrite")
+        .csv(folder, mode="overwrite")
     )
 
-    found = materialize(manifest(read_export(warehouse.spark, export_folder(warehouse), rows.schema)))
+    found = materialize(manifest(read_export(warehouse.spark, folder, rows.schema)))
     both = found.union(manifest(rows)).groupBy(*found.columns).count()
     if unmatched := both.where("count <> 2").count():
         raise ExportError(f"{unmatched} manifest entries differ between the files and the table")

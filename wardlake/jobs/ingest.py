@@ -38,9 +38,10 @@ def write_raw(
     Fails before writing if no feed is active or, when `strict`, if a feed has delivered nothing.
     """
     feeds = load_feeds(warehouse.read(tables.TENANT_CONFIG))
-    if strict:
-        _require_files(landing, feeds)
-    return warehouse.replace(tables.RAW, with_load_time(landing.read(feeds), clock))
+    with landing.packed_reads():
+        if strict:
+            _require_files(landing, feeds)
+        return warehouse.replace(tables.RAW, with_load_time(landing.read(feeds), clock))
 
 
 def with_load_time(landed: DataFrame, clock: datetime) -> DataFrame:

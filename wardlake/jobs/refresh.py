@@ -1,28 +1,34 @@
 """The whole chain from landing files to the masked table, as one run that can be resumed.
 
-Each stage reads the table of the one before and is recorded when it has finished. A run keeps its
-clock and options in the journal too, so resuming gives the tables of an unbroken run.
+Each layer reads the tables of the one before, and each stage is recorded when it has finished. A
+run keeps its clock and options in the journal too, so resuming gives the tables of an unbroken run.
 """
 
 import logging
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from datetime import datetime
-from functools import cache
-
-from pyspark.sql import DataFrame
+from functools import partial
 
 from wardlake import tables
 from wardlake.jobs import curate, ingest, mask, reports
 from wardlake.plans import curation, publishing
+from wardlake.session import run_together
 from wardlake.sources.journal import Journal
 from wardlake.sources.landing import LandingArea
-from wardlake.sources.warehouse import Table, Warehouse
+from wardlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-TABLE_STAGES = ("raw", "valid", "quarantine", "admissions", "metrics")
+TABLE_STAGES = {
+    "raw": tables.RAW,
+    "valid": tables.VALID,
+    "quarantine": tables.QUARANTINE,
+    "admissions": tables.ADMISSIONS,
+    "metrics": tables.METRICS,
+}
 OPTIONAL_STAGES = ("masks", "reports")
-STAGES = TABLE_STAGES + OPTIONAL_STAGES
+STAGES = (*TABLE_STAGES, *OPTIONAL_STAGES)
 
 _STARTED = "started"
 
@@ -43,61 +49,74 @@ def refresh(
     if not set(skip) <= set(OPTIONAL_STAGES):
         raise ValueError(f"only {' and '.join(OPTIONAL_STAGES)} can be skipped")
     journal = Journal(warehouse, "refresh")
-    run = journal.next_run(_STARTED)
-    stages = [stage for stage in STAGES if stage not in skip]
-    journal.record(run, _STARTED, clock=clock.isoformat(), strict=strict, stages=stages)
+    options = {"clock": clock.isoformat(), "strict": strict, "skip": list(skip)}
+    journal.record(journal.next_run(_STARTED), _STARTED, **options)
     return resume(warehouse, landing, stop_after=stop_after)
 
 
 def resume(
     warehouse: Warehouse, landing: LandingArea, *, stop_after: str | None = None
 ) -> dict[str, int]:
-    """Do the stages that the latest run has not finished, and return the five tables' row counts.
+    """Do the stages that the latest run has not finished, and return its tables' row counts.
 
-    A stage that fails stops the later ones. So does `stop_after`, for a look at a stage's output
-    before going on; then no counts are returned.
+    A stage that fails stops the later layers. So does `stop_after`, for a look at a stage's output
+    before going on.
     """
     journal = Journal(warehouse, "refresh")
-    runs = journal.runs(_STARTED)
-    if not runs:
+    if not (runs := journal.runs(_STARTED)):
         raise LookupError(f"namespace {warehouse.namespace} has no refresh to resume")
-    run = runs[-1]
-    options = journal.facts(run, _STARTED)
-    if stop_after not in (None, *options["stages"]):
-        raise ValueError(f"the run has no stage {stop_after!r}")
-
-    clock = datetime.fromisoformat(options["clock"])
-    actions = _stage_actions(warehouse, landing, clock, options["strict"])
-    for stage in options["stages"]:
-        if not journal.has(run, stage):
-            journal.record(run, stage, result=actions[stage]())
-            log.info("refresh %s of %s finished stage %s", run, warehouse.namespace, stage)
-        if stage == stop_after:
-            return {}
-    return reports.count_rows(warehouse, tables.LAYER_TABLES)
-
-
-def _stage_actions(
-    warehouse: Warehouse, landing: LandingArea, clock: datetime, strict: bool
-) -> dict[str, Callable[[], object]]:
-    @cache
-    def judged() -> DataFrame:
-        return curate.judge_once(warehouse.read(tables.RAW), clock, strict=strict)
-
-    def valid() -> DataFrame:
-        return warehouse.read(tables.VALID)
-
-    def rebuild(
-        table: Table, plan: Callable[[DataFrame], DataFrame], source: Callable[[], DataFrame]
-    ) -> Callable[[], int]:
-        return lambda: warehouse.replace(table, plan(source()))
-
-    return {
-        "raw": lambda: ingest.write_raw(warehouse, landing, clock, strict=strict),
-        "valid": rebuild(tables.VALID, curation.valid_rows, judged),
-        "quarantine": rebuild(tables.QUARANTINE, curation.quarantined_rows, judged),
-        "admissions": rebuild(tables.ADMISSIONS, publishing.admissions, valid),
-        "metrics": rebuild(tables.METRICS, publishing.metrics, valid),
-        "masks": lambda: mask.mask(warehouse),
-        "reports": lambda: reports.report_ingestion(warehouse) | reports.report_curation(warehouse),
-    }
+    name, options = runs[-1], journal.facts(runs[-1], _STARTED)
+    wanted = STAGES[: STAGES.index(stop_after) + 1] if stop_after else STAGES
+    due = {stage for stage in wanted if not journal.has(name, stage)} - set(options["skip"])
+
+    run = _Run(journal, name, due)
+    _do_stages(run, warehouse, landing, datetime.fromisoformat(options["clock"]), options["strict"])
+    counts = run.row_counts()
+    log.info("rows written by refresh %s of %s: %s", name, warehouse.namespace, counts)
+    return counts
+
+
+@dataclass(frozen=True)
+class _Run:
+    journal: Journal
+    name: str
+    due: set[str]
+
+    def do(self, **actions: Callable[[], object]) -> None:
+        """Do side by side, and record, those of the named stages that are due."""
+        steps = [partial(self._do_one, *item) for item in actions.items() if item[0] in self.due]
+        run_together(self.journal.warehouse.spark, steps)
+
+    def row_counts(self) -> dict[str, int]:
+        """The rows of each table that the run has written so far."""
+        return {
+            str(table): self.journal.facts(self.name, stage)["result"]
+            for stage, table in TABLE_STAGES.items()
+            if self.journal.has(self.name, stage)
+        }
+
+    def _do_one(self, stage: str, action: Callable[[], object]) -> None:
+        self.journal.record(self.name, stage, result=action())
+        log.info("refresh %s finished stage %s", self.name, stage)
+
+
+def _do_stages(
+    run: _Run, warehouse: Warehouse, landing: LandingArea, clock: datetime, strict: bool
+) -> None:
+    run.do(raw=partial(ingest.write_raw, warehouse, landing, clock, strict=strict))
+    if run.due & {"valid", "quarantine"}:
+        judged = curate.judge_once(warehouse.read(tables.RAW), clock, strict=strict)
+        run.do(
+            valid=lambda: warehouse.replace(tables.VALID, curation.valid_rows(judged)),
+            quarantine=lambda: warehouse.replace(tables.QUARANTINE, curation.quarantined_rows(judged)),
+        )
+    if run.due & {"admissions", "metrics"}:
+        valid = warehouse.read(tables.VALID)
+        run.do(
+            admissions=lambda: warehouse.replace(tables.ADMISSIONS, publishing.admissions(valid)),
+            metrics=lambda: warehouse.replace(tables.METRICS, publishing.metrics(valid)),
+        )
+    run.do(
+        masks=lambda: mask.mask(warehouse),
+        reports=lambda: reports.report_ingestion(warehouse) | reports.report_curation(warehouse),
+    )

@@ -26,7 +26,8 @@ def refresh_changed(warehouse: Warehouse, landing: LandingArea, clock: datetime)
     that arrives meanwhile, or a run that stops, only causes another rebuild.
     """
     feeds = load_feeds(warehouse.read(tables.TENANT_CONFIG))
-    listing = materialize(landing.list_files(feeds))
+    with landing.packed_reads():
+        listing = materialize(landing.list_files(feeds))
     is_first = not warehouse.exists(tables.REFRESHED_FILES)
 
     balance = listing.withColumn("side", F.lit(1))
@@ -50,7 +51,8 @@ def refresh_changed(warehouse: Warehouse, landing: LandingArea, clock: datetime)
 def _rebuild(
     warehouse: Warehouse, landing: LandingArea, feeds: list[Feed], scope: list[str], clock: datetime
 ) -> None:
-    warehouse.replace(tables.RAW, ingest.with_load_time(landing.read(feeds), clock), scope)
+    with landing.packed_reads():
+        warehouse.replace(tables.RAW, ingest.with_load_time(landing.read(feeds), clock), scope)
     judged = curate.judge_once(warehouse.read(tables.RAW, scope), clock)
     curate.write_silver(warehouse, judged, scope)
     publish.write_gold(warehouse, scope)

@@ -35,8 +35,9 @@ def close_texts(rows: DataFrame, blocks: Sequence[str], text: str, max_edits: in
         F.xxhash64(*blocks, "variant").alias("signature"), *blocks, "text"
     )
     left, right = (signed.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
+    # The planner does not reckon with the many rows per text, and might broadcast them.
     return (
-        left.join(right, ["signature", *blocks])
+        left.join(right.hint("merge"), ["signature", *blocks])
         .where("text_a < text_b")
         .withColumn("distance", F.levenshtein("text_a", "text_b", max_edits))
         .where("distance >= 0")

@@ -11,6 +11,7 @@ from wardlake.operators.rules import is_valid
 from wardlake.operators.timeline import Timeline
 from wardlake.plans import curation, publishing
 from wardlake.schemas import PUBLISHED_COLUMNS, RECORD_COLUMNS, STAY_KEY
+from wardlake.sources.scratch import materialize
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -136,10 +137,10 @@ def history(raw: DataFrame) -> DataFrame:
     A version starts wherever a load changes one of `TRACKED_COLUMNS`. Nothing is validated.
     """
     copies = curation.cleanse(raw).where(curation.has_stay_key())
-    timeline = Timeline.fit(copies, curation.STAY_SORT_KEY, "ingest_ts")
-    loads = curation.deduplicate(copies, also_by=["ingest_ts"]).select(
-        *STAY_KEY, "ingest_ts", F.struct(*TRACKED_COLUMNS).alias("tracked")
-    )
+    tracked = F.struct(*TRACKED_COLUMNS).alias("tracked")
+    loads = curation.deduplicate(copies, also_by=["ingest_ts"])
+    loads = materialize(loads.select(*STAY_KEY, "ingest_ts", tracked))
+    timeline = Timeline.fit(loads, curation.STAY_SORT_KEY, "ingest_ts")
     versions = timeline.scan(loads, before={"last": (F.max, F.struct("ingest_ts", "tracked"))})
     versions = versions.where(~F.col("tracked").eqNullSafe(F.col("last.tracked"))).drop("last")
     numbered = timeline.scan(

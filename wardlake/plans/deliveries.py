@@ -11,6 +11,7 @@ from wardlake.operators.similar_sets import similar_sets
 from wardlake.plans import curation
 from wardlake.schemas import FILE_FIELDS
 from wardlake.sources.landing import FILE_REGEX, feed_folder, is_active_feed, select_feeds
+from wardlake.sources.scratch import materialize
 
 
 def file_inventory(config: DataFrame, lines: DataFrame) -> DataFrame:
@@ -115,15 +116,15 @@ def misfiled_files(raw: DataFrame, config: DataFrame) -> DataFrame:
     known = config.select(trim_upper("tenant_id").alias("owner_tenant_id"))
     misfiled = as_lookup(majorities.join(known, "owner_tenant_id", "left_semi"))
 
-    # Both sides are reduced to one row per stay, so a much repeated stay skews nothing.
-    finding = [*claim_key, "row_count", "owner_rows"]
-    strays = rows.join(misfiled, claim_key).groupBy(*finding, *stay).count()
-    received = rows.select(F.col("tenant_id").alias("owner_tenant_id"), *stay).distinct()
-    return (
-        strays.join(received.withColumn("found", F.lit(1)), [*stay, "owner_tenant_id"], "left")
-        .groupBy(*finding)
-        .agg(F.sum(F.col("count") * F.coalesce("found", F.lit(0))).alias("rows_also_at_owner"))
-    )
+    # Stray rows are rare, so the table is searched for them and not shuffled to meet them.
+    finding, owned_stay = [*claim_key, "row_count", "owner_rows"], [*stay, "owner_tenant_id"]
+    strays = materialize(rows.join(misfiled, claim_key).groupBy(*finding, *stay).count())
+    sought = as_lookup(strays.select(*owned_stay).distinct())
+    at_home = rows.select(*stay, F.col("tenant_id").alias("owner_tenant_id"))
+    received = at_home.join(sought, owned_stay, "left_semi").distinct()
+    found = strays.join(received.withColumn("found", F.lit(1)), owned_stay, "left")
+    also_at_owner = F.sum(F.col("count") * F.coalesce("found", F.lit(0)))
+    return found.groupBy(*finding).agg(also_at_owner.alias("rows_also_at_owner"))
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from wardlake.queries.snapshot import CLOCK, Snapshot
 from wardlake.sources.archive import deliveries
 from wardlake.sources.warehouse import Partitioning
 from wardlake.streaming import layers, monitors
-from wardlake.streaming.replay import in_load_order, replay
+from wardlake.streaming.replay import replay
 from wardlake.streaming.runner import finish
 
 
@@ -29,7 +29,7 @@ def stream_silver_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the raw rows as they arrive, and return both silver tables with their verdicts."""
     snapshot = Snapshot(spark, data_dir)
     with snapshot.warehouse(partition_by=[Partitioning.MONTH]) as warehouse:
-        replay(in_load_order(snapshot.raw), lambda raw: layers.curate_rows(warehouse, raw, CLOCK))
+        replay(snapshot.raw, lambda raw: layers.curate_rows(warehouse, raw, CLOCK))
         passed = {"validation_status": F.lit(VALID), "validation_error": F.lit("")}
         quarantined = warehouse.read(tables.QUARANTINE).drop("date_of_birth_raw")
         return warehouse.read(tables.VALID).withColumns(passed).unionByName(quarantined)
@@ -39,7 +39,7 @@ def stream_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the curated rows as they arrive, and return the metrics table."""
     snapshot = Snapshot(spark, data_dir)
     with snapshot.warehouse() as warehouse:
-        replay(in_load_order(snapshot.valid), lambda valid: layers.publish_rows(warehouse, valid))
+        replay(snapshot.valid, lambda valid: layers.publish_rows(warehouse, valid))
         return warehouse.read(tables.METRICS)
 
 
@@ -47,8 +47,7 @@ def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each tenant's share of invalid rows over a sliding week, and return all windows."""
     snapshot = Snapshot(spark, data_dir)
     with snapshot.warehouse() as warehouse:
-        arrivals = in_load_order(snapshot.raw)
-        replay(arrivals, lambda raw: monitors.watch_error_rates(warehouse, raw, CLOCK))
+        replay(snapshot.raw, lambda raw: monitors.watch_error_rates(warehouse, raw, CLOCK))
         return warehouse.read(tables.ERROR_RATES)
 
 
@@ -56,7 +55,8 @@ def stream_feed_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch for tenants that deliver nothing for over a week, and return the alerts."""
     snapshot = Snapshot(spark, data_dir)
     with snapshot.warehouse() as warehouse:
-        replay(in_load_order(snapshot.raw), lambda raw: monitors.watch_silences(warehouse, raw))
+        loads = snapshot.raw.select("tenant_id", "ingest_ts")
+        replay(loads, lambda raw: monitors.watch_silences(warehouse, raw))
         return warehouse.read(tables.FEED_SILENCES)
 
 
@@ -64,8 +64,8 @@ def stream_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch for admissions within 30 days of a discharge, and return the alerts."""
     snapshot = Snapshot(spark, data_dir)
     with snapshot.warehouse(partition_by=[Partitioning.MONTH]) as warehouse:
-        arrivals = in_load_order(snapshot.valid)
-        replay(arrivals, lambda valid: monitors.watch_readmissions(warehouse, valid))
+        stays = snapshot.valid.select(*monitors.ALERT_INPUTS, "ingest_ts")
+        replay(stays, lambda valid: monitors.watch_readmissions(warehouse, valid))
         return warehouse.read(tables.READMISSION_ALERTS)
 
 
@@ -73,6 +73,5 @@ def stream_open_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep count of the stays that await a discharge, and return the final counts."""
     snapshot = Snapshot(spark, data_dir)
     with snapshot.warehouse(partition_by=[Partitioning.MONTH]) as warehouse:
-        arrivals = in_load_order(snapshot.raw)
-        replay(arrivals, lambda raw: monitors.watch_open_stays(warehouse, raw, CLOCK))
+        replay(snapshot.raw, lambda raw: monitors.watch_open_stays(warehouse, raw, CLOCK))
         return warehouse.read(tables.OPEN_STAYS)

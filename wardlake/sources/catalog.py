@@ -38,7 +38,10 @@ def register_table(
     definition = f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet"
     if specs:
         definition += f" PARTITIONED BY ({', '.join(f'{column} string' for column in specs[0])})"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} belongs to the catalog, and dropping it would delete its data")
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"{definition} LOCATION {quote_text(location)}")
     if specs:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, specs))}")

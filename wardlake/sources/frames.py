@@ -1,4 +1,4 @@
-"""Moving small control data between Python and Spark."""
+"""Getting DataFrames into and out of Spark: small control data, and partitioned output."""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SMALL_WRITE_BYTES = 32 * 2**20
+
 
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -24,3 +26,15 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     if len(collected) > bound:
         raise ValueError(f"there are more than {bound:,} {what}")
     return collected
+
+
+def cluster_for_writing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle `rows` so that a write partitioned by `columns` makes few files, in parallel.
+
+    Rebalancing splits a very large partition over many tasks. It would also merge a small write
+    into one task that creates every file in turn, so a write that is known to be small is hashed.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate > _SMALL_WRITE_BYTES:
+        return rows.hint("rebalance", *columns)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)

@@ -7,6 +7,7 @@ tenant comes from the folder that holds its file and never from what the file sa
 import posixpath
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.schemas import FILE_FIELDS, FILE_SCHEMA
+from wardlake.session import overridden
 from wardlake.sources import files, scratch
 from wardlake.sources.frames import collect_bounded, local_frame
 
@@ -101,6 +103,19 @@ class LandingArea:
         ]
         return self._stamp(reader.load(self._existing_folders(feeds)), feeds, details)
 
+    def packed_reads(self) -> AbstractContextManager[None]:
+        """Settings for actions on the landed files, and for starting a stream of them.
+
+        Most deliveries have a few kilobytes. Spark reckons every file at 4 MB more than its size
+        and lists each in a task of its own, which would give a flood of tiny tasks and outputs.
+        """
+        listing_tasks = 2 * self.spark.sparkContext.defaultParallelism
+        settings = {
+            "spark.sql.files.openCostInBytes": "32k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        }
+        return overridden(self.spark, settings)
+
     def locate(self, folder: str) -> str:
         """Where a feed's folder is."""
         is_absolute = folder.startswith("/") or ":/" in folder

@@ -20,7 +20,7 @@ from wardlake.functions.text import folder_name
 from wardlake.functions.times import month_of
 from wardlake.operators.joins import join_null_safe
 from wardlake.sources import catalog, files
-from wardlake.sources.frames import collect_bounded, local_frame
+from wardlake.sources.frames import cluster_for_writing, collect_bounded, local_frame
 
 MAX_PARTITIONS = 1_000_000
 
@@ -233,8 +233,7 @@ def _write_partitions(
     """Write `rows` below `folder`, and return their count and the partitions that got any."""
     placed = rows.withColumns(layout)
     if not layout.keys() & {_WHOLE, _BATCH}:
-        # Gives few files per partition, yet splits a very large partition over many tasks.
-        placed = placed.hint("rebalance", *layout)
+        placed = cluster_for_writing(placed, list(layout))
     seen = Observation()
     counted = placed.observe(
         seen, F.count("*").alias("rows"), F.collect_set(_partition_path(layout)).alias("partitions")

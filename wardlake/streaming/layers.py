@@ -4,7 +4,9 @@ They use no watermarks: corrections come months late and must still count. Each
 its job and returns the running queries; `runner.start` explains `every`.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +18,11 @@ from wardlake.jobs import curate, ingest
 from wardlake.operators.schema_check import require_schema
 from wardlake.plans import curation, publishing
 from wardlake.schemas import RAW_SCHEMA, VALID_SCHEMA
+from wardlake.session import run_together
 from wardlake.sources.frames import local_frame
 from wardlake.sources.landing import LandingArea, load_feeds
 from wardlake.sources.scratch import materialize
-from wardlake.sources.warehouse import Table, Warehouse
+from wardlake.sources.warehouse import LayoutError, Table, Warehouse
 from wardlake.streaming import runner
 
 
@@ -46,8 +49,9 @@ def ingest_files(
 
     if not warehouse.exists(tables.LOADED_FILES):
         append(local_frame(warehouse.spark, [], RAW_SCHEMA), "start")
-    stream = landing.read_stream(feeds, files_per_batch)
-    return [runner.start(warehouse, "ingest", stream, append, every)]
+    with landing.packed_reads():
+        stream = landing.read_stream(feeds, files_per_batch)
+        return [runner.start(warehouse, "ingest", stream, append, every)]
 
 
 def curate_rows(
@@ -57,13 +61,27 @@ def curate_rows(
 
     Rows are judged at `clock`, or else at the time of their batch. Both tables are derived from a
     third that holds every stay's winner, so a stay whose verdict changes cannot end up in both.
+    Silver tables that batch jobs have built are taken over at the first start.
     """
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        winners, scope = absorb(warehouse, tables.CURRENT, batch)
+    def split(winners: DataFrame, scope: list[str]) -> None:
         curate.write_silver(warehouse, curation.validate(winners, clock or utc_now()), scope)
 
-    return [runner.start(warehouse, "curate", require_schema(raw, RAW_SCHEMA), upsert, every)]
+    def upsert(batch: DataFrame, _: int) -> None:
+        absorb(warehouse, tables.CURRENT, batch, split)
+
+    require_schema(raw, RAW_SCHEMA)
+    if warehouse.exists(tables.VALID) and not runner.has_started(warehouse, "curate"):
+        warehouse.replace(tables.CURRENT, _stored_winners(warehouse))
+    return [runner.start(warehouse, "curate", raw, upsert, every)]
+
+
+def _stored_winners(warehouse: Warehouse) -> DataFrame:
+    birth_text = F.col("date_of_birth").cast("string")
+    winners = warehouse.read(tables.VALID).withColumn("date_of_birth_raw", birth_text)
+    if warehouse.exists(tables.QUARANTINE):
+        winners = winners.union(warehouse.read(tables.QUARANTINE).select(*winners.columns))
+    return winners.select(*curation.cleansed_columns())
 
 
 def publish_rows(
@@ -81,22 +99,29 @@ def publish_rows(
         warehouse.upsert(tables.METRICS, materialize(changed), publishing.METRIC_KEY)
 
     require_schema(valid, VALID_SCHEMA)
+    if warehouse.exists(tables.METRICS) and not runner.has_started(warehouse, "metrics"):
+        raise LayoutError("the metrics were built by a batch job, so the stream would miss stays")
     return [
         runner.start(warehouse, "admissions", publishing.admissions(valid), append, every),
         runner.start(warehouse, "metrics", publishing.metrics(valid), upsert, every, "update"),
     ]
 
 
-def absorb(warehouse: Warehouse, winners: Table, raw: DataFrame) -> tuple[DataFrame, list[str]]:
+def absorb(
+    warehouse: Warehouse,
+    winners: Table,
+    raw: DataFrame,
+    derive: Callable[[DataFrame, list[str]], None],
+) -> None:
     """Let a batch of raw rows compete with the stored `winners` in the partitions it touches.
 
-    Returns all winners of those partitions, and the partitions. The winner of a stay does not
-    depend on the order of its copies, nor on how often one comes.
+    While these are stored, `derive` gets all their winners and their names. The order of the writes
+    does not matter: a stay has the same winner however often, and in whatever order, copies come.
     """
     contenders = curation.cleanse(raw)
     scope = warehouse.scope_of(winners, contenders)
     if warehouse.exists(winners):
         contenders = contenders.unionByName(warehouse.read(winners, scope))
     won = materialize(curation.deduplicate(contenders))
-    warehouse.replace(winners, won, scope)
-    return won, scope
+    writes = [partial(warehouse.replace, winners, won, scope), partial(derive, won, scope)]
+    run_together(warehouse.spark, writes)

@@ -19,6 +19,8 @@ from wardlake.sources.scratch import materialize
 from wardlake.sources.warehouse import Warehouse
 from wardlake.streaming import layers, runner
 
+ALERT_INPUTS = [*STAY_KEY, "discharge_datetime", "department"]
+
 
 def watch_error_rates(
     warehouse: Warehouse,
@@ -96,24 +98,27 @@ def watch_readmissions(
     placeholder record number. A batch re-examines only its own patients, in the period that it can
     affect. New stays can only add an alert or shorten its gap, so none is ever deleted.
     """
-    admit, window = F.col("admit_datetime"), F.lit(pathways.READMISSION_WINDOW)
-    end = F.greatest("admit_datetime", "discharge_datetime")
-
-    def upsert(arrived: DataFrame, batch: int) -> None:
-        warehouse.write_batch(tables.SEEN_STAYS, arrived, batch)
-        nearby = affected = arrived = warehouse.read_batch(tables.SEEN_STAYS, batch)
-        earliest, latest = arrived.agg(F.min(admit), F.max(end)).first()
-        if earliest is not None:
-            in_reach = (end >= instant(earliest) - window) & (admit <= instant(latest) + window)
-            seen = warehouse.read(tables.SEEN_STAYS).where(in_reach)
-            patients = arrived.select(*PATIENT_KEY).distinct()
-            nearby = materialize(join_lookup(seen, patients, PATIENT_KEY, "left_semi"))
-            affected = nearby.where(admit >= instant(earliest))
-        alerts = materialize(pathways.readmissions(affected, nearby))
-        warehouse.upsert(tables.READMISSION_ALERTS, alerts, STAY_KEY)
-
-    stays = valid.select(*STAY_KEY, "discharge_datetime", "department")
-    return [runner.start(warehouse, "readmissions", stays, upsert, every)]
+
+    def upsert(stays: DataFrame, batch: int) -> None:
+        warehouse.write_batch(tables.SEEN_STAYS, stays, batch)
+        arrived = warehouse.read_batch(tables.SEEN_STAYS, batch)
+        alerts = _alerts_around(arrived, warehouse.read(tables.SEEN_STAYS))
+        warehouse.upsert(tables.READMISSION_ALERTS, materialize(alerts), STAY_KEY)
+
+    return [runner.start(warehouse, "readmissions", valid.select(*ALERT_INPUTS), upsert, every)]
+
+
+def _alerts_around(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """All alerts among the `seen` stays that the `arrived` ones can have raised or changed."""
+    admit, end = F.col("admit_datetime"), F.greatest("admit_datetime", "discharge_datetime")
+    earliest, latest = arrived.agg(F.min(admit), F.max(end)).first()
+    if earliest is None:
+        return pathways.readmissions(arrived, arrived)
+    window = F.lit(pathways.READMISSION_WINDOW)
+    in_reach = seen.where((end >= instant(earliest) - window) & (admit <= instant(latest) + window))
+    patients = arrived.select(*PATIENT_KEY).distinct()
+    nearby = materialize(join_lookup(in_reach, patients, PATIENT_KEY, "left_semi"))
+    return pathways.readmissions(nearby.where(admit >= instant(earliest)), nearby)
 
 
 def watch_open_stays(
@@ -125,8 +130,7 @@ def watch_open_stays(
     """
     ward = ["tenant_id", "department"]
 
-    def recount(batch: DataFrame, _: int) -> None:
-        winners, scope = layers.absorb(warehouse, tables.STAY_VERSIONS, batch)
+    def recount(winners: DataFrame, scope: list[str]) -> None:
         judged = curation.validate(winners, clock or utc_now())
         by_month = (
             judged.where(is_valid() & F.col("discharge_datetime").isNull())
@@ -140,4 +144,7 @@ def watch_open_stays(
         )
         warehouse.replace(tables.OPEN_STAYS, totals)
 
-    return [runner.start(warehouse, "open_stays", raw, recount, every)]
+    def update(batch: DataFrame, _: int) -> None:
+        layers.absorb(warehouse, tables.STAY_VERSIONS, batch, recount)
+
+    return [runner.start(warehouse, "open_stays", raw, update, every)]

@@ -1,30 +1,38 @@
 """Sending stored rows through a streaming job, to backfill its tables or to rehearse restarts."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions.times import instant
-from wardlake.sources import scratch
+from wardlake.sources import files, scratch
 from wardlake.streaming.runner import finish
 
 
-def in_load_order(rows: DataFrame, parts: int = 3) -> list[DataFrame]:
-    """Split `rows` by `ingest_ts` into consecutive deliveries of about equal size."""
-    fractions = [step / parts for step in range(1, parts)]
-    (cutoffs,) = rows.agg(F.percentile_approx("ingest_ts", fractions, accuracy=100)).first()
-    passed = [(F.col("ingest_ts") > instant(cutoff)).cast("int") for cutoff in cutoffs or []]
-    return [rows.where(sum(passed, F.lit(0)) == number) for number in range(parts)]
-
-
 def replay(
-    deliveries: Sequence[DataFrame], start: Callable[[DataFrame], Iterable[StreamingQuery]]
+    rows: DataFrame, start: Callable[[DataFrame], Iterable[StreamingQuery]], deliveries: int = 3
 ) -> None:
-    """Let each delivery arrive as files, and restart the job from its checkpoint to take it in."""
-    spark, schema = deliveries[0].sparkSession, deliveries[0].schema
-    inbox = scratch.new_folder(spark, "inbox")
-    for delivery in deliveries:
-        delivery.write.parquet(inbox, mode="append")
-        finish(start(spark.readStream.schema(schema).parquet(inbox)))
+    """Feed `rows` to the job that `start` starts, in order of `ingest_ts` and in equal parts.
+
+    The job stops after each delivery, and resumes from its checkpoint for the next.
+    """
+    spark = rows.sparkSession
+    inbox = f"{scratch.new_folder(spark, 'inbox')}/rows"
+    _write_deliveries(rows, inbox, deliveries)
+    for count in range(1, deliveries + 1):
+        arrived = ",".join(map(str, range(count)))
+        reader = spark.readStream.schema(rows.schema)
+        finish(start(reader.parquet(f"{files.escape_glob(inbox)}/delivery={{{arrived}}}")))
+
+
+def _write_deliveries(rows: DataFrame, inbox: str, deliveries: int) -> None:
+    fractions = [step / deliveries for step in range(1, deliveries + 1)]
+    (ends,) = rows.agg(F.percentile_approx("ingest_ts", fractions, accuracy=100)).first()
+    if ends is None:
+        # An empty delivery still lets the job create its tables.
+        rows.write.parquet(f"{inbox}/delivery=0")
+    else:
+        passed = [(F.col("ingest_ts") > instant(end)).cast("int") for end in ends[:-1]]
+        rows.withColumn("delivery", sum(passed, F.lit(0))).write.parquet(inbox, partitionBy="delivery")

@@ -9,9 +9,14 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.session import overridden
+from wardlake.sources import files
 from wardlake.sources.frames import local_frame
 from wardlake.sources.warehouse import Warehouse
 
+# Every state partition commits files in every batch, and the states here are small aggregates.
+_MAX_STATE_PARTITIONS = 200
+
 
 def start(
     warehouse: Warehouse,
@@ -33,14 +38,21 @@ def start(
         handle(local_frame(warehouse.spark, [], batch.schema).union(batch), number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.queryName(f"{warehouse.namespace}_{name}")
-        .option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
+        .option("checkpointLocation", _checkpoint(warehouse, name))
         .outputMode(output_mode)
         .trigger(**trigger)
         .foreachBatch(in_own_session)
-        .start()
     )
+    partitions = min(warehouse.spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
+    with overridden(warehouse.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return writer.start()
+
+
+def has_started(warehouse: Warehouse, name: str) -> bool:
+    """Whether the stream `name` has a checkpoint to resume from."""
+    return files.exists(warehouse.spark, _checkpoint(warehouse, name))
 
 
 def finish(queries: Iterable[StreamingQuery]) -> None:
@@ -52,3 +64,7 @@ def finish(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.folder}/_streams/{name}"
