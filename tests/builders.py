@@ -1,4 +1,4 @@
-"""Building small inputs. All people, record numbers and hospitals here are made up for the tests."""
+"""Building small inputs. All people, record numbers and hospitals are made up for the tests."""
 
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
@@ -84,7 +84,8 @@ def configure(warehouse: Warehouse, *tenants: str | tuple) -> None:
         (entry, entry.title(), entry, "csv_admission", True) if isinstance(entry, str) else entry
         for entry in tenants
     ]
-    warehouse.replace(tables.TENANT_CONFIG, local_frame(warehouse.spark, rows, TENANT_CONFIG_SCHEMA))
+    config = local_frame(warehouse.spark, rows, TENANT_CONFIG_SCHEMA)
+    warehouse.replace(tables.TENANT_CONFIG, config)
 
 
 def grant(warehouse: Warehouse, *grants: tuple[str, str]) -> None:

@@ -127,12 +127,12 @@ def _stay(rng: random.Random) -> dict:
 
 
 def _extreme_stays() -> list[dict]:
-    midnight = datetime(2021, 5, 1)
+    midnight, never = datetime(2021, 5, 1), datetime(9999, 12, 31)
     return [
         stay(tenant_id="007", admit_datetime=datetime(2021, 1, 1, 0, 0, 0, 120000)),
         stay(tenant_id="7", admit_datetime=midnight, discharge_datetime=datetime(2021, 7, 1)),
         stay(tenant_id="7", admit_datetime=_START, discharge_datetime=midnight),
-        stay(tenant_id="", discharge_datetime=datetime(9999, 12, 31), length_of_stay_days=2**31 - 1),
+        stay(tenant_id="", discharge_datetime=never, length_of_stay_days=2**31 - 1),
         stay(tenant_id="b ", department=" padded ", discharge_disposition='two\nlines\r\n"\r\\'),
     ]
 
@@ -165,8 +165,8 @@ def _raw_rows(rng: random.Random, stays: list[dict]) -> list[dict]:
     rows += [row | {"tenant_id": "hosp07", "source_path": "hosp07/stray.txt"} for row in at_b]
     rows += [row | {"gender": "?", "source_path": "b/spoiled.txt"} for row in at_b]
     rows += [row | {"source_path": "b/cut.txt"} for row in at_b[:36]]
-    now = [raw_row(admit_datetime=f"2025-01-01 00:00:0{n}", discharge_datetime=None) for n in (0, 1)]
-    return rows + now
+    around_now = ["2025-01-01 00:00:00", "2025-01-01 00:00:01"]
+    return rows + [raw_row(admit_datetime=admit, discharge_datetime=None) for admit in around_now]
 
 
 def _landing_lines(rng: random.Random, stays: list[dict]) -> list[tuple]:

@@ -25,7 +25,10 @@ VERDICTS = [
     ({"date_of_birth": "  "}, ""),
     ({"date_of_birth": "2024-03-05"}, ""),
     ({"date_of_birth": "2024-03-06"}, "date_of_birth is after admit_datetime"),
-    ({"date_of_birth": "2025-01-02"}, "Future date_of_birth; date_of_birth is after admit_datetime"),
+    (
+        {"date_of_birth": "2025-01-02"},
+        "Future date_of_birth; date_of_birth is after admit_datetime",
+    ),
     ({"admit_datetime": "2025-01-01 00:00", "discharge_datetime": None}, ""),
     ({"admit_datetime": "2025-01-01 00:01", "discharge_datetime": None}, "Future admit_datetime"),
     ({"discharge_datetime": "05-03-2024 10:00"}, ""),
@@ -80,5 +83,8 @@ def test_schema_check_lists_every_difference_and_allows_extras(spark):
         require_schema(broken, VALID_SCHEMA)
     assert_same_rows(
         audit.schema_report(broken).where("status <> 'ok'"),
-        [("mrn", "string", None, "missing", 0), ("length_of_stay_days", "int", "other", "wrong_type", 0)],
+        [
+            ("mrn", "string", None, "missing", 0),
+            ("length_of_stay_days", "int", "other", "wrong_type", 0),
+        ],
     )

@@ -21,7 +21,8 @@ def data_dir(request, odd_dir, data_root):
 
 def test_distinct_patients(spark, data_dir):
     groups = defaultdict(list)
-    for tenant, mrn, admit in fetch("SELECT tenant_id, mrn, admit_datetime FROM admission_valid", data_dir):
+    sql = "SELECT tenant_id, mrn, admit_datetime FROM admission_valid"
+    for tenant, mrn, admit in fetch(sql, data_dir):
         month, year = date(admit.year, admit.month, 1), date(admit.year, 1, 1)
         for key in [("month", tenant, month), ("year", tenant, year), ("tenant", tenant, None)]:
             groups[key].append(mrn)
@@ -45,7 +46,8 @@ def test_sketches_answer_for_any_range_of_months(spark, odd_dir):
 
 def test_stay_quantiles(spark, data_dir):
     sql = """
-        SELECT tenant_id, department, list_sort(list(epoch(discharge_datetime - admit_datetime) / 3600))
+        SELECT tenant_id, department,
+               list_sort(list(epoch(discharge_datetime - admit_datetime) / 3600))
         FROM admission_valid WHERE discharge_datetime >= admit_datetime GROUP BY ALL
     """
     wards = {(tenant, department): hours for tenant, department, hours in fetch(sql, data_dir)}
@@ -99,7 +101,8 @@ def test_provider_scores_are_the_limit_of_the_walk(spark, data_dir):
             jump = (1 - followed.total()) / len(names)
             scores = {name: followed[name] + jump for name in names}
         for name in names:
-            expected[tenant, name] = (taken[name], given[name], pytest.approx(scores[name], rel=1e-3))
+            score = pytest.approx(scores[name], rel=1e-3)
+            expected[tenant, name] = (taken[name], given[name], score)
 
     rows = analytics.provider_handoff_rank(spark, data_dir).collect()
     assert len(rows) == len(expected) and {row[:2]: row[2:] for row in rows} == expected

@@ -23,7 +23,7 @@ def test_dates_parse_only_at_exact_widths(spark):
 
 
 def test_all_time_formats_give_the_same_instant_even_in_a_daylight_saving_gap(spark):
-    spellings = ["2024-03-10 02:30", "10-03-2024 02:30", "2024-03-10 02:30:00", "10-03-2024 02:30:00"]
+    spellings = [f"{day} 02:30{end}" for day in ("2024-03-10", "10-03-2024") for end in ("", ":00")]
     unreadable = ["2024-03-10", "2024-03-10T02:30", "2024-03-10 24:00", "2024-03-10 02:30:60"]
     cases = dict.fromkeys(spellings, datetime(2024, 3, 10, 2, 30)) | dict.fromkeys(unreadable)
     assert_maps(spark, parsing.parse_timestamp("value"), cases)

@@ -1,4 +1,4 @@
-"""Ingestion, curation and publishing as jobs: what they report, and what a failure leaves behind."""
+"""The jobs of the layers: what they report, and what a failure leaves behind."""
 
 from datetime import datetime
 
@@ -31,7 +31,11 @@ def test_ingestion_reports_findings_and_rejects_nothing(warehouse, landing):
     deliver(landing, "north/b.txt", line(mrn="M2"))
     assert ingest.ingest(warehouse, landing, CLOCK) == ingest.IngestReport(
         rows=3,
-        findings={"audit.tenant_mismatches": 1, "audit.rows_per_file": 2, "audit.repeated_raw_keys": 1},
+        findings={
+            "audit.tenant_mismatches": 1,
+            "audit.rows_per_file": 2,
+            "audit.repeated_raw_keys": 1,
+        },
     )
 
 
@@ -74,7 +78,7 @@ def test_curation_accounts_for_every_row_and_fails_before_writing(spark, warehou
     assert data_files(warehouse, tables.VALID) == before
 
 
-def test_a_refresh_that_crashes_at_every_write_ends_like_an_unbroken_one(warehouse, landing, tmp_path):
+def test_a_refresh_survives_a_crash_at_every_write(warehouse, landing, tmp_path):
     clock = datetime(2024, 6, 1)
     configure(warehouse, "north")
     deliver(landing, "north/a.txt", line(), line(mrn="M2", gender="X"))

@@ -50,7 +50,8 @@ def test_stay_length_beats_the_median_and_scores_unseen_values(spark, sample):
 def test_readmission_risk_ranks_and_is_calibrated(sample, data_dir):
     trial = learn.train_readmission_risk(sample, JULY, date(2021, 11, 30))
     outcomes = f"""
-        SELECT tenant_id, mrn, admit_datetime, readmitted FROM ({expected_sql("discharge_outcomes")})
+        SELECT tenant_id, mrn, admit_datetime, readmitted
+        FROM ({expected_sql("discharge_outcomes")})
         WHERE discharge_datetime >= '{JULY}' AND discharge_datetime < '{DECEMBER}'
     """
     assert_same_rows(trial.predictions.drop("risk"), fetch(outcomes, data_dir))

@@ -159,7 +159,8 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
     star = [(1_050, n) for n in range(1_000, 1_100)]
     cycle = [(2_000, 2_001), (2_001, 2_002), (2_002, 2_000), (2_000, 2_001)]
     edges = local_frame(spark, [*chain, *star, *cycle, (9_000, 9_000)], "a int, b int")
-    found = connected_components(edges).groupBy("component").agg(F.sort_array(F.collect_list("node")))
+    labelled = connected_components(edges)
+    found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     expected = [list(range(300)), list(range(1_000, 1_100)), [2_000, 2_001, 2_002]]
     assert sorted(nodes for _, nodes in found.collect()) == expected
 

@@ -41,7 +41,8 @@ def test_cleansing_reads_only_the_columns_that_are_used(plan_of):
 
 
 def test_policy_lookups_are_pushed_into_the_scan(plan_of):
-    assert re.search(r"PushedFilters: \[.*EqualTo\(table_schema,gold\)", plan_of(governance.mask_audit))
+    plan = plan_of(governance.mask_audit)
+    assert re.search(r"PushedFilters: \[.*EqualTo\(table_schema,gold\)", plan)
 
 
 @pytest.mark.parametrize(

@@ -90,7 +90,7 @@ def test_a_silence_opens_closes_and_is_cancelled_by_a_late_row(spark, warehouse,
     def alerts_after(*deliveries):
         rows = [raw_row(tenant_id=who, ingest_ts=datetime(2024, 4, day)) for who, day in deliveries]
         feed(monitors.watch_silences, raw_frame(spark, *rows))
-        return warehouse.read(tables.FEED_SILENCES).select("tenant_id", "resumed_ts", "silent_hours")
+        return warehouse.read(tables.FEED_SILENCES).drop("silent_since")
 
     assert_same_rows(alerts_after(("a", 1), ("b", 2), ("b", 9)), [("a", None, 192)])
     assert_same_rows(alerts_after(("a", 10)), [("a", datetime(2024, 4, 10), 216)])
@@ -117,7 +117,7 @@ def test_a_crash_between_append_and_ledger_neither_loses_nor_doubles(warehouse,
 
     expected = [("north/a.txt", 2), ("south/a.txt", 1)]
     assert_same_rows(warehouse.read(tables.RAW).groupBy("source_path").count(), expected)
-    assert_same_rows(warehouse.read(tables.LOADED_FILES).select("source_path", "row_count"), expected)
+    assert_same_rows(warehouse.read(tables.LOADED_FILES).drop("tenant_id", "ingest_ts"), expected)
 
 
 def test_a_running_stream_takes_in_files_as_they_land(warehouse, landing):

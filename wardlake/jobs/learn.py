@@ -95,7 +95,7 @@ def segment_patients(warehouse: Warehouse) -> DataFrame:
 
 
 def match_patients(warehouse: Warehouse) -> DataFrame:
-    """Store all scored links, doubtful ones too, for clerks to check; return each record's person."""
+    """Store all scored links, so that doubtful ones can be checked, and return the persons."""
     valid = warehouse.read(tables.VALID)
     links, model = matching.score_links(valid)
     link_count = warehouse.replace(tables.PATIENT_MATCHES, links)

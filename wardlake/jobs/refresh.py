@@ -106,9 +106,10 @@ def _do_stages(
     run.do(raw=partial(ingest.write_raw, warehouse, landing, clock, strict=strict))
     if run.due & {"valid", "quarantine"}:
         judged = curate.judge_once(warehouse.read(tables.RAW), clock, strict=strict)
+        passed, failed = curation.valid_rows(judged), curation.quarantined_rows(judged)
         run.do(
-            valid=lambda: warehouse.replace(tables.VALID, curation.valid_rows(judged)),
-            quarantine=lambda: warehouse.replace(tables.QUARANTINE, curation.quarantined_rows(judged)),
+            valid=lambda: warehouse.replace(tables.VALID, passed),
+            quarantine=lambda: warehouse.replace(tables.QUARANTINE, failed),
         )
     if run.due & {"admissions", "metrics"}:
         valid = warehouse.read(tables.VALID)

@@ -30,11 +30,10 @@ def refresh_changed(warehouse: Warehouse, landing: LandingArea, clock: datetime)
         listing = materialize(landing.list_files(feeds))
     is_first = not warehouse.exists(tables.REFRESHED_FILES)
 
-    balance = listing.withColumn("side", F.lit(1))
+    differences = listing
     if not is_first:
         known = warehouse.read(tables.REFRESHED_FILES)
-        balance = balance.unionByName(known.withColumn("side", F.lit(-1)))
-    differences = balance.groupBy(*listing.columns).agg(F.sum("side").alias("net")).where("net <> 0")
+        differences = listing.exceptAll(known).union(known.exceptAll(listing))
     changed = materialize(differences.select(F.trim("tenant_id").alias("tenant_id")).distinct())
     tenant_ids = {tenant for (tenant,) in collect_bounded(changed, MAX_FEEDS, "changed tenants")}
 

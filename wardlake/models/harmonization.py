@@ -87,7 +87,8 @@ def _terms(values: DataFrame) -> DataFrame:
         count, total, squares = (F.sum(f"{trait}.{part}") for part in ("count", "sum", "squares"))
         mean = F.try_divide(total, count)
         variance = F.try_divide(squares, count) - mean * mean
-        return F.struct(mean.alias("mean"), F.try_divide(variance, count).alias("noise")).alias(trait)
+        noise = F.try_divide(variance, count)
+        return F.struct(mean.alias("mean"), noise.alias("noise")).alias(trait)
 
     terms = (
         values.withColumn("label", F.trim(without_note("value")))

@@ -30,7 +30,7 @@ def segment_patients(valid: DataFrame, segments: int = 6) -> DataFrame:
         F.count("*").alias("patients"),
     )
     cells = materialize(cells.select("features", "patients"))
-    if cells.isEmpty():
+    if cells.count() < 2:
         return usage.withColumn("segment", F.lit(0))
 
     starts = [KMeans(k=segments, weightCol="patients", tol=0.01, seed=n) for n in range(_STARTS)]

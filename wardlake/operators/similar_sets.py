@@ -19,7 +19,7 @@ HASHES_PER_BAND = 5
 
 
 def similar_sets(elements: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs `member_a` < `member_b` of sets with a Jaccard `similarity` of `min_similarity` or more.
+    """The sets `member_a` < `member_b` whose Jaccard `similarity` is `min_similarity` or more.
 
     `elements` has a set's name as `member`, and an `element`, which may repeat.
     """
@@ -68,10 +68,10 @@ def _candidates(sets: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _measured(candidates: DataFrame, elements: DataFrame) -> DataFrame:
+    of_a, of_b = (elements.withColumnRenamed("member", f"member_{side}") for side in "ab")
     shared = (
-        elements.withColumnRenamed("member", "member_a")
-        .join(as_lookup(candidates), "member_a")
-        .join(elements.withColumnRenamed("member", "member_b"), ["element", "member_b"], "left_semi")
+        of_a.join(as_lookup(candidates), "member_a")
+        .join(of_b, ["element", "member_b"], "left_semi")
         .groupBy("group_a", "group_b", "size_a", "size_b")
         .count()
     )

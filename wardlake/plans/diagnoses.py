@@ -48,7 +48,8 @@ def cooccurrence(valid: DataFrame, min_patients: int = 5) -> DataFrame:
     A patient is reduced to a set of categories, of which the ICD-10 shape allows 9,360 however
     many stays there are. Equal sets are expanded once, and a large set by many tasks.
     """
-    categories = F.sort_array(F.collect_set(diagnosis_category(_DISCHARGE_CODE))).alias("categories")
+    category = diagnosis_category(_DISCHARGE_CODE)
+    categories = F.sort_array(F.collect_set(category)).alias("categories")
     per_patient = valid.where(is_filled(_DISCHARGE_CODE)).groupBy(*PATIENT_KEY).agg(categories)
     sets = materialize(per_patient.groupBy("categories").count())
 

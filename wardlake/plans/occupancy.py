@@ -43,29 +43,29 @@ def midnight_census(valid: DataFrame, clock: datetime) -> DataFrame:
 
 
 def monthly_peaks(valid: DataFrame, clock: datetime) -> DataFrame:
-    """Each tenant's most simultaneous stays in each month up to `clock`, and when it first had them."""
+    """Each tenant's most simultaneous stays per month up to `clock`, and their first moment."""
     last_month = month_of(instant(clock))
-    spans = valid.select(
-        "tenant_id", F.col("admit_datetime").alias("start"), F.col("discharge_datetime").alias("end")
-    ).where((F.col("start") < F.col("end")) & (month_of("start") <= last_month))
+    spans = valid.withColumnsRenamed({"admit_datetime": "start", "discharge_datetime": "end"})
+    spans = spans.where((F.col("start") < F.col("end")) & (month_of("start") <= last_month))
 
     # A month's peak may be at its very start, so that moment gets a step of zero.
-    month_ranges = spans.select(
-        "tenant_id", month_of("start").alias("first"), F.least(month_of("end"), last_month).alias("last")
-    ).distinct()
-    months = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
-    openings = month_ranges.select("tenant_id", months).select(
-        "tenant_id", F.col("month").cast("timestamp_ntz"), F.lit(0)
+    bounds = {"first": month_of("start"), "last": F.least(month_of("end"), last_month)}
+    openings = (
+        spans.withColumns(bounds)
+        .select("tenant_id", *bounds)
+        .distinct()
+        .withColumn("month", F.explode(F.sequence(*bounds, F.expr("INTERVAL 1 MONTH"))))
+        .select("tenant_id", F.col("month").cast("timestamp_ntz"), F.lit(0))
     )
     steps = spans.select("tenant_id", F.inline(_up_and_down())).union(openings)
     changes = materialize(steps.groupBy("tenant_id", "moment").agg(F.sum("step").alias("step")))
 
     timeline = Timeline.fit(changes, ["tenant_id"], "moment")
-    levels = timeline.scan(changes, before={"opening": (F.sum, F.col("step"))}).withColumns(
-        {"stays": F.coalesce("opening", F.lit(0)) + F.col("step"), "month_start": month_of("moment")}
-    )
     return (
-        levels.where((F.col("stays") > 0) & (F.col("month_start") <= last_month))
+        timeline.scan(changes, before={"opening": (F.sum, F.col("step"))})
+        .withColumn("stays", F.coalesce("opening", F.lit(0)) + F.col("step"))
+        .withColumn("month_start", month_of("moment"))
+        .where((F.col("stays") > 0) & (F.col("month_start") <= last_month))
         .groupBy("tenant_id", "month_start")
         .agg(
             F.max("stays").alias("peak_stays"),

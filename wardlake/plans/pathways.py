@@ -72,7 +72,8 @@ def episodes(valid: DataFrame) -> DataFrame:
     A stay without a usable discharge time ends at its admit.
     """
     admit = F.col("admit_datetime")
-    stays = valid.select(*STAY_KEY, "department", F.greatest(admit, "discharge_datetime").alias("end"))
+    end = F.greatest(admit, "discharge_datetime").alias("end")
+    stays = valid.select(*STAY_KEY, "department", end)
     timeline = Timeline.fit(stays, PATIENT_KEY, "admit_datetime")
     reached = timeline.scan(stays, before={"reach": (F.max, F.col("end"))})
     own_start = F.when(F.col("reach").isNull() | (admit > F.col("reach")), admit)

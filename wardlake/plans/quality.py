@@ -98,8 +98,12 @@ def shadowed_stays(raw: DataFrame, clock: datetime) -> DataFrame:
     alternatives = (
         curation.validate(curation.cleanse(raw), clock)
         .groupBy(*curation.STAY_SORT_KEY)
-        .agg(F.count_if(is_valid()).alias("valid_copies"), best.alias("best"), F.count("*").alias("n"))
-        .where("valid_copies NOT IN (0, n)")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_if(is_valid()).alias("valid_copies"),
+            best.alias("best"),
+        )
+        .where("valid_copies NOT IN (0, copies)")
     )
     quarantined = curation.quarantined_rows(curation.judge(raw, clock))
     return quarantined.join(alternatives, STAY_KEY).select(

@@ -30,7 +30,7 @@ def length_mismatches(valid: DataFrame) -> DataFrame:
 
 
 def long_outliers(valid: DataFrame, fence: float = 3.0, min_stays: int = 20) -> DataFrame:
-    """The stays more than `fence` interquartile ranges above their admit category's third quartile."""
+    """The stays over `fence` interquartile ranges above their admit category's third quartile."""
     days = F.col(_DAYS)
     stays = valid.where(is_filled("admit_diagnosis_code") & (days >= 0)).select(
         *STAY_KEY, diagnosis_category("admit_diagnosis_code").alias("category"), _DAYS
@@ -80,7 +80,7 @@ def provider_ratios(valid: DataFrame) -> DataFrame:
 
 
 def review_sample(valid: DataFrame, seed: str, one_in: int = 50) -> DataFrame:
-    """A weighted sample of admissions from every tenant and quarter, the same for the same `seed`."""
+    """A weighted sample of admissions from every tenant and quarter, decided by `seed`."""
     stays = valid.select(
         publishing.admission_id(), "tenant_id", quarter_of("admit_datetime").alias("quarter_start")
     )

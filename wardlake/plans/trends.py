@@ -75,9 +75,10 @@ def category_drift(valid: DataFrame) -> DataFrame:
         .count()
     )
     # Each count serves its own quarter and the next one.
+    served = F.array("quarter", F.add_months("quarter", 3))
     is_current = F.col("quarter") == F.col("quarter_start")
     paired = (
-        counts.withColumn("quarter_start", F.explode(F.array("quarter", F.add_months("quarter", 3))))
+        counts.withColumn("quarter_start", F.explode(served))
         .groupBy(*comparison, "value")
         .agg(
             F.sum(F.when(is_current, F.col("count")).otherwise(0)).alias("now"),
@@ -104,7 +105,7 @@ def _merged_sketches() -> list[Column]:
     return [F.sum("stays").alias("admission_count"), patients.alias("approx_patients")]
 
 
-def _at_levels(rows: DataFrame, levels: Mapping[str, Sequence[str]], *measures: Column) -> DataFrame:
+def _at_levels(rows: DataFrame, levels: Mapping[str, list[str]], *measures: Column) -> DataFrame:
     """Aggregate at each named `level` in one pass. The first level has all grouping columns."""
     columns = next(iter(levels.values()))
 

@@ -9,7 +9,8 @@ WITH stays AS (
 marked AS (
     SELECT *, size < 11 OR (
         count(*) FILTER (size < 11) OVER (PARTITION BY metric_type, tenant_id) BETWEEN 1 AND 10
-        AND rank() OVER (PARTITION BY metric_type, tenant_id, size < 11 ORDER BY size, dimension) = 1
+        AND rank() OVER (
+            PARTITION BY metric_type, tenant_id, size < 11 ORDER BY size, dimension) = 1
     ) AS pooled
     FROM stays
 )

@@ -1,5 +1,6 @@
 SELECT sha256('demo||token||' || tenant_id || '||' || mrn) AS patient_token,
-       (row_number() OVER (PARTITION BY tenant_id, mrn ORDER BY admit_datetime))::INTEGER AS stay_no,
+       (row_number() OVER (PARTITION BY tenant_id, mrn ORDER BY admit_datetime))::INTEGER
+           AS stay_no,
        tenant_id, gender,
        CASE WHEN date_of_birth <= admit_datetime::DATE THEN least(
            90,

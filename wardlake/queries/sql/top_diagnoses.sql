@@ -6,8 +6,8 @@ WITH codes AS (
     GROUP BY ALL
 )
 SELECT tenant_id, admit_year,
-       (row_number() OVER (tenant_year ORDER BY admission_count DESC, discharge_diagnosis_code))::INTEGER
-           AS position,
+       (row_number() OVER (tenant_year ORDER BY admission_count DESC, discharge_diagnosis_code)
+       )::INTEGER AS position,
        discharge_diagnosis_code, admission_count,
        admission_count / sum(admission_count) OVER tenant_year AS share
 FROM codes

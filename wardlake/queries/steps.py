@@ -94,7 +94,10 @@ def parse_timestamp_multi(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record number and gender beside its normal form."""
     return Snapshot(spark, data_dir).raw.select(
-        "mrn", F.trim("mrn").alias("clean_mrn"), "gender", trim_upper("gender").alias("clean_gender")
+        "mrn",
+        F.trim("mrn").alias("clean_mrn"),
+        "gender",
+        trim_upper("gender").alias("clean_gender"),
     )
 
 

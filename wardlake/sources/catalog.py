@@ -40,7 +40,7 @@ def register_table(
         definition += f" PARTITIONED BY ({', '.join(f'{column} string' for column in specs[0])})"
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} belongs to the catalog, and dropping it would delete its data")
+            raise ValueError(f"{name} belongs to the catalog; dropping it would delete its data")
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"{definition} LOCATION {quote_text(location)}")
     if specs:

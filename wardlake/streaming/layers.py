@@ -45,7 +45,8 @@ def ingest_files(
         warehouse.write_batch(tables.RAW, ingest.with_load_time(landed, clock or utc_now()), batch)
         stored = warehouse.read_batch(tables.RAW, batch)
         per_file = stored.groupBy("tenant_id", "source_path", "ingest_ts")
-        warehouse.write_batch(tables.LOADED_FILES, per_file.agg(F.count("*").alias("row_count")), batch)
+        ledger = per_file.agg(F.count("*").alias("row_count"))
+        warehouse.write_batch(tables.LOADED_FILES, ledger, batch)
 
     if not warehouse.exists(tables.LOADED_FILES):
         append(local_frame(warehouse.spark, [], RAW_SCHEMA), "start")

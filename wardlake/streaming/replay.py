@@ -35,4 +35,5 @@ def _write_deliveries(rows: DataFrame, inbox: str, deliveries: int) -> None:
         rows.write.parquet(f"{inbox}/delivery=0")
     else:
         passed = [(F.col("ingest_ts") > instant(end)).cast("int") for end in ends[:-1]]
-        rows.withColumn("delivery", sum(passed, F.lit(0))).write.parquet(inbox, partitionBy="delivery")
+        numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
+        numbered.write.parquet(inbox, partitionBy="delivery")
