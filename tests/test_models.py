@@ -23,6 +23,7 @@ from wardlake.models import (
 )
 from wardlake.queries.expected import expected_sql
 from wardlake.queries.snapshot import CLOCK, Snapshot
+from wardlake.schemas import VALID_SCHEMA
 
 JULY, DECEMBER = date(2021, 7, 1), date(2021, 12, 1)
 
@@ -34,7 +35,7 @@ def data_dir(data_root):
 
 @pytest.fixture
 def sample(spark, warehouse, data_dir):
-    warehouse.attach(tables.VALID, Snapshot(spark, data_dir).path("admission_valid"))
+    warehouse.attach(tables.VALID, Snapshot(spark, data_dir).path("admission_valid"), VALID_SCHEMA)
     return warehouse
 
 

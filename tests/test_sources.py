@@ -57,10 +57,13 @@ def test_restoring_splits_long_files_and_stays_below_the_root(spark, tmp_path):
     assert_same_rows(rows, [("../in/a.txt", f"M{n}") for n in range(1, 6)])
 
 
-def test_replacing_changes_rows_and_schema_also_for_sql_clients(spark, warehouse):
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_replacing_changes_rows_and_schema(spark, tmp_path, namespace, file_format):
+    warehouse = Warehouse(spark, str(tmp_path / "a lake"), namespace, file_format=file_format)
     warehouse.replace(tables.VALID, spark.range(3))
     assert warehouse.replace(tables.VALID, valid_frame(spark, stay())) == 1
     assert_same_rows(spark.table(warehouse.name(tables.VALID)), valid_frame(spark, stay()))
+    assert_same_rows(warehouse.read(tables.VALID), valid_frame(spark, stay()))
     assert warehouse.replace(tables.VALID, valid_frame(spark)) == 0
     assert spark.table(warehouse.name(tables.VALID)).isEmpty()
 
@@ -114,14 +117,14 @@ def test_a_new_process_finds_even_an_empty_table(spark, tmp_path, partitioned):
 def test_writing_a_batch_again_replaces_it(spark, warehouse):
     for batch, size in [(1, 2), (10, 3), (1, 4)]:
         warehouse.write_batch(tables.RAW, spark.range(size), batch)
-    assert warehouse.read(tables.RAW).count() == 7
+    assert spark.table(warehouse.name(tables.RAW)).count() == 7
     assert warehouse.read_batch(tables.RAW, 1).count() == 4
 
 
 def test_attached_files_are_never_written(spark, tmp_path, warehouse):
     path = str(tmp_path / "foreign")
     spark.range(2).write.parquet(path)
-    warehouse.attach(tables.VALID, path)
+    warehouse.attach(tables.VALID, path, spark.range(2).schema)
     warehouse.upsert(tables.VALID, spark.range(1, 4), ["id"])
     assert_same_rows(warehouse.read(tables.VALID), spark.range(4))
     assert_same_rows(spark.read.parquet(path), spark.range(2))

@@ -29,6 +29,7 @@ _ARGUMENTS = {
     "--clock": {"type": datetime.fromisoformat, "help": "the run's time in UTC (default: now)"},
     "--strict": {"action": "store_true", "help": "fail on an idle feed or a bad length of stay"},
     "--stop-after": {"choices": refresh.STAGES, "help": "the last stage to do for now"},
+    "--merge": {"action": "store_true", "help": "merge new rows into the silver and gold tables"},
     "--every": {"help": "keep running, and look for files at this interval, e.g. '1 minute'"},
     "table": {"choices": _CONTROL_TABLES},
     "path": {"help": "the Parquet file or folder to read"},
@@ -79,7 +80,7 @@ def _parser() -> ArgumentParser:
     add("resume", _resume, "--landing", "--stop-after")
     add("refresh-changed", _refresh_changed, "--landing", "--clock")
     add("offboard", _offboard, "tenant", "--landing", "--clock")
-    add("load", _load, "--landing", "--clock", "--every")
+    add("load", _load, "--landing", "--clock", "--merge", "--every")
     add("merge", _merge, "load", "path", "--clock")
     add("replay-quarantine", _replay_quarantine, "--clock")
     add("roll-back", _roll_back, "--clock")
@@ -154,7 +155,9 @@ def _offboard(warehouse: Warehouse, args: Namespace) -> None:
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Append the files that are not loaded yet to the raw table."""
     clock = None if args.every else args.clock
-    finish(ingest_files(warehouse, args.landing, clock=clock, every=args.every))
+    finish(
+        ingest_files(warehouse, args.landing, clock=clock, merge_loads=args.merge, every=args.every)
+    )
 
 
 def _merge(warehouse: Warehouse, args: Namespace) -> merge.MergeReport:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from wardlake import tables
 from wardlake.jobs import curate
 from wardlake.plans import changes, publishing
-from wardlake.schemas import STAY_KEY
+from wardlake.schemas import STAY_KEY, VALID_SCHEMA
+from wardlake.sources.frames import local_frame
 from wardlake.sources.journal import Journal
 from wardlake.sources.scratch import materialize
 from wardlake.sources.warehouse import Partitioning, Warehouse
@@ -52,7 +53,7 @@ def merge(
 
     if not journal.has(load, _LOGGED):
         judged = curate.judge_once(raw, clock)
-        stored = warehouse.read(tables.VALID, warehouse.scope_of(tables.VALID, judged))
+        stored = _stored_stays(warehouse, judged)
         warehouse.write_batch(tables.MERGE_LOG, changes.merge_log(stored, judged), load)
         journal.record(load, _LOGGED)
 
@@ -84,6 +85,13 @@ def update_metrics(warehouse: Warehouse, merged: DataFrame, merge_log: DataFrame
     warehouse.upsert(tables.METRICS, recomputed, publishing.METRIC_KEY, delete=affected)
 
 
+def _stored_stays(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
+    """The valid rows in the partitions that the `judged` rows belong in."""
+    if not warehouse.exists(tables.VALID):
+        return local_frame(warehouse.spark, [], VALID_SCHEMA)
+    return warehouse.read(tables.VALID, warehouse.scope_of(tables.VALID, judged))
+
+
 def _publish(warehouse: Warehouse, merge_log: DataFrame, load: str) -> None:
     write_change_feed(warehouse, merge_log, load)
     admissions = publishing.admissions(changes.accepted_rows(merge_log))

@@ -35,6 +35,20 @@ def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return warehouse.read(tables.LOADED_FILES)
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each load's new files through all layers by merging, and return the metrics table.
+
+    The loads are the last two of `LOAD_CLOCKS`. No file is read twice and no table is rebuilt.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    landing, clocks = snapshot.empty_landing(), LOAD_CLOCKS[-2:]
+    with snapshot.warehouse(tables.TENANT_CONFIG, partition_by=[Partitioning.MONTH]) as warehouse:
+        for clock, arrived in zip(clocks, deliveries(snapshot.lines, clocks)):
+            landing.restore(arrived)
+            finish(ingest_files(warehouse, landing, clock=clock, merge_loads=True))
+        return warehouse.read(tables.METRICS)
+
+
 def changed_tenant_refresh(
     spark: SparkSession, data_dir: str, first_run: datetime = datetime(2024, 12, 31, 12)
 ) -> DataFrame:

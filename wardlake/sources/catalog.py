@@ -4,6 +4,7 @@ All tables are external, so no statement here touches their files.
 """
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -19,34 +20,49 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def partition_spec(path: str) -> dict[str, str]:
-    """The columns and values in a partition path such as `a=1/b=2`."""
-    return dict(level.split("=", 1) for level in path.split("/"))
-
-
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create the database if it is absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {quote_text(location)}")
 
 
-def register_table(
-    spark: SparkSession, name: str, schema: StructType, location: str, partitions: Sequence[str]
-) -> None:
-    """Define `name` as the Parquet files at `location`, in place of any older definition."""
-    specs = [partition_spec(path) for path in partitions]
+def define_table(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    file_format: str,
+    location: str,
+    partition_columns: Sequence[str],
+) -> bool:
+    """Define `name` as the files at `location`, and return whether the entry is a new one.
+
+    An entry carries the hash of its definition. While that holds it is only refreshed, so readers
+    do not find the table missing after an ordinary write.
+    """
     columns = [f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in schema]
-    definition = f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet"
-    if specs:
-        definition += f" PARTITIONED BY ({', '.join(f'{column} string' for column in specs[0])})"
+    definition = f"({', '.join(columns)}) USING {file_format} LOCATION {quote_text(location)}"
+    if partition_columns:
+        typed = ", ".join(f"{column} string" for column in partition_columns)
+        definition += f" PARTITIONED BY ({typed})"
+    comment = f"wardlake definition {sha256(definition.encode()).hexdigest()}"
+
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        entry = spark.catalog.getTable(name)
+        if entry.description == comment:
+            spark.catalog.refreshTable(name)
+            return False
+        if entry.tableType != "EXTERNAL":
             raise ValueError(f"{name} belongs to the catalog; dropping it would delete its data")
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"{definition} LOCATION {quote_text(location)}")
-    if specs:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, specs))}")
+    spark.sql(f"CREATE TABLE {name} {definition} COMMENT {quote_text(comment)}")
+    return True
+
+
+def add_partitions(spark: SparkSession, name: str, partitions: Sequence[str]) -> None:
+    """Enter the partitions with the given paths, such as `a=1/b=2`, unless they are known."""
 
+    def clause(path: str) -> str:
+        levels = (level.split("=", 1) for level in path.split("/"))
+        return f"PARTITION ({', '.join(f'{key} = {quote_text(value)}' for key, value in levels)})"
 
-def _partition_clause(spec: dict[str, str]) -> str:
-    values = ", ".join(f"{column} = {quote_text(value)}" for column, value in spec.items())
-    return f"PARTITION ({values})"
+    if partitions:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(clause, partitions))}")

@@ -32,10 +32,21 @@ def escape_glob(path: str) -> str:
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below `folder` that match `pattern`, relative to `folder`."""
-    file_system, target = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    depth = pattern.count("/") + 1
+    base = qualify(spark, folder)
+    file_system, target = _locate(spark, f"{escape_glob(base)}/{pattern}")
     matches = (status.getPath().toString() for status in file_system.globStatus(target) or [])
-    return sorted("/".join(match.split("/")[-depth:]) for match in matches)
+    return sorted(match.removeprefix(f"{base}/") for match in matches)
+
+
+def find_child(spark: SparkSession, folder: str, containing: str) -> str | None:
+    """The name of any entry of `folder` that has the given text in it, without a full listing."""
+    file_system, target = _locate(spark, folder)
+    if file_system.exists(target):
+        entries = file_system.listStatusIterator(target)
+        while entries.hasNext():
+            if containing in (name := entries.next().getPath().getName()):
+                return name
+    return None
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:

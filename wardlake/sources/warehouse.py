@@ -1,10 +1,13 @@
-"""A namespace of Parquet tables that jobs replace, upsert or extend.
+"""A namespace of tables that jobs replace, upsert or extend.
 
 Every write is a dynamic partition overwrite: Spark writes the new files aside and swaps them in
 only when all tasks have succeeded. So a failed job leaves the old rows readable, a table may be
 rewritten from itself, and repeating a write changes nothing. A table without partitions is kept
 as one partition to get the same behaviour. The swap is a rename per partition and no transaction;
 run one writer per table.
+
+A `scope` is a list of partition paths, such as `tenant_part=north/month_part=2024-03-01`, or of
+their leading folders.
 """
 
 import re
@@ -12,7 +15,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +30,9 @@ MAX_PARTITIONS = 1_000_000
 _WHOLE = "table_part"
 _BATCH = "batch_part"
 
+# The partition columns of a table, with the expressions that fill them.
+_Layout = dict[str, Column]
+
 
 class Partitioning(Enum):
     """Ways to split a table. Both follow from a stay's key, so a stay never changes partition."""
@@ -58,7 +64,7 @@ class MissingTableError(LookupError):
 
 
 class LayoutError(ValueError):
-    """A partial write does not fit the way in which the table is partitioned."""
+    """Part of a table is asked for in another way than the table is partitioned."""
 
 
 class Warehouse:
@@ -66,6 +72,7 @@ class Warehouse:
 
     SQL clients find them in the catalog as `<namespace>_<layer>.<name>`. Tables are split by
     those of `partition_by` that they allow, and the finer the split, the less an upsert rewrites.
+    `file_format` is `parquet` or `orc`.
     """
 
     def __init__(
@@ -74,6 +81,7 @@ class Warehouse:
         root: str,
         namespace: str,
         partition_by: Collection[Partitioning] = (),
+        file_format: str = "parquet",
     ):
         if not re.fullmatch("[a-z][a-z0-9_]*", namespace):
             raise ValueError(f"a namespace must be a lower-case identifier, not {namespace!r}")
@@ -81,6 +89,7 @@ class Warehouse:
         self.namespace = namespace
         self.folder = files.qualify(spark, f"{root}/{namespace}")
         self.partition_by = frozenset(partition_by)
+        self.file_format = file_format
         self._attached: dict[Table, str] = {}
         self._schemas: dict[Table, StructType] = {}
 
@@ -98,25 +107,29 @@ class Warehouse:
         catalog.create_database(self.spark, database, f"{self.folder}/_catalog/{layer}")
         return database
 
-    def attach(self, table: Table, path: str, schema: StructType | None = None) -> None:
-        """Read `table` from Parquet files kept elsewhere. A write makes a working copy instead."""
+    def attach(self, table: Table, path: str, schema: StructType) -> None:
+        """Read `table` from files kept elsewhere. A write makes a working copy instead."""
         self._attached[table] = files.qualify(self.spark, path)
-        self._schemas[table] = schema or self.spark.read.parquet(path).schema
+        self._schemas[table] = schema
 
     def exists(self, table: Table) -> bool:
         """Whether the table can be read."""
-        return table in self._attached or bool(self._stored_partitions(table))
+        return table in self._attached or bool(self._stored_layout(table))
 
     def read(self, table: Table, scope: Collection[str] | None = None) -> DataFrame:
-        """The table's present rows, or only those in the partitions that `scope` names."""
+        """The table's present rows. With `scope`, a written table gives only those partitions."""
         if table in self._attached:
-            return self._scan(table, [self._attached[table]])
-        stored = self._stored_partitions(table)
-        if not stored:
+            folders = [self._attached[table]]
+        elif not self.exists(table):
             raise MissingTableError(f"{self.name(table)} has not been written yet")
-        if scope is None:
-            return self._scan(table, [self.path(table)])
-        return self._scan(table, [f"{self.path(table)}/{part}" for part in _within(stored, scope)])
+        elif scope is None:
+            folders = [self.path(table)]
+        else:
+            folders = [f"{self.path(table)}/{part}" for part in self._partitions(table, scope)]
+        if not folders:
+            return local_frame(self.spark, [], self._schema(table))
+        reader = self._reader().schema(self._schema(table))
+        return reader.load([files.escape_glob(folder) for folder in folders])
 
     def scope_of(self, table: Table, rows: DataFrame) -> list[str]:
         """The partitions of `table` in which `rows` belong."""
@@ -162,101 +175,106 @@ class Warehouse:
         """The rows that were written as `batch`."""
         return self.read(table, [_batch_partition(batch)])
 
-    def register(self, table: Table) -> None:
-        """Enter the table in the catalog. Writes do so themselves; a new catalog needs it again."""
-        self.create_layer(table.layer)
+    def register(self, table: Table, scope: Collection[str] | None = None) -> None:
+        """Bring the table's catalog entry up to date, or just its partitions in `scope`.
+
+        Writes do so themselves. A catalog that does not outlast its session needs it again.
+        """
+        schema, columns = self._schemas.get(table) or self.read(table).schema, []
         if table in self._attached:
-            location, partitions = self._attached[table], []
+            location = self._attached[table]
+        elif (stored := self._stored_layout(table)) == [_WHOLE]:
+            location = f"{self.path(table)}/{_WHOLE}=all"
         else:
-            location, partitions = self.path(table), self._stored_partitions(table)
-            if not partitions:
-                raise MissingTableError(f"{self.name(table)} has not been written yet")
-            if _WHOLE in catalog.partition_spec(partitions[0]):
-                location, partitions = f"{location}/{partitions[0]}", []
-        name, schema = self.name(table), self._schema(table)
-        catalog.register_table(self.spark, name, schema, location, partitions)
-
-    def _layout(self, table: Table) -> dict[str, Column]:
+            location, columns = self.path(table), stored
+
+        self.create_layer(table.layer)
+        name = self.name(table)
+        is_new = catalog.define_table(self.spark, name, schema, self.file_format, location, columns)
+        if columns:
+            partitions = self._partitions(table, None if is_new else scope)
+            catalog.add_partitions(self.spark, name, partitions)
+
+    def _layout(self, table: Table) -> _Layout:
         chosen = [split for split in table.partitionings if split in self.partition_by]
         return {split.value: split.expression() for split in chosen} or {_WHOLE: F.lit("all")}
 
-    def _stored_partitions(self, table: Table) -> list[str]:
-        folder = self.path(table)
-        return files.glob(self.spark, folder, "*=*/*=*") or files.glob(self.spark, folder, "*=*")
+    def _stored_layout(self, table: Table) -> list[str]:
+        folder, columns = self.path(table), []
+        while child := files.find_child(self.spark, folder, containing="="):
+            folder = f"{folder}/{child}"
+            columns.append(child.partition("=")[0])
+        return columns
+
+    def _partitions(self, table: Table, scope: Collection[str] | None) -> list[str]:
+        """The stored partitions in `scope`, found without listing the others."""
+        levels = [f"{column}=*" for column in self._stored_layout(table)]
+        prefixes = [[]] if scope is None else [path.split("/") for path in scope]
+        if not levels or not prefixes:
+            return []
+        if [re.sub("=.*", "=*", level) for level in prefixes[0]] != levels[: len(prefixes[0])]:
+            raise LayoutError(f"{self.name(table)} is stored as {'/'.join(levels)}")
+        patterns = ",".join("/".join(prefix + levels[len(prefix) :]) for prefix in prefixes)
+        return files.glob(self.spark, self.path(table), f"{{{patterns}}}")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.file_format).option("recursiveFileLookup", True)
 
     def _schema(self, table: Table) -> StructType:
         if table not in self._schemas:
-            folder = files.escape_glob(self.path(table))
-            self._schemas[table] = self.spark.read.parquet(folder, recursiveFileLookup=True).schema
+            self._schemas[table] = self._reader().load(files.escape_glob(self.path(table))).schema
         return self._schemas[table]
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], self._schema(table))
-        reader = self.spark.read.schema(self._schema(table))
-        return reader.parquet(*map(files.escape_glob, folders), recursiveFileLookup=True)
-
     def _overwrite(
-        self,
-        table: Table,
-        rows: DataFrame,
-        layout: dict[str, Column],
-        scope: Collection[str] | None,
+        self, table: Table, rows: DataFrame, layout: _Layout, scope: Collection[str] | None
     ) -> int:
-        stored = self._stored_partitions(table)
-        same_layout = not stored or list(catalog.partition_spec(stored[0])) == list(layout)
-        if scope is not None and (not same_layout or table in self._attached):
+        stored_layout = self._stored_layout(table)
+        is_relaid = stored_layout not in ([], list(layout))
+        if scope is not None and (is_relaid or table in self._attached):
             raise LayoutError(f"{self.name(table)} is not stored by {', '.join(layout)}")
-        if not same_layout:
-            stored = []
+        replaced = set() if is_relaid else set(self._partitions(table, scope))
 
-        row_count, written = _write_partitions(rows, layout, self.path(table), same_layout)
+        # Only a change of layout cannot be swapped in partition by partition.
+        mode = "static" if is_relaid else "dynamic"
+        row_count, written = self._write_partitions(table, rows, layout, mode)
 
         # Spark swaps only partitions that got rows. The others in scope get an empty file, as
         # does a new table without rows, so that its schema is on record.
-        emptied = set(stored if scope is None else _within(stored, scope)) - written
-        if not written and not stored:
+        emptied = replaced - written
+        if not written and stored_layout != list(layout):
             emptied.add("/".join(f"{column}=all" for column in layout))
         for partition in emptied:
             nothing = local_frame(self.spark, [], rows.schema)
-            nothing.write.parquet(f"{self.path(table)}/{partition}", mode="overwrite")
+            nothing.write.save(f"{self.path(table)}/{partition}", self.file_format, "overwrite")
 
         self._attached.pop(table, None)
         self._schemas[table] = rows.schema
-        self.register(table)
+        self.register(table, written)
         return row_count
 
-
-def _write_partitions(
-    rows: DataFrame, layout: dict[str, Column], folder: str, keep_others: bool
-) -> tuple[int, set[str]]:
-    """Write `rows` below `folder`, and return their count and the partitions that got any."""
-    placed = rows.withColumns(layout)
-    if not layout.keys() & {_WHOLE, _BATCH}:
-        placed = cluster_for_writing(placed, list(layout))
-    seen = Observation()
-    counted = placed.observe(
-        seen, F.count("*").alias("rows"), F.collect_set(_partition_path(layout)).alias("partitions")
-    )
-    writer = counted.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.parquet(folder, mode="overwrite", partitionBy=list(layout))
-    return seen.get["rows"], set(seen.get["partitions"])
-
-
-def _partition_path(layout: dict[str, Column]) -> Column:
+    def _write_partitions(
+        self, table: Table, rows: DataFrame, layout: _Layout, mode: str
+    ) -> tuple[int, set[str]]:
+        """Write `rows`, and return their count and the partitions that got any."""
+        placed = rows.withColumns(layout)
+        if not layout.keys() & {_WHOLE, _BATCH}:
+            placed = cluster_for_writing(placed, list(layout))
+        seen, partitions = Observation(), F.collect_set(_partition_path(layout))
+        counted = placed.observe(seen, F.count("*").alias("rows"), partitions.alias("partitions"))
+        writer = counted.write.partitionBy(*layout).option("partitionOverwriteMode", mode)
+        writer.save(self.path(table), self.file_format, "overwrite")
+        return seen.get["rows"], set(seen.get["partitions"])
+
+
+def _partition_path(layout: _Layout) -> Column:
     return F.concat_ws("/", *[F.concat(F.lit(f"{column}="), column) for column in layout])
 
 
-def _distinct_partitions(rows: DataFrame, layout: dict[str, Column]) -> list[str]:
+def _distinct_partitions(rows: DataFrame, layout: _Layout) -> list[str]:
     paths = rows.withColumns(layout).select(_partition_path(layout)).distinct()
     return [path for (path,) in collect_bounded(paths, MAX_PARTITIONS, "partitions")]
 
 
-def _within(partitions: list[str], scope: Collection[str]) -> list[str]:
-    wanted = set(scope)
-    return [path for path in partitions if path in wanted or path.split("/")[0] in wanted]
-
-
 def _batch_partition(batch: int | str) -> str:
     if not re.fullmatch("[A-Za-z0-9_-]+", str(batch)):
         raise ValueError(f"a batch is named with letters, digits, '_' and '-', not {batch!r}")

@@ -14,12 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake import tables
 from wardlake.functions.times import utc_now
-from wardlake.jobs import curate, ingest
+from wardlake.jobs import curate, ingest, merge
 from wardlake.operators.schema_check import require_schema
 from wardlake.plans import curation, publishing
 from wardlake.schemas import RAW_SCHEMA, VALID_SCHEMA
 from wardlake.session import run_together
 from wardlake.sources.frames import local_frame
+from wardlake.sources.journal import Journal
 from wardlake.sources.landing import LandingArea, load_feeds
 from wardlake.sources.scratch import materialize
 from wardlake.sources.warehouse import LayoutError, Table, Warehouse
@@ -32,27 +33,46 @@ def ingest_files(
     *,
     clock: datetime | None = None,
     files_per_batch: int | None = None,
+    merge_loads: bool = False,
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Append each landing file to the raw table once, and enter it in the ledger of loaded files.
 
     Rows are stamped with `clock`, or else with the time of their batch. The tenant configuration
-    is read at the start. Run without `every`, this is the incremental nightly load.
+    is read at the start. With `merge_loads`, each batch is also merged into the silver and gold
+    tables. Run without `every`, this is the incremental nightly load.
     """
     feeds = load_feeds(warehouse.read(tables.TENANT_CONFIG))
 
-    def append(landed: DataFrame, batch: int | str) -> None:
-        warehouse.write_batch(tables.RAW, ingest.with_load_time(landed, clock or utc_now()), batch)
-        stored = warehouse.read_batch(tables.RAW, batch)
-        per_file = stored.groupBy("tenant_id", "source_path", "ingest_ts")
-        ledger = per_file.agg(F.count("*").alias("row_count"))
-        warehouse.write_batch(tables.LOADED_FILES, ledger, batch)
+    def load(landed: DataFrame, batch: int | str) -> None:
+        now = _batch_clock(warehouse, batch, clock)
+        stored = _append_raw(warehouse, ingest.with_load_time(landed, now), batch)
+        if merge_loads:
+            merge.merge(warehouse, stored, now, f"batch-{batch}")
 
-    if not warehouse.exists(tables.LOADED_FILES):
-        append(local_frame(warehouse.spark, [], RAW_SCHEMA), "start")
+    if not runner.has_started(warehouse, "ingest"):
+        # An empty load lets readers find the tables before the first file has landed.
+        load(local_frame(warehouse.spark, [], RAW_SCHEMA), "start")
     with landing.packed_reads():
         stream = landing.read_stream(feeds, files_per_batch)
-        return [runner.start(warehouse, "ingest", stream, append, every)]
+        return [runner.start(warehouse, "ingest", stream, load, every)]
+
+
+def _append_raw(warehouse: Warehouse, raw: DataFrame, batch: int | str) -> DataFrame:
+    """Store a batch of raw rows and its ledger entries, and return the rows as stored."""
+    warehouse.write_batch(tables.RAW, raw, batch)
+    stored = warehouse.read_batch(tables.RAW, batch)
+    per_file = stored.groupBy("tenant_id", "source_path", "ingest_ts")
+    warehouse.write_batch(tables.LOADED_FILES, per_file.agg(F.count("*").alias("row_count")), batch)
+    return stored
+
+
+def _batch_clock(warehouse: Warehouse, batch: int | str, clock: datetime | None) -> datetime:
+    """The time of a batch's first attempt, so that a repeated batch gives the very same rows."""
+    journal, run = Journal(warehouse, "ingest"), str(batch)
+    if not journal.has(run, "stamped"):
+        journal.record(run, "stamped", clock=(clock or utc_now()).isoformat())
+    return datetime.fromisoformat(journal.facts(run, "stamped")["clock"])
 
 
 def curate_rows(
