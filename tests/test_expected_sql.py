@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -19,9 +21,22 @@ TIMELINE_QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """The finished comparison of each selected query. Several run at once, to save time."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), expected_sql(name), odd_dir)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), expected_sql(name), odd_dir)
+def test_query_on_odd_rows(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.usefixtures("small_tasks")

@@ -10,7 +10,7 @@ from tests.builders import data_files, raw_frame, raw_row, stay, valid_frame
 from tests.compare import assert_same_rows
 from tests.harness import crash_at
 from wardlake import tables
-from wardlake.jobs import curate, export, merge, publish, recover
+from wardlake.jobs import curate, export, merge, recover
 from wardlake.plans import access, curation, publishing
 from wardlake.queries.snapshot import CLOCK, Snapshot
 from wardlake.sources.warehouse import Partitioning, Warehouse
@@ -22,8 +22,9 @@ def test_a_stopped_merge_is_finished_by_running_it_again(spark, tmp_path, namesp
     warehouse = Warehouse(spark, str(tmp_path), namespace, Partitioning)
     stored = [stay(mrn=name) for name in ("corrected", "resent", "stale")]
     stored += [stay(mrn="spoiled", department="Oncology"), stay(tenant_id="south", mrn="other")]
+    stored += [stay(mrn="older", admit_datetime=datetime(2024, 1, 1), length_of_stay_days=1)]
     warehouse.replace(tables.VALID, valid_frame(spark, *stored))
-    publish.write_gold(warehouse)
+    merge.merge(warehouse, raw_frame(spark), CLOCK, "empty")
     load = raw_frame(
         spark,
         raw_row(mrn="corrected", ingest_ts=LATER, length_of_stay_days="9"),
@@ -42,8 +43,8 @@ def test_a_stopped_merge_is_finished_by_running_it_again(spark, tmp_path, namesp
     assert merge.merge(warehouse, load, CLOCK, "second") == merge.MergeReport(rejected=2, stale=4)
 
     valid = warehouse.read(tables.VALID)
-    lengths = [("corrected", 9), ("resent", 3), ("stale", 3), ("other", 3), ("new", 3)]
-    assert_same_rows(valid.select("mrn", "length_of_stay_days"), lengths)
+    lengths = {"corrected": 9, "resent": 3, "stale": 3, "other": 3, "older": 1, "new": 3}
+    assert_same_rows(valid.select("mrn", "length_of_stay_days"), lengths.items())
     assert_same_rows(warehouse.read(tables.QUARANTINE).select("mrn"), [("spoiled",), (None,)])
     assert_same_rows(warehouse.read(tables.ADMISSIONS), publishing.admissions(valid))
     assert_same_rows(warehouse.read(tables.METRICS), publishing.metrics(valid))

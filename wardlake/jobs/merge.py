@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 
 from wardlake import tables
 from wardlake.jobs import curate
+from wardlake.jobs.publish import write_gold, write_monthly_totals
+from wardlake.operators.joins import join_lookup
 from wardlake.plans import changes, publishing
+from wardlake.plans.publishing import METRIC_KEY, MONTHLY_KEY
 from wardlake.schemas import STAY_KEY, VALID_SCHEMA
 from wardlake.sources.frames import local_frame
 from wardlake.sources.journal import Journal
 from wardlake.sources.scratch import materialize
-from wardlake.sources.warehouse import Partitioning, Warehouse
+from wardlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -76,13 +79,21 @@ def write_change_feed(warehouse: Warehouse, merge_log: DataFrame, load: str) ->
 
 
 def update_metrics(warehouse: Warehouse, merged: DataFrame, merge_log: DataFrame) -> None:
-    """Recompute from the `merged` stays only the metric groups that a merge touched.
+    """Bring only the metric groups that a merge touched up to date.
 
-    Unlike adding differences, this can be repeated safely and lets a minimum or maximum go.
+    The touched months of those groups are recounted from the `merged` stays, which need not cover
+    any other months, and are combined with the stored totals of the rest. Unlike adding
+    differences, this can be repeated safely and lets a minimum or maximum go.
     """
-    affected = materialize(changes.affected_metric_keys(merge_log))
-    recomputed = materialize(changes.metrics_for(merged, affected))
-    warehouse.upsert(tables.METRICS, recomputed, publishing.METRIC_KEY, delete=affected)
+    months = materialize(changes.affected_months(merge_log))
+    members = join_lookup(publishing.monthly_members(merged), months, MONTHLY_KEY, "left_semi")
+    recounted = materialize(publishing.totals(members, MONTHLY_KEY))
+    warehouse.upsert(tables.MONTHLY_TOTALS, recounted, MONTHLY_KEY, delete=months)
+
+    groups = months.select(*METRIC_KEY).distinct()
+    totals = join_lookup(warehouse.read(tables.MONTHLY_TOTALS), groups, METRIC_KEY, "left_semi")
+    metrics = materialize(publishing.metrics_from_totals(totals))
+    warehouse.upsert(tables.METRICS, metrics, METRIC_KEY, delete=groups)
 
 
 def _stored_stays(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
@@ -94,9 +105,12 @@ def _stored_stays(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
 
 def _publish(warehouse: Warehouse, merge_log: DataFrame, load: str) -> None:
     write_change_feed(warehouse, merge_log, load)
+    if not warehouse.exists(tables.MONTHLY_TOTALS):
+        # The first merge publishes in full, and leaves the totals that later ones build on.
+        write_gold(warehouse)
+        write_monthly_totals(warehouse)
+        return
     admissions = publishing.admissions(changes.accepted_rows(merge_log))
     superseded = changes.superseded_rows(merge_log)
     warehouse.upsert(tables.ADMISSIONS, admissions, STAY_KEY, delete=superseded)
-    by_tenant = Partitioning.TENANT in warehouse.partition_by
-    scope = warehouse.scope_of_tenants(changes.effective(merge_log)) if by_tenant else None
-    update_metrics(warehouse, warehouse.read(tables.VALID, scope), merge_log)
+    update_metrics(warehouse, _stored_stays(warehouse, changes.effective(merge_log)), merge_log)

@@ -16,11 +16,28 @@ def publish(warehouse: Warehouse) -> dict[str, int]:
     return reports.count_rows(warehouse, [tables.ADMISSIONS, tables.METRICS])
 
 
-def write_gold(warehouse: Warehouse, tenant_scope: Collection[str] | None = None) -> None:
-    """Replace both gold tables, or only the given tenants' partitions of them."""
-    valid = warehouse.read(tables.VALID, tenant_scope)
-    writes = [
-        partial(warehouse.replace, tables.ADMISSIONS, publishing.admissions(valid), tenant_scope),
-        partial(warehouse.replace, tables.METRICS, publishing.metrics(valid), tenant_scope),
-    ]
+def write_gold(warehouse: Warehouse, scope: Collection[str] | None = None) -> None:
+    """Replace both gold tables, or only the tenants in `scope`."""
+    writes = [partial(write, warehouse, scope) for write in (write_admissions, write_metrics)]
     run_together(warehouse.spark, writes)
+
+
+def write_admissions(warehouse: Warehouse, scope: Collection[str] | None = None) -> int:
+    """Replace the admissions table, and return the rows written."""
+    valid = warehouse.read(tables.VALID, scope)
+    return warehouse.replace(tables.ADMISSIONS, publishing.admissions(valid), scope)
+
+
+def write_metrics(warehouse: Warehouse, scope: Collection[str] | None = None) -> int:
+    """Replace the metrics table, and the monthly totals if merges keep any; return its rows."""
+    if warehouse.exists(tables.MONTHLY_TOTALS):
+        write_monthly_totals(warehouse, scope)
+    valid = warehouse.read(tables.VALID, scope)
+    return warehouse.replace(tables.METRICS, publishing.metrics(valid), scope)
+
+
+def write_monthly_totals(warehouse: Warehouse, scope: Collection[str] | None = None) -> int:
+    """Replace the totals that let a merge update the metrics without reading every stay."""
+    members = publishing.monthly_members(warehouse.read(tables.VALID, scope))
+    totals = publishing.totals(members, publishing.MONTHLY_KEY)
+    return warehouse.replace(tables.MONTHLY_TOTALS, totals, scope)

@@ -11,8 +11,8 @@ from datetime import datetime
 from functools import partial
 
 from wardlake import tables
-from wardlake.jobs import curate, ingest, mask, reports
-from wardlake.plans import curation, publishing
+from wardlake.jobs import curate, ingest, mask, publish, reports
+from wardlake.plans import curation
 from wardlake.session import run_together
 from wardlake.sources.journal import Journal
 from wardlake.sources.landing import LandingArea
@@ -103,7 +103,7 @@ class _Run:
 def _do_stages(
     run: _Run, warehouse: Warehouse, landing: LandingArea, clock: datetime, strict: bool
 ) -> None:
-    run.do(raw=partial(ingest.write_raw, warehouse, landing, clock, strict=strict))
+    run.do(raw=lambda: ingest.write_raw(warehouse, landing, clock, strict=strict))
     if run.due & {"valid", "quarantine"}:
         judged = curate.judge_once(warehouse.read(tables.RAW), clock, strict=strict)
         passed, failed = curation.valid_rows(judged), curation.quarantined_rows(judged)
@@ -111,12 +111,10 @@ def _do_stages(
             valid=lambda: warehouse.replace(tables.VALID, passed),
             quarantine=lambda: warehouse.replace(tables.QUARANTINE, failed),
         )
-    if run.due & {"admissions", "metrics"}:
-        valid = warehouse.read(tables.VALID)
-        run.do(
-            admissions=lambda: warehouse.replace(tables.ADMISSIONS, publishing.admissions(valid)),
-            metrics=lambda: warehouse.replace(tables.METRICS, publishing.metrics(valid)),
-        )
+    run.do(
+        admissions=lambda: publish.write_admissions(warehouse),
+        metrics=lambda: publish.write_metrics(warehouse),
+    )
     run.do(
         masks=lambda: mask.mask(warehouse),
         reports=lambda: reports.report_ingestion(warehouse) | reports.report_curation(warehouse),

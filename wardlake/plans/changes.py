@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import month_of
-from wardlake.operators.joins import join_lookup
 from wardlake.operators.rules import is_valid
 from wardlake.operators.timeline import Timeline
 from wardlake.plans import curation, publishing
@@ -118,17 +117,10 @@ def change_feed(log: DataFrame) -> DataFrame:
     )
 
 
-def affected_metric_keys(log: DataFrame) -> DataFrame:
-    """The metric groups that a merge takes a stay from or adds one to."""
+def affected_months(log: DataFrame) -> DataFrame:
+    """The metric groups and admit months that a merge takes a stay from or adds one to."""
     moved = accepted_rows(log).unionByName(superseded_rows(log))
-    return publishing.metric_members(moved, carry=()).distinct()
-
-
-def metrics_for(valid: DataFrame, metric_keys: DataFrame) -> DataFrame:
-    """The metrics of just the given groups. A group without stays has no row."""
-    members = publishing.metric_members(valid)
-    wanted = join_lookup(members, metric_keys, publishing.METRIC_KEY, "left_semi")
-    return publishing.summarize(wanted)
+    return publishing.monthly_members(moved).select(*publishing.MONTHLY_KEY).distinct()
 
 
 def history(raw: DataFrame) -> DataFrame:

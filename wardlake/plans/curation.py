@@ -67,14 +67,21 @@ def admission_rules(clock: datetime) -> list[Rule]:
             "discharge_datetime is prior to admit_datetime",
             "discharge_datetime < admit_datetime",
         ),
-        _diagnosis_rule("admit_code", "admit_diagnosis_code"),
-        _diagnosis_rule("discharge_code", "discharge_diagnosis_code"),
+        Rule(
+            "admit_code",
+            "Invalid admit_diagnosis_code format (ICD-10)",
+            _is_malformed("admit_diagnosis_code"),
+        ),
+        Rule(
+            "discharge_code",
+            "Invalid discharge_diagnosis_code format (ICD-10)",
+            _is_malformed("discharge_diagnosis_code"),
+        ),
     ]
 
 
-def _diagnosis_rule(name: str, column: str) -> Rule:
-    malformed = f"{column} <> '' AND {column} NOT RLIKE r'{ICD10_SHAPE}'"
-    return Rule(name, f"Invalid {column} format (ICD-10)", malformed)
+def _is_malformed(code: str) -> str:
+    return f"{code} <> '' AND {code} NOT RLIKE r'{ICD10_SHAPE}'"
 
 
 @cache

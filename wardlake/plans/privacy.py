@@ -45,11 +45,8 @@ def pooled_metrics(valid: DataFrame, min_stays: int = 11) -> DataFrame:
     Small groups form one pool. If that is still too small, the smallest other group joins it, or
     else the pool could be worked out from the tenant's total.
     """
-    scope, days = ["metric_type", "tenant_id"], "length_of_stay_days"
-    groups = publishing.metric_members(valid).groupBy(*scope, "dimension")
-    groups = groups.agg(
-        F.count("*").alias("stays"), F.sum(days).alias("days"), F.count(days).alias("timed")
-    )
+    scope = ["metric_type", "tenant_id"]
+    groups = publishing.totals(publishing.metric_members(valid), [*scope, "dimension"])
     is_small = F.col("stays") < min_stays
     size_order = F.struct("stays", F.col("dimension").isNull().alias("is_null"), "dimension")
     compared = with_group_totals(
@@ -65,7 +62,7 @@ def pooled_metrics(valid: DataFrame, min_stays: int = 11) -> DataFrame:
         .groupBy(*scope, "pooled", "dimension")
         .agg(
             F.sum("stays").alias("admission_count"),
-            rounded_mean(F.sum("days"), F.sum("timed")).alias(f"avg_{days}"),
+            rounded_mean(F.sum("days"), F.sum("timed")).alias("avg_length_of_stay_days"),
         )
         .where(F.col("admission_count") >= min_stays)
     )

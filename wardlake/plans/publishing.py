@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.hashing import surrogate_key
 from wardlake.functions.numbers import rounded_mean
+from wardlake.functions.times import month_of
 from wardlake.schemas import PUBLISHED_COLUMNS, STAY_KEY
 
 # Each metric type with the column by which it breaks a tenant's admissions down.
@@ -16,7 +17,9 @@ BREAKDOWNS = {
     "by_discharge_disposition": "discharge_disposition",
 }
 METRIC_KEY = ["metric_type", "tenant_id", "tenant_name", "dimension"]
+MONTHLY_KEY = [*METRIC_KEY, "admit_month"]
 
+_DAYS = "length_of_stay_days"
 _WITH_MEAN = ["by_department", "by_admit_type"]
 _WITH_EXTREMES = ["by_department"]
 
@@ -32,11 +35,14 @@ def admissions(valid: DataFrame) -> DataFrame:
 
 
 def metrics(valid: DataFrame) -> DataFrame:
-    """Admissions and length of stay per tenant in all breakdowns, from one scan and one shuffle."""
-    return summarize(metric_members(valid))
+    """Admissions and length of stay per tenant in all breakdowns, from one scan and one shuffle.
 
+    Stays without a length are counted but not averaged.
+    """
+    return _as_metrics(totals(metric_members(valid), METRIC_KEY))
 
-def metric_members(valid: DataFrame, carry: Sequence[str] = ("length_of_stay_days",)) -> DataFrame:
+
+def metric_members(valid: DataFrame, carry: Sequence[str] = (_DAYS,)) -> DataFrame:
     """The `carry` columns of each stay, once under every metric key to which the stay counts."""
     return valid.unpivot(
         ["tenant_id", "tenant_name", *carry],
@@ -46,16 +52,42 @@ def metric_members(valid: DataFrame, carry: Sequence[str] = ("length_of_stay_day
     )
 
 
-def summarize(members: DataFrame) -> DataFrame:
-    """The metrics of `metric_members`. Stays without a length are counted but not averaged."""
-    days = "length_of_stay_days"
+def monthly_members(valid: DataFrame) -> DataFrame:
+    """`metric_members` with each stay's `admit_month`."""
+    dated = valid.withColumn("admit_month", month_of("admit_datetime"))
+    return metric_members(dated, carry=("admit_month", _DAYS))
+
+
+def totals(members: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The unrounded figures behind the metrics, per `key`. Unlike means, they can be combined."""
+    return members.groupBy(*key).agg(
+        F.count("*").alias("stays"),
+        F.count(_DAYS).alias("timed"),
+        F.sum(_DAYS).alias("days"),
+        F.min(_DAYS).alias("shortest"),
+        F.max(_DAYS).alias("longest"),
+    )
+
+
+def metrics_from_totals(monthly_totals: DataFrame) -> DataFrame:
+    """The metrics of all stays that the `totals` of single months cover."""
+    combined = monthly_totals.groupBy(*METRIC_KEY).agg(
+        *[F.sum(name).alias(name) for name in ("stays", "timed", "days")],
+        F.min("shortest").alias("shortest"),
+        F.max("longest").alias("longest"),
+    )
+    return _as_metrics(combined)
+
+
+def _as_metrics(group_totals: DataFrame) -> DataFrame:
     has_mean = F.col("metric_type").isin(_WITH_MEAN)
     has_extremes = F.col("metric_type").isin(_WITH_EXTREMES)
-    return members.groupBy(*METRIC_KEY).agg(
-        F.count("*").alias("admission_count"),
-        F.when(has_mean, rounded_mean(F.sum(days), F.count(days))).alias(f"avg_{days}"),
-        F.when(has_extremes, F.min(days)).alias(f"min_{days}"),
-        F.when(has_extremes, F.max(days)).alias(f"max_{days}"),
+    return group_totals.select(
+        *METRIC_KEY,
+        F.col("stays").alias("admission_count"),
+        F.when(has_mean, rounded_mean("days", "timed")).alias(f"avg_{_DAYS}"),
+        F.when(has_extremes, F.col("shortest")).alias(f"min_{_DAYS}"),
+        F.when(has_extremes, F.col("longest")).alias(f"max_{_DAYS}"),
     )
 
 

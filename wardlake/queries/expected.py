@@ -16,7 +16,7 @@ _SAME_RESULT_AS = {
     "publish_admissions": "gold_publish",
     "metrics_long": "gold_metrics",
     "stream_gold_publish": "gold_metrics",
-    "table_overwrite": "table_scan",
+    "table_overwrite": "cleanse_typed",
 }
 
 

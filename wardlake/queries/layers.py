@@ -48,9 +48,8 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the metrics of the curated admissions, and return that table."""
-    snapshot = Snapshot(spark, data_dir)
-    with snapshot.warehouse() as warehouse:
-        warehouse.replace(tables.METRICS, publishing.metrics(snapshot.valid))
+    with Snapshot(spark, data_dir).warehouse(tables.VALID) as warehouse:
+        publish.write_metrics(warehouse)
         reports.count_rows(warehouse, [tables.METRICS])
         return warehouse.read(tables.METRICS)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake import tables
-from wardlake.jobs import curate, marts, merge, recover, tenants
-from wardlake.plans import changes, curation, publishing
+from wardlake.jobs import curate, marts, merge, publish, recover, tenants
+from wardlake.plans import changes, curation
 from wardlake.queries.snapshot import CLOCK, Snapshot
 from wardlake.sources.archive import deliveries
 from wardlake.sources.scratch import materialize
@@ -102,8 +102,9 @@ def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_metrics_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the metrics, update the groups that merging the raw admissions touches, return them."""
     snapshot = Snapshot(spark, data_dir)
-    with snapshot.warehouse() as warehouse:
-        warehouse.replace(tables.METRICS, publishing.metrics(snapshot.valid))
+    with snapshot.warehouse(tables.VALID) as warehouse:
+        publish.write_metrics(warehouse)
+        publish.write_monthly_totals(warehouse)
         merge_log = materialize(_merge_log(snapshot))
         merge.update_metrics(warehouse, changes.merged_rows(snapshot.valid, merge_log), merge_log)
         return warehouse.read(tables.METRICS)

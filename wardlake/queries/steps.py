@@ -29,12 +29,12 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table after its untyped rows and schema were replaced by the curated admissions."""
+    """A copy of the raw table after its rows and schema were replaced by their cleansed form."""
     snapshot = Snapshot(spark, data_dir)
     with snapshot.warehouse() as warehouse:
-        warehouse.replace(tables.VALID, snapshot.raw.select(*STAY_KEY))
-        warehouse.replace(tables.VALID, snapshot.valid)
-        return spark.table(warehouse.name(tables.VALID))
+        warehouse.replace(tables.RAW, snapshot.raw)
+        warehouse.replace(tables.RAW, curation.cleanse(warehouse.read(tables.RAW)))
+        return spark.table(warehouse.name(tables.RAW))
 
 
 def active_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

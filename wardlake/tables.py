@@ -25,6 +25,7 @@ CATEGORY_MAP = Table("silver", "category_map")
 
 ADMISSIONS = Table("gold", "csv_admissions", _PER_STAY)
 METRICS = Table("gold", "csv_admission_metrics", _PER_TENANT)
+MONTHLY_TOTALS = Table("gold", "csv_admission_monthly_totals", _PER_TENANT)
 CHANGE_FEED = Table("gold", "csv_admission_changes")
 PATIENTS = Table("gold", "patients", _PER_TENANT)
 PERSONS = Table("gold", "patient_persons", _PER_TENANT)
