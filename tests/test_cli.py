@@ -1,6 +1,6 @@
 """The command line, with each job opening the warehouse anew."""
 
-from tests.builders import deliver, line, write_snapshot
+from tests.builders import data_files, deliver, line, write_snapshot
 from wardlake import tables
 from wardlake.cli import main
 from wardlake.jobs import mask
@@ -11,7 +11,7 @@ def test_the_four_jobs_hand_over_through_tables(warehouse, landing, tmp_path, ca
     deliver(landing, "north/a.txt", line(), line(), line(mrn=None))
     for command in (
         ["import", "tenant_config", str(tmp_path / "tenant_config.parquet")],
-        ["ingest", "--landing", landing.root, "--clock", "2024-06-01"],
+        ["ingest", "--landing", landing.root, "--clock", "2024-06-01", "--partition-by", "month"],
         ["curate", "--strict"],
         ["publish"],
         ["mask"],
@@ -21,6 +21,8 @@ def test_the_four_jobs_hand_over_through_tables(warehouse, landing, tmp_path, ca
     assert "read=3, removed=1, valid=1, quarantined=1" in capsys.readouterr().out
     (row,) = mask.read_as(warehouse, tables.ADMISSIONS, "visitor").collect()
     assert (row.tenant_name, row.mrn) == ("North", "REDACTED")
+    (path,) = data_files(warehouse, tables.ADMISSIONS)
+    assert path.parent.name == "month_part=2024-03-01"
 
 
 def test_a_query_result_can_be_stored(spark, odd_dir, tmp_path):

@@ -51,6 +51,9 @@ def test_many_small_files_are_packed_into_few_and_settings_are_restored(spark, w
 
 
 def test_ingestion_fails_before_writing_without_feeds_or_when_strict(warehouse, landing):
+    configure(warehouse, "north")
+    with pytest.raises(FeedError, match="does not exist"):
+        ingest.ingest(warehouse, landing, CLOCK)
     deliver(landing, "north/a.txt", line())
     deliver(landing, "south/a.csv", line())
     configure(warehouse, ("north", "North", "north", "csv_admission", False))

@@ -13,6 +13,7 @@ from wardlake.jobs import curate, export, ingest, mask, merge, publish, recover,
 from wardlake.operators.schema_check import require_schema
 from wardlake.queries.registry import all_queries
 from wardlake.session import build_session
+from wardlake.sources.journal import Journal
 from wardlake.sources.landing import LandingArea
 from wardlake.sources.warehouse import Partitioning, Warehouse
 from wardlake.streaming.layers import ingest_files
@@ -25,6 +26,13 @@ _CONTROL_TABLES = {
 }
 
 _ARGUMENTS = {
+    "--root": {"required": True, "help": "the folder that holds all namespaces"},
+    "--namespace": {"required": True, "help": "the environment, such as dev"},
+    "--partition-by": {
+        "action": "append",
+        "choices": ["tenant", "month", "none"],
+        "help": "how to split tables from now on; may be given twice",
+    },
     "--landing": {"required": True, "help": "the folder below which relative feed folders lie"},
     "--clock": {"type": datetime.fromisoformat, "help": "the run's time in UTC (default: now)"},
     "--strict": {"action": "store_true", "help": "fail on an idle feed or a bad length of stay"},
@@ -48,26 +56,31 @@ def main(argv: Sequence[str] | None = None) -> None:
         _query(spark, args)
         return
 
-    partition_by = [Partitioning[name.upper()] for name in args.partition_by]
     if "landing" in args:
         args.landing = LandingArea(spark, args.landing)
-    outcome = args.job(Warehouse(spark, args.root, args.namespace, partition_by), args)
+    outcome = args.job(_open_warehouse(spark, args), args)
     if outcome is not None:
         print(outcome)
 
 
+def _open_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The warehouse, partitioned as the last command that said so asked for."""
+    journal = Journal(Warehouse(spark, args.root, args.namespace), "partitioning")
+    if args.partition_by:
+        journal.record(journal.next_run("chosen"), "chosen", names=args.partition_by)
+    choices = journal.runs("chosen")
+    names = journal.facts(choices[-1], "chosen")["names"] if choices else []
+    partition_by = [Partitioning[name.upper()] for name in names if name != "none"]
+    return Warehouse(spark, args.root, args.namespace, partition_by)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, job: Callable[[Warehouse, Namespace], object], *arguments: str) -> None:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.add_argument("--root", required=True, help="the folder that holds all namespaces")
-        command.add_argument("--namespace", required=True, help="the environment, such as dev")
-        command.add_argument(
-            "--partition-by", action="append", default=[], choices=["tenant", "month"]
-        )
-        for argument in arguments:
+        for argument in ("--root", "--namespace", "--partition-by", *arguments):
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.set_defaults(job=job, clock=utc_now())
 
@@ -142,7 +155,7 @@ def _resume(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
 
 
 def _refresh_changed(warehouse: Warehouse, args: Namespace) -> list[str]:
-    """Rebuild only the tenants whose files changed. Needs --partition-by tenant."""
+    """Rebuild only the tenants whose files changed. Needs partitions by tenant."""
     return tenants.refresh_changed(warehouse, args.landing, args.clock)
 
 

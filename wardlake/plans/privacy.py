@@ -107,7 +107,8 @@ def identifier_leaks(valid: DataFrame) -> DataFrame:
 def pseudonymize(valid: DataFrame, secret: str) -> DataFrame:
     """The stays under a patient token, with all of a patient's dates moved by the same days.
 
-    Token and shift follow from `secret`, so extracts made with the same one can be joined.
+    Token and shift follow from `secret`, so extracts made with the same one can be joined. It is
+    part of the query plan, so keep it out of event logs with `spark.sql.redaction.string.regex`.
     """
     if not secret:
         raise ValueError("without a secret, anyone could compute the tokens")

@@ -130,6 +130,9 @@ class LandingArea:
 
     def _existing_folders(self, feeds: Sequence[Feed]) -> list[str]:
         found = [path for path in self._locations(feeds) if files.exists(self.spark, path)]
+        if not found and not files.exists(self.spark, self.root):
+            # A mistyped or unmounted root must not pass for a day without any files.
+            raise FeedError(f"the landing area {self.root} does not exist")
         return [files.escape_glob(path) for path in found or [self._empty_folder()]]
 
     def _empty_folder(self) -> str:
