@@ -13,6 +13,7 @@ from wardlake.operators.schema_check import SchemaError
 from wardlake.queries.snapshot import CLOCK
 from wardlake.sources.landing import FeedError
 from wardlake.sources.warehouse import Partitioning, Warehouse
+from wardlake.streaming.layers import load_new_files
 
 TABLES_ONLY = refresh.OPTIONAL_STAGES
 
@@ -39,14 +40,16 @@ def test_ingestion_reports_findings_and_rejects_nothing(warehouse, landing):
     )
 
 
-def test_many_small_files_are_packed_into_few_and_settings_are_restored(spark, warehouse, landing):
+@pytest.mark.parametrize("load", [ingest.write_raw, load_new_files])
+def test_small_files_are_packed_and_settings_are_restored(spark, warehouse, landing, load):
     cores = spark.sparkContext.defaultParallelism
     configure(warehouse, "north")
     for number in range(80 * cores):
         deliver(landing, f"north/{number}.txt", line())
     before = spark.conf.getAll
-    assert ingest.write_raw(warehouse, landing, CLOCK) == 80 * cores
-    assert len(data_files(warehouse, tables.RAW)) <= cores + 1
+    load(warehouse, landing, clock=CLOCK)
+    paths = warehouse.read(tables.RAW).select("_metadata.file_path").collect()
+    assert len(paths) == 80 * cores and len(set(paths)) <= cores + 1
     assert spark.conf.getAll == before
 
 

@@ -105,15 +105,15 @@ def test_streamed_files_give_the_rows_of_a_batch_ingestion(spark, odd_dir):
 
 def test_a_crash_between_append_and_ledger_neither_loses_nor_doubles(warehouse, landing):
     configure(warehouse, "north")
-    finish(layers.ingest_files(warehouse, landing))
+    layers.load_new_files(warehouse, landing)
     assert warehouse.read(tables.RAW).isEmpty()
 
     deliver(landing, "north/a.txt", line(), line())
     deliver(landing, "south/a.txt", line())
     with crash_at(tables.LOADED_FILES):
-        finish(layers.ingest_files(warehouse, landing))
+        layers.load_new_files(warehouse, landing)
     configure(warehouse, "north", "south")
-    finish(layers.ingest_files(warehouse, landing))
+    layers.load_new_files(warehouse, landing)
 
     expected = [("north/a.txt", 2), ("south/a.txt", 1)]
     assert_same_rows(warehouse.read(tables.RAW).groupBy("source_path").count(), expected)

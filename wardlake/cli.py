@@ -16,8 +16,7 @@ from wardlake.session import build_session
 from wardlake.sources.journal import Journal
 from wardlake.sources.landing import LandingArea
 from wardlake.sources.warehouse import Partitioning, Warehouse
-from wardlake.streaming.layers import ingest_files
-from wardlake.streaming.runner import finish
+from wardlake.streaming.layers import load_new_files
 
 _CONTROL_TABLES = {
     "tenant_config": (tables.TENANT_CONFIG, schemas.TENANT_CONFIG_SCHEMA),
@@ -168,9 +167,7 @@ def _offboard(warehouse: Warehouse, args: Namespace) -> None:
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Append the files that are not loaded yet to the raw table."""
     clock = None if args.every else args.clock
-    finish(
-        ingest_files(warehouse, args.landing, clock=clock, merge_loads=args.merge, every=args.every)
-    )
+    load_new_files(warehouse, args.landing, clock=clock, merge_loads=args.merge, every=args.every)
 
 
 def _merge(warehouse: Warehouse, args: Namespace) -> merge.MergeReport:

@@ -1,11 +1,10 @@
 """Finding all texts within a few edits of each other, without comparing a large block pairwise.
 
-Every text gets signatures such that two close texts must share one. Texts are joined on those,
-and the candidates are checked in full, so the result is exact.
+In a large block every text gets signatures such that two close texts must share one. Texts are
+joined on those, and the candidates are checked in full, so the result is exact.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,26 +22,36 @@ def close_texts(rows: DataFrame, blocks: Sequence[str], text: str, max_edits: in
     """The pairs `text_a` < `text_b` of the same block whose `distance` is at most `max_edits`."""
     distinct = rows.select(*blocks, F.col(text).alias("text")).distinct()
     texts = with_group_totals(distinct, blocks, F.count("*").alias("block_size"))
-    few = texts.where(F.col("block_size").between(2, SMALL_BLOCK))
-    many = texts.where(F.col("block_size") > SMALL_BLOCK)
-    length = F.length("text")
-    variants = [
-        few.withColumn("variant", F.lit("")),
-        _deletions(many.where(length <= SHORT_TEXT), max_edits),
-        _segments(many.where(length > SHORT_TEXT - max_edits), max_edits),
-    ]
-    signed = reduce(DataFrame.unionByName, variants).select(
-        F.xxhash64(*blocks, "variant").alias("signature"), *blocks, "text"
+    few = texts.where(F.col("block_size").between(2, SMALL_BLOCK)).drop("block_size")
+    many = texts.where(F.col("block_size") > SMALL_BLOCK).drop("block_size")
+    neighbours = few.toDF(*blocks, "a").join(few.toDF(*blocks, "b"), list(blocks)).where("a < b")
+    compared = neighbours.unionByName(_sharing_a_signature(many, blocks, max_edits)).select(
+        *blocks,
+        F.least("a", "b").alias("text_a"),
+        F.greatest("a", "b").alias("text_b"),
+        F.levenshtein("a", "b", max_edits).alias("distance"),
     )
-    left, right = (signed.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
-    # The planner does not reckon with the many rows per text, and might broadcast them.
+    return compared.where("distance >= 0")
+
+
+def _sharing_a_signature(texts: DataFrame, blocks: Sequence[str], max_edits: int) -> DataFrame:
+    """Each pair of texts `a` and `b` of one block that have a signature in common, once."""
+    texts, length = texts.withColumn("id", F.xxhash64(*blocks, "text")), F.length("text")
+    variants = _deletions(texts.where(length <= SHORT_TEXT), max_edits).unionByName(
+        _segments(texts.where(length > SHORT_TEXT - max_edits), max_edits)
+    )
+    # There are many signatures per text, so they travel as two numbers. The planner does not
+    # reckon with their count, and might broadcast them without the hint.
+    signed = variants.select(F.xxhash64(*blocks, "variant"), "id")
     return (
-        left.join(right.hint("merge"), ["signature", *blocks])
-        .where("text_a < text_b")
-        .withColumn("distance", F.levenshtein("text_a", "text_b", max_edits))
-        .where("distance >= 0")
-        .drop("signature")
+        signed.toDF("signature", "id_a")
+        .join(signed.toDF("signature", "id_b").hint("merge"), "signature")
+        .where("id_a < id_b")
+        .select("id_a", "id_b")
         .distinct()
+        .join(texts.toDF(*blocks, "a", "id_a"), "id_a")
+        .join(texts.toDF(*blocks, "b", "id_b"), ["id_b", *blocks])
+        .select(*blocks, "a", "b")
     )
 
 

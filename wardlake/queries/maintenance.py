@@ -12,8 +12,7 @@ from wardlake.queries.snapshot import CLOCK, Snapshot
 from wardlake.sources.archive import deliveries
 from wardlake.sources.scratch import materialize
 from wardlake.sources.warehouse import Partitioning
-from wardlake.streaming.layers import ingest_files
-from wardlake.streaming.runner import finish
+from wardlake.streaming.layers import load_new_files
 
 LOAD_CLOCKS = [datetime(2024, 5, 1), datetime(2024, 9, 1), CLOCK]
 
@@ -30,8 +29,8 @@ def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     with snapshot.warehouse(tables.TENANT_CONFIG) as warehouse:
         for clock, arrived in zip(LOAD_CLOCKS, deliveries(snapshot.lines, LOAD_CLOCKS)):
             landing.restore(arrived)
-            finish(ingest_files(warehouse, landing, clock=clock))
-        finish(ingest_files(warehouse, landing, clock=LOAD_CLOCKS[-1]))
+            load_new_files(warehouse, landing, clock=clock)
+        load_new_files(warehouse, landing, clock=LOAD_CLOCKS[-1])
         return warehouse.read(tables.LOADED_FILES)
 
 
@@ -45,7 +44,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     with snapshot.warehouse(tables.TENANT_CONFIG, partition_by=[Partitioning.MONTH]) as warehouse:
         for clock, arrived in zip(clocks, deliveries(snapshot.lines, clocks)):
             landing.restore(arrived)
-            finish(ingest_files(warehouse, landing, clock=clock, merge_loads=True))
+            load_new_files(warehouse, landing, clock=clock, merge_loads=True)
         return warehouse.read(tables.METRICS)
 
 

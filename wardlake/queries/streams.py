@@ -11,7 +11,6 @@ from wardlake.sources.archive import deliveries
 from wardlake.sources.warehouse import Partitioning
 from wardlake.streaming import layers, monitors
 from wardlake.streaming.replay import replay
-from wardlake.streaming.runner import finish
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +20,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     with snapshot.warehouse(tables.TENANT_CONFIG) as warehouse:
         for arrived in deliveries(snapshot.lines, LOAD_CLOCKS[:-1]):
             landing.restore(arrived)
-            finish(layers.ingest_files(warehouse, landing))
+            layers.load_new_files(warehouse, landing)
         return warehouse.read(tables.RAW)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SMALL_WRITE_BYTES = 32 * 2**20
+_SMALL_WRITE_BYTES = 8 * 2**20
 
 
 def local_frame(

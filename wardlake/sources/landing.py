@@ -104,7 +104,7 @@ class LandingArea:
         return self._stamp(reader.load(self._existing_folders(feeds)), feeds, details)
 
     def packed_reads(self) -> AbstractContextManager[None]:
-        """Settings for actions on the landed files, and for starting a stream of them.
+        """Settings for as long as an action or a stream reads the landed files.
 
         Most deliveries have a few kilobytes. Spark reckons every file at 4 MB more than its size
         and lists each in a task of its own, which would give a flood of tiny tasks and outputs.

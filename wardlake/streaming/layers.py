@@ -1,12 +1,13 @@
 """Ingestion, curation and publishing as streams.
 
-They use no watermarks: corrections come months late and must still count. Each function starts
-its job and returns the running queries; `runner.start` explains `every`.
+They use no watermarks: corrections come months late and must still count. A job is started by
+a function that returns its running queries; `runner.start` explains `every`.
 """
 
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def ingest_files(
 
     Rows are stamped with `clock`, or else with the time of their batch. The tenant configuration
     is read at the start. With `merge_loads`, each batch is also merged into the silver and gold
-    tables. Run without `every`, this is the incremental nightly load.
+    tables.
     """
     feeds = load_feeds(warehouse.read(tables.TENANT_CONFIG))
 
@@ -53,9 +54,17 @@ def ingest_files(
     if not runner.has_started(warehouse, "ingest"):
         # An empty load lets readers find the tables before the first file has landed.
         load(local_frame(warehouse.spark, [], RAW_SCHEMA), "start")
+    stream = landing.read_stream(feeds, files_per_batch)
+    return [runner.start(warehouse, "ingest", stream, load, every)]
+
+
+def load_new_files(warehouse: Warehouse, landing: LandingArea, **options: Any) -> None:
+    """Run `ingest_files` to its end, with the session set up for small files meanwhile.
+
+    Without the option `every`, this is the incremental nightly load.
+    """
     with landing.packed_reads():
-        stream = landing.read_stream(feeds, files_per_batch)
-        return [runner.start(warehouse, "ingest", stream, load, every)]
+        runner.finish(ingest_files(warehouse, landing, **options))
 
 
 def _append_raw(warehouse: Warehouse, raw: DataFrame, batch: int | str) -> DataFrame:
