@@ -21,11 +21,13 @@ from wardlake.models import (
     readmission_risk,
     stay_length,
 )
+from wardlake.queries import learning
 from wardlake.queries.expected import expected_sql
 from wardlake.queries.snapshot import CLOCK, Snapshot
 from wardlake.schemas import VALID_SCHEMA
 
 JULY, DECEMBER = date(2021, 7, 1), date(2021, 12, 1)
+COUNT_PATIENTS = "SELECT count(DISTINCT (tenant_id, mrn)) FROM admission_valid"
 
 
 @pytest.fixture
@@ -39,6 +41,58 @@ def sample(spark, warehouse, data_dir):
     return warehouse
 
 
+@pytest.mark.parametrize(
+    ("query", "count_sql", "condition"),
+    [
+        (
+            learning.stay_length_model,
+            f"SELECT count(*) FROM admission_valid WHERE admit_datetime >= '{JULY}'",
+            "predicted_days BETWEEN 0 AND 1000",
+        ),
+        (
+            learning.readmission_risk_model,
+            f"SELECT count(*) FROM admission_valid WHERE discharge_datetime < '{DECEMBER}' "
+            f"AND discharge_datetime >= greatest(admit_datetime, '{JULY}')",
+            "risk BETWEEN 0 AND 1",
+        ),
+        (
+            learning.admission_forecast,
+            "SELECT 28 * count(DISTINCT tenant_id) FROM admission_valid "
+            f"WHERE admit_datetime < '{DECEMBER}'",
+            "predicted_count BETWEEN 0 AND 100",
+        ),
+        (learning.patient_segments, COUNT_PATIENTS, "segment BETWEEN 0 AND 5"),
+        (
+            learning.probabilistic_patient_matching,
+            COUNT_PATIENTS,
+            "(record_count > 1) = (match_probability IS NOT NULL)",
+        ),
+        (
+            learning.anomalous_file_detection,
+            "SELECT count(DISTINCT (trim(tenant_id), source_path, ingest_ts)) FROM admission_raw",
+            "anomaly_score BETWEEN 0 AND 1000 AND is_anomalous = (reasons <> '')",
+        ),
+        (
+            learning.category_harmonization,
+            "SELECT count(DISTINCT (metric_type, tenant_id, dimension)) "
+            f"FROM ({expected_sql('gold_metrics')}) WHERE dimension <> ''",
+            "(method = 'unmatched') = (shared_category IS NULL)",
+        ),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_every_odd_row_gets_a_usable_answer(spark, odd_dir, query, count_sql, condition):
+    ((count,),) = fetch(count_sql, odd_dir)
+    result = query(spark, odd_dir).selectExpr("count(*)", f"count_if({condition})")
+    assert tuple(result.first()) == (count, count)
+
+
+def test_harmonized_metrics_keep_every_stay_in_fewer_groups(spark, odd_dir):
+    metrics = learning.harmonized_metrics(spark, odd_dir).collect()
+    assert sum(row.admission_count for row in metrics) == 3 * Snapshot(spark, odd_dir).valid.count()
+    assert not {"cardiology", 'Home - ask TESTWOOD, "M0003"'} & {row.dimension for row in metrics}
+
+
 def test_stay_length_beats_the_median_and_scores_unseen_values(spark, sample):
     trial = learn.train_stay_length(sample, JULY)
     assert trial.figures["error"] <= 0.9 * trial.figures["baseline_error"]

@@ -12,18 +12,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The application's checkpoint folder.
+    """The folder that `spark.checkpoint.dir` names, which checkpoints then use too.
 
-    It comes from `spark.checkpoint.dir`. Only a local session may leave that unset, and then gets
-    a temporary folder.
+    Only a local session may have no checkpoint folder at all, and gets a temporary one.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wardlake-"))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
