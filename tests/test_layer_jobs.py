@@ -114,7 +114,7 @@ def test_only_changed_tenants_are_rebuilt(spark, landing, tmp_path, namespace):
     for tenant in ("north", "south", "west"):
         deliver(landing, f"{tenant}/a.txt", line(), line(mrn="M2", gender="X"))
     deliver(landing, "south/blank.txt", "")
-    tenants.refresh_changed(warehouse, landing, CLOCK)
+    refresh.refresh(warehouse, landing, CLOCK, skip=TABLES_ONLY)
 
     def southern_files():
         stored = (path for table in tables.LAYER_TABLES for path in data_files(warehouse, table))

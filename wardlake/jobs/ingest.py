@@ -10,6 +10,7 @@ from wardlake.functions.text import parent_folder
 from wardlake.functions.times import instant
 from wardlake.jobs import reports
 from wardlake.sources.landing import Feed, FeedError, LandingArea, load_feeds
+from wardlake.sources.scratch import materialize
 from wardlake.sources.warehouse import Warehouse
 
 
@@ -44,6 +45,12 @@ def write_raw(
         return warehouse.replace(tables.RAW, with_load_time(landing.read(feeds), clock))
 
 
+def take_listing(landing: LandingArea, feeds: list[Feed]) -> DataFrame:
+    """The feeds' files as they are now, to tell later which have changed."""
+    with landing.packed_reads():
+        return materialize(landing.list_files(feeds))
+
+
 def with_load_time(landed: DataFrame, clock: datetime) -> DataFrame:
     """Make landed rows raw rows by stamping them with the time of their load."""
     return landed.withColumn("ingest_ts", instant(clock))

@@ -15,8 +15,8 @@ from wardlake.jobs import curate, ingest, mask, publish, reports
 from wardlake.plans import curation
 from wardlake.session import run_together
 from wardlake.sources.journal import Journal
-from wardlake.sources.landing import LandingArea
-from wardlake.sources.warehouse import Warehouse
+from wardlake.sources.landing import LandingArea, load_feeds
+from wardlake.sources.warehouse import Partitioning, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +103,7 @@ class _Run:
 def _do_stages(
     run: _Run, warehouse: Warehouse, landing: LandingArea, clock: datetime, strict: bool
 ) -> None:
-    run.do(raw=lambda: ingest.write_raw(warehouse, landing, clock, strict=strict))
+    run.do(raw=lambda: _land(warehouse, landing, clock, strict))
     if run.due & {"valid", "quarantine"}:
         judged = curate.judge_once(warehouse.read(tables.RAW), clock, strict=strict)
         passed, failed = curation.valid_rows(judged), curation.quarantined_rows(judged)
@@ -119,3 +119,11 @@ def _do_stages(
         masks=lambda: mask.mask(warehouse),
         reports=lambda: reports.report_ingestion(warehouse) | reports.report_curation(warehouse),
     )
+
+
+def _land(warehouse: Warehouse, landing: LandingArea, clock: datetime, strict: bool) -> int:
+    """Replace the raw table. Where tenants can be rebuilt singly, first note which files exist."""
+    if Partitioning.TENANT in warehouse.partition_by:
+        feeds = load_feeds(warehouse.read(tables.TENANT_CONFIG))
+        warehouse.replace(tables.REFRESHED_FILES, ingest.take_listing(landing, feeds))
+    return ingest.write_raw(warehouse, landing, clock, strict=strict)

@@ -19,30 +19,25 @@ log = logging.getLogger(__name__)
 
 
 def refresh_changed(warehouse: Warehouse, landing: LandingArea, clock: datetime) -> list[str]:
-    """Rebuild the tenants whose files or feeds differ from the last call's, and return their ids.
+    """Rebuild the tenants whose files or feeds changed since a refresh, and return their ids.
 
-    The first call refreshes everything. Later ones need a warehouse partitioned by tenant and
-    leave all other tenants' files alone. The listing is taken first and stored last, so a file
-    that arrives meanwhile, or a run that stops, only causes another rebuild.
+    It needs a refreshed warehouse that is partitioned by tenant, and leaves all other tenants'
+    files alone. The listing is taken first and stored last, so a file that arrives meanwhile, or a
+    run that stops, only causes another rebuild.
     """
+    # The stored listing speaks for all tables only once its refresh is complete.
+    refresh.resume(warehouse, landing)
+    known = warehouse.read(tables.REFRESHED_FILES)
     feeds = load_feeds(warehouse.read(tables.TENANT_CONFIG))
-    with landing.packed_reads():
-        listing = materialize(landing.list_files(feeds))
-    is_first = not warehouse.exists(tables.REFRESHED_FILES)
+    listing = ingest.take_listing(landing, feeds)
 
-    differences = listing
-    if not is_first:
-        known = warehouse.read(tables.REFRESHED_FILES)
-        differences = listing.exceptAll(known).union(known.exceptAll(listing))
+    differences = listing.exceptAll(known).union(known.exceptAll(listing))
     changed = materialize(differences.select(F.trim("tenant_id").alias("tenant_id")).distinct())
     tenant_ids = {tenant for (tenant,) in collect_bounded(changed, MAX_FEEDS, "changed tenants")}
-
-    if is_first:
-        refresh.refresh(warehouse, landing, clock, skip=refresh.OPTIONAL_STAGES)
-    elif tenant_ids:
+    if tenant_ids:
         their_feeds = [feed for feed in feeds if feed.tenant_id.strip(" ") in tenant_ids]
         _rebuild(warehouse, landing, their_feeds, warehouse.scope_of_tenants(changed), clock)
-    warehouse.replace(tables.REFRESHED_FILES, listing)
+        warehouse.replace(tables.REFRESHED_FILES, listing)
     log.info("rebuilt tenants of %s: %s", warehouse.namespace, sorted(tenant_ids))
     return sorted(tenant_ids)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake import tables
-from wardlake.jobs import curate, marts, merge, publish, recover, tenants
+from wardlake.jobs import curate, marts, merge, publish, recover, refresh, tenants
 from wardlake.plans import changes, curation
 from wardlake.queries.snapshot import CLOCK, Snapshot
 from wardlake.sources.archive import deliveries
@@ -60,7 +60,7 @@ def changed_tenant_refresh(
     earlier, later = deliveries(snapshot.lines, [first_run])
     with snapshot.warehouse(tables.TENANT_CONFIG, partition_by=[Partitioning.TENANT]) as warehouse:
         landing.restore(earlier)
-        tenants.refresh_changed(warehouse, landing, CLOCK)
+        refresh.refresh(warehouse, landing, CLOCK, skip=refresh.OPTIONAL_STAGES)
         landing.restore(later)
         rebuilt = tenants.refresh_changed(warehouse, landing, CLOCK)
         counts = tenants.rows_per_tenant(warehouse)
