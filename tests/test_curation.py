@@ -61,6 +61,12 @@ def test_verdict(spark, changes, error):
     assert (row.validation_status, row.validation_error) == ("INVALID" if error else "VALID", error)
 
 
+def test_without_a_clock_rows_are_judged_as_of_their_load(spark):
+    copies = raw_frame(spark, raw_row(), raw_row(ingest_ts=datetime(2024, 3, 1)))
+    errors = curation.validate(curation.cleanse(copies), None).select("validation_error")
+    assert_same_rows(errors, [("",), ("Future admit_datetime",)])
+
+
 @pytest.mark.parametrize(("winner", "loser"), WINNERS_AND_LOSERS)
 def test_precedence(spark, winner, loser):
     copies = raw_frame(spark, raw_row(**loser), raw_row(**winner), raw_row(**loser))

@@ -95,6 +95,25 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, partitioned):
     assert "tenant_part=south" in survivor.parts
 
 
+@pytest.mark.parametrize("folder_remains", [False, True])
+def test_a_swap_that_was_cut_short_is_finished(spark, partitioned, folder_remains):
+    stays = [stay(mrn=f"M{number}") for number in range(3)]
+    partitioned.replace(tables.VALID, valid_frame(spark, *stays[:2]))
+
+    # Spark has removed the old partition, or just its files, and not yet moved the new one in.
+    (data_file,) = data_files(partitioned, tables.VALID)
+    partition, folder = data_file.parent, data_file.parents[2]
+    staged = folder / ".spark-staging-1" / partition.relative_to(folder)
+    staged.parent.mkdir(parents=True)
+    partition.rename(staged)
+    if folder_remains:
+        partition.mkdir()
+    (folder / ".spark-staging-1" / "_SUCCESS").touch()
+
+    partitioned.upsert(tables.VALID, valid_frame(spark, stays[2]), STAY_KEY)
+    assert_same_rows(partitioned.read(tables.VALID), valid_frame(spark, *stays))
+
+
 def test_another_layout_needs_a_full_replacement(spark, warehouse, partitioned):
     warehouse.replace(tables.VALID, valid_frame(spark, stay()))
     other = valid_frame(spark, stay(mrn="M2"))

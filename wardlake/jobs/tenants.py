@@ -64,6 +64,7 @@ def offboard(
 
     Returns the proof: each table's `rows_before` and `rows_after`, per tenant that had rows.
     """
+    warehouse.mend(tables.TENANT_CONFIG)
     config = warehouse.read(tables.TENANT_CONFIG)
     flag = F.when(F.trim("tenant_id") == tenant_id, False).otherwise(F.col("active_flag"))
     remaining = config.withColumn("active_flag", flag)

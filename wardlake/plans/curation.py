@@ -39,13 +39,13 @@ _CONVERSIONS = {
 }
 
 
-def admission_rules(clock: datetime) -> list[Rule]:
+def admission_rules(clock: datetime | None) -> list[Rule]:
     """The faults that send an admission to quarantine, in the order in which they are reported.
 
     An unreadable discharge time, a negative length of stay and a foreign tenant id are not among
     them; the audit reports show those.
     """
-    now = instant_sql(clock)
+    now = instant_sql(clock) if clock else "ingest_ts"
     return [
         Rule("mrn_required", "Missing or blank MRN", "coalesce(mrn, '') = ''"),
         Rule("gender_domain", "Invalid gender value", "gender NOT IN ('M', 'F', 'O', 'U')"),
@@ -120,8 +120,8 @@ def _precedence() -> list[Column]:
     return [*map(F.desc, DELIVERY_ORDER), *map(F.asc_nulls_last, values)]
 
 
-def validate(cleansed: DataFrame, clock: datetime) -> DataFrame:
-    """Add each row's verdict, taking `clock` as the present."""
+def validate(cleansed: DataFrame, clock: datetime | None) -> DataFrame:
+    """Add each row's verdict, taking `clock`, or else the row's load time, as the present."""
     return with_verdict(cleansed, admission_rules(clock))
 
 

@@ -4,16 +4,19 @@ They go through Hadoop, so they work on any storage that the session can reach.
 """
 
 import re
+from functools import lru_cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=4096)
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme."""
     return _locate(spark, path)[1].toString()
 
 
+@lru_cache(maxsize=4096)
 def to_uri(spark: SparkSession, path: str) -> str:
     """`path` as a percent-encoded URI, spelled as Spark spells `_metadata.file_path`."""
     return _hadoop_path(spark, qualify(spark, path)).toUri().toString()

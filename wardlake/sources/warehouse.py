@@ -3,8 +3,8 @@
 Every write is a dynamic partition overwrite: Spark writes the new files aside and swaps them in
 only when all tasks have succeeded. So a failed job leaves the old rows readable, a table may be
 rewritten from itself, and repeating a write changes nothing. A table without partitions is kept
-as one partition to get the same behaviour. The swap is a rename per partition and no transaction;
-run one writer per table.
+as one partition to get the same behaviour. The swap is a rename per partition and no transaction:
+the next write finishes one that was cut short, and there must be only one writer per table.
 
 A `scope` is a list of partition paths, such as `tenant_part=north/month_part=2024-03-01`, or of
 their leading folders.
@@ -157,6 +157,7 @@ class Warehouse:
         Nulls in the key equal each other. Partitions without any of the keys are not even read.
         The arguments are evaluated more than once, so materialize expensive ones first.
         """
+        self.mend(table)
         if not self.exists(table):
             self.replace(table, rows)
             return
@@ -167,6 +168,23 @@ class Warehouse:
             kept = join_null_safe(self.read(table, scope), touched, key, "left_anti")
             self.replace(table, kept.unionByName(rows), None if table in self._attached else scope)
 
+    def mend(self, table: Table) -> None:
+        """Finish the swap of a writer that was killed in the middle of it.
+
+        The partitions that it had not moved yet are still complete where Spark staged them. Every
+        write does this first; call it also before reading rows that are to be written back.
+        """
+        folder = self.path(table)
+        for marker in files.glob(self.spark, folder, ".spark-staging-*/_SUCCESS"):
+            staging = f"{folder}/{marker.removesuffix('/_SUCCESS')}"
+            if files.exists(self.spark, f"{staging}/_MENDED"):
+                continue
+            staged = files.glob(self.spark, staging, "{*=*,*=*/*=*}/part-*")
+            for partition in {path.rpartition("/")[0] for path in staged}:
+                rows = self._reader().load(files.escape_glob(f"{staging}/{partition}"))
+                rows.write.save(f"{folder}/{partition}", self.file_format, "overwrite")
+            files.create_text(self.spark, f"{staging}/_MENDED", "")
+
     def write_batch(self, table: Table, rows: DataFrame, batch: int | str) -> int:
         """Add `rows` to the table as `batch`. Writing a batch again replaces it."""
         return self._overwrite(table, rows, {_BATCH: F.lit(str(batch))}, [_batch_partition(batch)])
@@ -228,6 +246,7 @@ class Warehouse:
     def _overwrite(
         self, table: Table, rows: DataFrame, layout: _Layout, scope: Collection[str] | None
     ) -> int:
+        self.mend(table)
         stored_layout = self._stored_layout(table)
         is_relaid = stored_layout not in ([], list(layout))
         if scope is not None and (is_relaid or table in self._attached):

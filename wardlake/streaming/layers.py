@@ -89,13 +89,13 @@ def curate_rows(
 ) -> list[StreamingQuery]:
     """Keep the valid and quarantine tables equal to a curation of all raw rows so far.
 
-    Rows are judged at `clock`, or else at the time of their batch. Both tables are derived from a
-    third that holds every stay's winner, so a stay whose verdict changes cannot end up in both.
+    Rows are judged at `clock`, or else as of their load. Both tables are derived from a third that
+    holds every stay's winner, so a stay whose verdict changes cannot end up in both.
     Silver tables that batch jobs have built are taken over at the first start.
     """
 
     def split(winners: DataFrame, scope: list[str]) -> None:
-        curate.write_silver(warehouse, curation.validate(winners, clock or utc_now()), scope)
+        curate.write_silver(warehouse, curation.validate(winners, clock), scope)
 
     def upsert(batch: DataFrame, _: int) -> None:
         absorb(warehouse, tables.CURRENT, batch, split)
@@ -150,6 +150,7 @@ def absorb(
     """
     contenders = curation.cleanse(raw)
     scope = warehouse.scope_of(winners, contenders)
+    warehouse.mend(winners)
     if warehouse.exists(winners):
         contenders = contenders.unionByName(warehouse.read(winners, scope))
     won = materialize(curation.deduplicate(contenders))

@@ -1,6 +1,7 @@
 """Streams that watch the feeds and the wards, and keep their findings in tables.
 
 As in `layers`, nothing is dropped for being late, and each function returns its running queries.
+Without a `clock`, rows are judged as of their load.
 """
 
 from datetime import datetime, timedelta
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake import tables
-from wardlake.functions.times import instant, is_within, month_of, utc_now, whole_hours_between
+from wardlake.functions.times import instant, is_within, month_of, whole_hours_between
 from wardlake.operators.joins import join_lookup
 from wardlake.operators.rules import is_valid
 from wardlake.plans import curation, pathways
@@ -25,7 +26,7 @@ ALERT_INPUTS = [*STAY_KEY, "discharge_datetime", "department"]
 def watch_error_rates(
     warehouse: Warehouse,
     raw: DataFrame,
-    clock: datetime,
+    clock: datetime | None = None,
     *,
     alert_rate: float = 0.2,
     alert_min_rows: int = 20,
@@ -131,7 +132,7 @@ def watch_open_stays(
     ward = ["tenant_id", "department"]
 
     def recount(winners: DataFrame, scope: list[str]) -> None:
-        judged = curation.validate(winners, clock or utc_now())
+        judged = curation.validate(winners, clock)
         by_month = (
             judged.where(is_valid() & F.col("discharge_datetime").isNull())
             .groupBy(*ward, month_of("admit_datetime").alias("admit_month"))
