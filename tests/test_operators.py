@@ -76,6 +76,13 @@ def test_nearest_event_is_strictly_later_or_earlier(spark, events, later):
     assert_same_rows(result, [(*probe, nearest(*probe[:2])) for probe in probes])
 
 
+def test_cells_that_are_merely_as_full_as_the_rest_are_not_hot(spark, monkeypatch, small_tasks):
+    monkeypatch.setattr(heavy_keys, "CELLS", 1_000)
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    hot, task_rows = heavy_keys.hot_cells(rows, ["key"])
+    assert len(hot) == 1 and task_rows == 30 * heavy_keys.HOT_FACTOR > small_tasks
+
+
 def test_frequent_keys_are_exact_when_cells_are_shared(spark, events, monkeypatch):
     monkeypatch.setattr(heavy_keys, "CELLS", 4)
     rows = local_frame(spark, events, "key string, time timestamp_ntz, n int")

@@ -6,7 +6,7 @@ as many rows as any key in it, so no frequent key is missed.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import join_lookup
@@ -25,9 +25,12 @@ def cell_of(keys: Sequence[str]) -> Column:
 
 def hot_cells(rows: DataFrame, keys: Sequence[str]) -> tuple[dict[int, int], int]:
     """The cells too full for one task, with their row counts, and how many rows a task may get."""
-    counts = rows.groupBy(cell_of(keys)).count()
+    total = Observation()
+    counts = rows.groupBy(cell_of(keys)).count().observe(total, F.sum("count").alias("rows"))
     large = dict(counts.where(F.col("count") > MIN_HOT_ROWS).collect())
-    task_rows = max(MIN_HOT_ROWS, HOT_FACTOR * sum(large.values()) // CELLS)
+    if not large:
+        return {}, MIN_HOT_ROWS
+    task_rows = max(MIN_HOT_ROWS, HOT_FACTOR * total.get["rows"] // CELLS)
     return {cell: count for cell, count in large.items() if count > task_rows}, task_rows
 
 

@@ -32,7 +32,8 @@ def as_lookup(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns)
     measured = Observation()
     stored = materialize(rows.observe(measured, F.sum(row_bytes).alias("bytes")))
-    return F.broadcast(stored) if (measured.get["bytes"] or 0) <= max_bytes else stored
+    fits = (measured.get["bytes"] or 0) <= max_bytes
+    return F.broadcast(stored) if fits else stored.hint("merge")
 
 
 def join_lookup(
