@@ -2,17 +2,17 @@
 
 A delivery is a file in one load. Normal is the middle half of the tenant's deliveries, which bad
 ones cannot shift. The score is the distance from that range, in units that allow both for the
-tenant's own variation and for the chance variation of a short file. A format that the tenant also
-used just before or after is a lasting switch, and normal too.
+tenant's own variation and for the chance variation of a short file. A format that the tenant uses
+time and again, or has switched to, is normal too.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import trim_upper
-from wardlake.operators.joins import join_lookup, with_group_totals
+from wardlake.operators.joins import with_group_totals
 from wardlake.operators.rules import is_valid
 from wardlake.plans import audit, curation
 from wardlake.schemas import FILE_FIELDS
@@ -24,6 +24,10 @@ DELIVERY_KEY = ["tenant_id", "source_path", "ingest_ts"]
 FAULT_SHARES = ["null_share", "invalid_share", "lost_discharge_share", "foreign_tenant_share"]
 FORMAT_SHARES = ["day_first_share", "with_seconds_share"]
 
+# A format is a habit once a tenant has used it for this many deliveries and this share of them.
+_HABIT_DELIVERIES = 3
+_HABIT_SHARE = 0.05
+
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPREAD = 1.349
 
@@ -34,30 +38,18 @@ _MIN_SIZE_DEVIATION = 0.2
 def score_deliveries(raw: DataFrame, clock: datetime, threshold: float = 3.5) -> DataFrame:
     """Each delivery's profile and `anomaly_score`, and the `reasons` that exceed `threshold`."""
     profiles = _profiles(raw, clock)
-    rows = F.col("row_count")
-
-    scaled = {name: _evened(F.col(name)) for name in FAULT_SHARES + FORMAT_SHARES}
-    scaled["row_count"] = F.log(rows)
-    quartiles = [
-        F.percentile_approx(value, [0.25, 0.75]).alias(f"usual_{name}")
-        for name, value in scaled.items()
-    ]
-
-    def score(name: str) -> Column:
-        low, high = F.col(f"usual_{name}")[0], F.col(f"usual_{name}")[1]
-        if name in FORMAT_SHARES:
-            neighbours = [f"previous_{name}", f"next_{name}"]
-            low, high = F.least(low, *neighbours), F.greatest(high, *neighbours)
-        below = F.lit(0.0) if name in FAULT_SHARES else low - scaled[name]
-        floor = _MIN_SIZE_DEVIATION if name == "row_count" else 0.0
-        variance = ((high - low) / _QUARTILE_SPREAD) ** 2 + floor**2 + 1 / rows
-        return F.greatest(scaled[name] - high, below, F.lit(0.0)) / F.sqrt(variance)
-
-    scores = {name: score(name) for name in scaled}
+    measures = [*FAULT_SHARES, *FORMAT_SHARES, "row_count"]
+    compared = with_group_totals(
+        profiles,
+        ["tenant_id"],
+        F.count("*").alias("deliveries"),
+        *[F.count_if(F.col(name) > 0.5).alias(f"mostly_{name}") for name in FORMAT_SHARES],
+        *[_quartiles(name).alias(f"usual_{name}") for name in measures],
+    )
+    scores = {name: _score(name) for name in measures}
     worst = F.greatest(*scores.values())
-    reasons = [F.when(value > threshold, name) for name, value in scores.items()]
-    compared = with_group_totals(profiles, ["tenant_id"], *quartiles)
-    return _with_neighbouring_formats(compared).select(
+    reasons = [F.when(score > threshold, name) for name, score in scores.items()]
+    return compared.select(
         *profiles.columns,
         worst.alias("anomaly_score"),
         (worst > threshold).alias("is_anomalous"),
@@ -65,22 +57,28 @@ def score_deliveries(raw: DataFrame, clock: datetime, threshold: float = 3.5) ->
     )
 
 
-def _evened(share: Column) -> Column:
-    """A share on the arcsine scale, where its chance variance is one over the number of rows."""
-    return 2 * F.asin(F.sqrt(share))
+def _scaled(measure: str) -> Column:
+    """The measure on a scale on which its chance variance is one over the number of rows."""
+    return F.log(measure) if measure == "row_count" else 2 * F.asin(F.sqrt(measure))
+
+
+def _quartiles(measure: str) -> Column:
+    return F.percentile_approx(_scaled(measure), [0.25, 0.75])
+
+
+def _score(measure: str) -> Column:
+    value, usual = _scaled(measure), F.col(f"usual_{measure}")
+    below = F.lit(0.0) if measure in FAULT_SHARES else usual[0] - value
+    floor = _MIN_SIZE_DEVIATION if measure == "row_count" else 0.0
+    variance = ((usual[1] - usual[0]) / _QUARTILE_SPREAD) ** 2 + floor**2 + 1 / F.col("row_count")
+    score = F.greatest(value - usual[1], below, F.lit(0.0)) / F.sqrt(variance)
+    return F.when(_is_habit(measure), 0.0).otherwise(score) if measure in FORMAT_SHARES else score
 
 
-def _with_neighbouring_formats(profiles: DataFrame) -> DataFrame:
-    """Add the format shares of the tenant's previous and next day with deliveries."""
-    dated = profiles.withColumn("day", F.to_date("ingest_ts"))
-    by_day = Window.partitionBy("tenant_id").orderBy("day")
-    neighbours = [
-        shift(_evened(F.avg(name))).over(by_day).alias(f"{side}_{name}")
-        for name in FORMAT_SHARES
-        for side, shift in (("previous", F.lag), ("next", F.lead))
-    ]
-    days = dated.groupBy("tenant_id", "day").agg(*neighbours)
-    return join_lookup(dated, days, ["tenant_id", "day"])
+def _is_habit(format_share: str) -> Column:
+    mostly, deliveries = F.col(f"mostly_{format_share}"), F.col("deliveries")
+    alike = F.when(F.col(format_share) > 0.5, mostly).otherwise(deliveries - mostly)
+    return (alike >= _HABIT_DELIVERIES) & (alike >= _HABIT_SHARE * deliveries)
 
 
 def _profiles(raw: DataFrame, clock: datetime) -> DataFrame:
