@@ -46,27 +46,29 @@ def cooccurrence(valid: DataFrame, min_patients: int = 5) -> DataFrame:
     """The pairs of discharge categories that enough patients share, and their `lift` over chance.
 
     A patient is reduced to a set of categories, of which the ICD-10 shape allows 9,360 however
-    many stays there are. Equal sets are expanded once, and a large set by many tasks.
+    many stays there are, and equal sets are expanded into pairs once. The very largest sets, which
+    placeholder record numbers have, are not expanded at all: their patients are too few to make a
+    pair count by themselves, so they are only added to the pairs that others have.
     """
     category = diagnosis_category(_DISCHARGE_CODE)
     categories = F.sort_array(F.collect_set(category)).alias("categories")
     per_patient = valid.where(is_filled(_DISCHARGE_CODE)).groupBy(*PATIENT_KEY).agg(categories)
     sets = materialize(per_patient.groupBy("categories").count())
 
-    singles = sets.select(F.explode("categories").alias("category"), "count").groupBy("category")
-    common = as_lookup(singles.agg(F.sum("count").alias("n")).where(F.col("n") >= min_patients))
+    size = F.size("categories")
+    is_largest = (F.col("count") == 1) & (size > _nth_largest_size(sets, min_patients))
+    singles = sets.withColumn("largest", F.when(is_largest, F.sha2(F.to_json("categories"), 256)))
+    singles = singles.select(F.explode("categories").alias("category"), "count", "largest")
+    singles = singles.groupBy("category").agg(F.sum("count").alias("n"), F.collect_list("largest"))
+    common = as_lookup(singles.where(F.col("n") >= min_patients))
 
-    following = F.slice("categories", F.col("place") + 2, F.size("categories"))
+    in_largest = F.size(F.array_intersect("largest_a", "largest_b"))
     pairs = (
-        sets.select("*", F.posexplode("categories").alias("place", "category_a"))
-        .join(common.toDF("category_a", "patients_a"), "category_a")
-        .groupBy("category_a", "patients_a", following.alias("following"))
-        .agg(F.sum("count").alias("count"))
-        .withColumn("category_b", F.explode("following"))
-        .groupBy("category_a", "patients_a", "category_b")
-        .agg(F.sum("count").alias("patient_count"))
+        _pair_counts(sets.where(~is_largest))
+        .join(common.toDF("category_a", "patients_a", "largest_a"), "category_a")
+        .join(common.toDF("category_b", "patients_b", "largest_b"), "category_b")
+        .withColumn("patient_count", F.col("count") + in_largest)
         .where(F.col("patient_count") >= min_patients)
-        .join(common.toDF("category_b", "patients_b"), "category_b")
     )
     everyone = sets.agg(F.sum("count")).scalar()
     by_chance = F.col("patients_a").cast("double") * F.col("patients_b")
@@ -76,6 +78,26 @@ def cooccurrence(valid: DataFrame, min_patients: int = 5) -> DataFrame:
     )
 
 
+def _nth_largest_size(sets: DataFrame, n: int) -> int:
+    """A size that fewer than `n` of the sets exceed."""
+    sizes = sets.select(F.size("categories").alias("size"))
+    largest = sizes.orderBy(F.desc("size")).take(n)
+    return largest[-1].size if len(largest) == n else 0
+
+
+def _pair_counts(sets: DataFrame) -> DataFrame:
+    """The patients per pair of categories. A shuffle first spreads each set over many tasks."""
+    following = F.slice("categories", F.col("place") + 2, F.size("categories"))
+    return (
+        sets.select("*", F.posexplode("categories").alias("place", "category_a"))
+        .groupBy("category_a", following.alias("following"))
+        .agg(F.sum("count").alias("count"))
+        .withColumn("category_b", F.explode("following"))
+        .groupBy("category_a", "category_b")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
 def _with_share(counts: DataFrame, within: list[str]) -> DataFrame:
     totalled = with_group_totals(counts, within, F.sum("admission_count").alias("total"))
     return totalled.withColumn("share", F.col("admission_count") / F.col("total")).drop("total")
