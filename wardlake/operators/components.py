@@ -10,26 +10,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import as_lookup
-from wardlake.sources.scratch import stage
+from wardlake.sources import scratch
 
 
+@scratch.scope()
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that the edges (`a`, `b`) link to another with its `component`.
 
     The label is one of the component's nodes.
     """
-    edges, remaining = stage(edges.select("a", "b").where("a <> b"), F.count("*"))
+    edges, remaining = scratch.stage(edges.select("a", "b").where("a <> b"), F.count("*"))
     steps = []
     while remaining or not steps:
         leaders = as_lookup(_leaders(edges, seed=len(steps)))
         steps.append(leaders)
-        edges, remaining = stage(_contract(edges, leaders), F.count("*"))
+        edges, remaining = scratch.stage(_contract(edges, leaders), F.count("*"))
 
     labels = steps.pop()
     while steps:
         followed = steps.pop().join(labels.toDF("leader", "final"), "leader", "left")
         labels = as_lookup(followed.select("node", F.coalesce("final", "leader").alias("leader")))
-    return labels.withColumnRenamed("leader", "component")
+    return scratch.keep(scratch.store(labels.withColumnRenamed("leader", "component")))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
+from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,7 +26,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_overriding = RLock()
+# Per session and setting: its own value under the key None, then that of each open block.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = Lock()
 
 
 def build_session(
@@ -38,19 +41,34 @@ def build_session(
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block. Threads take turns at such blocks."""
-    with _overriding:
-        before = spark.conf.getAll
+    """Change settings that only tune execution, for the length of a block.
+
+    Blocks of different threads may overlap without waiting. The latest open one holds, and the
+    session's own value returns when the last has ended.
+    """
+    block = object()
+    with _overrides_lock:
+        own = spark.conf.getAll
         for name, value in settings.items():
+            _overrides.setdefault((spark, name), {None: own.get(name)})[block] = value
             spark.conf.set(name, value)
-        try:
-            yield
-        finally:
+    try:
+        yield
+    finally:
+        with _overrides_lock:
             for name in settings:
-                if name in before:
-                    spark.conf.set(name, before[name])
-                else:
-                    spark.conf.unset(name)
+                _withdraw(spark, name, block)
+
+
+def _withdraw(spark: SparkSession, name: str, block: object) -> None:
+    values = _overrides[spark, name]
+    del values[block]
+    if (latest := next(reversed(values.values()))) is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, latest)
+    if len(values) == 1:
+        del _overrides[spark, name]
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -59,5 +77,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     Waits for all of them, then returns their results in order or raises the first failure.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

@@ -84,6 +84,19 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(target)
 
 
+def remove_own_folder_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application has made removed when it exits."""
+    file_system, target = _locate(spark, path)
+    file_system.deleteOnExit(target)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application has made, ahead of its exit."""
+    file_system, target = _locate(spark, path)
+    file_system.delete(target, True)
+    file_system.cancelDeleteOnExit(target)
+
+
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

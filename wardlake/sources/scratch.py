@@ -1,7 +1,14 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+A job or a batch works within a `scope`, which removes its intermediate results when it ends, and
+hands its own result out with `keep`. Outside any scope, results last as long as the application.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +17,12 @@ from wardlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups bound a writer's memory and let readers split every file.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 2**20)}
+
+# The open scopes, outermost first. Each knows the folder of every result stored in it.
+_scopes: ContextVar[tuple[dict[DataFrame, str], ...]] = ContextVar("scopes", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, which checkpoints then use too.
@@ -31,19 +44,63 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Remove the results that a block, or a decorated function, has stored when it ends."""
+    stored: dict[DataFrame, str] = {}
+    token = _scopes.set((*_scopes.get(), stored))
+    try:
+        yield
+    finally:
+        _scopes.reset(token)
+        for rows, folder in stored.items():
+            files.remove_own_folder(rows.sparkSession, folder)
+
+
+def keep(stored: DataFrame) -> DataFrame:
+    """Pass a result that was stored in the innermost scope on to whatever encloses that scope."""
+    *outer, innermost = _scopes.get()
+    folder = innermost.pop(stored)
+    if outer:
+        outer[-1][stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a result of the innermost scope early, as a loop does with its previous step."""
+    files.remove_own_folder(stored.sparkSession, _scopes.get()[-1].pop(stored))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that several actions read."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    files.remove_own_folder_at_exit(spark, folder)
+    return _track(stored, folder)
 
 
-def stage(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Write `rows` to scratch Parquet, and return them with the aggregate `measure` of them.
+def store(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into scratch Parquet.
 
     Loops use this in place of `materialize`: a checkpoint inherits its plan's size estimate,
     which every further join multiplies, while files have a true size.
     """
-    spark, written = rows.sparkSession, Observation()
-    path = f"{new_folder(spark, 'stage')}/rows"
-    rows.observe(written, measure.alias("measure")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), written.get["measure"]
+    spark = rows.sparkSession
+    folder = new_folder(spark, "stage")
+    rows.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(files.escape_glob(f"{folder}/rows"))
+    return _track(stored, folder)
+
+
+def stage(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """`store` the `rows`, and return them with the aggregate `measure` of them."""
+    written = Observation()
+    return store(rows.observe(written, measure.alias("measure"))), written.get["measure"]
+
+
+def _track(stored: DataFrame, folder: str) -> DataFrame:
+    if scopes := _scopes.get():
+        scopes[-1][stored] = folder
+    return stored
