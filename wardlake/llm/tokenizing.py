@@ -125,7 +125,7 @@ class _TextEncoder:
 class _WordEncoder(_TextEncoder):
     """Hands each distinct word to the tokenizer once, which gives the same ids much sooner.
 
-    A word begins at a text's start, or at a space or line break that no white space follows.
+    A word begins at a text's start, or at a space or line break before a visible character.
     """
 
     def __init__(self, definition: str, parse_special_tokens: bool):
@@ -137,9 +137,9 @@ class _WordEncoder(_TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = binary_parts(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
         is_cut[text_bounds] = True
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
