@@ -19,6 +19,9 @@ _MAX_STEPS = 1024
 # A pattern that would improve the fit by less than this many pieces would be lost in rounding.
 _LEAST_GAIN = 0.25
 
+# Long residual pieces may have room for the short ones of patterns with at most so many repeats.
+_RARE_REPEATS = (0, 1, 2, 4)
+
 
 class Pattern(NamedTuple):
     """The lengths in a sequence, longest first, and the number of such sequences."""
@@ -36,10 +39,11 @@ def plan_packing(histogram: np.ndarray) -> list[Pattern]:
 
     candidates = exact_patterns(in_steps > 0)
     repeats = fit_repeats(candidates, in_steps)
-    left, plan = histogram.tolist(), []
+    left, rounded = histogram.tolist(), []
     for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
-        plan += _fill(candidates[index] * step, step, round(repeats[index]), left)
-    return pack_residuals(plan, left)
+        rounded += _fill(candidates[index] * step, step, round(repeats[index]), left)
+    plans = (pack_residuals(*_round_down(rounded, left, rare)) for rare in _RARE_REPEATS)
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
 
 
 def exact_patterns(occurs: np.ndarray) -> np.ndarray:
@@ -145,6 +149,18 @@ def _fill(slots: np.ndarray, step: int, repeats: int, left: list[int]) -> Iterat
         yield Pattern(tuple(taken.elements()), times)
 
 
+def _round_down(plan: list[Pattern], left: list[int], rare: int) -> tuple[list[Pattern], list[int]]:
+    """Return the pieces of `rare` triples to those that are `left`. An exact pair never hurts."""
+    kept, left = [], left.copy()
+    for pattern in plan:
+        if len(pattern.lengths) < 3 or pattern.repeats > rare:
+            kept.append(pattern)
+        else:
+            for length in pattern.lengths:
+                left[length] += pattern.repeats
+    return kept, left
+
+
 def pack_residuals(plan: list[Pattern], left: list[int]) -> list[Pattern]:
     """Add `left[n]` pieces of each length n, longest first, where they leave the least room."""
     capacity = len(left) - 1
