@@ -1,10 +1,11 @@
-"""Logistic regression with an elastic-net penalty, for a sparse sample that fits in memory."""
+"""Logistic regression with a ridge and feature dropout, for a sparse sample that fits in memory."""
 
 from typing import NamedTuple
 
 import numpy as np
 
-_L1, _L2 = 0.5, 0.02
+_RIDGE = 0.1
+_THINNED_COPIES = 3
 _MAX_STEPS, _TOLERANCE = 1000, 1e-3
 
 
@@ -38,21 +39,32 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(logits / 2))
 
 
-def fit_logistic(features: SparseMatrix, labels: np.ndarray, width: int) -> np.ndarray:
-    """The `width` weights, by accelerated proximal gradient steps (Beck and Teboulle 2009).
+def fit_logistic(inputs: SparseMatrix, labels: np.ndarray, width: int, clues: int) -> np.ndarray:
+    """The `width` weights, by accelerated projected gradient steps (Beck and Teboulle 2009).
 
+    The first `clues` columns can only speak for the label. Every row is also learned with random
+    halves of those left out, so that a clue counts without its usual companions (Wager et al. 2013).
     Rows without entries take no part. Each weight has its own step size from a diagonal bound on
-    the Hessian, so rare features are learned as fast as common ones.
+    the Hessian, so rare clues are learned as fast as common ones.
     """
-    height, by_column = len(labels), features.transposed()
-    curvature = by_column.times(features.times(np.ones(width), height), width) / 4 + _L2
+    inputs = _with_thinned_copies(inputs, len(labels), clues)
+    labels, by_column = np.tile(labels, _THINNED_COPIES + 1), inputs.transposed()
+    curvature = by_column.times(inputs.times(np.ones(width), len(labels)), width) / 4 + _RIDGE
     weights = lookahead = np.zeros(width)
     for step in range(_MAX_STEPS):
-        errors = sigmoid(features.times(lookahead, height)) - labels
-        moved = lookahead - (by_column.times(errors, width) + _L2 * lookahead) / curvature
-        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - _L1 / curvature, 0)
-        change, weights = shrunk - weights, shrunk
+        errors = sigmoid(inputs.times(lookahead, len(labels))) - labels
+        moved = lookahead - (by_column.times(errors, width) + _RIDGE * lookahead) / curvature
+        moved[:clues] = moved[:clues].clip(min=0)
+        change, weights = moved - weights, moved
         if np.abs(change).max() < _TOLERANCE:
             break
         lookahead = weights + step / (step + 3) * change
     return weights
+
+
+def _with_thinned_copies(inputs: SparseMatrix, height: int, clues: int) -> SparseMatrix:
+    coins, copies = np.random.RandomState(0), [inputs]
+    for number in range(1, _THINNED_COPIES + 1):
+        thinned = inputs.where((inputs.columns >= clues) | (coins.rand(len(inputs.rows)) < 0.5))
+        copies.append(thinned._replace(rows=thinned.rows + number * height))
+    return SparseMatrix(*map(np.concatenate, zip(*copies)))

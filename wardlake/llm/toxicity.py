@@ -8,6 +8,7 @@ The features are the presence of words, of their stems and of runs of symbols, a
 A few abusive words therefore weigh as much in a long document as in a short one.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,10 +24,11 @@ from wardlake.llm.frames import spare_name, store, whole_text, with_fields
 from wardlake.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from wardlake.sources import scratch
 
-# A model may use a feature whose tie to the category passes a G-test at p < 0.0001.
-_SIGNIFICANT = 15.1
 _STEM_LETTERS = 5
 
+# Weaker features would add up to a verdict on any text that is long enough.
+_LEAST_ODDS_RATIO = 10
+
 
 @dataclass(frozen=True)
 class ClassifierChain:
@@ -86,7 +88,7 @@ def fit_chain(
             seen = training[held_out] & ~np.isnan(target)
             allowed = np.append(usable[:, position, held_out], [True] * len(categories))
             visible = inputs.where(seen[inputs.rows] & allowed[inputs.columns])
-            weights = fit_logistic(visible, np.nan_to_num(target), width)
+            weights = fit_logistic(visible, np.nan_to_num(target), width, len(features))
             out_of_fold += (fold == held_out) * sigmoid(inputs.times(weights, len(fold)))
         chain.append(weights)
         inputs = inputs.with_column(len(features) + len(chain), out_of_fold)
@@ -172,7 +174,10 @@ def _select_features(
 
 
 def _speaks_for(positive: Column, negative: Column, positives: int, negatives: int) -> Column:
-    """Whether significantly more of a feature's examples are positive than of all examples."""
+    """Whether far more of a feature's examples are positive than of all, and not by chance.
+
+    The bar of the G-test rises with the sample, as the number of features that are tested does.
+    """
     if not (positives and negatives):
         return F.lit(False)
     total, rate = positive + negative, positives / (positives + negatives)
@@ -181,7 +186,8 @@ def _speaks_for(positive: Column, negative: Column, positives: int, negatives: i
         return F.when(count > 0, 2 * count * F.log(count / (total * share))).otherwise(0)
 
     statistic = term(positive, rate) + term(negative, 1 - rate)
-    return (positive > total * rate) & (statistic >= _SIGNIFICANT)
+    is_strong = positive * negatives >= _LEAST_ODDS_RATIO * negative * positives
+    return is_strong & (statistic >= 2 * math.log(positives + negatives))
 
 
 def _occurrences(sample: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
