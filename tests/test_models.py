@@ -27,6 +27,7 @@ from wardlake.queries.snapshot import CLOCK, Snapshot
 from wardlake.schemas import VALID_SCHEMA
 
 JULY, DECEMBER = date(2021, 7, 1), date(2021, 12, 1)
+OPTIONAL_FIELDS = "patient_first_name gender admit_type department admit_diagnosis_code".split()
 COUNT_PATIENTS = "SELECT count(DISTINCT (tenant_id, mrn)) FROM admission_valid"
 
 
@@ -102,6 +103,14 @@ def test_stay_length_beats_the_median_and_scores_unseen_values(spark, sample):
     assert 0 <= stay_length.predict(model, valid_frame(spark, unknown)).first().predicted_days < 30
 
 
+def test_the_rarest_of_many_traits_moves_a_prediction(spark):
+    common = [stay(department=f"ward{n}") for n in range(1_200) for _ in range(9)]
+    rare = [stay(department="rare", length_of_stay_days=60)] * 8
+    model = stay_length.train(valid_frame(spark, *common, *rare))
+    usual, raised = stay_length.predict(model, valid_frame(spark, common[0], rare[0])).collect()
+    assert raised.predicted_days > 2 * usual.predicted_days
+
+
 def test_readmission_risk_ranks_and_is_calibrated(sample, data_dir):
     trial = learn.train_readmission_risk(sample, JULY, date(2021, 11, 30))
     outcomes = f"""
@@ -137,6 +146,18 @@ def test_forecast_beats_the_recent_mean_without_looking_ahead(sample):
     assert blind.count() == 28 * past.select("tenant_id").distinct().count()
 
 
+@pytest.mark.parametrize("known_days", [14, 200])
+def test_a_short_history_gives_its_weekly_rhythm_and_no_wild_trend(spark, known_days):
+    def admits(day):
+        return 2 if day.weekday() > 4 else 10
+
+    days = [datetime(2021, 12, 1) - timedelta(n + 1) for n in range(known_days)]
+    stays = [stay(admit_datetime=day) for day in days for _ in range(admits(day))]
+    stays += [stay(admit_datetime=days[0])] * 3
+    for row in forecast.forecast(valid_frame(spark, *stays), DECEMBER).collect():
+        assert row.predicted_count == pytest.approx(admits(row.forecast_date), rel=0.25)
+
+
 def test_segments_are_compact(sample, data_dir):
     segmented = learn.segment_patients(sample)
     usage = """
@@ -157,6 +178,50 @@ def test_segments_are_compact(sample, data_dir):
     assert_same_rows(sizes, frame.segment.value_counts().items())
 
 
+def person(mrn, first, last, birth):
+    return stay(mrn=mrn, patient_first_name=first, patient_last_name=last, date_of_birth=birth)
+
+
+@pytest.mark.parametrize("small_block", [8, 2])
+def test_a_third_record_hides_no_pair(spark, monkeypatch, small_block):
+    monkeypatch.setattr(matching, "_SMALL_BLOCK", small_block)
+    births = [date(1980, 3, 5), date(1980, 4, 1), date(1980, 5, 3)]
+    rows = [person(f"Z{n}", "Zelda", "Quigley", birth) for n, birth in enumerate(births)]
+    surnames = ["Abel", "Newsome", "Oldname"]
+    rows += [person(last, "Mary", last, date(1950, 1, 1)) for last in surnames]
+    rows += [person(str(n), f"a{n}", f"b{n}", date(1990, 1, 1) + timedelta(n)) for n in range(900)]
+    links, _ = matching.score_links(valid_frame(spark, *rows))
+    scored = {(link.a.mrn, link.b.mrn) for link in links.collect()}
+    assert {("Z0", "Z2"), ("Newsome", "Oldname")} <= scored
+
+
+def test_crowded_blocks_lose_no_likely_pair_and_a_hot_one_is_not_expanded(spark, monkeypatch):
+    rng = random.Random(9)
+    names = ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(3_000)]
+
+    def name():
+        return rng.choice(names[:3] if rng.random() < 0.3 else names)
+
+    rows = [person(f"baby{n}", "baby", names[n], date(1900, 1, 1)) for n in range(300)]
+    for n in range(2_000):
+        first, last, birth = name(), name(), date(1940, 1, 1) + timedelta(500 * rng.randrange(40))
+        rows.append(person(str(n), first, last, birth))
+        if n < 600:
+            changed = (last, birth + timedelta(59)) if n % 2 else (name(), birth)
+            rows.append(person(str(n), first, *changed) | {"tenant_id": "south"})
+
+    def scored():
+        links, _ = matching.score_links(valid_frame(spark, *rows))
+        return {(link.a, link.b): link.match_probability for link in links.collect()}
+
+    proposed = scored()
+    monkeypatch.setattr(matching, "_hopeful", lambda blocks, *_: blocks)
+    everything = scored()
+    likely = {pair for pair, chance in everything.items() if chance >= matching.REVIEW_PROBABILITY}
+    assert likely <= proposed.keys() and len(proposed) < len(everything) / 5
+    assert sum(a.mrn == b.mrn for a, b in proposed) >= 0.8 * 600
+
+
 def test_matching_recovers_people_despite_errors_and_ignores_placeholders(spark):
     rng = random.Random(6)
 
@@ -165,7 +230,7 @@ def test_matching_recovers_people_despite_errors_and_ignores_placeholders(spark)
 
     first_names, last_names = [word() for _ in range(150)], [word() for _ in range(400)]
     rows = []
-    for person in range(1_500):
+    for number in range(1_500):
         first, last = rng.choice(first_names), rng.choice(last_names)
         birth = date(1940, 1, 1) + timedelta(days=rng.randrange(25_000))
         details = {"patient_first_name": first, "patient_last_name": last, "date_of_birth": birth}
@@ -177,9 +242,9 @@ def test_matching_recovers_people_despite_errors_and_ignores_placeholders(spark)
             {"patient_last_name": rng.choice(last_names)},
             {"date_of_birth": birth + timedelta(days=rng.choice([1, -10, 365]))},
         ]
-        rows.append(stay(tenant_id="north", mrn=str(person), **details))
-        if person < 400:
-            rows.append(stay(tenant_id="south", mrn=str(person), **details | rng.choice(errors)))
+        rows.append(stay(tenant_id="north", mrn=str(number), **details))
+        if number < 400:
+            rows.append(stay(tenant_id="south", mrn=str(number), **details | rng.choice(errors)))
     rows += [stay(mrn=f"unknown{n}", date_of_birth=date(1900, 1, 1)) for n in range(900)]
 
     valid = valid_frame(spark, *rows)
@@ -199,6 +264,8 @@ def test_only_spoiled_deliveries_are_anomalous(spark):
         15: (40, {"admit_datetime": "05-03-2024 10:00:00"}, "day_first_share"),
         20: (40, {"discharge_datetime": "n/a"}, "lost_discharge_share"),
         25: (400, {}, "row_count"),
+        28: (3, {}, "row_count"),
+        31: (40, dict.fromkeys(OPTIONAL_FIELDS), "null_share"),
     }
     rows = []
     for day in range(40):

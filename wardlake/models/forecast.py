@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import join_lookup
@@ -17,12 +17,15 @@ from wardlake.sources.scratch import materialize
 
 BASELINE_DAYS = 56
 
-# A day's weight in a tenant's level halves with this age, and is negligible after a year.
+# A day's weight in a tenant's level halves with this age.
 _HALF_LIFE_DAYS = 42
-_LEVEL_DAYS = 365
 
-# With fewer days, a season cannot be told from a trend, and both are left out.
-_MIN_SEASONAL_DAYS = 500
+# The ridge shrinks an effect by half where its feature has this variance over the known days.
+# Trend and season hardly vary within a few weeks, so they fade in as history grows.
+_RIDGE = 0.02
+
+# The trend levels off over about this many years, so that a stray ancient day cannot tilt it.
+_TREND_YEARS = 10
 
 
 def forecast(valid: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -35,23 +38,26 @@ def forecast(valid: DataFrame, start: date, days: int = 28) -> DataFrame:
     counts = materialize(valid.groupBy("tenant_id", offset).count())
     history = counts.where("offset < 0")
 
-    # Days without admits count as zero, but only from a tenant's first admit on.
-    tenants = history.groupBy("tenant_id").agg(F.min("offset").alias("opened"))
-    offsets = F.explode(F.sequence(F.greatest("opened", F.lit(-_LEVEL_DAYS)), F.lit(days - 1)))
-    calendar = tenants.select("tenant_id", offsets.alias("offset"))
-    observed = calendar.join(counts, ["tenant_id", "offset"], "left").fillna(0, ["count"])
-    observed = join_lookup(observed, _shape(history, days), ["offset"])
-
+    shape = materialize(_shape(history, days))
     weight, count = F.pow(2, F.col("offset") / _HALF_LIFE_DAYS), F.col("count")
     recent = F.when(F.col("offset") >= -BASELINE_DAYS, count).otherwise(0)
-    levels = observed.where("offset < 0").groupBy("tenant_id")
-    levels = levels.agg(
-        (F.sum(weight * count) / F.sum(weight * F.col("shape"))).alias("level"),
+    tenants = history.groupBy("tenant_id").agg(
+        F.min("offset").alias("opened"),
+        F.sum(weight * count).alias("admitted"),
         (F.sum(recent) / BASELINE_DAYS).alias("baseline_count"),
     )
+
+    # Days without admits count as zero, but only from a tenant's first admit on. The window is
+    # over the calendar, which has one row per day.
+    since = F.sum(weight * F.col("shape")).over(Window.orderBy(F.desc("offset")))
+    expected = shape.where("offset < 0").select("offset", since).toDF("opened", "expected")
+    levels = join_lookup(tenants, expected, ["opened"])
+    levels = levels.withColumn("level", F.zeroifnull(F.try_divide("admitted", "expected")))
+    ahead = levels.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     return (
-        observed.where("offset >= 0")
-        .join(levels, "tenant_id")
+        join_lookup(ahead, shape.where("offset >= 0"), ["offset"])
+        .join(counts, ["tenant_id", "offset"], "left")
+        .fillna(0, ["count"])
         .select(
             "tenant_id",
             F.date_add(F.lit(start), "offset").alias("forecast_date"),
@@ -78,23 +84,23 @@ def evaluate(forecasts: DataFrame) -> dict[str, float | None]:
 
 def _shape(history: DataFrame, days: int) -> DataFrame:
     """The expected admissions of all tenants together, as `shape`, for each day's `offset`."""
-    offsets = history.sparkSession.range(-_LEVEL_DAYS, days, numPartitions=1).toDF("offset")
     totals = materialize(history.groupBy("offset").agg(F.sum("count").alias("label")))
-    known_days = totals.count()
-    if not known_days:
+    (first_day,) = totals.agg(F.min("offset")).first()
+    offsets = history.sparkSession.range(first_day or 0, days, numPartitions=1).toDF("offset")
+    if first_day is None:
         return offsets.withColumn("shape", F.lit(1.0))
-    features = _calendar_features(seasonal=known_days >= _MIN_SEASONAL_DAYS)
     regression = GeneralizedLinearRegression(
-        family="poisson", regParam=1e-4, tol=1e-3, predictionCol="shape"
+        family="poisson", regParam=_RIDGE, tol=1e-3, predictionCol="shape"
     )
+    features = _calendar_features()
     model = regression.fit(totals.withColumn("features", features))
     return model.transform(offsets.withColumn("features", features)).select("offset", "shape")
 
 
-def _calendar_features(seasonal: bool) -> Column:
-    weekday = F.pmod("offset", F.lit(7))
-    features = [(weekday == day).cast("double") for day in range(6)]
-    if seasonal:
-        years = F.col("offset") / 365.25
-        features += [years, F.sin(math.tau * years), F.cos(math.tau * years)]
-    return array_to_vector(F.array(*features))
+def _calendar_features() -> Column:
+    # Weekdays show within days, so their scale all but exempts them from the ridge.
+    weekday, years = F.pmod("offset", F.lit(7)), F.col("offset") / 365.25
+    weekdays = [10 * (weekday == day).cast("double") for day in range(7)]
+    trend = _TREND_YEARS * F.tanh(years / _TREND_YEARS)
+    season = F.sin(math.tau * years), F.cos(math.tau * years)
+    return array_to_vector(F.array(*weekdays, trend, *season))

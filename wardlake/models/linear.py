@@ -1,25 +1,27 @@
 """What the linear models of stays share: their inputs, and how they are fitted.
 
 A stay is described by `traits` such as `department=oncology`. Stays with the same traits are folded
-into one weighted example, and the vocabulary is small enough to solve the normal equations
-directly. Training therefore reads the stays once, however many there are.
+into one weighted example, so training reads the stays once. Traits are hashed to coefficients,
+so every one has an effect however many there are, and a ridge shrinks the effects of rare ones.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import diagnosis_category, without_note
 from wardlake.functions.times import completed_years
+from wardlake.sources import scratch
 from wardlake.sources.frames import local_frame
-from wardlake.sources.scratch import materialize
 
-# The commonest traits get a coefficient. Rarer and unseen ones have no effect on a prediction.
-MAX_TRAITS = 1_000
+# With this many coefficients per trait, few traits have to share one.
+_COEFFICIENTS_PER_TRAIT = 64
 
 # A trait has to be seen about this often before the model trusts its effect.
 _RIDGE_STAYS = 10.0
@@ -43,17 +45,41 @@ def traits(inputs: Mapping[str, Column]) -> Column:
     )
 
 
-def fit(stays: DataFrame, family: str, prior_label: float) -> PipelineModel:
-    """Fit a ridge regression of the given `family` that predicts `label` from `traits`.
+def fit_mean(stays: DataFrame, prior_label: float) -> PipelineModel:
+    """Fit a ridge regression that gives the expected `label` as `prediction` from `traits`.
 
     `prior_label` counts as one more example, so that there is a model even without any stays.
     """
     folded = stays.groupBy("traits").agg(F.avg("label").alias("label"), F.count("*").alias("stays"))
-    prior = local_frame(stays.sparkSession, [(["prior"], prior_label, 1)], folded.schema)
-    examples = materialize(folded.union(prior))
-    (stay_count,) = examples.agg(F.sum("stays")).first()
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="stays", regParam=_RIDGE_STAYS / stay_count, tol=1e-2
-    )
-    return Pipeline(stages=[vectorizer, regression]).fit(examples)
+    return _fit(LinearRegression(solver="l-bfgs"), folded, [prior_label])
+
+
+def fit_chance(stays: DataFrame) -> PipelineModel:
+    """Fit a ridge logistic regression that gives the `probability` of each 0/1 `label`."""
+    folded = stays.groupBy("traits", "label").agg(F.count("*").alias("stays"))
+    model = _fit(LogisticRegression(), folded, [0.0, 1.0])
+
+    # A fresh model drags its training summary, and with it the session, into every task.
+    path = f"{scratch.new_folder(stays.sparkSession, 'model')}/fitted"
+    model.save(path)
+    return PipelineModel.load(path)
+
+
+@scratch.scope()
+def _fit(
+    regression: LinearRegression | LogisticRegression, folded: DataFrame, priors: list[float]
+) -> PipelineModel:
+    prior_rows = [(["prior"], label, 1) for label in priors]
+    examples = folded.union(local_frame(folded.sparkSession, prior_rows, folded.schema))
+    moments = F.array(*[F.sum(F.col("stays") * F.col("label") ** power) for power in range(3)])
+    examples, (stay_count, total, squares) = scratch.stage(examples, moments)
+    ridge = _RIDGE_STAYS / stay_count
+    if isinstance(regression, LinearRegression):
+        # Spark divides this ridge by the labels' standard deviation.
+        ridge *= math.sqrt(max(squares / stay_count - (total / stay_count) ** 2, 0))
+
+    trait_count = examples.select(F.explode("traits")).distinct().count()
+    width = _COEFFICIENTS_PER_TRAIT << trait_count.bit_length()
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=width)
+    regression.setParams(weightCol="stays", regParam=ridge, standardization=False, tol=1e-4)
+    return Pipeline(stages=[hashing, regression]).fit(examples)

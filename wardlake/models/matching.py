@@ -4,12 +4,16 @@ This is the Fellegi-Sunter model. Two records are compared field by field. How o
 is known from the frequency of each value and from random pairs; how often one person's records
 agree is estimated by expectation maximisation. Agreeing on a rare name thus proves much, and
 agreeing on a placeholder nothing.
+
+Identities are compared within blocks that agree on two of their three fields. Small blocks are
+compared in full and train the model. In a crowded block, the model tells beforehand which
+identities could reach `REVIEW_PROBABILITY` with the best possible partner, and all pairs of those
+are compared. The odds fall at least with the square of a block's size, so no hot block has any.
 """
 
 import math
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -26,9 +30,13 @@ from wardlake.sources.scratch import materialize
 FIELDS = [*IDENTITY, "gender"]
 LEVELS = ("same", "close", "different")
 
+# Every pair of a block that is at least this likely is scored.
+REVIEW_PROBABILITY = 0.05
+
 _MAX_NAME_EDITS = 2
 _MAX_BIRTH_ERROR_DAYS = 366
-_MAX_RANDOM_PAIRS = 1_000_000
+_SMALL_BLOCK = 8
+_RECORDS_PER_URN = 1_000
 _ESTIMATION_STEPS = 50
 
 
@@ -39,22 +47,37 @@ class MatchModel:
     prior: float
     shares: dict[str, dict[str, float]]
 
+    def probability(self) -> Column:
+        """The probability that a pair matches, from each field's level and its `log_chance`."""
+        likelihood = sum(_log_share(field, self.shares[field]) for field in FIELDS)
+        log_odds = math.log(self.prior / (1 - self.prior)) + likelihood - F.col("log_chance")
+        return 1 / (1 + F.exp(-log_odds))
+
 
 def score_links(valid: DataFrame) -> tuple[DataFrame, MatchModel]:
     """Likely pairs of records `a` and `b`, with each field's level and a `match_probability`."""
     records = materialize(_profiles(valid))
     record_count = records.count()
-    compared = materialize(_with_chance(_compare(_candidates(records)), records, record_count))
+    chances = _Chances.measure(records, record_count)
+    grouped = with_group_totals(records, IDENTITY, F.min(_profile()).alias("b"))
+    identities = grouped.where("record = b.record").select(*IDENTITY, F.col("b").alias("a"))
+    blocks = _blocks(identities)
+
+    # Persons are closed under links, so equal records need only a link from each to their first.
+    equal = grouped.where("record <> b.record").select(_profile().alias("a"), "b")
+    unrivalled = equal.union(_misspelled(identities)).withColumn("rivals", F.lit(1))
+    is_small = F.col("size") <= _SMALL_BLOCK
+    plain = materialize(_once(unrivalled.union(_pairs_within(blocks.where(is_small)))))
 
     # There are few combinations of levels and rounded chances, however many pairs there are.
-    patterns = compared.groupBy(*FIELDS, F.round("log_chance").alias("log_chance")).count()
+    rounded = F.round("log_chance").alias("log_chance")
+    patterns = chances.attach(_compare(plain)).groupBy(*FIELDS, rounded).count()
     model = _estimate(patterns.collect(), pair_count=math.comb(record_count, 2))
 
-    likelihood = sum(_log_share(field, model.shares[field]) for field in FIELDS)
-    log_odds = math.log(model.prior / (1 - model.prior)) + likelihood - F.col("log_chance")
-    probability = (1 / (1 + F.exp(-log_odds))).alias("match_probability")
+    crowded = _pairs_within(_hopeful(blocks.where(~is_small), chances, model))
+    compared = chances.attach(_compare(_once(plain.union(crowded))))
     ends = [F.col(f"{side}.record").alias(side) for side in "ab"]
-    return compared.select(*ends, *FIELDS, probability), model
+    return compared.select(*ends, *FIELDS, model.probability().alias("match_probability")), model
 
 
 def persons(valid: DataFrame, links: DataFrame, min_probability: float = 0.8) -> DataFrame:
@@ -89,24 +112,49 @@ def _profiles(valid: DataFrame) -> DataFrame:
     return usual.select(F.struct(*PATIENT_KEY).alias("record"), "of.*")
 
 
-def _candidates(records: DataFrame) -> DataFrame:
-    """Pairs that connect all records which agree on two identity fields, or nearly on all.
+def _blocks(identities: DataFrame) -> DataFrame:
+    """Each identity `a` in each `block` that it shares with others, with the block's `size`.
 
-    Persons are closed under links, so a group of equally alike records needs only a link from each
-    to its first, not all pairs. `rivals` counts the identities that fit as well as the chosen one.
+    A block's members agree on all but one `field`, and the block is about the pairs that have a
+    certain `level` there. `rivals` counts the identities that fit as well as any one partner.
     """
-    grouped = with_group_totals(records, IDENTITY, F.min(_profile()).alias("b"))
-    equal = grouped.where("record <> b.record").select(_profile().alias("a"), "b")
-    identities = grouped.where("record = b.record").select(*IDENTITY, F.col("b").alias("a"))
 
-    # Namesakes have at most one identity per calendar day.
-    by_birth = Window.partitionBy("first_name", "last_name").orderBy("date_of_birth")
-    misdated = identities.select("a", F.lag("a").over(by_birth).alias("b")).dropna(subset="b")
+    def block(field: str, level: str, period: Column) -> Column:
+        others = F.array(*[F.col(name).cast("string") for name in IDENTITY if name != field])
+        parts = {"field": F.lit(field), "level": F.lit(level), "others": others, "period": period}
+        return F.struct(*[part.alias(name) for name, part in parts.items()])
+
+    # Two close birth dates lie in the same or in neighbouring periods.
+    period = F.floor(F.unix_date("date_of_birth") / _MAX_BIRTH_ERROR_DAYS)
+    close = [block("date_of_birth", "close", period + step) for step in (0, 1)]
+    changed = [block(field, "different", F.lit(0)) for field in IDENTITY]
+    members = identities.select("a", F.explode(F.array(*close, *changed)).alias("block"))
+    sizes = members.groupBy("block").agg(F.count("*").alias("size")).where("size > 1")
+    rivals = F.when(F.col("block.level") == "close", 1).otherwise(F.col("size") - 1)
+    return materialize(members.join(as_lookup(sizes), "block").withColumn("rivals", rivals))
+
 
-    unrivalled = reduce(DataFrame.union, [equal, misdated, _misspelled(identities)])
-    found = unrivalled.withColumn("rivals", F.lit(1)).union(_renamed(identities))
+def _hopeful(blocks: DataFrame, chances: "_Chances", model: MatchModel) -> DataFrame:
+    """The block members that a partner of any gender could lift to `REVIEW_PROBABILITY`."""
+    levels = {
+        field: F.when(F.col("block.field") == field, F.col("block.level")).otherwise("same")
+        for field in IDENTITY
+    }
+    cases = blocks.withColumns(levels).withColumn("gender", F.explode(F.lit([*LEVELS, None])))
+    likely = chances.attach(cases).where(model.probability() >= REVIEW_PROBABILITY)
+    return materialize(likely.select(*blocks.columns).distinct())
+
+
+def _pairs_within(blocks: DataFrame) -> DataFrame:
+    partners = blocks.select("block", F.col("a").alias("b"))
+    apart = F.abs(F.datediff("a.date_of_birth", "b.date_of_birth")) > _MAX_BIRTH_ERROR_DAYS
+    pairs = blocks.join(partners, "block").where("a.record < b.record")
+    return pairs.where((F.col("block.level") == "different") | ~apart).select("a", "b", "rivals")
+
+
+def _once(pairs: DataFrame) -> DataFrame:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return found.groupBy(*ends).agg(F.min("rivals").alias("rivals"))
+    return pairs.groupBy(*ends).agg(F.min("rivals").alias("rivals"))
 
 
 def _misspelled(identities: DataFrame) -> DataFrame:
@@ -120,13 +168,6 @@ def _misspelled(identities: DataFrame) -> DataFrame:
     )
 
 
-def _renamed(identities: DataFrame) -> DataFrame:
-    halves = identities.unpivot(["date_of_birth", "a"], ["first_name", "last_name"], "kept", "name")
-    totals = [F.min("a").alias("b"), (F.count("*") - 1).alias("rivals")]
-    grouped = with_group_totals(halves, ["date_of_birth", "kept", "name"], *totals)
-    return grouped.where("a.record <> b.record").select("a", "b", "rivals")
-
-
 def _compare(pairs: DataFrame) -> DataFrame:
     """Add each field's level of agreement, which is null if a side lacks the value."""
 
@@ -142,35 +183,41 @@ def _compare(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({field: level(field) for field in FIELDS})
 
 
-def _with_chance(compared: DataFrame, records: DataFrame, record_count: int) -> DataFrame:
-    """Add `log_chance`, the log probability that two strangers would agree just so."""
-    values = records.select(*[F.col(field).cast("string") for field in FIELDS])
-    frequencies = values.unpivot([], FIELDS, "field", "value").groupBy("field", "value").count()
-    frequencies = as_lookup(frequencies.where("count > 1"))
-    by_chance = _stranger_shares(records, record_count)
-
-    result = compared.withColumn("log_chance", F.log("rivals"))
-    for field in FIELDS:
-        own_value = {"field": F.lit(field), "value": F.col(f"a.{field}").cast("string")}
-        same = F.when(F.col(field) == "same", F.log(F.col("count") / record_count))
-        term = same.otherwise(_log_share(field, by_chance[field]))
-        result = (
-            result.withColumns(own_value)
-            .join(frequencies, ["field", "value"], "left")
-            .select(*compared.columns, (F.col("log_chance") + term).alias("log_chance"))
-        )
-    return result
+@dataclass(frozen=True)
+class _Chances:
+    """How strangers agree: the `frequencies` of values, and each field's level `shares`."""
 
+    record_count: int
+    frequencies: DataFrame
+    shares: dict[str, dict[str, float]]
 
-def _stranger_shares(records: DataFrame, record_count: int) -> dict[str, dict[str, float]]:
-    """Each field's level shares among records that are paired by their hashes."""
-    lot = F.xxhash64("record")
-    urns = min(record_count // 2 + 1, _MAX_RANDOM_PAIRS)
-    drawn = records.groupBy(F.pmod(lot, F.lit(urns))).agg(
-        F.min_by(_profile(), lot).alias("a"), F.max_by(_profile(), lot).alias("b")
-    )
-    patterns = _compare(drawn.where("a.record <> b.record")).groupBy(*FIELDS).count().collect()
-    return _level_shares(patterns, [pattern["count"] for pattern in patterns])
+    @classmethod
+    def measure(cls, records: DataFrame, record_count: int) -> "_Chances":
+        """Count all values, and compare every record with its neighbour in the order of hashes."""
+        values = records.select(*[F.col(field).cast("string") for field in FIELDS])
+        frequencies = values.unpivot([], FIELDS, "field", "value").groupBy("field", "value").count()
+
+        lot = F.xxhash64("record")
+        urn = Window.partitionBy(F.pmod(lot, F.lit(record_count // _RECORDS_PER_URN + 1)))
+        neighbour = F.lag(_profile()).over(urn.orderBy(lot))
+        drawn = records.select(_profile().alias("a"), neighbour.alias("b")).dropna(subset="b")
+        patterns = _compare(drawn).groupBy(*FIELDS).count().collect()
+        shares = _level_shares(patterns, [pattern["count"] for pattern in patterns])
+        return cls(record_count, as_lookup(frequencies.where("count > 1")), shares)
+
+    def attach(self, compared: DataFrame) -> DataFrame:
+        """Add `log_chance`, the log probability that two strangers would agree just so."""
+        result = compared.withColumn("log_chance", F.log("rivals"))
+        for field in FIELDS:
+            own_value = {"field": F.lit(field), "value": F.col(f"a.{field}").cast("string")}
+            same = F.when(F.col(field) == "same", F.log(F.col("count") / self.record_count))
+            term = same.otherwise(_log_share(field, self.shares[field]))
+            result = (
+                result.withColumns(own_value)
+                .join(self.frequencies, ["field", "value"], "left")
+                .select(*compared.columns, (F.col("log_chance") + term).alias("log_chance"))
+            )
+        return result
 
 
 def _estimate(patterns: list[Row], pair_count: int) -> MatchModel:

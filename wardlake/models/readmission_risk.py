@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +42,13 @@ def discharges(valid: DataFrame) -> DataFrame:
 def train(labelled: DataFrame) -> PipelineModel:
     """Learn from `discharges` that are old enough for their outcome to be known."""
     examples = labelled.withColumn("label", F.col("readmitted").cast("double"))
-    return linear.fit(examples, "binomial", prior_label=0.5)
+    return linear.fit_chance(examples)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """The `risk` of each of the given `discharges`."""
-    return model.transform(rows).select(*STAY_KEY, "readmitted", F.col("prediction").alias("risk"))
+    risk = vector_to_array(F.col("probability"))[1].alias("risk")
+    return model.transform(rows).select(*STAY_KEY, "readmitted", risk)
 
 
 def evaluate(predictions: DataFrame) -> dict[str, float | None]:

@@ -17,7 +17,7 @@ _DAYS = "length_of_stay_days"
 def train(stays: DataFrame) -> PipelineModel:
     """Learn from those of the `stays` whose length is given and not negative."""
     examples = _with_traits(_timed(stays)).withColumn("label", F.log1p(_DAYS))
-    return linear.fit(examples, "gaussian", prior_label=1.0)
+    return linear.fit_mean(examples, prior_label=1.0)
 
 
 def predict(model: PipelineModel, stays: DataFrame) -> DataFrame:
