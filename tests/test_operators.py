@@ -79,9 +79,13 @@ def test_nearest_event_is_strictly_later_or_earlier(spark, events, later):
 def test_cells_that_are_merely_as_full_as_the_rest_are_not_hot(spark, monkeypatch, small_tasks):
     monkeypatch.setattr(heavy_keys, "CELLS", 1_000)
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
-    hot, task_rows = heavy_keys.hot_cells(rows, ["key"])
+    hot, _, task_rows = heavy_keys.hot_cells(rows, ["key"])
     assert len(hot) == 1 and task_rows == 30 * heavy_keys.HOT_FACTOR > small_tasks
 
+    monkeypatch.setattr(heavy_keys, "MAX_TASK_ROWS", 60)
+    hot, cells, task_rows = heavy_keys.hot_cells(rows, ["key"])
+    assert (len(hot), cells, task_rows) == (1, 4_000, 60)
+
 
 def test_frequent_keys_are_exact_when_cells_are_shared(spark, events, monkeypatch):
     monkeypatch.setattr(heavy_keys, "CELLS", 4)
@@ -181,8 +185,7 @@ def stationary_scores(size, edges):
     return np.linalg.matrix_power(walk, 500)[0]
 
 
-@pytest.mark.parametrize("max_task_edges", [20, 10_000])
-def test_pagerank_is_the_same_within_a_task_and_by_joins(spark, max_task_edges):
+def test_pagerank_reaches_the_stationary_scores(spark):
     rng = random.Random(4)
     graphs = {
         "dense": (14, Counter((rng.randrange(12), rng.randrange(13)) for _ in range(30))),
@@ -194,7 +197,6 @@ def test_pagerank_is_the_same_within_a_task_and_by_joins(spark, max_task_edges):
     scores = pagerank(
         local_frame(spark, nodes, "graph string, node int"),
         local_frame(spark, edges, "graph string, source int, target int, weight long"),
-        max_task_edges=max_task_edges,
     )
     expected = {(name, node): stationary_scores(*graphs[name])[node] for name, node in nodes}
     found = {(name, node): score for name, node, score in scores.collect()}

@@ -1,10 +1,11 @@
 """Finding frequent keys without shuffling a count for every key.
 
-Keys are hashed into a fixed number of cells, and only the cells are counted. A cell holds at least
+Keys are hashed into far fewer cells, and only the cells are counted. A cell holds at least
 as many rows as any key in it, so no frequent key is missed.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,21 +18,37 @@ CELLS = 2**16
 MIN_HOT_ROWS = 20_000
 HOT_FACTOR = 8
 
+# No task gets more rows of one key than this. A larger table is counted in more cells instead.
+MAX_TASK_ROWS = 2_000_000
 
-def cell_of(keys: Sequence[str]) -> Column:
+
+class HotCells(NamedTuple):
+    """The row `counts` of the cells, out of so many `cells`, that exceed `task_rows`."""
+
+    counts: dict[int, int]
+    cells: int
+    task_rows: int
+
+
+def cell_of(keys: Sequence[str], cells: int) -> Column:
     """The cell into which a row's key falls."""
-    return F.pmod(F.xxhash64(*keys), F.lit(CELLS))
+    return F.pmod(F.xxhash64(*keys), F.lit(cells))
 
 
-def hot_cells(rows: DataFrame, keys: Sequence[str]) -> tuple[dict[int, int], int]:
-    """The cells too full for one task, with their row counts, and how many rows a task may get."""
-    total = Observation()
-    counts = rows.groupBy(cell_of(keys)).count().observe(total, F.sum("count").alias("rows"))
+def hot_cells(rows: DataFrame, keys: Sequence[str]) -> HotCells:
+    """The cells that are too full for one task."""
+    total, cells = Observation(), CELLS
+    counts = rows.groupBy(cell_of(keys, cells)).count().observe(total, F.sum("count").alias("rows"))
     large = dict(counts.where(F.col("count") > MIN_HOT_ROWS).collect())
     if not large:
-        return {}, MIN_HOT_ROWS
-    task_rows = max(MIN_HOT_ROWS, HOT_FACTOR * total.get["rows"] // CELLS)
-    return {cell: count for cell, count in large.items() if count > task_rows}, task_rows
+        return HotCells({}, cells, MIN_HOT_ROWS)
+    task_rows = max(MIN_HOT_ROWS, HOT_FACTOR * total.get["rows"] // cells)
+    if task_rows > MAX_TASK_ROWS:
+        cells, task_rows = HOT_FACTOR * total.get["rows"] // MAX_TASK_ROWS, MAX_TASK_ROWS
+        counts = rows.groupBy(cell_of(keys, cells)).count()
+        large = dict(counts.where(F.col("count") > task_rows).collect())
+    hot = {cell: count for cell, count in large.items() if count > task_rows}
+    return HotCells(hot, cells, task_rows)
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str], min_count: float) -> DataFrame:
@@ -39,7 +56,7 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str], min_count: float) -> Dat
 
     A second pass counts only the keys in cells that reached `min_count`.
     """
-    placed = rows.select(*keys, cell_of(keys).alias("cell"))
+    placed = rows.select(*keys, cell_of(keys, CELLS).alias("cell"))
     is_frequent = F.col("count") >= min_count
     crowded = placed.groupBy("cell").count().where(is_frequent).select("cell")
     candidates = join_lookup(placed, crowded, ["cell"], "left_semi")

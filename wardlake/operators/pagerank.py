@@ -5,84 +5,64 @@ solution of `visits = 1 + damping * (visits passed along the edges)`. If one ste
 changes no node by more than some amount, no node's relative error is greater, which gives an exact
 rule for stopping.
 
-Graphs are measured first. Each small one is solved within a task; the others are iterated together
-with joins, where neither their edges nor their scores need to fit anywhere.
+The edges are partitioned by their source once. A step's only shuffle sums the visits by target,
+which leaves them partitioned for the next step's join.
 """
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import with_group_totals
-from wardlake.sources.scratch import stage
+from wardlake.sources import scratch
 
-MAX_TASK_EDGES = 1_000_000
+# So many steps run as one job before the scores are stored and looked at.
+_STEPS_PER_JOB = 8
 
 
+@scratch.scope()
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-4,
-    max_task_edges: int = MAX_TASK_EDGES,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4
 ) -> DataFrame:
     """The `score` of each of the `nodes` (`graph`, `node`), summing to 1 in every graph.
 
     `edges` has `graph`, `source`, `target` and a positive `weight`. A score's relative error is at
     most about twice `tolerance`.
     """
-    # A loop without weight keeps a node in every aggregate over the edges.
-    loops = nodes.select("graph", "node", "node", F.lit(0.0))
-    links = edges.select("graph", "source", "target", F.col("weight").cast("double")).union(loops)
-    links = with_group_totals(links, ["graph"], (F.count("*") > max_task_edges).alias("is_large"))
-    small, large = links.where("NOT is_large"), links.where("is_large")
-
-    schema = nodes.select("graph", "node", F.lit(None).cast("double").alias("score")).schema
-    scores = small.groupBy("graph").applyInArrow(_task_solver(damping, tolerance), schema)
-    return scores if large.isEmpty() else scores.union(_iterate(large, damping, tolerance))
-
-
-def _task_solver(damping: float, tolerance: float) -> Callable[[pa.Table], pa.Table]:
-    """A closure, so that Spark ships it by value and executors need not have this package."""
-
-    def solve(links: pa.Table) -> pa.Table:
-        nodes = pc.unique(links["source"])
-        source, target = (pc.index_in(links[end], nodes).to_numpy() for end in ("source", "target"))
-        weight = links["weight"].to_numpy()
-        outflow = np.bincount(source, weight)[source]
-        share = np.divide(weight, outflow, out=np.zeros_like(weight), where=outflow > 0)
-
-        visits, change = np.full(len(nodes), 1 / (1 - damping)), np.inf
-        while change > tolerance:
-            previous, visits = visits, 1 + damping * np.bincount(target, share * visits[source])
-            change = np.abs(visits - previous).max()
-        graph = pa.repeat(links["graph"][0], len(nodes))
-        return pa.table({"graph": graph, "node": nodes, "score": visits / visits.sum()})
+    moves = _moves(nodes, edges).persist()
+    try:
+        start = nodes.select("graph", "node", F.lit(1 / (1 - damping)).alias("visits"))
+        state, change = scratch.store(start), float("inf")
+        while change is not None and change > tolerance:
+            stored = state
+            for _ in range(_STEPS_PER_JOB):
+                state = _step(moves, state, damping)
+            state, change = scratch.stage(state, F.max("change"))
+            scratch.release(stored)
+    finally:
+        moves.unpersist()
 
-    return solve
+    totalled = with_group_totals(state, ["graph"], F.sum("visits").alias("total"))
+    scores = totalled.select("graph", "node", (F.col("visits") / F.col("total")).alias("score"))
+    return scratch.keep(scratch.store(scores))
 
 
-def _iterate(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _moves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each edge's `share` of its source's visits, from storage and partitioned by source."""
+    # A loop without weight keeps a node in every aggregate over the edges.
+    loops = nodes.select("graph", "node", "node", F.lit(0.0))
+    links = edges.select("graph", "source", "target", F.col("weight").cast("double")).union(loops)
     weighed = with_group_totals(links, ["graph", "source"], F.sum("weight").alias("outflow"))
     share = F.coalesce(F.try_divide("weight", "outflow"), F.lit(0.0)).alias("share")
-    moves, _ = stage(weighed.select("graph", "source", "target", share), F.count("*"))
-
-    def step(flows: DataFrame) -> tuple[DataFrame, float]:
-        visits = 1 + damping * F.sum(F.col("share") * F.col("previous"))
-        own_previous = F.max(F.when(F.col("source") == F.col("target"), F.col("previous")))
-        updated = flows.groupBy("graph", F.col("target").alias("node")).agg(
-            visits.alias("visits"), F.abs(visits - own_previous).alias("change")
-        )
-        return stage(updated, F.max("change"))
-
-    state, change = step(moves.withColumn("previous", F.lit(1 / (1 - damping))))
-    while change > tolerance:
-        previous = state.select("graph", "node", "visits").toDF("graph", "source", "previous")
-        state, change = step(moves.join(previous, ["graph", "source"]))
-
-    totalled = with_group_totals(state, ["graph"], F.sum("visits").alias("total"))
-    return totalled.select("graph", "node", (F.col("visits") / F.col("total")).alias("score"))
+    stored = scratch.store(weighed.select("graph", "source", "target", share))
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored.repartition(partitions, "graph", "source")
+
+
+def _step(moves: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+    previous = state.select("graph", "node", "visits").toDF("graph", "source", "previous")
+    flows = moves.join(previous.hint("shuffle_hash"), ["graph", "source"])
+    visits = 1 + damping * F.sum(F.col("share") * F.col("previous"))
+    own_previous = F.max(F.when(F.col("source") == F.col("target"), F.col("previous")))
+    return flows.groupBy("graph", F.col("target").alias("node")).agg(
+        visits.alias("visits"), F.abs(visits - own_previous).alias("change")
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import instant, seconds_between
-from wardlake.operators.heavy_keys import cell_of, hot_cells
+from wardlake.operators.heavy_keys import CELLS, cell_of, hot_cells
 
 # An aggregate function and its argument. The function must also combine its own results, as
 # `sum`, `min` and `max` do. The greatest struct that starts with the time is the previous row.
@@ -37,20 +37,22 @@ class Timeline:
     tiebreak: Sequence[str] = ()
     hot: Sequence[int] = ()
     cuts: Sequence[float] = ()
+    cells: int = CELLS
 
     @classmethod
     def fit(
         cls, rows: DataFrame, keys: Sequence[str], time: str, tiebreak: Sequence[str] = ()
     ) -> "Timeline":
         """Measure where `rows` are hot. That steers only the split of the work, never a result."""
-        hot, task_rows = hot_cells(rows, keys)
+        hot, cells, task_rows = hot_cells(rows, keys)
         if not hot:
             return cls(keys, time, tiebreak)
         slices = math.ceil(sum(hot.values()) / task_rows)
-        positions = rows.where(cell_of(keys).isin(*hot)).select(_position(time).alias("position"))
+        in_hot_cells = rows.where(cell_of(keys, cells).isin(*hot))
+        positions = in_hot_cells.select(_position(time).alias("position"))
         fractions = [step / slices for step in range(1, slices)]
         cuts = positions.approxQuantile("position", fractions, relativeError=0.25 / slices)
-        return cls(keys, time, tiebreak, list(hot), cuts)
+        return cls(keys, time, tiebreak, list(hot), cuts, cells)
 
     def scan(
         self,
@@ -83,7 +85,7 @@ class Timeline:
         return scanned.select(*rows.columns, *results)
 
     def _is_hot(self) -> Column:
-        return cell_of(self.keys).isin(*self.hot)
+        return cell_of(self.keys, self.cells).isin(*self.hot)
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, which is null for ordinary keys and ascends with time for hot ones."""
