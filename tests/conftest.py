@@ -37,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder with the snapshots `sf0.001`, `sf0.01` and `sf0.1`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,7 +58,7 @@ def namespace() -> str:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path, namespace: str) -> Warehouse:
-    """An empty warehouse without partitions."""
+    """An empty warehouse in the default layout."""
     return Warehouse(spark, str(tmp_path / "lake"), namespace)
 
 

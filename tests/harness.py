@@ -2,10 +2,11 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.sources.warehouse import Table, Warehouse
 
@@ -15,8 +16,8 @@ def crash_at(table: Table) -> Iterator[None]:
     """Make writing `table` fail within the block, and expect the block to fail of that."""
     overwrite = Warehouse._overwrite
 
-    def failing(warehouse: Warehouse, target: Table, *arguments: object) -> int:
-        if target == table:
+    def failing(warehouse: Warehouse, target: Table, *arguments: object) -> object:
+        if target in (table, table.beside("revisions")):
             raise OSError("staged crash")
         return overwrite(warehouse, target, *arguments)
 
@@ -25,6 +26,11 @@ def crash_at(table: Table) -> Iterator[None]:
             yield
 
 
+def scratch_files(spark: SparkSession) -> set[Path]:
+    """The data files in the session's local scratch folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text. After an action on `rows`, it starts with the final adaptive plan."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -6,14 +6,16 @@ import pytest
 
 from tests.builders import configure, data_files, deliver, line, raw_frame, raw_row
 from tests.compare import assert_same_rows
-from tests.harness import crash_at
+from tests.harness import crash_at, scratch_files
 from wardlake import tables
 from wardlake.jobs import curate, ingest, refresh, tenants
+from wardlake.jobs.load import load_new_files
 from wardlake.operators.schema_check import SchemaError
+from wardlake.queries import layers, steps
 from wardlake.queries.snapshot import CLOCK
 from wardlake.sources.landing import FeedError
-from wardlake.sources.warehouse import Partitioning, Warehouse
-from wardlake.streaming.layers import load_new_files
+from wardlake.sources.layout import Partitioning
+from wardlake.sources.warehouse import Warehouse
 
 TABLES_ONLY = refresh.OPTIONAL_STAGES
 
@@ -48,8 +50,8 @@ def test_small_files_are_packed_and_settings_are_restored(spark, warehouse, land
         deliver(landing, f"north/{number}.txt", line())
     before = spark.conf.getAll
     load(warehouse, landing, clock=CLOCK)
-    paths = warehouse.read(tables.RAW).select("_metadata.file_path").collect()
-    assert len(paths) == 80 * cores and len(set(paths)) <= cores + 1
+    assert warehouse.read(tables.RAW).count() == 80 * cores
+    assert len(data_files(warehouse, tables.RAW)) <= cores + 1
     assert spark.conf.getAll == before
 
 
@@ -71,7 +73,9 @@ def test_ingestion_fails_before_writing_without_feeds_or_when_strict(warehouse,
 def test_curation_accounts_for_every_row_and_fails_before_writing(spark, warehouse):
     rows = [raw_row(), raw_row(length_of_stay_days="3.5"), raw_row(admit_datetime="soon")]
     warehouse.replace(tables.RAW, raw_frame(spark, *rows))
+    scratch_before = scratch_files(spark)
     report = curate.curate(warehouse, CLOCK)
+    assert scratch_files(spark) <= scratch_before
     assert (report.read, report.removed, report.valid, report.quarantined) == (3, 1, 1, 1)
     assert list(report.findings.values()) == [0, 1, 1, 1]
 
@@ -84,6 +88,32 @@ def test_curation_accounts_for_every_row_and_fails_before_writing(spark, warehou
     assert data_files(warehouse, tables.VALID) == before
 
 
+@pytest.mark.parametrize("query", [layers.silver_curate, steps.schema_contract])
+@pytest.mark.parametrize("fault", ["missing", "int"])
+def test_the_gate_checks_the_schema_of_the_given_files(spark, tmp_path, query, fault):
+    raw = raw_frame(spark, raw_row()).drop("mrn")
+    faulty = raw if fault == "missing" else raw.selectExpr("*", "7 AS mrn")
+    faulty.write.parquet(str(tmp_path / "admission_raw.parquet"))
+    before = scratch_files(spark)
+    with pytest.raises(SchemaError, match=f"mrn should be string but is {fault}"):
+        query(spark, str(tmp_path))
+    assert scratch_files(spark) <= before
+
+
+def test_a_load_opens_only_new_files_and_a_bounded_number_at_once(warehouse, landing, monkeypatch):
+    configure(warehouse, "north")
+    deliver(landing, "north/old.txt", line())
+    assert load_new_files(warehouse, landing) == 1
+
+    opened, read = [], type(landing).read
+    monkeypatch.setattr(type(landing), "read", lambda *a: opened.append(a[2]) or read(*a))
+    for number in range(9):
+        deliver(landing, f"north/[{number}] %41+.txt", line())
+    assert [load_new_files(warehouse, landing, files_per_load=5) for _ in range(2)] == [9, 0]
+    assert len(opened) == 2 and sum(map(len, opened)) == 9
+    assert warehouse.read(tables.LOADED_FILES).count() == 10
+
+
 def test_a_refresh_survives_a_crash_at_every_write(warehouse, landing, tmp_path):
     clock = datetime(2024, 6, 1)
     configure(warehouse, "north")

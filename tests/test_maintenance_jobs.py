@@ -13,7 +13,8 @@ from wardlake import tables
 from wardlake.jobs import curate, export, merge, recover
 from wardlake.plans import access, curation, publishing
 from wardlake.queries.snapshot import CLOCK, Snapshot
-from wardlake.sources.warehouse import Partitioning, Warehouse
+from wardlake.sources.layout import Partitioning
+from wardlake.sources.warehouse import Warehouse
 
 LATER = datetime(2024, 5, 1)
 

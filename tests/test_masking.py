@@ -1,6 +1,7 @@
 """What readers see of the published identifiers. All readers and patients are made up."""
 
 import logging
+from datetime import date
 
 import pytest
 
@@ -10,6 +11,7 @@ from wardlake import tables
 from wardlake.jobs import mask
 from wardlake.plans import privacy, publishing
 from wardlake.plans.access import AUTHORIZED_GROUP, IDENTIFIER_MASKS
+from wardlake.schemas import STAY_KEY
 from wardlake.sources.warehouse import MissingTableError
 
 MASKED = ("REDACTED", "REDACTED", "REDACTED", None)
@@ -47,8 +49,21 @@ def test_masks_outlast_a_rewrite_and_a_rerun_adds_none(spark, warehouse, publish
     assert mask.mask(warehouse) == mask.mask(warehouse) == IDENTIFIER_MASKS
     assert warehouse.read(tables.COLUMN_MASKS).count() == 4
     warehouse.replace(tables.ADMISSIONS, published.union(published))
-    view = spark.table(mask.masked_view(warehouse, tables.ADMISSIONS))
-    assert_same_rows(view.select(*IDENTIFIER_MASKS), [MASKED] * 2)
+    added = publishing.admissions(valid_frame(spark, stay(mrn="M2")))
+    warehouse.upsert(tables.ADMISSIONS, added, STAY_KEY)
+    by_name = spark.sql(f"SELECT * FROM {warehouse.namespace}_gold.csv_admissions")
+    assert_same_rows(by_name.select(*IDENTIFIER_MASKS), [MASKED] * 3)
+
+
+@pytest.mark.usefixtures("published")
+def test_the_published_name_is_never_clear_and_masks_check_the_reader(spark, warehouse):
+    assert not spark.catalog.tableExists(f"{warehouse.namespace}_gold.csv_admissions")
+    mask.mask(warehouse)
+    masks = f"{warehouse.namespace}_governance"
+    query = f"SELECT {masks}.mask_string('M1'), {masks}.mask_date(DATE '1980-03-05')"
+    assert_same_rows(spark.sql(query), [("REDACTED", None)])
+    grant(warehouse, (spark.sql("SELECT current_user()").first()[0], AUTHORIZED_GROUP))
+    assert_same_rows(spark.sql(query), [("M1", date(1980, 3, 5))])
 
 
 @pytest.mark.usefixtures("published")

@@ -35,6 +35,11 @@ def test_one_scan_and_one_shuffle_suffice(plan_of, query):
     assert (plan.count("FileScan"), shuffles(plan)) == (1, 1)
 
 
+def test_a_single_breakdown_reads_a_single_dimension(plan_of):
+    plan = plan_of(steps.metrics_by_admit_type)
+    assert not re.search("Expand|department|discharge_disposition", plan) and shuffles(plan) == 1
+
+
 def test_cleansing_reads_only_the_columns_that_are_used(plan_of):
     expected = "ReadSchema: struct<tenant_id:string,mrn:string,admit_datetime:string>"
     assert expected in plan_of(audits.duplicate_keys_typed)

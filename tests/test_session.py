@@ -1,6 +1,7 @@
 """Adjusting a session, and running actions on it side by side."""
 
 import time
+from contextlib import ExitStack
 
 import pytest
 
@@ -16,6 +17,16 @@ def test_settings_are_restored_after_a_failure(spark):
     assert spark.conf.getAll == before
 
 
+def test_overlapping_overrides_may_end_in_any_order(spark):
+    name, before = "spark.sql.shuffle.partitions", spark.conf.getAll
+    with ExitStack() as first:
+        first.enter_context(overridden(spark, {name: "3"}))
+        with overridden(spark, {name: "5"}):
+            first.close()
+            assert spark.conf.get(name) == "5"
+    assert spark.conf.getAll == before
+
+
 def test_a_failure_is_raised_only_when_all_actions_have_ended(spark):
     finished = []
 

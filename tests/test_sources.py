@@ -1,5 +1,6 @@
 """Landing folders, warehouse tables and scratch space."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -9,18 +10,28 @@ from pyspark.sql import functions as F
 
 from tests.builders import data_files, deliver, line, stay, valid_frame
 from tests.compare import assert_same_rows
+from tests.harness import crash_at, physical_plan, scratch_files
 from wardlake import tables
+from wardlake.jobs.compact import compact
 from wardlake.schemas import LANDING_LINES_SCHEMA, STAY_KEY
+from wardlake.session import run_together
 from wardlake.sources import scratch
 from wardlake.sources.archive import RestoredLandingArea
 from wardlake.sources.frames import collect_bounded, local_frame
 from wardlake.sources.journal import Journal
 from wardlake.sources.landing import Feed
-from wardlake.sources.warehouse import LayoutError, MissingTableError, Partitioning, Warehouse
+from wardlake.sources.layout import LayoutError, Partitioning
+from wardlake.sources.warehouse import MissingTableError, Warehouse
 
 MARCH, APRIL = datetime(2024, 3, 5), datetime(2024, 4, 5)
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path, namespace):
+    """A warehouse without partitions, whose tables may have any columns."""
+    return Warehouse(spark, str(tmp_path / "lake"), namespace, ())
+
+
 @pytest.fixture
 def partitioned(spark, tmp_path, namespace):
     return Warehouse(spark, str(tmp_path / "lake"), namespace, Partitioning)
@@ -59,7 +70,7 @@ def test_restoring_splits_long_files_and_stays_below_the_root(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_replacing_changes_rows_and_schema(spark, tmp_path, namespace, file_format):
-    warehouse = Warehouse(spark, str(tmp_path / "a lake"), namespace, file_format=file_format)
+    warehouse = Warehouse(spark, str(tmp_path / "a lake"), namespace, (), file_format)
     warehouse.replace(tables.VALID, spark.range(3))
     assert warehouse.replace(tables.VALID, valid_frame(spark, stay())) == 1
     assert_same_rows(spark.table(warehouse.name(tables.VALID)), valid_frame(spark, stay()))
@@ -76,42 +87,60 @@ def test_a_failed_write_leaves_the_old_rows(spark, warehouse):
     assert_same_rows(warehouse.read(tables.VALID), spark.range(3))
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, partitioned):
+def assert_holds(warehouse, *stays):
+    expected = valid_frame(warehouse.spark, *stays)
+    assert_same_rows(warehouse.read(tables.VALID), expected)
+    assert_same_rows(warehouse.spark.table(warehouse.name(tables.VALID)), expected)
+
+
+def test_an_upsert_rewrites_nothing_and_compaction_only_what_it_touched(spark, partitioned):
     untouched = stay(tenant_id="south", admit_datetime=MARCH)
     kept, changed = stay(mrn="M2", admit_datetime=None), stay(mrn=None, admit_datetime=None)
     deleted = stay(admit_datetime=APRIL)
     partitioned.replace(tables.VALID, valid_frame(spark, untouched, kept, changed, deleted))
     before = data_files(partitioned, tables.VALID)
 
-    correction = changed | {"department": "Oncology"}
-    partitioned.upsert(
-        tables.VALID, valid_frame(spark, correction), STAY_KEY, delete=valid_frame(spark, deleted)
-    )
+    gone = valid_frame(spark, deleted, changed)
+    for department in ("Oncology", "Urology"):
+        correction = changed | {"department": department}
+        partitioned.upsert(tables.VALID, valid_frame(spark, correction), STAY_KEY, delete=gone)
+        assert_holds(partitioned, untouched, kept, correction)
+    assert data_files(partitioned, tables.VALID) == before
 
-    expected = valid_frame(spark, untouched, kept, correction)
-    assert_same_rows(partitioned.read(tables.VALID), expected)
-    assert_same_rows(spark.table(partitioned.name(tables.VALID)).select(expected.columns), expected)
+    assert [compact(partitioned) for _ in range(2)] == [[str(tables.VALID)], []]
+    assert_holds(partitioned, untouched, kept, correction)
     (survivor,) = before & data_files(partitioned, tables.VALID)
     assert "tenant_part=south" in survivor.parts
+    for purpose in ("revisions", "pending"):
+        assert not data_files(partitioned, tables.VALID.beside(purpose))
 
 
-@pytest.mark.parametrize("folder_remains", [False, True])
-def test_a_swap_that_was_cut_short_is_finished(spark, partitioned, folder_remains):
+def test_a_compaction_that_was_cut_short_is_finished(spark, partitioned):
     stays = [stay(mrn=f"M{number}") for number in range(3)]
-    partitioned.replace(tables.VALID, valid_frame(spark, *stays[:2]))
+    partitioned.replace(tables.VALID, valid_frame(spark, stays[0]))
+    partitioned.upsert(tables.VALID, valid_frame(spark, stays[1]), STAY_KEY)
+    with crash_at(tables.VALID):
+        partitioned.compact(tables.VALID)
 
-    # Spark has removed the old partition, or just its files, and not yet moved the new one in.
+    # As after a kill within the swap: the old rows have gone, and the new ones are not there yet.
     (data_file,) = data_files(partitioned, tables.VALID)
-    partition, folder = data_file.parent, data_file.parents[2]
-    staged = folder / ".spark-staging-1" / partition.relative_to(folder)
-    staged.parent.mkdir(parents=True)
-    partition.rename(staged)
-    if folder_remains:
-        partition.mkdir()
-    (folder / ".spark-staging-1" / "_SUCCESS").touch()
+    valid_frame(spark).write.parquet(str(data_file.parent), "overwrite")
 
     partitioned.upsert(tables.VALID, valid_frame(spark, stays[2]), STAY_KEY)
-    assert_same_rows(partitioned.read(tables.VALID), valid_frame(spark, *stays))
+    assert_holds(partitioned, *stays)
+
+
+def test_a_filter_on_any_tenant_id_prunes_partitions(spark, tmp_path, namespace):
+    warehouse = Warehouse(spark, str(tmp_path), namespace)
+    stays = [stay(tenant_id=name) for name in ("north", "North", "007", " Ü/1 ", "", "~", None)]
+    warehouse.replace(tables.VALID, valid_frame(spark, *stays))
+    for _ in range(2):
+        assert_holds(warehouse, *stays)
+        for rows in (warehouse.read(tables.VALID), spark.table(warehouse.name(tables.VALID))):
+            northern = rows.where("tenant_id = 'north'")
+            assert re.search(r"PartitionFilters: \[[^\]]*tenant_part", physical_plan(northern))
+            assert northern.count() == 1
+        warehouse.upsert(tables.VALID, valid_frame(spark, stays[0]), STAY_KEY)
 
 
 def test_another_layout_needs_a_full_replacement(spark, warehouse, partitioned):
@@ -167,7 +196,26 @@ def test_a_step_is_recorded_only_once(warehouse):
     journal.record("run", "step", rows=1)
     with pytest.raises(FileExistsError):
         journal.record("run", "step", rows=2)
-    assert (journal.runs("step"), journal.facts("run", "step")) == (["run"], {"rows": 1})
+    assert journal.facts("run", "step") == {"rows": 1}
+
+
+def test_runs_are_numbered_in_turn(warehouse):
+    journal = Journal(warehouse, "job")
+    assert journal.latest_run("step") is None
+    for number in range(1, 10):
+        journal.record(journal.next_run("step"), "step")
+        assert int(journal.latest_run("step")) == number
+
+
+def test_a_scope_removes_all_but_its_result(spark):
+    before = scratch_files(spark)
+    with scratch.scope():
+        with scratch.scope():
+            (first,) = run_together(spark, [lambda: scratch.materialize(spark.range(3))])
+            result = scratch.keep(scratch.store(scratch.store(first)))
+        assert {path.as_uri() for path in scratch_files(spark) - before} == set(result.inputFiles())
+        assert result.count() == 3
+    assert scratch_files(spark) <= before
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

@@ -1,20 +1,24 @@
 """Streams end with the batch result, though rows come in any order and a batch crashes halfway."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 
 import pytest
 
-from tests.builders import configure, deliver, line, raw_frame, raw_row
+from tests.builders import configure, deliver, line, raw_frame, raw_row, stay, valid_frame
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.harness import crash_at
+from tests.harness import crash_at, scratch_files
 from wardlake import tables
 from wardlake.jobs import curate, publish
+from wardlake.jobs.load import load_new_files
 from wardlake.queries import streams
 from wardlake.queries.expected import expected_sql
 from wardlake.queries.snapshot import CLOCK, Snapshot
 from wardlake.sources.landing import FeedError
-from wardlake.sources.warehouse import LayoutError
+from wardlake.sources.layout import LayoutError
+from wardlake.sources.warehouse import Warehouse
 from wardlake.streaming import layers, monitors
 from wardlake.streaming.runner import finish
 
@@ -73,6 +77,41 @@ def test_random_order_and_a_crash_change_nothing(spark, warehouse, odd_dir, feed
         assert_matches_sql(warehouse.read(table), expected_sql(query), odd_dir)
 
 
+def test_a_batch_writes_what_it_brings_and_not_the_history(spark, tmp_path, odd_dir, monkeypatch):
+    raw, inbox = Snapshot(spark, odd_dir).raw, str(tmp_path / "inbox")
+    raw.repartition(20).write.parquet(inbox)
+    written, overwrite = [], Warehouse._overwrite
+
+    def counting(*arguments):
+        written.append(result := overwrite(*arguments))
+        return result
+
+    monkeypatch.setattr(Warehouse, "_overwrite", counting)
+    warehouse, before = Warehouse(spark, str(tmp_path), "many_batches", ()), scratch_files(spark)
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    finish(layers.curate_rows(warehouse, stream, CLOCK))
+
+    assert len(written) == 3 * 20 and sum(rows for rows, _ in written) <= 2.5 * raw.count()
+    assert scratch_files(spark) <= before
+    for table, query in JOBS["curation"][2].items():
+        assert_matches_sql(warehouse.read(table), expected_sql(query), odd_dir)
+
+
+def test_a_late_discharge_is_looked_for_only_in_its_own_months(spark, warehouse, feed, monkeypatch):
+    def visit(month, day):
+        times = {"admit_datetime": datetime(2024, month, day)}
+        return stay(**times, discharge_datetime=datetime(2024, month, day, 12))
+
+    feed(monitors.watch_readmissions, valid_frame(spark, *[visit(m, 1) for m in (1, 3, 6, 9)]))
+    opened, read = [], warehouse.read
+    monkeypatch.setattr(warehouse, "read", lambda *a: opened.append(rows := read(*a)) or rows)
+    feed(monitors.watch_readmissions, valid_frame(spark, visit(5, 31)))
+
+    months = {path.split("/")[-3] for rows in opened for path in rows.inputFiles()}
+    assert months == {"month_part=2024-05-01", "month_part=2024-06-01"}
+    assert_same_rows(read(tables.READMISSION_ALERTS).select("gap_hours"), [(12,)])
+
+
 def test_curation_takes_over_batch_tables_and_publishing_refuses_to(spark, warehouse, feed):
     stored = [raw_row(), raw_row(mrn="M2", gender="X"), raw_row(mrn="M3", gender="X")]
     warehouse.replace(tables.RAW, raw_frame(spark, *stored))
@@ -105,26 +144,41 @@ def test_streamed_files_give_the_rows_of_a_batch_ingestion(spark, odd_dir):
 
 def test_a_crash_between_append_and_ledger_neither_loses_nor_doubles(warehouse, landing):
     configure(warehouse, "north")
-    layers.load_new_files(warehouse, landing)
+    load_new_files(warehouse, landing)
     assert warehouse.read(tables.RAW).isEmpty()
 
     deliver(landing, "north/a.txt", line(), line())
     deliver(landing, "south/a.txt", line())
     with crash_at(tables.LOADED_FILES):
-        layers.load_new_files(warehouse, landing)
+        load_new_files(warehouse, landing)
     configure(warehouse, "north", "south")
-    layers.load_new_files(warehouse, landing)
+    load_new_files(warehouse, landing)
 
     expected = [("north/a.txt", 2), ("south/a.txt", 1)]
     assert_same_rows(warehouse.read(tables.RAW).groupBy("source_path").count(), expected)
     assert_same_rows(warehouse.read(tables.LOADED_FILES).drop("tenant_id", "ingest_ts"), expected)
 
 
-def test_a_running_stream_takes_in_files_as_they_land(warehouse, landing):
+def test_a_stream_shares_the_ledger_and_misses_no_backdated_file(warehouse, landing):
+    configure(warehouse, "north")
+    deliver(landing, "north/loaded.txt", line())
+    load_new_files(warehouse, landing)
+    finish(layers.ingest_files(warehouse, landing))
+    for name in ("new", "backdated"):
+        deliver(landing, f"north/{name}.txt", line())
+    os.utime(f"{landing.root}/north/backdated.txt", (1, 1))
+    finish(layers.ingest_files(warehouse, landing))
+    expected = [(f"north/{name}.txt",) for name in ("loaded", "new", "backdated")]
+    assert_same_rows(warehouse.read(tables.RAW).select("source_path"), expected)
+
+
+def test_a_running_stream_takes_in_files_and_blocks_no_monitor(spark, warehouse, landing, feed):
     configure(warehouse, "north")
     (query,) = layers.ingest_files(warehouse, landing, every="200 milliseconds")
     try:
         deliver(landing, "north/a.txt", line())
+        with ThreadPoolExecutor() as pool:
+            pool.submit(feed, monitors.watch_silences, raw_frame(spark, raw_row())).result(120)
         # The first wait may end with a look at the folder that began before the file was there.
         for _ in range(2):
             query.processAllAvailable()

@@ -10,13 +10,16 @@ from pyspark.sql import SparkSession
 from wardlake import schemas, tables
 from wardlake.functions.times import utc_now
 from wardlake.jobs import curate, export, ingest, mask, merge, publish, recover, refresh, tenants
+from wardlake.jobs.compact import compact
+from wardlake.jobs.load import load_new_files
 from wardlake.operators.schema_check import require_schema
 from wardlake.queries.registry import all_queries
 from wardlake.session import build_session
 from wardlake.sources.journal import Journal
 from wardlake.sources.landing import LandingArea
-from wardlake.sources.warehouse import Partitioning, Warehouse
-from wardlake.streaming.layers import load_new_files
+from wardlake.sources.layout import Partitioning
+from wardlake.sources.warehouse import DEFAULT_PARTITIONING, Warehouse
+from wardlake.streaming import layers, runner
 
 _CONTROL_TABLES = {
     "tenant_config": (tables.TENANT_CONFIG, schemas.TENANT_CONFIG_SCHEMA),
@@ -30,7 +33,7 @@ _ARGUMENTS = {
     "--partition-by": {
         "action": "append",
         "choices": ["tenant", "month", "none"],
-        "help": "how to split tables from now on; may be given twice",
+        "help": "how to split tables from now on (at first: by tenant); may be given twice",
     },
     "--landing": {"required": True, "help": "the folder below which relative feed folders lie"},
     "--clock": {"type": datetime.fromisoformat, "help": "the run's time in UTC (default: now)"},
@@ -67,9 +70,10 @@ def _open_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     journal = Journal(Warehouse(spark, args.root, args.namespace), "partitioning")
     if args.partition_by:
         journal.record(journal.next_run("chosen"), "chosen", names=args.partition_by)
-    choices = journal.runs("chosen")
-    names = journal.facts(choices[-1], "chosen")["names"] if choices else []
-    partition_by = [Partitioning[name.upper()] for name in names if name != "none"]
+    partition_by = DEFAULT_PARTITIONING
+    if choice := journal.latest_run("chosen"):
+        names = journal.facts(choice, "chosen")["names"]
+        partition_by = [Partitioning[name.upper()] for name in names if name != "none"]
     return Warehouse(spark, args.root, args.namespace, partition_by)
 
 
@@ -94,6 +98,7 @@ def _parser() -> ArgumentParser:
     add("offboard", _offboard, "tenant", "--landing", "--clock")
     add("load", _load, "--landing", "--clock", "--merge", "--every")
     add("merge", _merge, "load", "path", "--clock")
+    add("compact", _compact)
     add("replay-quarantine", _replay_quarantine, "--clock")
     add("roll-back", _roll_back, "--clock")
     add("export", _export)
@@ -166,8 +171,16 @@ def _offboard(warehouse: Warehouse, args: Namespace) -> None:
 
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Append the files that are not loaded yet to the raw table."""
-    clock = None if args.every else args.clock
-    load_new_files(warehouse, args.landing, clock=clock, merge_loads=args.merge, every=args.every)
+    if args.every:
+        options = {"merge_loads": args.merge, "every": args.every}
+        runner.finish(layers.ingest_files(warehouse, args.landing, **options))
+    else:
+        load_new_files(warehouse, args.landing, clock=args.clock, merge_loads=args.merge)
+
+
+def _compact(warehouse: Warehouse, _: Namespace) -> list[str]:
+    """Fold the changes that merges and streams have added into their tables."""
+    return compact(warehouse)
 
 
 def _merge(warehouse: Warehouse, args: Namespace) -> merge.MergeReport:

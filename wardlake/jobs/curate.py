@@ -16,7 +16,7 @@ from wardlake.operators.schema_check import require_schema
 from wardlake.plans import curation
 from wardlake.schemas import RAW_SCHEMA, STAY_KEY, VALID_SCHEMA
 from wardlake.session import run_together
-from wardlake.sources.scratch import materialize
+from wardlake.sources import scratch
 from wardlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,6 +37,7 @@ class CurateReport:
     findings: dict[str, int]
 
 
+@scratch.scope()
 def curate(
     warehouse: Warehouse, clock: datetime, *, strict: bool = False, audit: bool = True
 ) -> CurateReport:
@@ -60,7 +61,7 @@ def judge_once(raw: DataFrame, clock: datetime, *, strict: bool = False) -> Data
         days = "length_of_stay_days"
         if faulty := raw.where(F.col(days).isNotNull() & parse_integer(days).isNull()).count():
             raise StayLengthError(f"{days} is no integer in {faulty} raw rows")
-    return materialize(require_schema(curation.judge(raw, clock), VALID_SCHEMA))
+    return scratch.materialize(require_schema(curation.judge(raw, clock), VALID_SCHEMA))
 
 
 def write_silver(

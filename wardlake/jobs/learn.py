@@ -22,8 +22,8 @@ from wardlake.models import (
     stay_length,
 )
 from wardlake.plans.pathways import READMISSION_WINDOW
+from wardlake.sources import scratch
 from wardlake.sources.journal import Journal
-from wardlake.sources.scratch import materialize
 from wardlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,29 +42,31 @@ class Trial:
     figures: dict[str, float | None]
 
 
+@scratch.scope()
 def train_stay_length(warehouse: Warehouse, test_from: date) -> Trial:
     """Train on the stays admitted before `test_from`, test on the others, and save the model."""
     valid = warehouse.read(tables.VALID)
     is_tested = F.to_date("admit_datetime") >= test_from
     training = valid.where(~is_tested)
     model = stay_length.train(training)
-    predictions = materialize(stay_length.predict(model, valid.where(is_tested)))
-    trial = Trial(predictions, stay_length.evaluate(predictions, training))
+    predictions = scratch.materialize(stay_length.predict(model, valid.where(is_tested)))
+    trial = Trial(scratch.keep(predictions), stay_length.evaluate(predictions, training))
     _save_model(warehouse, STAY_LENGTH_MODEL, model, trial)
     return trial
 
 
+@scratch.scope()
 def train_readmission_risk(warehouse: Warehouse, test_from: date, test_to: date) -> Trial:
     """Test on the discharges between the two dates, and save the model.
 
     It is trained on the discharges whose outcome was settled by `test_from`.
     """
-    discharges = materialize(readmission_risk.discharges(warehouse.read(tables.VALID)))
+    discharges = scratch.materialize(readmission_risk.discharges(warehouse.read(tables.VALID)))
     day = F.to_date("discharge_datetime")
     model = readmission_risk.train(discharges.where(day < test_from - READMISSION_WINDOW))
     tested = discharges.where(day.between(test_from, test_to))
-    predictions = materialize(readmission_risk.predict(model, tested))
-    trial = Trial(predictions, readmission_risk.evaluate(predictions))
+    predictions = scratch.materialize(readmission_risk.predict(model, tested))
+    trial = Trial(scratch.keep(predictions), readmission_risk.evaluate(predictions))
     _save_model(warehouse, READMISSION_MODEL, model, trial)
     return trial
 
@@ -72,12 +74,12 @@ def train_readmission_risk(warehouse: Warehouse, test_from: date, test_to: date)
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     """The latest saved version of a model, for its module's `predict`."""
     journal = Journal(warehouse, name)
-    versions = journal.runs(_SAVED)
-    if not versions:
+    if not (version := journal.latest_run(_SAVED)):
         raise LookupError(f"namespace {warehouse.namespace} has no {name} model")
-    return PipelineModel.load(f"{warehouse.folder}/{journal.facts(versions[-1], _SAVED)['path']}")
+    return PipelineModel.load(f"{warehouse.folder}/{journal.facts(version, _SAVED)['path']}")
 
 
+@scratch.scope()
 def forecast_admissions(warehouse: Warehouse, start: date) -> Trial:
     """Store each tenant's forecast for four weeks from `start`, and rate it on what has come."""
     warehouse.replace(tables.FORECAST, forecast.forecast(warehouse.read(tables.VALID), start))
@@ -97,8 +99,9 @@ def segment_patients(warehouse: Warehouse) -> DataFrame:
 def match_patients(warehouse: Warehouse) -> DataFrame:
     """Store all scored links, so that doubtful ones can be checked, and return the persons."""
     valid = warehouse.read(tables.VALID)
-    links, model = matching.score_links(valid)
-    link_count = warehouse.replace(tables.PATIENT_MATCHES, links)
+    with scratch.scope():
+        links, model = matching.score_links(valid)
+        link_count = warehouse.replace(tables.PATIENT_MATCHES, links)
     log.info("scored %d links in %s with %s", link_count, warehouse.namespace, model)
     return matching.persons(valid, warehouse.read(tables.PATIENT_MATCHES))
 

@@ -1,8 +1,9 @@
 """The masking job: bind masks to columns, so that only authorized readers see identifiers.
 
-Stored values stay unmasked. Programs read through `read_as`, and SQL clients through the view
-`<table>_masked`, which checks `current_user()`. Both look the reader up at every read. Neither can
-stop somebody who may open the table's files, so restrict those with storage permissions.
+Stored values stay unmasked. Programs read through `read_as`, and SQL clients through a view that
+checks `current_user()`. For the published admissions, that view has the table's own name. Both look
+the reader up at every read. Neither can stop somebody who may open the table's files or the
+restricted database, so guard those with storage and catalog permissions.
 """
 
 import logging
@@ -15,7 +16,7 @@ from wardlake import tables
 from wardlake.operators.masks import MASKS, mask_for
 from wardlake.plans import access
 from wardlake.schemas import COLUMN_MASKS_SCHEMA, GROUP_MEMBERS_SCHEMA
-from wardlake.sources.catalog import quote_name, quote_text
+from wardlake.sources.catalog import define_view, quote_name, quote_text
 from wardlake.sources.frames import local_frame
 from wardlake.sources.warehouse import Table, Warehouse
 
@@ -42,7 +43,9 @@ def bind_masks(warehouse: Warehouse, table: Table, masks: Mapping[str, str]) ->
         warehouse.upsert(tables.COLUMN_MASKS, added, _BINDING_KEY)
         bound = bindings(warehouse, table)
 
-    _publish_view(warehouse, table, bound, _define_masks(warehouse))
+    warehouse.register(tables.GROUP_MEMBERS)
+    _define_masks(warehouse)
+    _publish_view(warehouse, table, bound)
     log.info("masks on %s: %s", warehouse.name(table), bound)
     return bound
 
@@ -62,40 +65,43 @@ def read_as(warehouse: Warehouse, table: Table, reader: str) -> DataFrame:
 
 def masked_view(warehouse: Warehouse, table: Table) -> str:
     """The name of the view through which SQL clients read the table."""
-    return f"{warehouse.name(table)}_masked"
+    return f"{warehouse.namespace}_{table}" + ("" if table.restricted else "_masked")
+
+
+def _is_authorized(warehouse: Warehouse) -> str:
+    return (
+        f"EXISTS (SELECT 1 FROM {warehouse.name(tables.GROUP_MEMBERS)} "
+        f"WHERE principal = current_user() AND group_name = {quote_text(access.AUTHORIZED_GROUP)})"
+    )
 
 
-def _define_masks(warehouse: Warehouse) -> str:
-    """Define every mask as a SQL function, and return the database that holds them."""
+def _define_masks(warehouse: Warehouse) -> None:
+    """Define every mask as a SQL function of one value, for analysts' own queries and views."""
     database = warehouse.create_layer(tables.COLUMN_MASKS.layer)
     for name, definition in MASKS.items():
         warehouse.spark.sql(
-            f"CREATE OR REPLACE FUNCTION {database}.{name}"
-            f"(value {definition.sql_type}, authorized boolean) RETURNS {definition.sql_type} "
-            f"RETURN if(authorized, value, {definition.replacement})"
+            f"CREATE OR REPLACE FUNCTION {database}.{name}(value {definition.sql_type}) "
+            f"RETURNS {definition.sql_type} "
+            f"RETURN if({_is_authorized(warehouse)}, value, {definition.replacement})"
         )
-    return database
 
 
-def _publish_view(
-    warehouse: Warehouse, table: Table, bound: Mapping[str, str], database: str
-) -> None:
+def _publish_view(warehouse: Warehouse, table: Table, bound: Mapping[str, str]) -> None:
+    """The view spells the masks out, so that it looks the reader up once and not per column."""
+
     def shown(field: StructField) -> str:
         column = quote_name(field.name)
         if field.name not in bound:
             return column
-        if definition := mask_for(field, bound[field.name]):
-            return f"{database}.{definition.name}({column}, _authorized) AS {column}"
-        return f"if(_authorized, {column}, NULL) AS {column}"
+        definition = mask_for(field, bound[field.name])
+        hidden = definition.replacement if definition else "NULL"
+        return f"if(_authorized, {column}, {hidden}) AS {column}"
 
     warehouse.register(table)
-    warehouse.register(tables.GROUP_MEMBERS)
-    grant = (
-        f"SELECT 1 FROM {warehouse.name(tables.GROUP_MEMBERS)} "
-        f"WHERE principal = current_user() AND group_name = {quote_text(access.AUTHORIZED_GROUP)}"
-    )
-    warehouse.spark.sql(
-        f"CREATE OR REPLACE VIEW {masked_view(warehouse, table)} AS "
-        f"SELECT {', '.join(map(shown, warehouse.read(table).schema))} "
-        f"FROM (SELECT *, EXISTS ({grant}) AS _authorized FROM {warehouse.name(table)})"
+    warehouse.create_layer(table.layer)
+    schema = warehouse.read(table).schema
+    query = (
+        f"SELECT {', '.join(map(shown, schema))} "
+        f"FROM (SELECT *, {_is_authorized(warehouse)} AS _authorized FROM {warehouse.name(table)})"
     )
+    define_view(warehouse.spark, masked_view(warehouse, table), schema, query)

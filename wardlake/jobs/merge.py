@@ -17,13 +17,14 @@ from wardlake.operators.joins import join_lookup
 from wardlake.plans import changes, publishing
 from wardlake.plans.publishing import METRIC_KEY, MONTHLY_KEY
 from wardlake.schemas import STAY_KEY, VALID_SCHEMA
+from wardlake.sources import scratch
 from wardlake.sources.frames import local_frame
 from wardlake.sources.journal import Journal
-from wardlake.sources.scratch import materialize
 from wardlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_BEGUN = "begun"
 _LOGGED = "logged"
 _APPLIED = "applied"
 
@@ -43,6 +44,7 @@ class MergeReport:
     stale: int = 0
 
 
+@scratch.scope()
 def merge(
     warehouse: Warehouse, raw: DataFrame, clock: datetime, load: str, *, publish: bool = True
 ) -> MergeReport:
@@ -51,10 +53,8 @@ def merge(
     With `publish`, the changes also go to the change feed and both gold tables.
     """
     journal = Journal(warehouse, "merge")
-    if pending := set(journal.runs(_LOGGED)) - set(journal.runs(_APPLIED)) - {load}:
-        raise UnfinishedMergeError(f"finish load {', '.join(sorted(pending))} before {load}")
-
     if not journal.has(load, _LOGGED):
+        _take_turn(journal, load)
         judged = curate.judge_once(raw, clock)
         stored = _stored_stays(warehouse, judged)
         warehouse.write_batch(tables.MERGE_LOG, changes.merge_log(stored, judged), load)
@@ -78,29 +78,42 @@ def write_change_feed(warehouse: Warehouse, merge_log: DataFrame, load: str) ->
     return warehouse.write_batch(tables.CHANGE_FEED, changes.change_feed(merge_log), load)
 
 
-def update_metrics(warehouse: Warehouse, merged: DataFrame, merge_log: DataFrame) -> None:
+@scratch.scope()
+def update_metrics(warehouse: Warehouse, merge_log: DataFrame) -> None:
     """Bring only the metric groups that a merge touched up to date.
 
-    The touched months of those groups are recounted from the `merged` stays, which need not cover
-    any other months, and are combined with the stored totals of the rest. Unlike adding
-    differences, this can be repeated safely and lets a minimum or maximum go.
+    The touched months of those groups are recounted from the touched partitions of the valid table,
+    and are combined with the stored totals of the rest. Unlike adding differences, this can be
+    repeated safely and lets a minimum or maximum go.
     """
-    months = materialize(changes.affected_months(merge_log))
-    members = join_lookup(publishing.monthly_members(merged), months, MONTHLY_KEY, "left_semi")
-    recounted = materialize(publishing.totals(members, MONTHLY_KEY))
+    months = scratch.materialize(changes.affected_months(merge_log))
+    scope = warehouse.scope_of(tables.VALID, changes.effective(merge_log))
+    members = publishing.monthly_members(warehouse.read(tables.VALID, scope))
+    affected = join_lookup(members, months, MONTHLY_KEY, "left_semi")
+    recounted = publishing.totals(affected, MONTHLY_KEY)
     warehouse.upsert(tables.MONTHLY_TOTALS, recounted, MONTHLY_KEY, delete=months)
 
     groups = months.select(*METRIC_KEY).distinct()
-    totals = join_lookup(warehouse.read(tables.MONTHLY_TOTALS), groups, METRIC_KEY, "left_semi")
-    metrics = materialize(publishing.metrics_from_totals(totals))
+    totals = warehouse.lookup(tables.MONTHLY_TOTALS, groups, METRIC_KEY)
+    metrics = publishing.metrics_from_totals(totals)
     warehouse.upsert(tables.METRICS, metrics, METRIC_KEY, delete=groups)
 
 
+def _take_turn(journal: Journal, load: str) -> None:
+    """Note that `load` is next. Only the one before it can be unfinished, which is an error."""
+    turns = Journal(journal.warehouse, "merge-order")
+    if turn := turns.latest_run(_BEGUN):
+        previous = turns.facts(turn, _BEGUN)["load"]
+        if journal.has(previous, _LOGGED) and not journal.has(previous, _APPLIED):
+            raise UnfinishedMergeError(f"finish load {previous} before {load}")
+    turns.record(turns.next_run(_BEGUN), _BEGUN, load=load)
+
+
 def _stored_stays(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
-    """The valid rows in the partitions that the `judged` rows belong in."""
+    """The valid rows of the `judged` stays."""
     if not warehouse.exists(tables.VALID):
         return local_frame(warehouse.spark, [], VALID_SCHEMA)
-    return warehouse.read(tables.VALID, warehouse.scope_of(tables.VALID, judged))
+    return warehouse.lookup(tables.VALID, judged, STAY_KEY)
 
 
 def _publish(warehouse: Warehouse, merge_log: DataFrame, load: str) -> None:
@@ -113,4 +126,4 @@ def _publish(warehouse: Warehouse, merge_log: DataFrame, load: str) -> None:
     admissions = publishing.admissions(changes.accepted_rows(merge_log))
     superseded = changes.superseded_rows(merge_log)
     warehouse.upsert(tables.ADMISSIONS, admissions, STAY_KEY, delete=superseded)
-    update_metrics(warehouse, _stored_stays(warehouse, changes.effective(merge_log)), merge_log)
+    update_metrics(warehouse, merge_log)

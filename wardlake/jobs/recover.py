@@ -8,32 +8,38 @@ from pyspark.sql import DataFrame
 
 from wardlake import tables
 from wardlake.jobs import curate
+from wardlake.operators.joins import join_null_safe
 from wardlake.plans import curation, recovery
 from wardlake.schemas import RECORD_COLUMNS, STAY_KEY
 from wardlake.session import run_together
-from wardlake.sources.scratch import materialize
+from wardlake.sources import scratch
 from wardlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@scratch.scope()
 def replay_quarantine(warehouse: Warehouse, clock: datetime) -> DataFrame:
     """Curate the repaired raw rows, and return the stays that this adds to the valid table.
 
     Stays that are valid already stay as they are, so a second replay recovers nothing. The
-    quarantine table is left with the rows that fail even when repaired.
+    quarantine table is left with the rows that fail even when repaired. Only changes are written.
     """
     judged = curate.judge_once(recovery.repair(warehouse.read(tables.RAW)), clock)
     unseen = curation.valid_rows(judged).join(warehouse.read(tables.VALID), STAY_KEY, "left_anti")
-    recovered = materialize(unseen.select(*RECORD_COLUMNS))
+    recovered = scratch.materialize(unseen.select(*RECORD_COLUMNS))
+    failing, quarantined = curation.quarantined_rows(judged), warehouse.read(tables.QUARANTINE)
+    changed = join_null_safe(failing, quarantined, failing.columns, "left_anti")
+    released = join_null_safe(quarantined, failing, STAY_KEY, "left_anti")
     writes = [
         partial(warehouse.upsert, tables.VALID, recovered, STAY_KEY),
-        partial(warehouse.replace, tables.QUARANTINE, curation.quarantined_rows(judged)),
+        partial(warehouse.upsert, tables.QUARANTINE, changed, STAY_KEY, delete=released),
     ]
     run_together(warehouse.spark, writes)
-    return recovered
+    return scratch.keep(recovered)
 
 
+@scratch.scope()
 def roll_back_bad_files(warehouse: Warehouse, clock: datetime) -> DataFrame:
     """Withdraw the files in which most rows are invalid, and restore what they had displaced.
 
@@ -44,8 +50,8 @@ def roll_back_bad_files(warehouse: Warehouse, clock: datetime) -> DataFrame:
     log.info("withdrawing %d files from %s", withdrawn, warehouse.namespace)
 
     affected = recovery.rollback_log(raw, warehouse.read(tables.WITHDRAWN_FILES), clock)
-    affected = materialize(affected)
+    affected = scratch.materialize(affected)
     restored = affected.where("restored IS NOT NULL").select("restored.*")
     valid, quarantined = curation.valid_rows(restored), curation.quarantined_rows(restored)
     curate.revise_silver(warehouse, valid, quarantined, affected)
-    return recovery.rollback_summary(affected)
+    return scratch.keep(scratch.materialize(recovery.rollback_summary(affected)))

@@ -14,9 +14,11 @@ from wardlake import tables
 from wardlake.jobs import curate, ingest, mask, publish, reports
 from wardlake.plans import curation
 from wardlake.session import run_together
+from wardlake.sources import scratch
 from wardlake.sources.journal import Journal
 from wardlake.sources.landing import LandingArea, load_feeds
-from wardlake.sources.warehouse import Partitioning, Warehouse
+from wardlake.sources.layout import Partitioning
+from wardlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -63,9 +65,9 @@ def resume(
     before going on.
     """
     journal = Journal(warehouse, "refresh")
-    if not (runs := journal.runs(_STARTED)):
+    if not (name := journal.latest_run(_STARTED)):
         raise LookupError(f"namespace {warehouse.namespace} has no refresh to resume")
-    name, options = runs[-1], journal.facts(runs[-1], _STARTED)
+    options = journal.facts(name, _STARTED)
     wanted = STAGES[: STAGES.index(stop_after) + 1] if stop_after else STAGES
     due = {stage for stage in wanted if not journal.has(name, stage)} - set(options["skip"])
 
@@ -100,6 +102,7 @@ class _Run:
         log.info("refresh %s finished stage %s", self.name, stage)
 
 
+@scratch.scope()
 def _do_stages(
     run: _Run, warehouse: Warehouse, landing: LandingArea, clock: datetime, strict: bool
 ) -> None:

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from wardlake import tables
 from wardlake.jobs import curate, ingest, publish, refresh
+from wardlake.sources import scratch
 from wardlake.sources.frames import collect_bounded
 from wardlake.sources.landing import MAX_FEEDS, Feed, LandingArea, load_feeds
-from wardlake.sources.scratch import materialize
 from wardlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@scratch.scope()
 def refresh_changed(warehouse: Warehouse, landing: LandingArea, clock: datetime) -> list[str]:
     """Rebuild the tenants whose files or feeds changed since a refresh, and return their ids.
 
@@ -32,11 +33,15 @@ def refresh_changed(warehouse: Warehouse, landing: LandingArea, clock: datetime)
     listing = ingest.take_listing(landing, feeds)
 
     differences = listing.exceptAll(known).union(known.exceptAll(listing))
-    changed = materialize(differences.select(F.trim("tenant_id").alias("tenant_id")).distinct())
+    changed = differences.select(F.trim("tenant_id")).distinct()
     tenant_ids = {tenant for (tenant,) in collect_bounded(changed, MAX_FEEDS, "changed tenants")}
     if tenant_ids:
         their_feeds = [feed for feed in feeds if feed.tenant_id.strip(" ") in tenant_ids]
-        _rebuild(warehouse, landing, their_feeds, warehouse.scope_of_tenants(changed), clock)
+        # The raw table has the ids as the feeds spell them, and all others have them trimmed.
+        theirs = listing.union(known).where(F.trim("tenant_id").isin(list(tenant_ids)))
+        spellings = F.explode(F.array("tenant_id", F.trim("tenant_id"))).alias("tenant_id")
+        scope = warehouse.scope_of_tenants(theirs.select(spellings))
+        _rebuild(warehouse, landing, their_feeds, scope, clock)
         warehouse.replace(tables.REFRESHED_FILES, listing)
     log.info("rebuilt tenants of %s: %s", warehouse.namespace, sorted(tenant_ids))
     return sorted(tenant_ids)
@@ -64,15 +69,16 @@ def offboard(
 
     Returns the proof: each table's `rows_before` and `rows_after`, per tenant that had rows.
     """
-    warehouse.mend(tables.TENANT_CONFIG)
+    warehouse.finish_rewrite(tables.TENANT_CONFIG)
     config = warehouse.read(tables.TENANT_CONFIG)
     flag = F.when(F.trim("tenant_id") == tenant_id, False).otherwise(F.col("active_flag"))
     remaining = config.withColumn("active_flag", flag)
     # Fails here, with the configuration still intact, if no feed would be left to refresh from.
     load_feeds(remaining)
 
-    before = materialize(rows_per_tenant(warehouse).withColumnRenamed("count", "rows_before"))
-    warehouse.replace(tables.TENANT_CONFIG, remaining)
+    before = rows_per_tenant(warehouse).withColumnRenamed("count", "rows_before")
+    before = scratch.materialize(before)
+    warehouse.rewrite(tables.TENANT_CONFIG, remaining)
     refresh.refresh(warehouse, landing, clock, skip=skip)
     after = rows_per_tenant(warehouse).withColumnRenamed("count", "rows_after")
     return before.join(after, ["table_name", "tenant_id"], "left").fillna(0, ["rows_after"])

@@ -72,12 +72,6 @@ def refused_rows(log: DataFrame) -> DataFrame:
     return with_action(log, REJECTED, DELETED).drop("merge_action", "previous")
 
 
-def merged_rows(stored: DataFrame, log: DataFrame) -> DataFrame:
-    """What the `stored` rows are after the merge."""
-    kept = stored.join(superseded_rows(log), STAY_KEY, "left_anti")
-    return accepted_rows(log).unionByName(kept)
-
-
 def explain_merge(merged: DataFrame, log: DataFrame) -> DataFrame:
     """The merged rows, each with the `merge_action` that put or left it there."""
     actions = with_action(log, INSERTED, UPDATED).select(*STAY_KEY, "merge_action")

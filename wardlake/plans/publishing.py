@@ -42,6 +42,14 @@ def metrics(valid: DataFrame) -> DataFrame:
     return _as_metrics(totals(metric_members(valid), METRIC_KEY))
 
 
+def breakdown(valid: DataFrame, metric_type: str) -> DataFrame:
+    """The metrics of one of `BREAKDOWNS` under its column's name. No other dimension is read."""
+    column = BREAKDOWNS[metric_type]
+    members = valid.withColumns({"metric_type": F.lit(metric_type), "dimension": F.col(column)})
+    rows = _as_metrics(totals(members, METRIC_KEY))
+    return rows.drop("metric_type").withColumnRenamed("dimension", column)
+
+
 def metric_members(valid: DataFrame, carry: Sequence[str] = (_DAYS,)) -> DataFrame:
     """The `carry` columns of each stay, once under every metric key to which the stay counts."""
     return valid.unpivot(

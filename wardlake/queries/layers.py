@@ -69,10 +69,10 @@ def gold_masking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all four jobs over the landing files, and read the admissions without access."""
+    """Run all four jobs with their reports, and read the admissions without access."""
     snapshot = Snapshot(spark, data_dir)
     with snapshot.warehouse(tables.TENANT_CONFIG, tables.GROUP_MEMBERS) as warehouse:
-        refresh.refresh(warehouse, snapshot.landing(), CLOCK, skip=["reports"])
+        refresh.refresh(warehouse, snapshot.landing(), CLOCK)
         return mask.read_as(warehouse, tables.ADMISSIONS, UNAUTHORIZED_READER)
 
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from wardlake import tables
 from wardlake.jobs import curate, marts, merge, publish, recover, refresh, tenants
+from wardlake.jobs.load import load_new_files
 from wardlake.plans import changes, curation
 from wardlake.queries.snapshot import CLOCK, Snapshot
 from wardlake.sources.archive import deliveries
-from wardlake.sources.scratch import materialize
-from wardlake.sources.warehouse import Partitioning
-from wardlake.streaming.layers import load_new_files
+from wardlake.sources.layout import Partitioning
 
 LOAD_CLOCKS = [datetime(2024, 5, 1), datetime(2024, 9, 1), CLOCK]
 
@@ -93,7 +92,8 @@ def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what merging the raw admissions changes for consumers, and list those changes."""
     snapshot = Snapshot(spark, data_dir)
     with snapshot.warehouse() as warehouse:
-        merge.write_change_feed(warehouse, _merge_log(snapshot), _LOAD)
+        merge_log = changes.merge_log(snapshot.valid, curation.judge(snapshot.raw, CLOCK))
+        merge.write_change_feed(warehouse, merge_log, _LOAD)
         feed = warehouse.read(tables.CHANGE_FEED)
     return feed.select("admission_id", "tenant_id", "change_type", "changed_columns")
 
@@ -101,11 +101,12 @@ def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_metrics_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the metrics, update the groups that merging the raw admissions touches, return them."""
     snapshot = Snapshot(spark, data_dir)
-    with snapshot.warehouse(tables.VALID) as warehouse:
+    with snapshot.warehouse(partition_by=[Partitioning.MONTH]) as warehouse:
+        warehouse.replace(tables.VALID, snapshot.valid)
         publish.write_metrics(warehouse)
         publish.write_monthly_totals(warehouse)
-        merge_log = materialize(_merge_log(snapshot))
-        merge.update_metrics(warehouse, changes.merged_rows(snapshot.valid, merge_log), merge_log)
+        merge.merge(warehouse, snapshot.raw, CLOCK, _LOAD, publish=False)
+        merge.update_metrics(warehouse, warehouse.read_batch(tables.MERGE_LOG, _LOAD))
         return warehouse.read(tables.METRICS)
 
 
@@ -123,17 +124,15 @@ def metrics_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate, then repair known faults and curate again; return the stays that this recovers."""
-    with Snapshot(spark, data_dir).warehouse(tables.RAW) as warehouse:
+    snapshot = Snapshot(spark, data_dir)
+    with snapshot.warehouse(tables.RAW, partition_by=[Partitioning.TENANT]) as warehouse:
         curate.curate(warehouse, CLOCK, audit=False)
         return recover.replay_quarantine(warehouse, CLOCK)
 
 
 def bad_file_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate, then withdraw the mostly invalid files; return what became of their stays."""
-    with Snapshot(spark, data_dir).warehouse(tables.RAW) as warehouse:
+    snapshot = Snapshot(spark, data_dir)
+    with snapshot.warehouse(tables.RAW, partition_by=[Partitioning.TENANT]) as warehouse:
         curate.curate(warehouse, CLOCK, audit=False)
         return recover.roll_back_bad_files(warehouse, CLOCK)
-
-
-def _merge_log(snapshot: Snapshot) -> DataFrame:
-    return changes.merge_log(snapshot.valid, curation.judge(snapshot.raw, CLOCK))

@@ -9,9 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake import schemas, tables
+from wardlake.operators.schema_check import require_schema
 from wardlake.sources import scratch
 from wardlake.sources.archive import RestoredLandingArea
-from wardlake.sources.warehouse import Partitioning, Table, Warehouse
+from wardlake.sources.layout import Partitioning
+from wardlake.sources.warehouse import Table, Warehouse
 
 # The moment that queries take for the present, so that their results can be repeated.
 CLOCK = datetime(2025, 1, 1)
@@ -36,7 +38,10 @@ _STAND_INS = {
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A folder that holds each table of `SCHEMAS` as `<name>.parquet`."""
+    """A folder that holds each table of `SCHEMAS` as `<name>.parquet`.
+
+    Reading a table whose files lack a column, or have it with another type, is a `SchemaError`.
+    """
 
     spark: SparkSession
     folder: str
@@ -92,7 +97,8 @@ class Snapshot:
         """A scratch warehouse that reads the tables `inputs` from the snapshot.
 
         Its catalog entries go when the block ends. Its files stay until the application exits, so
-        DataFrames that were read from it remain usable.
+        DataFrames that were read from it remain usable. Unless `partition_by` says otherwise its
+        tables are not split, which would not pay for one that is written and read back once.
         """
         root = scratch.new_folder(self.spark, "warehouse")
         warehouse = Warehouse(self.spark, root, f"scratch{uuid.uuid4().hex}", partition_by)
@@ -106,4 +112,5 @@ class Snapshot:
                 self.spark.sql(f"DROP DATABASE {database} CASCADE")
 
     def _read(self, name: str) -> DataFrame:
+        require_schema(self.spark.read.parquet(self.path(name)), SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

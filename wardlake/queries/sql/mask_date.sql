@@ -1 +1 @@
-SELECT admission_id, date_of_birth FROM (${masked_admissions})
+SELECT reader, admission_id, date_of_birth FROM (${gold_masking})

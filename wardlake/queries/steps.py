@@ -13,18 +13,20 @@ from wardlake.operators import rules
 from wardlake.operators.masks import DATE_MASK, STRING_MASK, Mask
 from wardlake.operators.schema_check import require_schema
 from wardlake.plans import access, curation, deliveries, publishing
-from wardlake.queries.layers import UNAUTHORIZED_READER
+from wardlake.queries.layers import AUTHORIZED_READER, UNAUTHORIZED_READER
 from wardlake.queries.snapshot import CLOCK, Snapshot
 from wardlake.schemas import FILE_FIELDS, RECORD_COLUMNS, STAY_KEY, VALID_SCHEMA
 from wardlake.sources.landing import load_feeds
+from wardlake.sources.warehouse import DEFAULT_PARTITIONING
 
 _MEAN = "avg_length_of_stay_days"
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid table, read by its qualified name in the catalog."""
-    with Snapshot(spark, data_dir).warehouse(tables.VALID) as warehouse:
-        warehouse.register(tables.VALID)
+    """The valid table, read by its name in the catalog. A filter on the tenant prunes folders."""
+    snapshot = Snapshot(spark, data_dir)
+    with snapshot.warehouse(partition_by=DEFAULT_PARTITIONING) as warehouse:
+        warehouse.replace(tables.VALID, snapshot.valid)
         return spark.table(warehouse.name(tables.VALID))
 
 
@@ -33,7 +35,7 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     with snapshot.warehouse() as warehouse:
         warehouse.replace(tables.RAW, snapshot.raw)
-        warehouse.replace(tables.RAW, curation.cleanse(warehouse.read(tables.RAW)))
+        warehouse.rewrite(tables.RAW, curation.cleanse(warehouse.read(tables.RAW)))
         return spark.table(warehouse.name(tables.RAW))
 
 
@@ -274,12 +276,12 @@ def masked_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_string(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a reader without access sees of each admission's record number and names."""
+    """What readers with and without access see of each admission's record number and names."""
     return _masked_with(spark, data_dir, STRING_MASK)
 
 
 def mask_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a reader without access sees of each admission's birth date."""
+    """What readers with and without access see of each admission's birth date."""
     return _masked_with(spark, data_dir, DATE_MASK)
 
 
@@ -290,11 +292,17 @@ def _breaking(spark: SparkSession, data_dir: str, rule_name: str) -> DataFrame:
 
 
 def _breakdown(spark: SparkSession, data_dir: str, metric_type: str) -> DataFrame:
-    rows = metrics_long(spark, data_dir).where(F.col("metric_type") == metric_type)
-    dimension = publishing.BREAKDOWNS[metric_type]
-    return rows.drop("metric_type").withColumnRenamed("dimension", dimension)
+    return publishing.breakdown(Snapshot(spark, data_dir).valid, metric_type)
 
 
 def _masked_with(spark: SparkSession, data_dir: str, mask: Mask) -> DataFrame:
     columns = [column for column, name in access.IDENTIFIER_MASKS.items() if name == mask.name]
-    return masked_admissions(spark, data_dir).select("admission_id", *columns)
+    published = publish_admissions(spark, data_dir).select("admission_id", *columns)
+    members = Snapshot(spark, data_dir).members
+    clear, masked = (
+        access.seen_by(published, members, reader, access.IDENTIFIER_MASKS).select(
+            F.lit(reader).alias("reader"), "*"
+        )
+        for reader in (AUTHORIZED_READER, UNAUTHORIZED_READER)
+    )
+    return clear.union(masked)

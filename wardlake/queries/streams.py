@@ -8,9 +8,10 @@ from wardlake.operators.rules import VALID
 from wardlake.queries.maintenance import LOAD_CLOCKS
 from wardlake.queries.snapshot import CLOCK, Snapshot
 from wardlake.sources.archive import deliveries
-from wardlake.sources.warehouse import Partitioning
+from wardlake.sources.layout import Partitioning
 from wardlake.streaming import layers, monitors
 from wardlake.streaming.replay import replay
+from wardlake.streaming.runner import finish
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     with snapshot.warehouse(tables.TENANT_CONFIG) as warehouse:
         for arrived in deliveries(snapshot.lines, LOAD_CLOCKS[:-1]):
             landing.restore(arrived)
-            layers.load_new_files(warehouse, landing)
+            finish(layers.ingest_files(warehouse, landing))
         return warehouse.read(tables.RAW)
 
 

@@ -43,18 +43,32 @@ def define_table(
     if partition_columns:
         typed = ", ".join(f"{column} string" for column in partition_columns)
         definition += f" PARTITIONED BY ({typed})"
-    comment = f"wardlake definition {sha256(definition.encode()).hexdigest()}"
+    if (comment := _make_way(spark, name, definition)) is None:
+        return False
+    spark.sql(f"DROP VIEW IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} {definition} COMMENT {comment}")
+    return True
+
+
+def define_view(spark: SparkSession, name: str, schema: StructType, query: str) -> None:
+    """Define `name` as the result of `query`, which has the given `schema`."""
+    if comment := _make_way(spark, name, f"{schema.simpleString()} {query}"):
+        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {comment} AS {query}")
 
+
+def _make_way(spark: SparkSession, name: str, definition: str) -> str | None:
+    """Drop a table that is defined otherwise, and return the comment that a new entry needs."""
+    comment = f"wardlake definition {sha256(definition.encode()).hexdigest()}"
     if spark.catalog.tableExists(name):
         entry = spark.catalog.getTable(name)
         if entry.description == comment:
             spark.catalog.refreshTable(name)
-            return False
-        if entry.tableType != "EXTERNAL":
+            return None
+        if entry.tableType == "MANAGED":
             raise ValueError(f"{name} belongs to the catalog; dropping it would delete its data")
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} {definition} COMMENT {quote_text(comment)}")
-    return True
+        if entry.tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {name}")
+    return quote_text(comment)
 
 
 def add_partitions(spark: SparkSession, name: str, partitions: Sequence[str]) -> None:

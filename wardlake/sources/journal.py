@@ -1,18 +1,21 @@
 """A lasting record of the steps that a job has finished, from which a stopped run resumes."""
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
-from typing import Any
+from typing import TYPE_CHECKING, Any
 
 from wardlake.sources import files
-from wardlake.sources.warehouse import Warehouse
+
+if TYPE_CHECKING:
+    from wardlake.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Journal:
     """The runs of one job in a warehouse, kept as one small file per run and finished step."""
 
-    warehouse: Warehouse
+    warehouse: "Warehouse"
     job: str
 
     def record(self, run: str, step: str, **facts: Any) -> None:
@@ -27,17 +30,28 @@ class Journal:
         """What was recorded with the step."""
         return json.loads(files.read_text(self.warehouse.spark, self._entry(run, step)))
 
-    def runs(self, step: str) -> list[str]:
-        """The runs that have finished `step`, sorted by name."""
-        entries = files.glob(self.warehouse.spark, self._folder(), f"*/{step}.json")
-        return [entry.partition("/")[0] for entry in entries]
-
     def next_run(self, first_step: str) -> str:
-        """A name for a new run that sorts after all runs named this way."""
-        return f"{len(self.runs(first_step)) + 1:08d}"
+        """The number, as a name, of a new run that will begin by recording `first_step`."""
+        return _run_name(self._count_runs(first_step) + 1)
+
+    def latest_run(self, first_step: str) -> str | None:
+        """The last run that `next_run` named and that has begun, if there is any."""
+        return _run_name(count) if (count := self._count_runs(first_step)) else None
+
+    def _count_runs(self, first_step: str) -> int:
+        """Runs are numbered without gaps, so a few probes find the last however many there are."""
 
-    def _folder(self) -> str:
-        return f"{self.warehouse.folder}/_journal/{self.job}"
+        def is_unused(number: int) -> bool:
+            return not self.has(_run_name(number), first_step)
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
     def _entry(self, run: str, step: str) -> str:
-        return f"{self._folder()}/{run}/{step}.json"
+        return f"{self.warehouse.folder}/_journal/{self.job}/{run}/{step}.json"
+
+
+def _run_name(number: int) -> str:
+    return f"{number:08d}"

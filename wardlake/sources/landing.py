@@ -9,7 +9,9 @@ import re
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +32,8 @@ FILE_REGEX = r"(?s)\A[^_.].*\.txt\z"
 # subfolders are then pruned from the listing by their path.
 _LISTING_OPTIONS = {"pathGlobFilter": FILE_GLOB, "recursiveFileLookup": "true"}
 
-# A stream skips files older than this, and a copied file may keep any modification time.
-_NO_AGE_LIMIT = "36500d"
+# A stream remembers, and takes in, only files that are at most this much older than its newest.
+STREAM_MEMORY = timedelta(days=7)
 
 
 class Feed(NamedTuple):
@@ -78,33 +80,37 @@ class LandingArea:
     spark: SparkSession
     root: str
 
-    def read(self, feeds: Sequence[Feed]) -> DataFrame:
+    def read(self, feeds: Sequence[Feed], uris: Sequence[str] | None = None) -> DataFrame:
         """One row per feed and non-blank line: tenant, the fields as text, and `source_path`.
 
-        Short lines are padded with nulls and long ones are cut.
+        Short lines are padded with nulls and long ones are cut. With `uris` from `list_arrivals`,
+        only those files are opened.
         """
         reader = self.spark.read.schema(FILE_SCHEMA).options(**_LISTING_OPTIONS)
-        return self._stamp(reader.csv(self._existing_folders(feeds)), feeds, FILE_FIELDS)
+        if uris is None:
+            paths = self._existing_folders(feeds)
+        else:
+            paths = [files.escape_glob(unquote(uri)) for uri in uris] or [self._empty_folder()]
+        return self._stamp(reader.csv(paths), feeds, FILE_FIELDS)
 
     def read_stream(self, feeds: Sequence[Feed], files_per_batch: int | None = None) -> DataFrame:
-        """The rows of `read` as a stream that takes in every file once, by its path."""
+        """The rows of `read` as a stream of the files within `STREAM_MEMORY`."""
         reader = self.spark.readStream.schema(FILE_SCHEMA)
-        reader = reader.options(maxFileAge=_NO_AGE_LIMIT, **_LISTING_OPTIONS)
+        reader = reader.options(maxFileAge=f"{STREAM_MEMORY.days}d", **_LISTING_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._stamp(reader.csv(self._one_glob(feeds)), feeds, FILE_FIELDS)
 
     def list_files(self, feeds: Sequence[Feed]) -> DataFrame:
         """One row per feed and non-empty file that `read` would open, without opening any."""
-        reader = self.spark.read.format("binaryFile").options(**_LISTING_OPTIONS)
-        details = [
-            F.col("length").alias("file_size"),
-            F.unix_micros("modificationTime").alias("modified_micros"),
-        ]
-        return self._stamp(reader.load(self._existing_folders(feeds)), feeds, details)
+        return self._list(self._existing_folders(feeds), feeds).drop("uri")
+
+    def list_arrivals(self, feeds: Sequence[Feed]) -> DataFrame:
+        """`list_files` with each file's `uri`. The landing area need not have been created yet."""
+        return self._list(self._existing_folders(feeds, needs_root=False), feeds)
 
     def packed_reads(self) -> AbstractContextManager[None]:
-        """Settings for as long as an action or a stream reads the landed files.
+        """Settings for as long as an action reads the landed files, or a stream on them starts.
 
         Most deliveries have a few kilobytes. Spark reckons every file at 4 MB more than its size
         and lists each in a task of its own, which would give a flood of tiny tasks and outputs.
@@ -128,9 +134,14 @@ class LandingArea:
     def _locations(self, feeds: Sequence[Feed]) -> list[str]:
         return sorted({self.locate(feed.folder) for feed in feeds if feed.folder is not None})
 
-    def _existing_folders(self, feeds: Sequence[Feed]) -> list[str]:
+    def _list(self, folders: list[str], feeds: Sequence[Feed]) -> DataFrame:
+        listing = self.spark.read.options(**_LISTING_OPTIONS).load(folders, "binaryFile")
+        modified = F.unix_micros("modificationTime").alias("modified_micros")
+        return self._stamp(listing, feeds, [F.col("length").alias("file_size"), modified, "uri"])
+
+    def _existing_folders(self, feeds: Sequence[Feed], needs_root: bool = True) -> list[str]:
         found = [path for path in self._locations(feeds) if files.exists(self.spark, path)]
-        if not found and not files.exists(self.spark, self.root):
+        if needs_root and not found and not files.exists(self.spark, self.root):
             # A mistyped or unmounted root must not pass for a day without any files.
             raise FeedError(f"the landing area {self.root} does not exist")
         return [files.escape_glob(path) for path in found or [self._empty_folder()]]
@@ -166,7 +177,7 @@ class LandingArea:
         name = self.delivered_name(percent_decode(encoded_name))
         return (
             scan.where(folder_uri.isin(list(uris.values())))
-            .withColumns({"folder_uri": folder_uri, "file_name": name})
+            .withColumns({"uri": uri, "folder_uri": folder_uri, "file_name": name})
             .join(F.broadcast(owners), "folder_uri")
             .withColumn("source_path", F.concat_ws("/", "folder", "file_name"))
             .select("tenant_id", "tenant_name", *payload, "source_path")

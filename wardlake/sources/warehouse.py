@@ -1,78 +1,66 @@
 """A namespace of tables that jobs replace, upsert or extend.
 
 Every write is a dynamic partition overwrite: Spark writes the new files aside and swaps them in
-only when all tasks have succeeded. So a failed job leaves the old rows readable, a table may be
-rewritten from itself, and repeating a write changes nothing. A table without partitions is kept
-as one partition to get the same behaviour. The swap is a rename per partition and no transaction:
-the next write finishes one that was cut short, and there must be only one writer per table.
+only when all tasks have succeeded. So a failed job leaves the old rows readable, and repeating a
+write changes nothing. A table without partitions is kept as one partition to get the same
+behaviour. The swap is no transaction, and there must be only one writer per table.
 
-A `scope` is a list of partition paths, such as `tenant_part=north/month_part=2024-03-01`, or of
-their leading folders.
+An upsert rewrites nothing: it adds its changes as `revisions`, which `compact` later folds in.
 """
 
+import json
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from enum import Enum
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from wardlake.functions.text import folder_name
-from wardlake.functions.times import month_of
-from wardlake.operators.joins import join_null_safe
-from wardlake.sources import catalog, files
-from wardlake.sources.frames import cluster_for_writing, collect_bounded, local_frame
+from wardlake.operators.joins import as_lookup, join_null_safe
+from wardlake.operators.schema_check import require_schema
+from wardlake.session import run_together
+from wardlake.sources import catalog, files, layout, revisions
+from wardlake.sources.frames import cluster_for_writing, local_frame
+from wardlake.sources.journal import Journal
+from wardlake.sources.layout import BATCH, WHOLE, Layout, LayoutError, Partitioning
 
-MAX_PARTITIONS = 1_000_000
+DEFAULT_PARTITIONING = (Partitioning.TENANT,)
+RESTRICTED_LAYER = "restricted"
 
-_WHOLE = "table_part"
-_BATCH = "batch_part"
-
-# The partition columns of a table, with the expressions that fill them.
-_Layout = dict[str, Column]
-
-
-class Partitioning(Enum):
-    """Ways to split a table. Both follow from a stay's key, so a stay never changes partition."""
-
-    TENANT = "tenant_part"
-    MONTH = "month_part"
-
-    def expression(self) -> Column:
-        """The partition value of a row."""
-        if self is Partitioning.TENANT:
-            return folder_name(F.trim("tenant_id"))
-        return F.coalesce(month_of("admit_datetime").cast("string"), F.lit("none"))
+_STAGED, _APPLIED = "staged", "applied"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place in any namespace, and the partitionings that its columns allow."""
+    """A table's place in any namespace, and the partitionings that its columns allow.
+
+    The catalog lists a `restricted` table apart, which leaves its own name to a masked view.
+    """
 
     layer: str
     name: str
     partitionings: tuple[Partitioning, ...] = ()
+    restricted: bool = False
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    def beside(self, purpose: str) -> "Table":
+        """A table that serves this one."""
+        return Table(self.layer, f"{self.name}__{purpose}", restricted=self.restricted)
+
 
 class MissingTableError(LookupError):
     """The table was neither written nor attached."""
 
 
-class LayoutError(ValueError):
-    """Part of a table is asked for in another way than the table is partitioned."""
-
-
 class Warehouse:
     """The tables of one environment, stored at `<root>/<namespace>/<layer>/<name>`.
 
-    SQL clients find them in the catalog as `<namespace>_<layer>.<name>`. Tables are split by
-    those of `partition_by` that they allow, and the finer the split, the less an upsert rewrites.
-    `file_format` is `parquet` or `orc`.
+    SQL clients find them in the catalog as `<namespace>_<layer>.<name>`. Tables are split by those
+    of `partition_by` that they allow; see `layout`. `file_format` is `parquet` or `orc`.
     """
 
     def __init__(
@@ -80,7 +68,7 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         namespace: str,
-        partition_by: Collection[Partitioning] = (),
+        partition_by: Collection[Partitioning] = DEFAULT_PARTITIONING,
         file_format: str = "parquet",
     ):
         if not re.fullmatch("[a-z][a-z0-9_]*", namespace):
@@ -98,8 +86,8 @@ class Warehouse:
         return f"{self.folder}/{table.layer}/{table.name}"
 
     def name(self, table: Table) -> str:
-        """The table's qualified name in the catalog."""
-        return f"{self.namespace}_{table}"
+        """The qualified name under which the catalog has the table's unmasked rows."""
+        return f"{self.namespace}_{_catalog_layer(table)}.{table.name}"
 
     def create_layer(self, layer: str) -> str:
         """Create the layer's database in the catalog if it is absent, and return its name."""
@@ -108,7 +96,11 @@ class Warehouse:
         return database
 
     def attach(self, table: Table, path: str, schema: StructType) -> None:
-        """Read `table` from files kept elsewhere. A write makes a working copy instead."""
+        """Read `table` from files kept elsewhere, which must have the columns of `schema`.
+
+        A write makes a working copy and leaves those files alone.
+        """
+        require_schema(self.spark.read.load(files.escape_glob(path), self.file_format), schema)
         self._attached[table] = files.qualify(self.spark, path)
         self._schemas[table] = schema
 
@@ -118,104 +110,154 @@ class Warehouse:
 
     def read(self, table: Table, scope: Collection[str] | None = None) -> DataFrame:
         """The table's present rows. With `scope`, a written table gives only those partitions."""
-        if table in self._attached:
-            folders = [self._attached[table]]
-        elif not self.exists(table):
-            raise MissingTableError(f"{self.name(table)} has not been written yet")
-        elif scope is None:
-            folders = [self.path(table)]
-        else:
-            folders = [f"{self.path(table)}/{part}" for part in self._partitions(table, scope)]
-        if not folders:
-            return local_frame(self.spark, [], self._schema(table))
-        reader = self._reader().schema(self._schema(table))
-        return reader.load([files.escape_glob(folder) for folder in folders])
-
-    def scope_of(self, table: Table, rows: DataFrame) -> list[str]:
-        """The partitions of `table` in which `rows` belong."""
-        return _distinct_partitions(rows, self._layout(table))
+        if scope is None:
+            return self._present(table, self._scan(table), lambda changes: changes)
+        in_scope = partial(layout.within, layout=self._layout(table), scope=scope)
+        return self._present(table, self._scan(table, scope), in_scope)
+
+    def lookup(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The present rows with the `key` of any of `rows`. Others are dropped as they are read."""
+        self.finish_rewrite(table)
+        keys = as_lookup(rows.select(*key))
+        matching = partial(join_null_safe, right=keys, keys=key, how="left_semi")
+        stored = self._scan(table, self.scope_of(table, keys))
+        return self._present(table, matching(stored), matching)
+
+    def scope_of(self, table: Table, rows: DataFrame) -> list[str] | None:
+        """The partitions of `table` in which `rows` belong, or None if it is not split."""
+        columns = self._layout(table)
+        return None if WHOLE in columns else layout.scope_of(rows, columns)
 
     def scope_of_tenants(self, tenants: DataFrame) -> list[str]:
-        """The partitions, in any table split by tenant, of the tenants in column `tenant_id`."""
+        """The partitions, in any table split by tenant, of the ids in column `tenant_id`."""
         by_tenant = Partitioning.TENANT
         if by_tenant not in self.partition_by:
             raise LayoutError(f"namespace {self.namespace} is not partitioned by tenant")
-        return _distinct_partitions(tenants, {by_tenant.value: by_tenant.expression()})
+        return layout.scope_of(tenants, {by_tenant.value: by_tenant.expression()})
 
     def replace(self, table: Table, rows: DataFrame, scope: Collection[str] | None = None) -> int:
         """Replace the table's rows and schema, and return the number of rows written.
 
         With `scope`, only those partitions are replaced, and all of `rows` must belong in them.
         """
-        return self._overwrite(table, rows, self._layout(table), scope)
+        if scope is None:
+            self.finish_rewrite(table)
+        else:
+            self.compact(table)
+        return self._supersede(table, rows, scope)
+
+    def rewrite(self, table: Table, rows: DataFrame, scope: Collection[str] | None = None) -> None:
+        """Replace rows by ones that derive from the table itself, and drop its revisions.
+
+        Such rows cannot be computed again after a stop in the middle of the swap, so they are kept
+        in a table of their own until the journal says that they are in place.
+        """
+        self._overwrite(table.beside("pending"), rows, {WHOLE: F.lit("all")}, None)
+        journal = self._rewrites(table)
+        journal.record(journal.next_run(_STAGED), _STAGED, scope=scope and list(scope))
+        self.finish_rewrite(table)
+
+    def finish_rewrite(self, table: Table) -> None:
+        """Complete a `rewrite` that was stopped. Writes and lookups do this first."""
+        journal, pending = self._rewrites(table), table.beside("pending")
+        if (run := journal.latest_run(_STAGED)) and not journal.has(run, _APPLIED):
+            rows = self._scan(pending)
+            self._supersede(table, rows, journal.facts(run, _STAGED)["scope"])
+            journal.record(run, _APPLIED)
+            self._clear(self.path(pending), rows.schema)
 
     def upsert(
         self, table: Table, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None
     ) -> None:
         """Remove the keys in `delete`, then store `rows` in place of any with the same key.
 
-        Nulls in the key equal each other. Partitions without any of the keys are not even read.
-        The arguments are evaluated more than once, so materialize expensive ones first.
+        Nulls in the key equal each other. No stored row is read or written again.
         """
-        self.mend(table)
+        self.finish_rewrite(table)
         if not self.exists(table):
             self.replace(table, rows)
             return
-        touched = rows.select(*key)
-        if delete is not None:
-            touched = touched.unionByName(delete.select(*key))
-        if scope := self.scope_of(table, touched):
-            kept = join_null_safe(self.read(table, scope), touched, key, "left_anti")
-            self.replace(table, kept.unionByName(rows), None if table in self._attached else scope)
-
-    def mend(self, table: Table) -> None:
-        """Finish the swap of a writer that was killed in the middle of it.
-
-        The partitions that it had not moved yet are still complete where Spark staged them. Every
-        write does this first; call it also before reading rows that are to be written back.
+        if table in self._attached:
+            self.replace(table, self.read(table))
+        if self._stored_layout(table) != list(self._layout(table)):
+            raise LayoutError(f"{self.name(table)} is stored in another layout")
+        if (known_key := self._key(table)) is None:
+            files.create_text(self.spark, self._key_file(table), json.dumps(list(key)))
+        elif known_key != list(key):
+            raise ValueError(f"{self.name(table)} has revisions by {', '.join(known_key)}")
+
+        changes = table.beside("revisions")
+        number = len(self._partitions(changes, None)) + 1
+        batch = revisions.revision(rows, key, delete).hint("rebalance")
+        self.write_batch(changes, batch, number)
+        self.register(table, [])
+
+    def compact(self, table: Table) -> bool:
+        """Fold the table's revisions into the partitions that they touch; say if it had any."""
+        self.finish_rewrite(table)
+        if not self.exists(changes := table.beside("revisions")):
+            return False
+        scope = self.scope_of(table, self._scan(changes))
+        self.rewrite(table, self.read(table, scope), scope)
+        return True
+
+    def write_batch(
+        self, table: Table, rows: DataFrame, batch: int | str, month_of: str | None = None
+    ) -> int:
+        """Add `rows` to the table as `batch`. Writing a batch again replaces it.
+
+        With a time column as `month_of`, the table is split by its month first.
         """
-        folder = self.path(table)
-        for marker in files.glob(self.spark, folder, ".spark-staging-*/_SUCCESS"):
-            staging = f"{folder}/{marker.removesuffix('/_SUCCESS')}"
-            if files.exists(self.spark, f"{staging}/_MENDED"):
-                continue
-            staged = files.glob(self.spark, staging, "{*=*,*=*/*=*}/part-*")
-            for partition in {path.rpartition("/")[0] for path in staged}:
-                rows = self._reader().load(files.escape_glob(f"{staging}/{partition}"))
-                rows.write.save(f"{folder}/{partition}", self.file_format, "overwrite")
-            files.create_text(self.spark, f"{staging}/_MENDED", "")
-
-    def write_batch(self, table: Table, rows: DataFrame, batch: int | str) -> int:
-        """Add `rows` to the table as `batch`. Writing a batch again replaces it."""
-        return self._overwrite(table, rows, {_BATCH: F.lit(str(batch))}, [_batch_partition(batch)])
+        columns, place = {BATCH: F.lit(str(batch))}, layout.batch_partition(batch)
+        if month_of:
+            by_month = Partitioning.MONTH
+            columns = {by_month.value: by_month.expression(month_of), **columns}
+            place = f"{by_month.value}=*/{place}"
+        row_count, written = self._overwrite(table, rows, columns, [place])
+        self.register(table, written)
+        return row_count
 
     def read_batch(self, table: Table, batch: int | str) -> DataFrame:
         """The rows that were written as `batch`."""
-        return self.read(table, [_batch_partition(batch)])
+        return self._scan(table, [layout.batch_partition(batch)])
+
+    def read_other_batches(self, table: Table, batch: int | str) -> DataFrame:
+        """The rows of all batches but `batch`, whether or not that has been written."""
+        return self._files(table).where(F.col(BATCH) != str(batch)).drop(BATCH)
 
     def register(self, table: Table, scope: Collection[str] | None = None) -> None:
-        """Bring the table's catalog entry up to date, or just its partitions in `scope`.
+        """Bring the table's catalog entries up to date, with all partitions or those in `scope`.
 
         Writes do so themselves. A catalog that does not outlast its session needs it again.
         """
-        schema, columns = self._schemas.get(table) or self.read(table).schema, []
+        name, schema, columns = self.name(table), self._schema(table), []
         if table in self._attached:
             location = self._attached[table]
-        elif (stored := self._stored_layout(table)) == [_WHOLE]:
-            location = f"{self.path(table)}/{_WHOLE}=all"
+        elif (stored := self._stored_layout(table)) == [WHOLE]:
+            location = f"{self.path(table)}/{WHOLE}=all"
         else:
             location, columns = self.path(table), stored
 
-        self.create_layer(table.layer)
-        name = self.name(table)
-        is_new = catalog.define_table(self.spark, name, schema, self.file_format, location, columns)
+        self.create_layer(_catalog_layer(table))
+        is_revised = self.exists(changes := table.beside("revisions"))
+        needs_view = is_revised or Partitioning.TENANT.value in columns
+        entry = self.name(table.beside("files")) if needs_view else name
+        storage = self.file_format, location, columns
+        is_new = catalog.define_table(self.spark, entry, schema, *storage)
         if columns:
             partitions = self._partitions(table, None if is_new else scope)
-            catalog.add_partitions(self.spark, name, partitions)
-
-    def _layout(self, table: Table) -> _Layout:
+            catalog.add_partitions(self.spark, entry, partitions)
+        if needs_view:
+            query = f"SELECT {', '.join(layout.shown_columns(schema.names, columns))} FROM {entry}"
+            if is_revised:
+                self.register(changes, [])
+                sources = f"({query})", self.name(changes)
+                query = revisions.present_rows_sql(*sources, schema.names, self._key(table))
+            catalog.define_view(self.spark, name, schema, query)
+
+    def _layout(self, table: Table) -> Layout:
         chosen = [split for split in table.partitionings if split in self.partition_by]
-        return {split.value: split.expression() for split in chosen} or {_WHOLE: F.lit("all")}
+        return {split.value: split.expression() for split in chosen} or {WHOLE: F.lit("all")}
 
     def _stored_layout(self, table: Table) -> list[str]:
         folder, columns = self.path(table), []
@@ -235,66 +277,111 @@ class Warehouse:
         patterns = ",".join("/".join(prefix + levels[len(prefix) :]) for prefix in prefixes)
         return files.glob(self.spark, self.path(table), f"{{{patterns}}}")
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format(self.file_format).option("recursiveFileLookup", True)
+    def _rewrites(self, table: Table) -> Journal:
+        return Journal(self, f"rewrite/{table}")
+
+    def _key_file(self, table: Table) -> str:
+        return f"{self.path(table.beside('revisions'))}/_key.json"
+
+    def _key(self, table: Table) -> list[str] | None:
+        if not files.exists(self.spark, path := self._key_file(table)):
+            return None
+        return json.loads(files.read_text(self.spark, path))
 
     def _schema(self, table: Table) -> StructType:
         if table not in self._schemas:
-            self._schemas[table] = self._reader().load(files.escape_glob(self.path(table))).schema
+            if not self.exists(table):
+                raise MissingTableError(f"{self.name(table)} has not been written yet")
+            reader = self.spark.read.format(self.file_format).option("recursiveFileLookup", True)
+            self._schemas[table] = reader.load(files.escape_glob(self.path(table))).schema
         return self._schemas[table]
 
+    def _files(self, table: Table, scope: Collection[str] | None = None) -> DataFrame:
+        """The rows in the table's own files, with its partition columns."""
+        reader, schema = self.spark.read.format(self.file_format), self._schema(table)
+        if table in self._attached:
+            return reader.schema(schema).load(files.escape_glob(self._attached[table]))
+        columns = [StructField(name, StringType()) for name in self._stored_layout(table)]
+        schema, root = StructType([*schema, *columns]), self.path(table)
+        folders = [root]
+        if scope is not None:
+            folders = [f"{root}/{partition}" for partition in self._partitions(table, scope)]
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        return reader.schema(schema).load(list(map(files.escape_glob, folders)), basePath=root)
+
+    def _scan(self, table: Table, scope: Collection[str] | None = None) -> DataFrame:
+        rows = self._files(table, scope)
+        return rows.selectExpr(layout.shown_columns(self._schema(table).names, rows.columns))
+
+    def _present(
+        self, table: Table, base: DataFrame, narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        if not self.exists(changes := table.beside("revisions")):
+            return base
+        return revisions.present_rows(base, narrow(self._files(changes)), self._key(table))
+
+    def _supersede(self, table: Table, rows: DataFrame, scope: Collection[str] | None) -> int:
+        """Put `rows` in place of the partitions in `scope` and of all revisions."""
+        row_count, written = self._overwrite(table, rows, self._layout(table), scope)
+        if self.exists(changes := table.beside("revisions")):
+            self._clear(self.path(changes), rows.schema)
+        self.register(table, written)
+        return row_count
+
     def _overwrite(
-        self, table: Table, rows: DataFrame, layout: _Layout, scope: Collection[str] | None
-    ) -> int:
-        self.mend(table)
+        self, table: Table, rows: DataFrame, columns: Layout, scope: Collection[str] | None
+    ) -> tuple[int, set[str]]:
+        """Write `rows` over `scope`, and return their count and the partitions that got any."""
         stored_layout = self._stored_layout(table)
-        is_relaid = stored_layout not in ([], list(layout))
+        is_relaid = stored_layout not in ([], list(columns))
         if scope is not None and (is_relaid or table in self._attached):
-            raise LayoutError(f"{self.name(table)} is not stored by {', '.join(layout)}")
+            raise LayoutError(f"{self.name(table)} is not stored by {', '.join(columns)}")
         replaced = set() if is_relaid else set(self._partitions(table, scope))
 
+        placed, seen = rows.withColumns(columns), Observation()
+        if any(split.value in columns for split in Partitioning):
+            placed = cluster_for_writing(placed, list(columns))
+        paths = F.collect_set(layout.partition_path({name: F.col(name) for name in columns}))
+        counted = placed.observe(seen, F.count("*").alias("rows"), paths.alias("paths"))
         # Only a change of layout cannot be swapped in partition by partition.
         mode = "static" if is_relaid else "dynamic"
-        row_count, written = self._write_partitions(table, rows, layout, mode)
-
-        # Spark swaps only partitions that got rows. The others in scope get an empty file, as
-        # does a new table without rows, so that its schema is on record.
-        emptied = replaced - written
-        if not written and stored_layout != list(layout):
-            emptied.add("/".join(f"{column}=all" for column in layout))
-        for partition in emptied:
-            nothing = local_frame(self.spark, [], rows.schema)
-            nothing.write.save(f"{self.path(table)}/{partition}", self.file_format, "overwrite")
+        writer = counted.write.partitionBy(*columns).option("partitionOverwriteMode", mode)
+        writer.save(self.path(table), self.file_format, "overwrite")
+
+        # Spark swaps only partitions that got rows. A new table without any gets an empty one, so
+        # that its schema is on record.
+        written = set(seen.get["paths"])
+        if not written and stored_layout != list(columns):
+            replaced.add("/".join(f"{name}={0 if name == BATCH else 'all'}" for name in columns))
+        self._empty(table, replaced - written, rows.schema)
 
         self._attached.pop(table, None)
         self._schemas[table] = rows.schema
-        self.register(table, written)
-        return row_count
+        return seen.get["rows"], written
 
-    def _write_partitions(
-        self, table: Table, rows: DataFrame, layout: _Layout, mode: str
-    ) -> tuple[int, set[str]]:
-        """Write `rows`, and return their count and the partitions that got any."""
-        placed = rows.withColumns(layout)
-        if not layout.keys() & {_WHOLE, _BATCH}:
-            placed = cluster_for_writing(placed, list(layout))
-        seen, partitions = Observation(), F.collect_set(_partition_path(layout))
-        counted = placed.observe(seen, F.count("*").alias("rows"), partitions.alias("partitions"))
-        writer = counted.write.partitionBy(*layout).option("partitionOverwriteMode", mode)
-        writer.save(self.path(table), self.file_format, "overwrite")
-        return seen.get["rows"], set(seen.get["partitions"])
+    def _empty(self, table: Table, stale: set[str], schema: StructType) -> None:
+        """Leave no rows in the `stale` partitions. A tenant goes as a whole, not month by month."""
 
+        def empty(partition: str, with_siblings: bool = False) -> None:
+            if with_siblings:
+                self._clear(f"{self.path(table)}/{partition.partition('/')[0]}", schema)
+            nothing = local_frame(self.spark, [], schema)
+            nothing.write.save(f"{self.path(table)}/{partition}", self.file_format, "overwrite")
 
-def _partition_path(layout: _Layout) -> Column:
-    return F.concat_ws("/", *[F.concat(F.lit(f"{column}="), column) for column in layout])
-
+        steps = []
+        for parent in {partition.partition("/")[0] for partition in stale if "/" in partition}:
+            if (children := set(self._partitions(table, [parent]))) and children <= stale:
+                steps.append(partial(empty, min(children), with_siblings=True))
+                stale = stale - children
+        run_together(self.spark, steps + [partial(empty, partition) for partition in stale])
 
-def _distinct_partitions(rows: DataFrame, layout: _Layout) -> list[str]:
-    paths = rows.withColumns(layout).select(_partition_path(layout)).distinct()
-    return [path for (path,) in collect_bounded(paths, MAX_PARTITIONS, "partitions")]
+    def _clear(self, folder: str, schema: StructType) -> None:
+        """Overwrite `folder` with no partitions at all."""
+        nothing = local_frame(self.spark, [], schema).withColumn(WHOLE, F.lit("all"))
+        writer = nothing.write.partitionBy(WHOLE).option("partitionOverwriteMode", "static")
+        writer.save(folder, self.file_format, "overwrite")
 
 
-def _batch_partition(batch: int | str) -> str:
-    if not re.fullmatch("[A-Za-z0-9_-]+", str(batch)):
-        raise ValueError(f"a batch is named with letters, digits, '_' and '-', not {batch!r}")
-    return f"{_BATCH}={batch}"
+def _catalog_layer(table: Table) -> str:
+    return RESTRICTED_LAYER if table.restricted else table.layer

@@ -6,25 +6,21 @@ a function that returns its running queries; `runner.start` explains `every`.
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake import tables
-from wardlake.functions.times import utc_now
-from wardlake.jobs import curate, ingest, merge
+from wardlake.jobs import curate, load
+from wardlake.operators.joins import join_null_safe
 from wardlake.operators.schema_check import require_schema
 from wardlake.plans import curation, publishing
-from wardlake.schemas import RAW_SCHEMA, VALID_SCHEMA
-from wardlake.session import run_together
-from wardlake.sources.frames import local_frame
-from wardlake.sources.journal import Journal
-from wardlake.sources.landing import LandingArea, load_feeds
+from wardlake.schemas import RAW_SCHEMA, STAY_KEY, VALID_SCHEMA
+from wardlake.sources.landing import STREAM_MEMORY, LandingArea, load_feeds
+from wardlake.sources.layout import LayoutError
 from wardlake.sources.scratch import materialize
-from wardlake.sources.warehouse import LayoutError, Table, Warehouse
+from wardlake.sources.warehouse import Table, Warehouse
 from wardlake.streaming import runner
 
 
@@ -37,51 +33,28 @@ def ingest_files(
     merge_loads: bool = False,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Append each landing file to the raw table once, and enter it in the ledger of loaded files.
+    """Append each landing file to the raw table once, as `jobs.load` does and with its ledger.
 
-    Rows are stamped with `clock`, or else with the time of their batch. The tenant configuration
-    is read at the start. With `merge_loads`, each batch is also merged into the silver and gold
-    tables.
+    The stream itself remembers only recent files. Those that land with an old modification time
+    are looked up in the ledger at the start and after each batch. The tenant configuration is read
+    at the start.
     """
     feeds = load_feeds(warehouse.read(tables.TENANT_CONFIG))
 
-    def load(landed: DataFrame, batch: int | str) -> None:
-        now = _batch_clock(warehouse, batch, clock)
-        stored = _append_raw(warehouse, ingest.with_load_time(landed, now), batch)
-        if merge_loads:
-            merge.merge(warehouse, stored, now, f"batch-{batch}")
+    def load_backdated_files() -> None:
+        options = {"clock": clock, "merge_loads": merge_loads, "older_by": STREAM_MEMORY}
+        load.load_new_files(warehouse, landing, **options)
 
-    if not runner.has_started(warehouse, "ingest"):
-        # An empty load lets readers find the tables before the first file has landed.
-        load(local_frame(warehouse.spark, [], RAW_SCHEMA), "start")
-    stream = landing.read_stream(feeds, files_per_batch)
-    return [runner.start(warehouse, "ingest", stream, load, every)]
+    def append(landed: DataFrame, batch: int) -> None:
+        name = f"stream-{batch}"
+        new = load.not_loaded(warehouse, landed, name)
+        load.append_load(warehouse, new, name, clock, merge_loads)
+        load_backdated_files()
 
-
-def load_new_files(warehouse: Warehouse, landing: LandingArea, **options: Any) -> None:
-    """Run `ingest_files` to its end, with the session set up for small files meanwhile.
-
-    Without the option `every`, this is the incremental nightly load.
-    """
+    load_backdated_files()
     with landing.packed_reads():
-        runner.finish(ingest_files(warehouse, landing, **options))
-
-
-def _append_raw(warehouse: Warehouse, raw: DataFrame, batch: int | str) -> DataFrame:
-    """Store a batch of raw rows and its ledger entries, and return the rows as stored."""
-    warehouse.write_batch(tables.RAW, raw, batch)
-    stored = warehouse.read_batch(tables.RAW, batch)
-    per_file = stored.groupBy("tenant_id", "source_path", "ingest_ts")
-    warehouse.write_batch(tables.LOADED_FILES, per_file.agg(F.count("*").alias("row_count")), batch)
-    return stored
-
-
-def _batch_clock(warehouse: Warehouse, batch: int | str, clock: datetime | None) -> datetime:
-    """The time of a batch's first attempt, so that a repeated batch gives the very same rows."""
-    journal, run = Journal(warehouse, "ingest"), str(batch)
-    if not journal.has(run, "stamped"):
-        journal.record(run, "stamped", clock=(clock or utc_now()).isoformat())
-    return datetime.fromisoformat(journal.facts(run, "stamped")["clock"])
+        stream = landing.read_stream(feeds, files_per_batch)
+        return [runner.start(warehouse, "ingest", stream, append, every)]
 
 
 def curate_rows(
@@ -89,16 +62,18 @@ def curate_rows(
 ) -> list[StreamingQuery]:
     """Keep the valid and quarantine tables equal to a curation of all raw rows so far.
 
-    Rows are judged at `clock`, or else as of their load. Both tables are derived from a third that
-    holds every stay's winner, so a stay whose verdict changes cannot end up in both.
+    Rows are judged at `clock`, or else as of their load. Both tables follow a third that holds
+    every stay's winner, so a stay whose verdict changes cannot end up in both.
     Silver tables that batch jobs have built are taken over at the first start.
     """
 
-    def split(winners: DataFrame, scope: list[str]) -> None:
-        curate.write_silver(warehouse, curation.validate(winners, clock), scope)
+    def revise(winners: DataFrame, displaced: DataFrame) -> None:
+        judged = curation.validate(winners, clock)
+        valid, quarantined = curation.valid_rows(judged), curation.quarantined_rows(judged)
+        curate.revise_silver(warehouse, valid, quarantined, displaced)
 
     def upsert(batch: DataFrame, _: int) -> None:
-        absorb(warehouse, tables.CURRENT, batch, split)
+        absorb(warehouse, tables.CURRENT, batch, revise)
 
     require_schema(raw, RAW_SCHEMA)
     if warehouse.exists(tables.VALID) and not runner.has_started(warehouse, "curate"):
@@ -126,7 +101,7 @@ def publish_rows(
         warehouse.write_batch(tables.ADMISSIONS, admissions, batch)
 
     def upsert(changed: DataFrame, _: int) -> None:
-        warehouse.upsert(tables.METRICS, materialize(changed), publishing.METRIC_KEY)
+        warehouse.upsert(tables.METRICS, changed, publishing.METRIC_KEY)
 
     require_schema(valid, VALID_SCHEMA)
     if warehouse.exists(tables.METRICS) and not runner.has_started(warehouse, "metrics"):
@@ -141,18 +116,19 @@ def absorb(
     warehouse: Warehouse,
     winners: Table,
     raw: DataFrame,
-    derive: Callable[[DataFrame, list[str]], None],
+    derive: Callable[[DataFrame, DataFrame], None],
 ) -> None:
-    """Let a batch of raw rows compete with the stored `winners` in the partitions it touches.
+    """Let a batch of raw rows compete with the stored `winners` of its own stays, and no others.
 
-    While these are stored, `derive` gets all their winners and their names. The order of the writes
-    does not matter: a stay has the same winner however often, and in whatever order, copies come.
+    `derive` gets the new winners and the keys among them that displace a stored one. They are
+    stored only after that, so a batch that stops halfway finds the same changes when repeated.
     """
-    contenders = curation.cleanse(raw)
-    scope = warehouse.scope_of(winners, contenders)
-    warehouse.mend(winners)
+    changed = materialize(curation.deduplicate(curation.cleanse(raw)))
+    displaced = changed.limit(0)
     if warehouse.exists(winners):
-        contenders = contenders.unionByName(warehouse.read(winners, scope))
-    won = materialize(curation.deduplicate(contenders))
-    writes = [partial(warehouse.replace, winners, won, scope), partial(derive, won, scope)]
-    run_together(warehouse.spark, writes)
+        stored = materialize(warehouse.lookup(winners, changed, STAY_KEY))
+        won = curation.deduplicate(changed.unionByName(stored))
+        changed = materialize(join_null_safe(won, stored, won.columns, "left_anti"))
+        displaced = join_null_safe(stored, changed, STAY_KEY, "left_semi")
+    derive(changed, displaced.select(*STAY_KEY))
+    warehouse.upsert(winners, changed, STAY_KEY)

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake import tables
-from wardlake.functions.times import instant, is_within, month_of, whole_hours_between
+from wardlake.functions.times import is_within, whole_hours_between
 from wardlake.operators.joins import join_lookup
 from wardlake.operators.rules import is_valid
 from wardlake.plans import curation, pathways
 from wardlake.schemas import PATIENT_KEY, STAY_KEY
+from wardlake.sources import layout
+from wardlake.sources.layout import Partitioning
 from wardlake.sources.scratch import materialize
 from wardlake.sources.warehouse import Warehouse
 from wardlake.streaming import layers, runner
@@ -54,7 +56,7 @@ def watch_error_rates(
     )
 
     def upsert(changed: DataFrame, _: int) -> None:
-        warehouse.upsert(tables.ERROR_RATES, materialize(changed), ["tenant_id", "window_start"])
+        warehouse.upsert(tables.ERROR_RATES, changed, ["tenant_id", "window_start"])
 
     return [runner.start(warehouse, "error_rates", rates, upsert, every, "update")]
 
@@ -95,31 +97,50 @@ def watch_readmissions(
 ) -> list[StreamingQuery]:
     """Keep an alert for every stay that closely follows a discharge, whichever came in first.
 
-    Stays are remembered in a table, because state per patient would grow without bound for a
-    placeholder record number. A batch re-examines only its own patients, in the period that it can
-    affect. New stays can only add an alert or shorten its gap, so none is ever deleted.
+    Admits and discharges are remembered in a table by month, because state per patient would grow
+    without bound for a placeholder record number. A batch reads only the months next to its own
+    events. New stays can only add an alert or shorten its gap, so none is ever deleted.
     """
 
     def upsert(stays: DataFrame, batch: int) -> None:
-        warehouse.write_batch(tables.SEEN_STAYS, stays, batch)
-        arrived = warehouse.read_batch(tables.SEEN_STAYS, batch)
-        alerts = _alerts_around(arrived, warehouse.read(tables.SEEN_STAYS))
-        warehouse.upsert(tables.READMISSION_ALERTS, materialize(alerts), STAY_KEY)
+        arrived = materialize(_events(stays))
+        warehouse.write_batch(tables.STAY_EVENTS, arrived, batch, month_of="time")
+        nearby = warehouse.read(tables.STAY_EVENTS, _months_around(arrived))
+        warehouse.upsert(tables.READMISSION_ALERTS, _alerts_of(arrived, nearby), STAY_KEY)
 
     return [runner.start(warehouse, "readmissions", valid.select(*ALERT_INPUTS), upsert, every)]
 
 
-def _alerts_around(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """All alerts among the `seen` stays that the `arrived` ones can have raised or changed."""
-    admit, end = F.col("admit_datetime"), F.greatest("admit_datetime", "discharge_datetime")
-    earliest, latest = arrived.agg(F.min(admit), F.max(end)).first()
-    if earliest is None:
-        return pathways.readmissions(arrived, arrived)
-    window = F.lit(pathways.READMISSION_WINDOW)
-    in_reach = seen.where((end >= instant(earliest) - window) & (admit <= instant(latest) + window))
+def _events(stays: DataFrame) -> DataFrame:
+    """Each stay once for its admit and once for its discharge, with that `event` and `time`."""
+    times = {
+        "admit": F.col("admit_datetime"),
+        "discharge": F.when(pathways.is_discharged(), F.col("discharge_datetime")),
+    }
+    events = stays.withColumns(times).unpivot(ALERT_INPUTS, list(times), "event", "time")
+    return events.dropna(subset="time")
+
+
+def _months_around(events: DataFrame) -> list[str]:
+    """The months of the discharges that an admit can follow, and the other way round."""
+    time, window = F.col("time"), F.lit(pathways.READMISSION_WINDOW)
+    other_end = F.when(F.col("event") == "admit", time - window).otherwise(time + window)
+    days = events.select(F.to_date(time).alias("day"), F.to_date(other_end).alias("end")).distinct()
+    covered = days.select(F.explode(F.sequence("day", "end")).alias("day"))
+    by_month = Partitioning.MONTH
+    return layout.scope_of(covered, {by_month.value: by_month.expression("day")})
+
+
+def _alerts_of(arrived: DataFrame, nearby: DataFrame) -> DataFrame:
+    """The alerts whose admit, or whose latest discharge before it, is an `arrived` event."""
     patients = arrived.select(*PATIENT_KEY).distinct()
-    nearby = materialize(join_lookup(in_reach, patients, PATIENT_KEY, "left_semi"))
-    return pathways.readmissions(nearby.where(admit >= instant(earliest)), nearby)
+    theirs = materialize(join_lookup(nearby, patients, PATIENT_KEY, "left_semi"))
+    admits, discharges = theirs.where("event = 'admit'"), theirs.where("event = 'discharge'")
+    alerts = pathways.readmissions(admits, discharges)
+    times = {"admit": F.col("admit_datetime"), "discharge": F.col("previous_discharge")}
+    causes = alerts.withColumns(times).unpivot(alerts.columns, list(times), "event", "time")
+    caused = causes.join(arrived, [*PATIENT_KEY, "event", "time"], "left_semi")
+    return caused.select(*alerts.columns).distinct()
 
 
 def watch_open_stays(
@@ -127,23 +148,16 @@ def watch_open_stays(
 ) -> list[StreamingQuery]:
     """Keep the number of valid stays without a discharge time, per tenant and department.
 
-    Counts are also stored per admit month, so a batch recounts only the partitions it touches.
+    The open stays are also kept by themselves, so counting them reads no closed one.
     """
-    ward = ["tenant_id", "department"]
-
-    def recount(winners: DataFrame, scope: list[str]) -> None:
-        judged = curation.validate(winners, clock)
-        by_month = (
-            judged.where(is_valid() & F.col("discharge_datetime").isNull())
-            .groupBy(*ward, month_of("admit_datetime").alias("admit_month"))
-            .agg(F.count("*").alias("stays"), F.min("admit_datetime").alias("admit_datetime"))
-        )
-        warehouse.replace(tables.OPEN_STAYS_BY_MONTH, by_month, scope)
-        totals = warehouse.read(tables.OPEN_STAYS_BY_MONTH).groupBy(*ward)
-        totals = totals.agg(
-            F.sum("stays").alias("open_stays"), F.min("admit_datetime").alias("oldest_admit")
-        )
-        warehouse.replace(tables.OPEN_STAYS, totals)
+
+    def recount(winners: DataFrame, displaced: DataFrame) -> None:
+        is_open = is_valid() & F.col("discharge_datetime").isNull()
+        opened = curation.validate(winners, clock).where(is_open).select(*STAY_KEY, "department")
+        warehouse.upsert(tables.AWAITING_DISCHARGE, opened, STAY_KEY, delete=displaced)
+        wards = warehouse.read(tables.AWAITING_DISCHARGE).groupBy("tenant_id", "department")
+        oldest = F.min("admit_datetime").alias("oldest_admit")
+        warehouse.replace(tables.OPEN_STAYS, wards.agg(F.count("*").alias("open_stays"), oldest))
 
     def update(batch: DataFrame, _: int) -> None:
         layers.absorb(warehouse, tables.STAY_VERSIONS, batch, recount)

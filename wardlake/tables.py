@@ -1,6 +1,7 @@
 """Every table that the jobs read or write, by layer."""
 
-from wardlake.sources.warehouse import Partitioning, Table
+from wardlake.sources.layout import Partitioning
+from wardlake.sources.warehouse import Table
 
 _PER_TENANT = (Partitioning.TENANT,)
 _PER_STAY = (Partitioning.TENANT, Partitioning.MONTH)
@@ -23,7 +24,7 @@ HISTORY = Table("silver", "csv_admission_history", _PER_STAY)
 MERGE_LOG = Table("silver", "csv_admission_merge_log")
 CATEGORY_MAP = Table("silver", "category_map")
 
-ADMISSIONS = Table("gold", "csv_admissions", _PER_STAY)
+ADMISSIONS = Table("gold", "csv_admissions", _PER_STAY, restricted=True)
 METRICS = Table("gold", "csv_admission_metrics", _PER_TENANT)
 MONTHLY_TOTALS = Table("gold", "csv_admission_monthly_totals", _PER_TENANT)
 CHANGE_FEED = Table("gold", "csv_admission_changes")
@@ -47,10 +48,10 @@ ERROR_FREQUENCY = Table("audit", "error_frequency")
 ERROR_RATES = Table("monitor", "error_rates")
 FEED_SILENCES = Table("monitor", "feed_silences")
 READMISSION_ALERTS = Table("monitor", "readmission_alerts", _PER_STAY)
-SEEN_STAYS = Table("monitor", "seen_stays")
+STAY_EVENTS = Table("monitor", "stay_events")
 STAY_VERSIONS = Table("monitor", "stay_versions", _PER_STAY)
 OPEN_STAYS = Table("monitor", "open_stays")
-OPEN_STAYS_BY_MONTH = Table("monitor", "open_stays_by_month", _PER_STAY)
+AWAITING_DISCHARGE = Table("monitor", "awaiting_discharge")
 
 # The tables that a refresh rebuilds, in order.
 LAYER_TABLES = (RAW, VALID, QUARANTINE, ADMISSIONS, METRICS)
