@@ -64,7 +64,8 @@ def test_removing_spans_or_documents(spark):
     docs = with_clashes(documents(spark, texts, [None, 1, 1, 1, None]))
     items = benchmark(spark, [(0, "two words")])
 
-    cut, dropped = cut_contamination(docs, items).collect(), drop_contaminated(docs, items).collect()
+    cut = cut_contamination(docs, items).collect()
+    dropped = drop_contaminated(docs, items).collect()
     assert Counter(row.text for row in cut) == Counter(["> Keep, this: ", "", "", "clean", None])
     assert Counter(row[:2] for row in dropped) == Counter([(1, "clean"), (None, None)])
     assert_clashes_survive(cut + dropped)

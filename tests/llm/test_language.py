@@ -61,7 +61,8 @@ def test_a_bounded_model_is_still_a_distribution(spark):
 
 
 def test_scores_and_rejections_are_calibrated(spark, identifier):
-    known = [(lang, prose(-n, 3 + n % 20, own)) for lang, own in LETTERS.items() for n in range(300)]
+    seeds = range(1000, 1300)
+    known = [(lang, prose(n, 3 + n % 20, own)) for lang, own in LETTERS.items() for n in seeds]
     foreign = [(None, prose(n, 20, "abxyz")) for n in range(50)]
     rows = identify_languages(labelled(spark, known + foreign), identifier).collect()
     own = rows[: len(known)]

@@ -27,11 +27,12 @@ def recall(rows, matrix, query_ids):
 @pytest.mark.parametrize("clustering", [0, 3])
 def test_recall_over_many_shards_and_blocks(spark, clustering):
     rng = np.random.default_rng(0)
-    matrix = rng.normal(size=(3000, 32)) + clustering * rng.normal(size=(30, 32)).repeat(100, axis=0)
-    matrix *= rng.uniform(0.1, 10, (3000, 1))
+    centres = clustering * rng.normal(size=(30, 32)).repeat(100, axis=0)
+    matrix = (centres + rng.normal(size=(3000, 32))) * rng.uniform(0.1, 10, (3000, 1))
     table = vectors(spark, enumerate(matrix.tolist()))
     index, asked = build_index(table, shard_size=700), table.where("vec_id % 30 = 0")
-    assert recall(search(index, asked, 5, block_size=40).collect(), matrix, range(0, 3000, 30)) > 0.95
+    found = search(index, asked, 5, block_size=40).collect()
+    assert recall(found, matrix, range(0, 3000, 30)) > 0.95
 
 
 def test_ties_and_unusable_rows(spark):

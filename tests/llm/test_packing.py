@@ -47,7 +47,8 @@ def test_a_plan_has_a_slot_for_every_piece(counts):
 
 def test_long_sequences_are_planned_in_steps():
     lengths = np.random.default_rng(0).integers(1, 5001, 300).repeat(7)
-    assert count_planned_sequences(np.bincount(lengths, minlength=5001)) < 1.1 * lengths.sum() / 5000
+    histogram = np.bincount(lengths, minlength=5001)
+    assert count_planned_sequences(histogram) < 1.1 * lengths.sum() / 5000
 
 
 def test_the_fit_meets_the_conditions_of_a_least_squares_optimum():

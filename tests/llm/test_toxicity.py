@@ -86,7 +86,8 @@ def test_the_sample_is_bounded_and_may_be_empty(spark):
     table = labelled(spark, range(100))
     assert toxicity._sample(table, table, CATEGORIES, 30, 10**6).count() == 30
     assert 0 < toxicity._sample(table, table, CATEGORIES, 30, 1000).count() < 10
-    assert score_documents(table, fit_chain(table.limit(0), table, ["insult"])).first().p_insult == 0.5
+    untrained = fit_chain(table.limit(0), table, ["insult"])
+    assert score_documents(table, untrained).first().p_insult == 0.5
 
 
 def test_held_out_accuracy_on_the_given_labels(spark, data_root):

@@ -86,7 +86,8 @@ def rows_of(batches: Batches) -> Iterator[dict]:
 
 
 def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a binary array without nulls, end to end, and the bounds of its values."""
+    """The bytes of strings or binary values without nulls, end to end, and their bounds."""
+    values = values.cast(pa.binary())
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset).astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

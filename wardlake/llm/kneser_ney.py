@@ -1,6 +1,6 @@
 """Character n-gram models with interpolated Kneser-Ney smoothing (Chen and Goodman 1998).
 
-    P(c | context) = share(context c) + backoff(context) * P(c | context without its first character)
+    P(c | context) = share(context c) + backoff(context) * P(c | context less its first character)
 
 Spark counts and smooths. A finished model is two sorted arrays of hashes with their values.
 """

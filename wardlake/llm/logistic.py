@@ -43,7 +43,7 @@ def fit_logistic(inputs: SparseMatrix, labels: np.ndarray, width: int, clues: in
     """The `width` weights, by accelerated projected gradient steps (Beck and Teboulle 2009).
 
     The first `clues` columns can only speak for the label. Every row is also learned with random
-    halves of those left out, so that a clue counts without its usual companions (Wager et al. 2013).
+    halves of those left out, so that a clue counts without its companions (Wager et al. 2013).
     Rows without entries take no part. Each weight has its own step size from a diagonal bound on
     the Hessian, so rare clues are learned as fast as common ones.
     """

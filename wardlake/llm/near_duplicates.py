@@ -84,7 +84,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 @scratch.scope()
 def _assign(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `doc_id`, `digest` and `n_shingles`, and the id and digest that its group keeps."""
+    """Each row's `doc_id`, `digest` and `n_shingles`, and the id and digest its group keeps."""
     signed = store(_sign(docs, similarity))
     distinct = signed.where("size > 0").groupBy("digest", "size", "collections")
     distinct = distinct.agg(F.min("doc_id").alias("doc_id"))

@@ -1,7 +1,7 @@
 """WARC 1.1 records in Zstandard archives, as the IIPC's specification for `.warc.zst` lays down.
 
-An archive may begin with a skippable frame that holds a dictionary, plain or compressed. Each record
-follows in a frame of its own. Other skippable frames are extensions, which a reader passes over.
+An archive may begin with a skippable frame that holds a dictionary, plain or compressed. Each
+record follows in a frame of its own. Other skippable frames are extensions and are passed over.
 """
 
 import base64
