@@ -88,4 +88,5 @@ def test_query_matches_sql_by_a_broadcast_and_without_python(spark, data_root, m
     result = queries.benchmark_overlap(spark, folder)
     assert_matches_sql(result, BENCHMARK_OVERLAP_SQL, folder)
     assert re.search(r"BroadcastHashJoin \[hash.*LeftSemi", plans[-1])
+    assert not re.search(r"Filter .*slice\(", plans[-1])
     assert not re.search("Python|Arrow|Pandas", "".join(plans) + plan_of(result))

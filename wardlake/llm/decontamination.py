@@ -111,14 +111,15 @@ def _windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
 def _slide(rows: DataFrame, max_width: int) -> DataFrame:
     """Replace `words` by a row per run of `width` of them, with its `start`, `hash` and `gram`.
 
-    Generated code builds `gram` only for the rows that get past a broadcast join on `hash`.
+    Generated code builds `gram` only for the rows that get past a broadcast join on `hash`, as long
+    as it cannot be null: Spark would add a test for that ahead of the join.
     """
     start, width = F.col("start"), F.col("width")
     members = [F.when(width > i, F.get("words", start + i)) for i in range(max_width)]
     return (
         rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - width)))
         .withColumn("hash", F.xxhash64(*members))
-        .withColumn("gram", F.array_join(F.slice("words", start + 1, width), " "))
+        .withColumn("gram", F.concat_ws(" ", F.slice("words", start + 1, width)))
         .drop("words")
     )
 
