@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows
 from tests.harness import physical_plan
 from wardlake.operators import edit_distance, heavy_keys
 from wardlake.operators.components import connected_components
-from wardlake.operators.joins import as_lookup, join_null_safe
+from wardlake.operators.joins import as_lookup, join_null_safe, pairs_sharing_a_key
 from wardlake.operators.pagerank import pagerank
 from wardlake.operators.rules import Rule
 from wardlake.operators.sampling import stratified_sample
@@ -203,6 +203,12 @@ def test_pagerank_reaches_the_stationary_scores(spark):
     assert found == pytest.approx(expected, rel=2e-4)
 
 
+def test_a_hot_key_is_paired_in_tiles_without_losing_a_pair(spark, events):
+    entries = [(key, n) for key, _, n in events[:150] if key]
+    pairs = pairs_sharing_a_key(local_frame(spark, entries, "key string, n int"), tile_rows=10)
+    assert_same_rows(pairs, [(a, b) for (x, a), (y, b) in combinations(entries, 2) if x == y])
+
+
 def test_stratified_sample_cuts_within_a_bucket(spark):
     tickets = [f"{bucket:03x}{n:x}" for bucket in range(5) for n in range(4)]
     rows = local_frame(spark, [(None, t) for t in tickets] + [("b", "fff")], "s string, t string")

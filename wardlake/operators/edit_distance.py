@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import with_group_totals
+from wardlake.operators.joins import pairs_sharing_a_key, with_group_totals
 
 # Up to this many texts in a block, comparing them costs less than making signatures would.
 SMALL_BLOCK = 32
@@ -40,15 +40,10 @@ def _sharing_a_signature(texts: DataFrame, blocks: Sequence[str], max_edits: int
     variants = _deletions(texts.where(length <= SHORT_TEXT), max_edits).unionByName(
         _segments(texts.where(length > SHORT_TEXT - max_edits), max_edits)
     )
-    # There are many signatures per text, so they travel as two numbers. The planner does not
-    # reckon with their count, and might broadcast them without the hint.
-    signed = variants.select(F.xxhash64(*blocks, "variant"), "id")
+    # There are many signatures per text, so they travel as two numbers.
     return (
-        signed.toDF("signature", "id_a")
-        .join(signed.toDF("signature", "id_b").hint("merge"), "signature")
-        .where("id_a < id_b")
-        .select("id_a", "id_b")
-        .distinct()
+        pairs_sharing_a_key(variants.select(F.xxhash64(*blocks, "variant"), "id"))
+        .toDF("id_a", "id_b")
         .join(texts.toDF(*blocks, "a", "id_a"), "id_a")
         .join(texts.toDF(*blocks, "b", "id_b"), ["id_b", *blocks])
         .select(*blocks, "a", "b")

@@ -49,6 +49,23 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return join_lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
+def pairs_sharing_a_key(entries: DataFrame, tile_rows: int = 1_000) -> DataFrame:
+    """The distinct pairs of ids `a` < `b` that have a key in common. `entries` are key and id.
+
+    Pairs grow with the square of a key's rows, which adaptive execution does not see. So a key
+    with more than `tile_rows` is cut into parts of that size, and any two parts join by themselves.
+    """
+    entries, parts = entries.toDF("key", "id"), F.coalesce("parts", F.lit(1))
+    sizes = entries.groupBy("key").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
+    tiled = entries.join(as_lookup(sizes.where("parts > 1")), "key", "left").select(
+        "key", "id", F.pmod(F.xxhash64("id"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    )
+    # The planner does not reckon with generated rows, and might broadcast them without the hint.
+    left, right = tiled.toDF("key", "a", "row", "column"), tiled.toDF("key", "b", "column", "row")
+    pairs = left.join(right.hint("merge"), ["key", "row", "column"])
+    return pairs.where("a < b").select("a", "b").distinct()
+
+
 def expand_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Turn matched groups of equal items into matched items.
 

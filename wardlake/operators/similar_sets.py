@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.hashing import multiset_fingerprint
-from wardlake.operators.joins import as_lookup, expand_pairs
+from wardlake.operators.joins import as_lookup, expand_pairs, pairs_sharing_a_key
 from wardlake.sources.scratch import materialize
 
 # A pair of similarity s is proposed with probability 1 - (1 - s ** 5) ** 18. That is above 99.9%
@@ -51,20 +51,13 @@ def _summaries(elements: DataFrame) -> DataFrame:
 def _candidates(sets: DataFrame, min_similarity: float) -> DataFrame:
     # A very small set is too far even from a set with a single further element.
     sets = sets.where(F.col("size") / (F.col("size") + 1) >= min_similarity)
-    left, right = (
-        sets.select(
-            F.explode("bands").alias("band"),
-            *[F.col(name).alias(f"{name}_{side}") for name in ("group", "member", "size")],
-        )
-        for side in "ab"
-    )
+    pairs = pairs_sharing_a_key(sets.select(F.explode("bands"), "member"))
+    pairs, facts = pairs.toDF("member_a", "member_b"), ["group", "member", "size"]
+    for side in "ab":
+        described = sets.select(*[F.col(name).alias(f"{name}_{side}") for name in facts])
+        pairs = pairs.join(described, f"member_{side}")
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
-    return (
-        left.join(right, "band")
-        .where((F.col("member_a") < F.col("member_b")) & (size_ratio >= min_similarity))
-        .drop("band")
-        .distinct()
-    )
+    return pairs.where(size_ratio >= min_similarity)
 
 
 def _measured(candidates: DataFrame, elements: DataFrame) -> DataFrame:
