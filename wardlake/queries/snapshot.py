@@ -90,6 +90,11 @@ class Snapshot:
         landing.restore(self.lines)
         return landing
 
+    def lasting_warehouse(self, partition_by: Collection[Partitioning]) -> Warehouse:
+        """An empty scratch warehouse that stays in the catalog until the application exits."""
+        root = scratch.new_folder(self.spark, "warehouse")
+        return Warehouse(self.spark, root, f"scratch{uuid.uuid4().hex}", partition_by)
+
     @contextmanager
     def warehouse(
         self, *inputs: Table, partition_by: Collection[Partitioning] = ()
@@ -100,8 +105,7 @@ class Snapshot:
         DataFrames that were read from it remain usable. Unless `partition_by` says otherwise its
         tables are not split, which would not pay for one that is written and read back once.
         """
-        root = scratch.new_folder(self.spark, "warehouse")
-        warehouse = Warehouse(self.spark, root, f"scratch{uuid.uuid4().hex}", partition_by)
+        warehouse = self.lasting_warehouse(partition_by)
         for table in inputs:
             warehouse.attach(table, self.path(_STAND_INS[table]), SCHEMAS[_STAND_INS[table]])
         try:

@@ -9,6 +9,8 @@ from wardlake.functions.parsing import parse_date, parse_integer, parse_timestam
 from wardlake.functions.text import trim_upper
 from wardlake.functions.times import instant
 from wardlake.jobs.ingest import with_load_time
+from wardlake.jobs.mask import bind_masks
+from wardlake.jobs.publish import write_admissions
 from wardlake.operators import rules
 from wardlake.operators.masks import DATE_MASK, STRING_MASK, Mask
 from wardlake.operators.schema_check import require_schema
@@ -25,9 +27,9 @@ _MEAN = "avg_length_of_stay_days"
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid table, read by its name in the catalog. A filter on the tenant prunes folders."""
     snapshot = Snapshot(spark, data_dir)
-    with snapshot.warehouse(partition_by=DEFAULT_PARTITIONING) as warehouse:
-        warehouse.replace(tables.VALID, snapshot.valid)
-        return spark.table(warehouse.name(tables.VALID))
+    warehouse = snapshot.lasting_warehouse(DEFAULT_PARTITIONING)
+    warehouse.replace(tables.VALID, snapshot.valid)
+    return spark.table(warehouse.name(tables.VALID))
 
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,9 +272,11 @@ def round_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def masked_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published admissions as a reader without access sees them."""
-    published, members = publish_admissions(spark, data_dir), Snapshot(spark, data_dir).members
-    return access.seen_by(published, members, UNAUTHORIZED_READER, access.IDENTIFIER_MASKS)
+    """What SQL on the published name of the admissions gives a reader who is in no group."""
+    with Snapshot(spark, data_dir).warehouse(tables.VALID) as warehouse:
+        write_admissions(warehouse)
+        bind_masks(warehouse, tables.ADMISSIONS, access.IDENTIFIER_MASKS)
+        return spark.sql(f"SELECT * FROM {warehouse.namespace}_{tables.ADMISSIONS}")
 
 
 def mask_string(spark: SparkSession, data_dir: str) -> DataFrame:
