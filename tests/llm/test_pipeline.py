@@ -32,8 +32,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path, monkeypatch)
         1: original,
         2: original,
         3: edited(original, 0, 5),
-        4: f"first<{passage}>one",
-        5: f"second[{passage}]two",
+        4: f"{prose(4, 40)}<{passage}>one",
+        5: f"{prose(5, 40)}[{passage}]two",
         6: f"{prose(6, 40)} {QUESTION.upper()}",
         **{n: f"{prose(n, 30)} q0x" for n in [7, *range(100, 130)]},
         **clean,
@@ -53,7 +53,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path, monkeypatch)
     for piece in pieces:
         ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     kept = {doc_id: tokenizer.decode(own[:-1], False) for doc_id, own in ids.items()}
-    expected = {1: original, 4: "first<>one", 5: "second[]two", **clean}
+    expected = {1: original, 4: f"{prose(4, 40)}<>one", 5: f"{prose(5, 40)}[]two", **clean}
     assert kept == {doc_id: text or "" for doc_id, text in expected.items()}
 
 
