@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer, pre_tokenizers
@@ -20,7 +20,8 @@ from wardlake.llm.token_counts import count_tokens
 from wardlake.llm.token_store import TABLE_FILE, read_tokens, write_tokens
 from wardlake.llm.tokenizing import Vocabulary
 
-PIECES = [*"  \n\t\r\x1c\x85\xa0 　́aBé漢1.'\x01\x02", "'s", "<|endoftext|>", "Σ"]
+PIECES = [*"  \n\t\r\x1c\x85\xa0\u2003\u3000\u0301aBé漢1.'\x01\x02"]
+PIECES += ["'s", "'l", "l,", "<|endoftext|>", "Σ"]
 
 
 def library_tokenizer(name):
@@ -50,6 +51,7 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(spark, name, parse_speci
 
     @settings(deadline=None, max_examples=200)
     @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1))
+    @example(["\n\n", "a", "\n\n<|endoftext|>"])
     def check(texts):
         assert own_ids(vocabulary, texts) == [library_ids(tokenizer, text) for text in texts]
 

@@ -29,8 +29,8 @@ _WORDS_PER_CALL = 256
 # No word contains this, since it would be cut at the space, and it cannot overlap itself.
 _WORD_SEPARATOR = "\x01 \x02"
 
-# The first UTF-8 bytes of all white space characters.
-_MAY_START_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"))
+# The first UTF-8 bytes of all white space, and of special tokens, before which a text ends.
+_MAY_START_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f <\xc2\xe1\xe2\xe3"))
 
 # Tokenizer steps that never look across white space that stands before a word.
 _LOCAL_NORMALIZERS = (
@@ -181,6 +181,7 @@ def _encodes_words_alone(spec: dict) -> bool:
         and not last["add_prefix_space"]
         and splits == ([] if last.get("use_regex", True) else [_SPACE_DROPPING_SPLIT])
         and not spec["model"].get("dropout")
+        and all(token["content"].startswith("<") for token in spec["added_tokens"])
         and not any(
             token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
             for token in spec["added_tokens"]
