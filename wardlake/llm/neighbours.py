@@ -24,7 +24,7 @@ from wardlake.llm.frames import store
 from wardlake.llm.storage import spread
 from wardlake.operators.joins import as_lookup
 
-_FIRST_RADIUS = 0.25
+_LEAST_RADIUS = 0.25
 _RADIUS_GROWTH = 1.4
 _RESULT_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -79,7 +79,7 @@ def search(
     lines, seed, threshold = index.lines, index.seed, collision_threshold(index.lines, recall)
 
     def probe(stored: pa.Table, block: pa.Table) -> pa.Table:
-        shard, (ids, matrix) = _Shard(stored.to_pylist()[0], lines), _unpack(block)
+        shard, (ids, matrix) = _Shard(stored.to_pylist()[0], lines), _unpack(block.sort_by("id"))
         found = [
             {"query_id": query_id, "vec_id": vec_id, "score": score}
             for query_id, vector, centres in zip(ids, matrix, _project(matrix, lines, seed))
@@ -115,8 +115,11 @@ class _Shard:
         self.ids = np.frombuffer(row["ids"], np.int64)
         self.vectors = np.frombuffer(row["vectors"]).reshape(len(self.ids), -1)
         self.norms = _norms(self.vectors)
-        self.order = np.frombuffer(row["order"], np.int32).astype(np.intp)
+        order = np.frombuffer(row["order"], np.int32).reshape(lines, -1)
+        self.places = np.argsort(order, axis=1).astype(np.min_scalar_type(len(self.ids)))
         projections = np.frombuffer(row["projections"], np.float32).reshape(lines, -1)
+        self.first_radius = _LEAST_RADIUS
+        self.depths, self.inside = np.empty_like(self.places), np.empty(order.shape, np.uint8)
 
         # Shifting each line past the one before lets one binary search serve all lines.
         self.extent = float(np.abs(projections).max()) + 1
@@ -126,32 +129,40 @@ class _Shard:
     def nearest(
         self, query_id: int, query: np.ndarray, centres: np.ndarray, k: int, threshold: int
     ) -> Iterator[tuple[int, float]]:
-        collisions, unverified = np.zeros(len(self.ids), np.intp), self.ids != query_id
-        ids, scores, norm = np.empty(0, np.int64), np.empty(0), _norms(query)
-        low = high = self._places(centres)
-        radius = _FIRST_RADIUS
+        unverified, norm, radius = self.ids != query_id, _norms(query), self.first_radius
+        ids, scores = np.empty(0, np.int64), np.empty(0)
         while unverified.any():
-            lower, higher = self._places(centres - radius), self._places(centres + radius)
-            added = zip(lower.tolist() + high.tolist(), low.tolist() + higher.tolist())
-            entering = np.concatenate([self.order[start:end] for start, end in added])
-            collisions += np.bincount(entering, minlength=len(collisions))
-            low, high = lower, higher
-
-            (due,) = np.nonzero(unverified & (collisions >= threshold))
+            (due,) = np.nonzero(unverified & (self._collisions(centres, radius) >= threshold))
             unverified[due] = False
-            cosines = (self.vectors[due] * query).sum(axis=1) / (self.norms[due] * norm)
-            ids, scores = np.append(ids, self.ids[due]), np.append(scores, cosines)
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
+            cosines = np.einsum("ij,j", self.vectors[due], query) / (self.norms[due] * norm)
+            ids, scores = _best(np.append(ids, self.ids[due]), np.append(scores, cosines), k)
 
             needed = math.sqrt(max(2 - 2 * scores[-1], 0)) if len(ids) == k else math.inf
             if needed <= radius:
                 break
             radius = min(radius * _RADIUS_GROWTH, needed)
+        # The next query need not repeat the rounds that are far too narrow for these vectors.
+        self.first_radius = max(radius / _RADIUS_GROWTH, _LEAST_RADIUS)
         return zip(ids, scores)
 
-    def _places(self, projections: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.keys, projections.clip(-self.extent, self.extent) + self.shifts)
+    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """For each vector, the lines on which its place in sorted order lies within the window."""
+        edges = (centres[:, None] + [-radius, radius]).clip(-self.extent, self.extent)
+        found = np.searchsorted(self.keys, edges + self.shifts[:, None])
+        found -= len(self.ids) * np.arange(len(centres))[:, None]
+        low, high = np.hsplit(found.astype(self.places.dtype), 2)
+        # A place before the window wraps around to a large number.
+        np.subtract(self.places, low, out=self.depths)
+        np.less(self.depths, high - low, out=self.inside.view(bool))
+        return self.inside.sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    if len(scores) > k:
+        high_enough = scores >= np.partition(scores, -k)[-k]
+        ids, scores = ids[high_enough], scores[high_enough]
+    best = np.lexsort((ids, -scores))[:k]
+    return ids[best], scores[best]
 
 
 def _deal(vectors: DataFrame, size: int, name: str) -> DataFrame:
