@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.joins import with_group_totals
 from wardlake.sources import scratch
+from wardlake.sources.frames import in_session
 
 # So many steps run as one job before the scores are stored and looked at.
 _STEPS_PER_JOB = 8
+_EDGES_PER_PARTITION = 250_000
 
 
 @scratch.scope()
@@ -31,7 +33,7 @@ def pagerank(
     moves = _moves(nodes, edges).persist()
     try:
         start = nodes.select("graph", "node", F.lit(1 / (1 - damping)).alias("visits"))
-        state, change = scratch.store(start), float("inf")
+        state, change = scratch.store(in_session(moves.sparkSession, start)), float("inf")
         while change is not None and change > tolerance:
             stored = state
             for _ in range(_STEPS_PER_JOB):
@@ -41,6 +43,7 @@ def pagerank(
     finally:
         moves.unpersist()
 
+    state = in_session(nodes.sparkSession, state)
     totalled = with_group_totals(state, ["graph"], F.sum("visits").alias("total"))
     scores = totalled.select("graph", "node", (F.col("visits") / F.col("total")).alias("score"))
     return scratch.keep(scratch.store(scores))
@@ -53,9 +56,13 @@ def _moves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = edges.select("graph", "source", "target", F.col("weight").cast("double")).union(loops)
     weighed = with_group_totals(links, ["graph", "source"], F.sum("weight").alias("outflow"))
     share = F.coalesce(F.try_divide("weight", "outflow"), F.lit(0.0)).alias("share")
-    stored = scratch.store(weighed.select("graph", "source", "target", share))
-    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return stored.repartition(partitions, "graph", "source")
+    stored, count = scratch.stage(weighed.select("graph", "source", "target", share), F.count("*"))
+
+    # The steps get a session in which every shuffle has as many partitions as the edges have.
+    spark = nodes.sparkSession.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", count // _EDGES_PER_PARTITION + 2)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    return in_session(spark, stored).repartition("graph", "source")
 
 
 def _step(moves: DataFrame, state: DataFrame, damping: float) -> DataFrame:

@@ -20,6 +20,12 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The `rows` of a sibling session, to be run with the settings of `spark`."""
+    # A union runs in the session of its left side.
+    return local_frame(spark, [], rows.schema).union(rows)
+
+
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Collect control data in full, and fail if there is more of it than `bound` rows."""
     collected = rows.take(bound + 1)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.session import overridden
 from wardlake.sources import files, scratch
-from wardlake.sources.frames import local_frame
+from wardlake.sources.frames import in_session
 from wardlake.sources.warehouse import Warehouse
 
 # Every state partition commits files in every batch, and the states here are small aggregates.
@@ -33,10 +33,9 @@ def start(
     """
 
     def in_own_session(batch: DataFrame, number: int) -> None:
-        # A batch belongs to the stream's copy of the session, in which adaptive execution may be
-        # off. A union runs in the session of its left side.
+        # A batch belongs to the stream's copy of the session, where adaptive execution may be off.
         with scratch.scope():
-            handle(local_frame(warehouse.spark, [], batch.schema).union(batch), number)
+            handle(in_session(warehouse.spark, batch), number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
