@@ -6,6 +6,8 @@ more cheaply than arrays.
 
 import json
 import os
+import re
+import string
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -31,8 +33,9 @@ _WORD_SEPARATOR = "\x01 \x02"
 
 # The first UTF-8 bytes of all white space, and of special tokens, before which a text ends.
 _MAY_START_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f <\xc2\xe1\xe2\xe3"))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
-# Tokenizer steps that never look across white space that stands before a word.
+# Tokenizer steps that never look across the start of a word.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -123,10 +126,7 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """Hands each distinct word to the tokenizer once, which gives the same ids much sooner.
-
-    A word begins at a text's start, or at a space or line break before a visible character.
-    """
+    """Hands each distinct word to the tokenizer once, which gives the same ids much sooner."""
 
     def __init__(self, definition: str, parse_special_tokens: bool):
         super().__init__(definition, parse_special_tokens)
@@ -136,12 +136,7 @@ class _WordEncoder(_TextEncoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = binary_parts(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_bounds] = True
-        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _word_bounds(data, text_bounds)
         words = binary_array(data, cuts).dictionary_encode()
         per_word = pa.array(self._look_up(words.dictionary.to_numpy(False)), pa.binary())
         ids, word_bounds = binary_parts(per_word.take(words.indices))
@@ -164,6 +159,17 @@ class _WordEncoder(_TextEncoder):
         return [packed[stop + 4 : end] for stop, end in zip([-4, *stops], [*stops, len(packed)])]
 
 
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """A word starts at a space or line break before a visible character, or at a mark after A-Z."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_bounds] = True
+    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+    before_marks = np.flatnonzero((data[1:] >= ord("!")) & (data[1:] <= ord("/")))
+    is_cut[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
+    return np.flatnonzero(is_cut)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str, parse_special_tokens: bool) -> _TextEncoder:
     kind = _WordEncoder if _encodes_words_alone(json.loads(definition)) else _TextEncoder
@@ -183,7 +189,7 @@ def _encodes_words_alone(spec: dict) -> bool:
         and not spec["model"].get("dropout")
         and all(token["content"].startswith("<") for token in spec["added_tokens"])
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or re.search(r"[\s!-/]", token["content"])
             for token in spec["added_tokens"]
         )
     )
