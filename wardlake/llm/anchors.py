@@ -5,7 +5,7 @@ The choice depends only on nearby bytes, so all copies of a passage have their a
 places. A phrase runs from an anchor to the end of the next anchor's gram.
 
 Every string of `length` bytes belongs to the anchor that its first bytes choose. All strings of one
-anchor contain its core: the `reach` phrases from there on. So two equal strings have equal cores.
+anchor contain the `reach` phrases from there on, and two equal strings agree on those.
 """
 
 from collections.abc import Callable
@@ -23,11 +23,9 @@ class Anchors(NamedTuple):
 
     text: np.ndarray
     index: np.ndarray
-    fingerprint: np.ndarray
     reach: np.ndarray
     position: np.ndarray
     phrase_end: np.ndarray
-    core_end: np.ndarray
     strings_start: np.ndarray
     strings_end: np.ndarray
 
@@ -51,7 +49,7 @@ class Winnowing:
     def anchors(self, data: np.ndarray, bounds: np.ndarray) -> Anchors:
         """The anchors of the texts between `bounds`. They do not depend on neighbouring texts."""
         chooser = self.spacing + self.gram - 1
-        position, since, gram_hash = self._minimizers(data)
+        position, since = self._minimizers(data)
         text = np.searchsorted(bounds, position[:-1], "right") - 1
         within = (since[1:] > bounds[text]) & (since[1:] <= bounds[text + 1] - chooser)
         here, text = np.flatnonzero(within), text[within]
@@ -61,25 +59,22 @@ class Winnowing:
         return Anchors(
             text=text,
             index=np.arange(len(text)) - np.searchsorted(text, text),
-            fingerprint=(gram_hash[here] << 32) | gram_hash[here + 1],
             reach=last - here,
             position=position[here],
             phrase_end=position[here + 1] + self.gram,
-            core_end=position[last] + self.gram,
             strings_start=np.maximum(since[here], bounds[text]),
             strings_end=np.minimum(since[here + 1] - 1 + self.length, bounds[text + 1]),
         )
 
     def _minimizers(self, data: np.ndarray) -> np.ndarray:
-        """Each anchor's position, the first position that chooses it, and its gram's hash."""
-        overlap, found = self.spacing + self.gram - 2, [np.empty((3, 0), np.int64)]
+        """Each anchor's position, and the first position that chooses it."""
+        overlap, found = self.spacing + self.gram - 2, [np.empty((2, 0), np.int64)]
         for first in range(0, len(data) - overlap, _STRETCH_BYTES):
             stretch = data[first : first + _STRETCH_BYTES + overlap].astype(np.uint32)
             hashes = (_sliding(stretch, self.gram, _chain) * _MULTIPLIER).astype(np.int64)
             least = _sliding(hashes << 32 | np.arange(len(hashes)), self.spacing, np.minimum)
             since = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-            position = least[since] & 0xFFFFFFFF
-            found.append(np.stack([first + position, first + since, hashes[position]]))
+            found.append(first + np.stack([least[since] & 0xFFFFFFFF, since]))
         chosen = np.concatenate(found, axis=1)
         return chosen[:, np.diff(chosen[0], prepend=-1) != 0]
 

@@ -1,30 +1,29 @@
 """Finding every long repeated string of a corpus by distributed prefix doubling.
 
-The suffixes that start at anchors (see `anchors`) are ranked by their first phrase. Each step pairs
-a suffix's rank with the rank at a doubled offset, sorts the pairs and ranks them anew (Manber and
-Myers 1993). A suffix leaves as soon as its rank is unique (Dementiev et al. 2008), and is finished
-when the ranked prefix is its whole core. The last steps extend the ranks from the core to single
-strings of the full length, so that the result is exact to the byte.
-
-Ranks come from comparing bytes. A hash only spares the sort the phrases that are surely unique.
+The suffixes that start at anchors (see `anchors`) are first named by a 64-bit hash of their first
+phrase. Each step pairs a suffix's rank with the rank at a doubled offset, sorts the pairs and ranks
+them anew (Manber and Myers 1993). A suffix leaves as soon as its rank is unique (Dementiev et al.
+2008), and is finished when another doubling would take it past the threshold. The prefix that has
+been ranked by then is its core. Last, the bytes on both sides of equal cores are compared, so that
+the result is exact to the byte.
 """
 
-from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from wardlake.llm import spans
-from wardlake.llm.anchors import Anchors, Winnowing
+from wardlake.llm.anchors import Winnowing
 from wardlake.llm.arrays import owners
 from wardlake.llm.batches import Columns, binary_parts, map_slabs
 from wardlake.llm.frames import attach, spare_name, store, store_counted, text_bytes, text_digest
 from wardlake.sources import scratch
 
-# Each of the last steps cuts the strings that a row stands for into this many blocks.
+# Each step of the last comparison cuts the strings that a row stands for into this many blocks.
 _BRANCHES = 5
 
 
@@ -72,112 +71,128 @@ def _repeated_runs(docs: DataFrame, min_bytes: int) -> DataFrame:
             }
         )
     )
-    anchors = _shared_anchors(texts.select("text_id", "text"), winnowing)
-    strings = _repeated_strings(_repeated_cores(anchors), winnowing)
-
-    copied = texts.where((F.col("copies") > 1) & (F.col("size") >= min_bytes))
-    covering = strings.union(copied.select("text_id", spans.span(F.lit(0), F.col("size"))))
-    per_text = covering.groupBy("text_id").agg(F.collect_list("span").alias("spans"))
-    named = per_text.join(texts.select("text_id", "digest"), "text_id")
-    return scratch.keep(store(named.select("digest", spans.merged(F.col("spans")).alias("runs"))))
+    cores = _repeated_cores(texts.select("text_id", "text"), winnowing)
+    stretches = _with_sides(texts.select("text_id", "text").join(cores, "text_id"), winnowing)
+    stretches = store(stretches)
+
+    # The positions at which repeated strings start are those of all stretches but the unique ones.
+    size = F.col("size")
+    copied = texts.where((F.col("copies") > 1) & (size >= min_bytes))
+    starts = stretches.select("text_id", _string_starts(min_bytes))
+    unique = _unique_strings(stretches, winnowing).select("text_id", spans.hole(F.col("span")))
+    per_text = starts.union(unique).groupBy("text_id").agg(F.collect_list("span").alias("spans"))
+    covering = F.transform(
+        spans.without_holes(F.col("spans")),
+        lambda run: spans.span(run["start"], run["end"] + (min_bytes - 1)),
+    )
+    single = per_text.join(texts.where("copies = 1").select("text_id", "digest"), "text_id")
+    runs = single.select("digest", spans.merged(covering).alias("runs"))
+    whole = copied.select("digest", F.array(spans.span(F.lit(0), size)))
+    return scratch.keep(store(runs.union(whole))).where(F.size("runs") > 0)
 
 
 @scratch.scope()
-def _shared_anchors(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """The anchors whose phrase may occur twice, with the bytes that ranking needs.
-
-    An anchor that has strings stands for all of them as `left`, a core of `width` bytes, and
-    `right`, which together begin at `start`. Any other has a null `start`.
-    """
-
-    def fingerprint(slab: pa.RecordBatch) -> Columns:
-        found = winnowing.anchors(*binary_parts(slab["text"]))
+def _repeated_cores(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """Per `text_id`, the `cores` that occur twice: their anchor's `index`, `depth` and `rank`."""
+
+    def name_phrases(slab: pa.RecordBatch) -> Columns:
+        data, bounds = binary_parts(slab["text"])
+        found = winnowing.anchors(data, bounds)
+        hashes = map(xxh3_64_intdigest, _cut(data, found.position, found.phrase_end))
+        names = np.fromiter(hashes, np.uint64).view(np.int64)
         text_ids = slab["text_id"].take(found.text)
-        return {"text_id": text_ids, "index": found.index, "fingerprint": found.fingerprint}
+        return {"text_id": text_ids, "index": found.index, "reach": found.reach, "rank": names}
 
-    prints = store(map_slabs(texts, fingerprint, "text_id long, index int, fingerprint long"))
-    shared = prints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    survivors = prints.join(store(shared), "fingerprint", "left_semi")
-    wanted = store(survivors.groupBy("text_id").agg(F.collect_list("index").alias("indices")))
-    scratch.release(prints)
+    named = store(map_slabs(texts, name_phrases, "text_id long, index int, reach int, rank long"))
+    shared = store(named.groupBy("rank").count().where("count > 1").select("rank"))
+    ranked, depth, finished = named.join(shared, "rank", "left_semi"), 1, []
+    along_text = Window.partitionBy("text_id").orderBy("index")
+    while True:
+        # A suffix that has left lies between two that are not `depth` apart.
+        is_unbroken = F.lead("index", depth).over(along_text) == F.col("index") + depth
+        next_rank = F.when(is_unbroken, F.lead("rank", depth).over(along_text))
+        is_finished = F.col("reach") < 2 * depth
+        goes_on = ~is_finished & F.col("next_rank").isNotNull()
+        pairs, unfinished = store_counted(ranked.withColumn("next_rank", next_rank), goes_on)
+
+        core = F.struct("index", F.lit(depth).alias("depth"), "rank").alias("core")
+        finished.append(pairs.where(is_finished).select("text_id", core))
+        if not unfinished:
+            break
+        ranked, depth = _rerank(pairs.where(goes_on)), 2 * depth
 
-    schema = (
-        "text_id long, index int, reach int, phrase binary, "
-        "start int, left binary, width int, right binary"
-    )
-    described = map_slabs(texts.join(wanted, "text_id"), lambda s: _describe(s, winnowing), schema)
-    return scratch.keep(store(described))
+    per_text = reduce(DataFrame.union, finished).groupBy("text_id")
+    return scratch.keep(store(per_text.agg(F.collect_list("core").alias("cores"))))
 
 
-def _describe(slab: pa.RecordBatch, winnowing: Winnowing) -> Columns:
-    data, bounds = binary_parts(slab["text"])
-    every, indices = winnowing.anchors(data, bounds), slab["indices"]
-    first_of_text = np.searchsorted(every.text, owners(indices.value_lengths().to_numpy()))
-    found = Anchors(*(field[first_of_text + indices.flatten().to_numpy()] for field in every))
-    raw = data.tobytes()
+def _rerank(pairs: DataFrame) -> DataFrame:
+    """Replace the pairs of ranks by their `rank` in sorted order, and drop the unique ones.
 
-    def cut(starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        return [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    Equal pairs are combined before the sort, and a hot one is split in the join. Ranks have gaps,
+    and a task that runs again gives the same ones, since it sorts the same distinct pairs.
+    """
+    pair = ["rank", "next_rank"]
+    repeated = pairs.groupBy(*pair).count().where("count > 1").drop("count")
+    ordered = repeated.repartitionByRange(*pair).sortWithinPartitions(*pair)
+    ranks = ordered.withColumn("new_rank", F.monotonically_increasing_id())
+    return pairs.join(ranks, pair).drop(*pair).withColumnRenamed("new_rank", "rank")
 
-    lacks_strings = found.strings_end - found.strings_start < winnowing.length
-    return {
-        "text_id": slab["text_id"].take(found.text),
-        "index": found.index,
-        "reach": found.reach,
-        "phrase": cut(found.position, found.phrase_end),
-        "start": pa.array(found.strings_start - bounds[found.text], pa.int32(), lacks_strings),
-        "left": cut(found.strings_start, found.position),
-        "width": found.core_end - found.position,
-        "right": cut(found.core_end, found.strings_end),
-    }
 
+def _with_sides(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """For each of the texts' `cores`, the stretch that holds all strings of its anchor.
 
-@scratch.scope()
-def _repeated_cores(anchors: DataFrame) -> DataFrame:
-    """The anchors with strings whose core occurs twice. Equal cores have an equal `rank`."""
-    position, reach, depth = ["text_id", "index"], F.col("reach"), 1
-    ranked, finished = _rerank(anchors.select(*position, "reach", "phrase"), ["phrase"]), []
-    while True:
-        suffixes, unfinished = store_counted(ranked, reach > depth)
-        finished.append(suffixes.where(reach <= depth))
-        if not unfinished:
-            break
-        # The last offset is shorter, so that the second half ends exactly with the core.
-        offset = F.least(reach - depth, F.lit(depth))
-        growing = suffixes.where(reach > depth).withColumn("offset", offset)
-        ahead = suffixes.select(*position, "rank").toDF("text_id", "target", "next_rank")
-        aimed = growing.withColumn("target", F.col("index") + F.col("offset"))
-        pairs = aimed.join(ahead, ["text_id", "target"]).drop("target")
-        ranked, depth = _rerank(pairs, ["rank", "offset", "next_rank"]), 2 * depth
-
-    # Ranks of different steps do not compare, but an equal reach means the same step.
-    rank = F.struct("reach", "rank").alias("rank")
-    cores = reduce(DataFrame.union, finished).select(*position, rank)
-    edges = anchors.where(F.col("start").isNotNull()).drop("reach", "phrase")
-    return scratch.keep(store(cores.join(edges, position).drop("index")))
-
-
-def _repeated_strings(cores: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Spans of `text_id` that together cover exactly the repeated strings of the `cores`.
-
-    Each step cuts a row's strings into smaller blocks and ranks a block by all that its strings
-    share. If the rows of a rank also agree on the rest, all their strings repeat. A block of one
-    string has no rest, so the last step settles everything.
+    It begins at `start` and consists of `left`, the core of `width` bytes, and `right`.
     """
-    rows, block, settled = cores, winnowing.spacing, []
-    agree = (F.count_distinct("left", "right") == 1).alias("agree")
+
+    def describe(slab: pa.RecordBatch) -> Columns:
+        data, bounds = binary_parts(slab["text"])
+        found, cores = winnowing.anchors(data, bounds), slab["cores"]
+        text = owners(cores.value_lengths().to_numpy())
+        index, depth, rank = (field.to_numpy() for field in cores.flatten().flatten())
+        here = np.searchsorted(found.text, text) + index
+        has_strings = (found.strings_end - found.strings_start)[here] >= winnowing.length
+        text, here, depth, rank = (field[has_strings] for field in (text, here, depth, rank))
+
+        start, core_start = found.strings_start[here], found.position[here]
+        core_end = found.phrase_end[here + depth - 1]
+        return {
+            "text_id": slab["text_id"].take(text),
+            "depth": depth,
+            "rank": rank,
+            "start": start - bounds[text],
+            "left": _cut(data, start, core_start),
+            "width": core_end - core_start,
+            "right": _cut(data, core_end, found.strings_end[here]),
+        }
+
+    schema = "text_id long, depth int, rank long, start int, left binary, width int, right binary"
+    return map_slabs(texts, describe, schema)
+
+
+def _unique_strings(stretches: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """Per `text_id`, each `span` of starts at which the `stretches` have a string that is unique.
+
+    Equal stretches are combined, and keep their place only if there is just one. A rank with a
+    single kind of stretch is settled: its strings are all unique or all repeated. The others are
+    cut into blocks, which are ranked by all that their strings share, down to single strings.
+    """
+    rows, key = stretches.withColumn("copies", F.lit(1)), ["depth", "rank"]
+    block, unique = winnowing.spacing, []
+    totals = [F.sum("copies").alias("copies"), *[F.min(c).alias(c) for c in ("text_id", "start")]]
+    end = F.min(_string_starts(winnowing.length)["end"]).alias("end")
     while True:
-        blocks = _into_blocks(rows, block, winnowing.length)
-        ranked = _rerank(blocks, ["rank", "before", "after"], agree)
-        judged, unsettled = store_counted(ranked, ~F.col("agree"))
-        settled.append(judged.where("agree"))
-        if not unsettled:
-            break
-        rows, block = judged.where("NOT agree"), -(-block // _BRANCHES)
+        kinds = store(rows.groupBy(*key, "left", "width", "right").agg(*totals))
+        ranks = kinds.groupBy(*key).agg((F.count("*") > 1).alias("mixed"), *totals, end)
+        ranks = ranks.withColumn("new", F.monotonically_increasing_id())
+        ranks, mixed = store_counted(ranks.where("mixed OR copies = 1"), F.col("mixed"))
+        span = spans.span(F.col("start"), F.col("end")).alias("span")
+        unique.append(ranks.where("copies = 1").select("text_id", span))
+        if not mixed:
+            return reduce(DataFrame.union, unique)
 
-    end = F.col("start") + F.length("left") + F.col("width") + F.length("right")
-    repeated = reduce(DataFrame.union, settled)
-    return repeated.select("text_id", spans.span(F.col("start"), end).alias("span"))
+        rows = kinds.join(ranks.where("mixed").select(*key, "new"), key).drop(*key)
+        block, key = -(-block // _BRANCHES), ["rank", "before", "after"]
+        rows = _into_blocks(rows.withColumnRenamed("new", "rank"), block, winnowing.length)
 
 
 def _into_blocks(rows: DataFrame, block: int, length: int) -> DataFrame:
@@ -193,6 +208,7 @@ def _into_blocks(rows: DataFrame, block: int, length: int) -> DataFrame:
     return rows.withColumn("low", F.explode(lows)).select(
         "text_id",
         "rank",
+        "copies",
         (F.col("start") + most - high).alias("start"),
         F.substring("left", most - high + 1, high - low).alias("left"),
         F.substring("left", most - low + 1, low).alias("before"),
@@ -202,16 +218,15 @@ def _into_blocks(rows: DataFrame, block: int, length: int) -> DataFrame:
     )
 
 
-def _rerank(rows: DataFrame, key: Sequence[str], *facts: Column) -> DataFrame:
-    """Replace `key` by its `rank` in sorted order, and drop the rows whose key is unique.
+def _string_starts(length: int) -> Column:
+    """The span of the positions at which a stretch's strings start."""
+    strings = F.length("left") + F.col("width") + F.length("right") - (length - 1)
+    return spans.span(F.col("start"), F.col("start") + strings).alias("span")
 
-    Equal keys are combined before the sort, and a hot one is split in the join. Ranks have gaps,
-    and a task that runs again gives the same ones, since it sorts the same distinct keys.
-    """
-    counted = rows.groupBy(*key).agg(F.count("*").alias("copies"), *facts)
-    ordered = counted.where("copies > 1").drop("copies").repartitionByRange(*key)
-    ranks = ordered.sortWithinPartitions(*key).withColumn("new", F.monotonically_increasing_id())
-    return rows.join(ranks, list(key)).drop(*key).withColumnRenamed("new", "rank")
+
+def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    raw = data.tobytes()
+    return [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
 def _outside(runs: Column, *, whole_characters: bool) -> Column:

@@ -1,5 +1,7 @@
 """Column expressions on a document's spans: structs of a `start` and an exclusive `end`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,9 +30,22 @@ def merged(spans: Column) -> Column:
         closing = F.filter(ends, lambda end, i: F.nvl(F.get(starts, i + 1) > end, F.lit(True)))
         return F.zip_with(opening, closing, span)
 
-    # Passing the sorted arrays as a lambda argument has them computed once, not once per element.
-    sorted_edges = span(F.sort_array(spans["start"]), F.sort_array(spans["end"]))
-    return F.transform(F.array(sorted_edges), merge)[0]
+    return _on_sorted_edges(spans, merge)
+
+
+def hole(inner: Column) -> Column:
+    """A span that `without_holes` cuts out of the one that contains it."""
+    return span(inner["end"], inner["start"])
+
+
+def without_holes(spans: Column) -> Column:
+    """What is left of `spans` that do not overlap, once the holes among them are cut out."""
+
+    def pair_up(edges: Column) -> Column:
+        pieces = F.zip_with(edges["start"], edges["end"], span)
+        return F.filter(pieces, lambda piece: piece["start"] < piece["end"])
+
+    return _on_sorted_edges(spans, pair_up)
 
 
 def covered(runs: Column) -> Column:
@@ -41,3 +56,9 @@ def covered(runs: Column) -> Column:
 def gaps(runs: Column, length: Column) -> Column:
     """The spans, some perhaps empty, that ordered `runs` leave of a sequence of that `length`."""
     return F.zip_with(F.array_prepend(runs["end"], 0), F.array_append(runs["start"], length), span)
+
+
+def _on_sorted_edges(spans: Column, function: Callable[[Column], Column]) -> Column:
+    # Passing the sorted arrays as a lambda argument has them computed once, not once per element.
+    sorted_edges = span(F.sort_array(spans["start"]), F.sort_array(spans["end"]))
+    return F.transform(F.array(sorted_edges), function)[0]
