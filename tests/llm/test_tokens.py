@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from wardlake.llm import queries
+from wardlake.llm import queries, tokenizing
 from wardlake.llm.rans import CorruptDataError, FrequencyTable
 from wardlake.llm.token_counts import count_tokens
 from wardlake.llm.token_store import TABLE_FILE, read_tokens, write_tokens
@@ -58,6 +58,21 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(spark, name, parse_speci
     check()
 
 
+def test_every_latin_character_gets_the_ids_of_the_library(vocabulary):
+    tokenizer = library_tokenizer("word_bpe_49k.json")
+    texts = [f"{c} A{c}b\n{c}{c} x{c}\u030c {c}\n" for c in map(chr, range(0x250))]
+    assert own_ids(vocabulary, texts) == [library_ids(tokenizer, text) for text in texts]
+
+
+def test_a_full_word_cache_changes_no_ids_and_stays_bounded(vocabulary, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 100)
+    monkeypatch.setattr(tokenizing, "_CACHE_CHUNKS", 2)
+    tokenizer = library_tokenizer("word_bpe_49k.json")
+    for text in [prose(seed % 7, 40) for seed in range(20)] + [""]:
+        assert own_ids(vocabulary, [text]) == [library_ids(tokenizer, text)]
+    assert len(tokenizing._encoder(vocabulary.definition.value, True).known) <= 140
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
     tokenizer = library_tokenizer("byte_bpe_50k.json")
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

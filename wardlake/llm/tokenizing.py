@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,14 @@ from wardlake.llm.frames import whole_text
 
 TEXT_SLAB_BYTES = 8 * 2**20
 
-_CACHED_WORDS = 1_000_000
+# A cached word takes about 40 bytes with its ids.
+_CACHED_WORDS = 2_000_000
+_CACHE_CHUNKS = 64
 _WORDS_PER_CALL = 256
 
+# Latin-1 letters are in normal form already, and each has a lower case of one letter.
+_PLAIN_WORD = r"\A[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+
 # No word contains this, since it would be cut at the space, and it cannot overlap itself.
 _WORD_SEPARATOR = "\x01 \x02"
 
@@ -132,31 +138,63 @@ class _WordEncoder(_TextEncoder):
         super().__init__(definition, parse_special_tokens)
         self.tokenizer.add_tokens([AddedToken(_WORD_SEPARATOR, normalized=False)])
         self.separator = self.tokenizer.token_to_id(_WORD_SEPARATOR)
-        self.known: dict[bytes, bytes] = {}
+        self.known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = binary_parts(texts)
         cuts = _word_bounds(data, text_bounds)
         words = binary_array(data, cuts).dictionary_encode()
-        per_word = pa.array(self._look_up(words.dictionary.to_numpy(False)), pa.binary())
+        per_word = self._look_up(words.dictionary.cast(pa.string()))
         ids, word_bounds = binary_parts(per_word.take(words.indices))
         return ids.view("<u4"), word_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self.known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        if len(self.known) + len(missing) > _CACHED_WORDS:
-            self.known = {word: ids for word, ids in zip(words, found) if ids is not None}
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            indices = missing[first : first + _WORDS_PER_CALL]
-            for index, ids in zip(indices, self._encode_words(words[indices]), strict=True):
-                found[index] = self.known[words[index]] = ids
-        return found
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the `words`, as a binary value."""
+        parts = [np.empty(0, "<u4")]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL].to_numpy(False)
+            parts.append(self.ids_of(_WORD_SEPARATOR.join(some) + _WORD_SEPARATOR))
+        ids = np.concatenate(parts)
+        stops = np.flatnonzero(ids == self.separator)
+        return binary_array(np.delete(ids, stops), bounds_of(np.diff(stops, prepend=-1) - 1))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self.known["word"], value_set=words)
+        known = places.drop_null().to_numpy()
+        known_ids = self.known["ids"].filter(places.is_valid()).combine_chunks()
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = self.encode_words(new_words)
+
+        # Common words turn up first, so a full cache gives up its later half.
+        kept = self.known[: _CACHED_WORDS // 2] if len(self.known) > _CACHED_WORDS else self.known
+        if len(new):
+            kept = pa.concat_tables([kept, pa.table([new_words, new_ids], schema=kept.schema)])
+        self.known = kept.combine_chunks() if kept["word"].num_chunks > _CACHE_CHUNKS else kept
+        return _in_order((known, known_ids), (new, new_ids))
+
+
+class _LowerCaseWordEncoder(_WordEncoder):
+    """Hands plain words straight to the model, where the steps before it only lower-case them."""
+
+    def __init__(self, definition: str, parse_special_tokens: bool):
+        super().__init__(definition, parse_special_tokens)
+        spec = json.loads(definition)
+        bare = {**spec, "normalizer": None, "pre_tokenizer": _steps(spec)[1][-1]}
+        self.bare = _WordEncoder(json.dumps(bare), parse_special_tokens)
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False)
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        lowered = pc.utf8_lower(pc.utf8_ltrim(words.take(plain), " \n")).dictionary_encode()
+        plain_ids = self.bare.encode_words(lowered.dictionary).take(lowered.indices)
+        return _in_order((plain, plain_ids), (other, super().encode_words(words.take(other))))
+
 
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        ids = self.ids_of(_WORD_SEPARATOR.encode().join(words).decode())
-        packed, stops = ids.tobytes(), (4 * np.flatnonzero(ids == self.separator)).tolist()
-        return [packed[stop + 4 : end] for stop, end in zip([-4, *stops], [*stops, len(packed)])]
+def _in_order(*parts: tuple[np.ndarray, pa.Array]) -> pa.Array:
+    """The values of all `parts` as one array, each at the place that its part gives for it."""
+    places, values = zip(*parts)
+    return pa.concat_arrays(values).take(np.argsort(np.concatenate(places)))
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -172,15 +210,25 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str, parse_special_tokens: bool) -> _TextEncoder:
-    kind = _WordEncoder if _encodes_words_alone(json.loads(definition)) else _TextEncoder
-    return kind(definition, parse_special_tokens)
+    spec = json.loads(definition)
+    if not _encodes_words_alone(spec):
+        return _TextEncoder(definition, parse_special_tokens)
+    normalizers, splitters = _steps(spec)
+    if {"type": "Lowercase"} in normalizers and _SPACE_DROPPING_SPLIT in splitters:
+        return _LowerCaseWordEncoder(definition, parse_special_tokens)
+    return _WordEncoder(definition, parse_special_tokens)
 
 
-def _encodes_words_alone(spec: dict) -> bool:
-    """Whether the tokenizer is known to give a word the same ids whatever stands around it."""
+def _steps(spec: dict) -> tuple[list[dict], list[dict]]:
+    """A tokenizer's normalizers and its pre-tokenizers, in order."""
     normalizer, splitter = spec["normalizer"], spec["pre_tokenizer"] or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    *splits, last = splitter.get("pretokenizers") or [splitter]
+    return normalizers, splitter.get("pretokenizers") or [splitter]
+
+
+def _encodes_words_alone(spec: dict) -> bool:
+    """Whether the tokenizer is known to give a word the same ids whatever stands around it."""
+    normalizers, (*splits, last) = _steps(spec)
     return (
         all(step in _LOCAL_NORMALIZERS for step in normalizers)
         and last.get("type") == "ByteLevel"
