@@ -41,12 +41,24 @@ class CurateReport:
 def curate(
     warehouse: Warehouse, clock: datetime, *, strict: bool = False, audit: bool = True
 ) -> CurateReport:
-    """Replace the valid and quarantine tables, judging all rows by one `clock`."""
-    raw = warehouse.read(tables.RAW)
-    valid, quarantined = write_silver(warehouse, judge_once(raw, clock, strict=strict))
-    read = raw.count()
-    findings = reports.report_curation(warehouse) if audit else {}
-    report = CurateReport(read, read - valid - quarantined, valid, quarantined, findings)
+    """Replace the valid and quarantine tables, judging all rows by one `clock`.
+
+    Nothing is written if the raw table fails its checks. After them, its audit runs beside the
+    curation, of which it needs nothing.
+    """
+    spark, raw = warehouse.spark, warehouse.read(tables.RAW)
+    verdicts = _checked_verdicts(raw, clock, strict)
+
+    def route() -> list:
+        judged = scratch.materialize(verdicts)
+        rank_errors = partial(reports.report_errors, warehouse, curation.quarantined_rows(judged))
+        write = partial(write_silver, warehouse, judged)
+        return run_together(spark, [write, rank_errors if audit else dict])
+
+    audit_raw = partial(reports.report_cleansing, warehouse) if audit else dict
+    routed, read, findings = run_together(spark, [route, raw.count, audit_raw])
+    (valid, quarantined), errors = routed
+    report = CurateReport(read, read - valid - quarantined, valid, quarantined, findings | errors)
     log.info("curated %s: %s", warehouse.namespace, report)
     return report
 
@@ -56,12 +68,16 @@ def judge_once(raw: DataFrame, clock: datetime, *, strict: bool = False) -> Data
 
     A length of stay that is no integer becomes null or, when `strict`, stops the job.
     """
+    return scratch.materialize(_checked_verdicts(raw, clock, strict))
+
+
+def _checked_verdicts(raw: DataFrame, clock: datetime, strict: bool) -> DataFrame:
     require_schema(raw, RAW_SCHEMA)
     if strict:
         days = "length_of_stay_days"
         if faulty := raw.where(F.col(days).isNotNull() & parse_integer(days).isNull()).count():
             raise StayLengthError(f"{days} is no integer in {faulty} raw rows")
-    return scratch.materialize(require_schema(curation.judge(raw, clock), VALID_SCHEMA))
+    return require_schema(curation.judge(raw, clock), VALID_SCHEMA)
 
 
 def write_silver(

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from wardlake import tables
 from wardlake.functions.text import parent_folder
 from wardlake.functions.times import instant
 from wardlake.jobs import reports
+from wardlake.session import run_together
 from wardlake.sources.landing import Feed, FeedError, LandingArea, load_feeds
 from wardlake.sources.scratch import materialize
 from wardlake.sources.warehouse import Warehouse
@@ -27,8 +29,12 @@ def ingest(
 ) -> IngestReport:
     """Replace the raw table with all landed files and audit it. No row is rejected."""
     write_raw(warehouse, landing, clock, strict=strict)
-    (rows,) = reports.count_rows(warehouse, [tables.RAW]).values()
-    return IngestReport(rows, reports.report_ingestion(warehouse))
+    checks = [
+        partial(reports.count_rows, warehouse, [tables.RAW]),
+        partial(reports.report_ingestion, warehouse),
+    ]
+    counts, findings = run_together(warehouse.spark, checks)
+    return IngestReport(counts[str(tables.RAW)], findings)
 
 
 def write_raw(

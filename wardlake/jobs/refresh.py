@@ -120,7 +120,7 @@ def _do_stages(
     )
     run.do(
         masks=lambda: mask.mask(warehouse),
-        reports=lambda: reports.report_ingestion(warehouse) | reports.report_curation(warehouse),
+        reports=lambda: reports.report_all(warehouse),
     )
 
 

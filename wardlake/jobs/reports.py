@@ -29,18 +29,33 @@ def report_ingestion(warehouse: Warehouse) -> dict[str, int]:
     return _store(warehouse, reports)
 
 
-def report_curation(warehouse: Warehouse) -> dict[str, int]:
-    """Store unparsed dates, repeated stays and error frequencies, and return each report's size."""
+def report_cleansing(warehouse: Warehouse) -> dict[str, int]:
+    """Store the raw table's unparsed dates and repeated stays, and return each report's size."""
     raw = warehouse.read(tables.RAW)
     reports = {
         tables.UNPARSED_BIRTH_DATES: audit.lost_values(raw, "date_of_birth"),
         tables.UNPARSED_ADMIT_TIMES: audit.lost_values(raw, "admit_datetime"),
         tables.REPEATED_STAYS: audit.repeated_stays(raw),
-        tables.ERROR_FREQUENCY: error_frequency(warehouse.read(tables.QUARANTINE)),
     }
     return _store(warehouse, reports)
 
 
+def report_errors(warehouse: Warehouse, quarantined: DataFrame) -> dict[str, int]:
+    """Store how often each error occurs among the `quarantined`, and return the report's size."""
+    return _store(warehouse, {tables.ERROR_FREQUENCY: error_frequency(quarantined)})
+
+
+def report_all(warehouse: Warehouse) -> dict[str, int]:
+    """Store every report on the raw and the quarantine table, and return each one's size."""
+    parts = [
+        partial(report_ingestion, warehouse),
+        partial(report_cleansing, warehouse),
+        partial(report_errors, warehouse, warehouse.read(tables.QUARANTINE)),
+    ]
+    ingestion, cleansing, errors = run_together(warehouse.spark, parts)
+    return ingestion | cleansing | errors
+
+
 def count_rows(warehouse: Warehouse, counted: Iterable[Table]) -> dict[str, int]:
     """Read the tables back and return their row counts by name."""
     counts = dict(audit.row_counts({table: warehouse.read(table) for table in counted}).collect())
