@@ -2,6 +2,9 @@
 
 import re
 from collections import Counter
+from functools import partial
+
+import pytest
 
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import (
@@ -16,6 +19,8 @@ from wardlake.llm import decontamination, queries
 from wardlake.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from wardlake.llm.expected import BENCHMARK_OVERLAP_SQL
 from wardlake.llm.frames import store
+from wardlake.operators.joins import as_lookup
+from wardlake.session import overridden
 from wardlake.sources.frames import local_frame
 
 
@@ -71,6 +76,16 @@ def test_removing_spans_or_documents(spark):
     assert_clashes_survive(cut + dropped)
 
 
+@pytest.mark.parametrize("max_bytes, is_shuffled", [(10_000, False), (0, True)])
+def test_the_corpus_is_shuffled_only_for_many_hits(spark, monkeypatch, max_bytes, is_shuffled):
+    monkeypatch.setattr(decontamination, "as_lookup", partial(as_lookup, max_bytes=max_bytes))
+    docs, items = documents(spark, ["two words", "clean"]), benchmark(spark, [(0, "two words")])
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_contaminated(docs, items)
+        assert ("Exchange hashpartitioning" in plan_of(kept)) == is_shuffled
+        assert [row.text for row in kept.collect()] == ["clean"]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(0, "a")])).collect() == []
     (row,) = find_contamination(documents(spark, ["a b"]), benchmark(spark, [])).collect()

@@ -3,6 +3,7 @@
 The hashes of all normalised test n-grams form a set that is measured and broadcast; only a set too
 large for that is shuffled. Every window of every document is looked up in it where the document is
 read. The few windows that pass are then verified word for word, so no hash decides a hit.
+The hits go back to the documents in the same way, so the corpus moves only if they are very many.
 
 Normalising lower-cases A-Z and keeps the runs of ASCII letters, digits and non-ASCII characters.
 """
@@ -34,7 +35,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     judged by its own text, whether its `doc_id` is null, repeated or neither.
     """
     counted = docs.withColumn("n_words", F.regexp_count(whole_text(), _word()).cast("long"))
-    found = attach(counted, _row_key(), _hits(docs, benchmark, window_words))
+    found = attach(counted, _row_key(), as_lookup(_hits(docs, benchmark, window_words)))
     hit_spans = spans.or_none(F.col("hit_spans"))
     return found.withColumns(
         {
@@ -50,7 +51,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     """The documents without any hit, unchanged."""
     hit = spare_name()
     hits = _hits(docs, benchmark, window_words).select("key", F.lit(True).alias(hit))
-    return attach(docs, _row_key(), hits).where(F.col(hit).isNull()).drop(hit)
+    return attach(docs, _row_key(), as_lookup(hits)).where(F.col(hit).isNull()).drop(hit)
 
 
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -66,7 +67,7 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int =
     kept = F.flatten(F.transform(spans.gaps(F.col(hit), F.size(pieces)), pieces_in))
     cut = F.concat(F.regexp_extract("text", f"^{_SEPARATOR}*+", 0), F.array_join(kept, ""))
     return (
-        attach(docs, _row_key(), hits)
+        attach(docs, _row_key(), as_lookup(hits))
         .withColumn(pieces, split)
         .withColumn("text", F.when(F.col(hit).isNull(), F.col("text")).otherwise(cut))
         .drop(hit, pieces)
