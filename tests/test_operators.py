@@ -149,6 +149,26 @@ def test_close_texts_misses_no_pair_at_any_length_or_block_size(spark):
     assert_same_rows(edit_distance.close_texts(frame, ["block"], "name", 2), expected)
 
 
+def test_signatures_miss_no_pair_of_a_block_too_large_for_a_task(spark, monkeypatch):
+    monkeypatch.setattr(edit_distance, "TASK_BLOCK", edit_distance.SMALL_BLOCK)
+    test_close_texts_misses_no_pair_at_any_length_or_block_size(spark)
+
+
+def test_a_block_of_hundreds_of_texts_shuffles_no_signatures(spark, monkeypatch):
+    rng, shuffled = random.Random(4), []
+    texts = sorted({"".join(rng.choices("abcdeé!😀", k=rng.randrange(8))) for _ in range(300)})
+
+    def counting(entries):
+        shuffled.append(entries.count())
+        return pairs_sharing_a_key(entries)
+
+    monkeypatch.setattr(edit_distance, "pairs_sharing_a_key", counting)
+    frame = local_frame(spark, [(1, text) for text in [*texts, None]], "block int, name string")
+    expected = [(1, a, b, n) for a, b in combinations(texts, 2) if (n := levenshtein(a, b)) <= 2]
+    assert_same_rows(edit_distance.close_texts(frame, ["block"], "name", 2), expected)
+    assert sum(shuffled) == 0
+
+
 def test_similar_sets_finds_equal_and_close_sets(spark):
     rng = random.Random(3)
     sets = {f"one{n}": {7} for n in range(3)} | {"four": {1, 2, 3, 4}, "five": {1, 2, 3, 4, 5}}

@@ -14,6 +14,7 @@ are compared. The odds fall at least with the square of a block's size, so no ho
 import math
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.text import plain_words
 from wardlake.operators.components import connected_components
 from wardlake.operators.edit_distance import close_texts
-from wardlake.operators.joins import as_lookup, with_group_totals
+from wardlake.operators.joins import as_lookup, join_lookup
 from wardlake.plans import patients
 from wardlake.plans.patients import IDENTITY
 from wardlake.schemas import PATIENT_KEY
@@ -59,22 +60,26 @@ def score_links(valid: DataFrame) -> tuple[DataFrame, MatchModel]:
     records = materialize(_profiles(valid))
     record_count = records.count()
     chances = _Chances.measure(records, record_count)
-    grouped = with_group_totals(records, IDENTITY, F.min(_profile()).alias("b"))
-    identities = grouped.where("record = b.record").select(*IDENTITY, F.col("b").alias("a"))
+    least = F.min(F.struct("record", "gender")).alias("least")
+    groups = materialize(records.groupBy(*IDENTITY).agg(least, F.count("*").alias("records")))
+    identities = groups.select(*IDENTITY, "least.*", "records")
     blocks = _blocks(identities)
 
     # Persons are closed under links, so equal records need only a link from each to their first.
-    equal = grouped.where("record <> b.record").select(_profile().alias("a"), "b")
-    unrivalled = equal.union(_misspelled(identities)).withColumn("rivals", F.lit(1))
-    is_small = F.col("size") <= _SMALL_BLOCK
-    plain = materialize(_once(unrivalled.union(_pairs_within(blocks.where(is_small)))))
+    shared = identities.where("records > 1").select(*IDENTITY, _profile().alias("b"))
+    copies = join_lookup(records, shared, IDENTITY).where("record <> b.record")
+    equal = copies.select(_profile().alias("a"), "b")
+    unrivalled = materialize(equal.union(_misspelled(identities)).withColumn("rivals", F.lit(1)))
+    small = _at_their_level(blocks.withColumn("b", F.explode("partners")))
+    plain = materialize(_once(unrivalled.union(small)))
 
     # There are few combinations of levels and rounded chances, however many pairs there are.
     rounded = F.round("log_chance").alias("log_chance")
     patterns = chances.attach(_compare(plain)).groupBy(*FIELDS, rounded).count()
     model = _estimate(patterns.collect(), pair_count=math.comb(record_count, 2))
 
-    crowded = _pairs_within(_hopeful(blocks.where(~is_small), chances, model))
+    large = blocks.where(F.col("size") > _SMALL_BLOCK).drop("partners")
+    crowded = _pairs_within(_hopeful(large, chances, model))
     compared = chances.attach(_compare(_once(plain.union(crowded))))
     ends = [F.col(f"{side}.record").alias(side) for side in "ab"]
     return compared.select(*ends, *FIELDS, model.probability().alias("match_probability")), model
@@ -117,21 +122,39 @@ def _blocks(identities: DataFrame) -> DataFrame:
 
     A block's members agree on all but one `field`, and the block is about the pairs that have a
     certain `level` there. `rivals` counts the identities that fit as well as any one partner.
+    In a small block, `partners` are the members that follow `a`.
+
+    Identities are shuffled once per field. They are distinct, so however many records share a
+    placeholder, a block has at most one member for each value of its field.
     """
 
-    def block(field: str, level: str, period: Column) -> Column:
-        others = F.array(*[F.col(name).cast("string") for name in IDENTITY if name != field])
-        parts = {"field": F.lit(field), "level": F.lit(level), "others": others, "period": period}
-        return F.struct(*[part.alias(name) for name, part in parts.items()])
+    def kind(level: str, period: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), period.cast("long").alias("period"))
+
+    def members(field: str) -> DataFrame:
+        others, kinds = [name for name in IDENTITY if name != field], [kind("different", F.lit(0))]
+        if field == "date_of_birth":
+            # Two close birth dates lie in the same or in neighbouring periods.
+            period = F.floor(F.unix_date(field) / _MAX_BIRTH_ERROR_DAYS)
+            kinds += [kind("close", period + step) for step in (0, 1)]
+        size, whole = F.col("size"), Window.partitionBy(*others, "level", "period")
+        values = F.array(*[F.col(name).cast("string") for name in others]).alias("others")
+        return (
+            identities.repartition(*others)
+            .select("record", *FIELDS, F.inline(F.array(*kinds)))
+            .withColumn("size", F.count("*").over(whole))
+            .where(size > 1)
+            .withColumn("few", F.collect_list(F.when(size <= _SMALL_BLOCK, _profile())).over(whole))
+            .select(
+                _profile().alias("a"),
+                F.struct(F.lit(field).alias("field"), "level", values, "period").alias("block"),
+                size,
+                F.when(F.col("level") == "close", 1).otherwise(size - 1).alias("rivals"),
+                F.filter("few", lambda other: other["record"] > F.col("record")).alias("partners"),
+            )
+        )
 
-    # Two close birth dates lie in the same or in neighbouring periods.
-    period = F.floor(F.unix_date("date_of_birth") / _MAX_BIRTH_ERROR_DAYS)
-    close = [block("date_of_birth", "close", period + step) for step in (0, 1)]
-    changed = [block(field, "different", F.lit(0)) for field in IDENTITY]
-    members = identities.select("a", F.explode(F.array(*close, *changed)).alias("block"))
-    sizes = members.groupBy("block").agg(F.count("*").alias("size")).where("size > 1")
-    rivals = F.when(F.col("block.level") == "close", 1).otherwise(F.col("size") - 1)
-    return materialize(members.join(as_lookup(sizes), "block").withColumn("rivals", rivals))
+    return materialize(reduce(DataFrame.union, map(members, IDENTITY)))
 
 
 def _hopeful(blocks: DataFrame, chances: "_Chances", model: MatchModel) -> DataFrame:
@@ -147,19 +170,33 @@ def _hopeful(blocks: DataFrame, chances: "_Chances", model: MatchModel) -> DataF
 
 def _pairs_within(blocks: DataFrame) -> DataFrame:
     partners = blocks.select("block", F.col("a").alias("b"))
-    apart = F.abs(F.datediff("a.date_of_birth", "b.date_of_birth")) > _MAX_BIRTH_ERROR_DAYS
-    pairs = blocks.join(partners, "block").where("a.record < b.record")
-    return pairs.where((F.col("block.level") == "different") | ~apart).select("a", "b", "rivals")
+    return _at_their_level(blocks.join(partners, "block").where("a.record < b.record"))
+
+
+def _at_their_level(pairs: DataFrame) -> DataFrame:
+    fitting = pairs.where((F.col("block.level") == "different") | _are_born_close())
+    return fitting.select("a", "b", "rivals")
 
 
 def _once(pairs: DataFrame) -> DataFrame:
+    """Each pair with its fewest `rivals`. Only one close in name and birth can come twice."""
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return pairs.groupBy(*ends).agg(F.min("rivals").alias("rivals"))
+    may_repeat = _are_born_close() & (F.levenshtein(_name("a"), _name("b"), _MAX_NAME_EDITS) >= 0)
+    merged = pairs.where(may_repeat).groupBy(*ends).agg(F.min("rivals").alias("rivals"))
+    return merged.union(pairs.where(~may_repeat).select(*ends, "rivals"))
+
+
+def _are_born_close() -> Column:
+    return F.abs(F.datediff("a.date_of_birth", "b.date_of_birth")) <= _MAX_BIRTH_ERROR_DAYS
+
+
+def _name(side: str) -> Column:
+    return F.concat_ws("/", f"{side}.first_name", f"{side}.last_name")
 
 
 def _misspelled(identities: DataFrame) -> DataFrame:
-    name = F.concat_ws("/", "first_name", "last_name").alias("name")
-    named = identities.select("date_of_birth", name, "a")
+    profiles = identities.select("date_of_birth", _profile().alias("a"))
+    named = profiles.select("date_of_birth", _name("a").alias("name"), "a")
     return (
         close_texts(named, ["date_of_birth"], "name", _MAX_NAME_EDITS)
         .join(named.toDF("date_of_birth", "text_a", "a"), ["date_of_birth", "text_a"])

@@ -1,7 +1,8 @@
 """Finding all texts within a few edits of each other, without comparing a large block pairwise.
 
-In a large block every text gets signatures such that two close texts must share one. Texts are
-joined on those, and the candidates are checked in full, so the result is exact.
+A block that one task can handle is shuffled once, and most of its pairs are ruled out by one number
+per text. In a larger block every text gets signatures such that two close texts must share one, and
+texts are joined on those. All candidates are checked in full, so the result is exact.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,9 @@ from wardlake.operators.joins import pairs_sharing_a_key, with_group_totals
 # Up to this many texts in a block, comparing them costs less than making signatures would.
 SMALL_BLOCK = 32
 
+# Up to this many, comparing their sets of characters costs less than shuffling signatures would.
+TASK_BLOCK = 8_192
+
 # Deletions are the sharpest signatures, but their number grows with a power of the length.
 SHORT_TEXT = 40
 
@@ -22,18 +26,34 @@ def close_texts(rows: DataFrame, blocks: Sequence[str], text: str, max_edits: in
     """The pairs `text_a` < `text_b` of the same block whose `distance` is at most `max_edits`."""
     distinct = rows.select(*blocks, F.col(text).alias("text")).distinct()
     texts = with_group_totals(distinct, blocks, F.count("*").alias("block_size"))
-    few = texts.where(F.col("block_size").between(2, SMALL_BLOCK)).drop("block_size")
-    many = texts.where(F.col("block_size") > SMALL_BLOCK).drop("block_size")
-    neighbours = few.toDF(*blocks, "a").join(few.toDF(*blocks, "b"), list(blocks)).where("a < b")
-    compared = neighbours.unionByName(_sharing_a_signature(many, blocks, max_edits)).select(
+    few = texts.where(F.col("block_size").between(2, TASK_BLOCK))
+    many = texts.where(F.col("block_size") > TASK_BLOCK).drop("block_size")
+    signed = _sharing_a_signature(many, blocks, max_edits).withColumn("is_candidate", F.lit(True))
+    compared = signed.unionByName(_within_a_task(few, blocks, max_edits)).select(
         *blocks,
         F.least("a", "b").alias("text_a"),
         F.greatest("a", "b").alias("text_b"),
-        F.levenshtein("a", "b", max_edits).alias("distance"),
+        F.when(F.col("is_candidate"), F.levenshtein("a", "b", max_edits)).alias("distance"),
     )
     return compared.where("distance >= 0")
 
 
+def _within_a_task(texts: DataFrame, blocks: Sequence[str], max_edits: int) -> DataFrame:
+    """The pairs of texts `a` and `b` of one block. Each close pair `is_candidate` in one order.
+
+    An edit takes at most one character out of a text's set of characters, and adds at most one.
+    """
+    characters = F.expr(
+        "aggregate(split(text, ''), 0L, (bits, one) -> bits | shiftleft(1L, ascii(one) % 64))"
+    )
+    sets = F.when(F.col("block_size") > SMALL_BLOCK, characters).otherwise(0)
+    texts = texts.where(F.col("text").isNotNull()).select(*blocks, "text", sets)
+    left, right = texts.toDF(*blocks, "a", "set_a"), texts.toDF(*blocks, "b", "set_b")
+    is_candidate = F.expr(f"bit_count(set_a ^ set_b) <= {2 * max_edits} AND a < b")
+    pairs = left.join(right.hint("merge"), list(blocks))
+    return pairs.select(*blocks, "a", "b", is_candidate.alias("is_candidate"))
+
+
 def _sharing_a_signature(texts: DataFrame, blocks: Sequence[str], max_edits: int) -> DataFrame:
     """Each pair of texts `a` and `b` of one block that have a signature in common, once."""
     texts, length = texts.withColumn("id", F.xxhash64(*blocks, "text")), F.length("text")
