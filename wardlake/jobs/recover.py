@@ -53,5 +53,5 @@ def roll_back_bad_files(warehouse: Warehouse, clock: datetime) -> DataFrame:
     affected = scratch.materialize(affected)
     restored = affected.where("restored IS NOT NULL").select("restored.*")
     valid, quarantined = curation.valid_rows(restored), curation.quarantined_rows(restored)
-    curate.revise_silver(warehouse, valid, quarantined, affected)
+    curate.revise_silver(warehouse, valid, quarantined, affected, affected)
     return scratch.keep(scratch.materialize(recovery.rollback_summary(affected)))

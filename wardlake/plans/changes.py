@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import month_of
+from wardlake.operators.joins import join_lookup
 from wardlake.operators.rules import is_valid
+from wardlake.operators.sieve import Sieve
 from wardlake.operators.timeline import Timeline
 from wardlake.plans import curation, publishing
 from wardlake.schemas import PUBLISHED_COLUMNS, RECORD_COLUMNS, STAY_KEY
@@ -73,10 +75,24 @@ def refused_rows(log: DataFrame) -> DataFrame:
 
 
 def explain_merge(merged: DataFrame, log: DataFrame) -> DataFrame:
-    """The merged rows, each with the `merge_action` that put or left it there."""
+    """The merged rows, each with the `merge_action` that put or left it there.
+
+    A row is presumed inserted if its file brought any new stay, and kept otherwise. The keys alone
+    show where that is wrong, and only those rows are joined to the log.
+    """
     actions = with_action(log, INSERTED, UPDATED).select(*STAY_KEY, "merge_action")
-    action = F.coalesce("merge_action", F.lit(KEPT)).alias("merge_action")
-    return merged.join(actions, STAY_KEY, "left").select(*merged.columns, action)
+    new_files = with_action(log, INSERTED).select("source_path", F.lit(INSERTED).alias("presumed"))
+    rows = join_lookup(merged, new_files.distinct(), ["source_path"], "left")
+
+    arrived = rows.where(F.col("presumed").isNotNull()).select(*STAY_KEY, "presumed")
+    compared = arrived.join(actions, STAY_KEY, "full")
+    sieve = Sieve.of(compared.where("presumed IS DISTINCT FROM merge_action"), STAY_KEY).computed()
+
+    def explained(some: DataFrame, action: str) -> DataFrame:
+        return some.select(*merged.columns, F.coalesce(action, F.lit(KEPT)).alias("merge_action"))
+
+    looked_up = sieve.caught(merged).join(sieve.caught(actions).hint("merge"), STAY_KEY, "left")
+    return explained(sieve.passed(rows), "presumed").union(explained(looked_up, "merge_action"))
 
 
 def change_feed(log: DataFrame) -> DataFrame:

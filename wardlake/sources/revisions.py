@@ -9,9 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.sieve import Sieve
 from wardlake.sources.catalog import quote_name
 from wardlake.sources.layout import BATCH
 
+# Revisions whose files are larger than this are sifted before they are resolved.
+SIFTED_BYTES = 8 * 2**20
+
 _DELETED = "_deleted"
 
 
@@ -44,3 +48,13 @@ def present_rows(base: DataFrame, revisions: DataFrame, key: Sequence[str]) -> D
     """The present rows of `base` and its `revisions`."""
     query = present_rows_sql("{base}", "{revisions}", base.columns, key)
     return base.sparkSession.sql(query, base=base, revisions=revisions)
+
+
+def sifted_present_rows(base: DataFrame, revisions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`present_rows` for large revisions: the only version of a key needs no shuffle."""
+    if base.select(*key).dtypes != revisions.select(*key).dtypes:
+        return present_rows(base, revisions, key)
+    sieve = Sieve.of_repeated(base.select(*key).union(revisions.select(*key)), key)
+    added = sieve.passed(revisions).where(~F.col(_DELETED)).select(*map(quote_name, base.columns))
+    revised = present_rows(sieve.caught(base), sieve.caught(revisions), key)
+    return sieve.passed(base).union(added).union(revised)

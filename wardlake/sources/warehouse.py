@@ -10,7 +10,7 @@ An upsert rewrites nothing: it adds its changes as `revisions`, which `compact`
 
 import json
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardlake.operators.joins import as_lookup, join_null_safe
+from wardlake.operators.joins import KeySet
 from wardlake.operators.schema_check import require_schema
 from wardlake.session import run_together
 from wardlake.sources import catalog, files, layout, revisions
-from wardlake.sources.frames import cluster_for_writing, local_frame
+from wardlake.sources.frames import cluster_for_writing, estimated_bytes, local_frame
 from wardlake.sources.journal import Journal
 from wardlake.sources.layout import BATCH, WHOLE, Layout, LayoutError, Partitioning
 
@@ -110,18 +110,23 @@ class Warehouse:
 
     def read(self, table: Table, scope: Collection[str] | None = None) -> DataFrame:
         """The table's present rows. With `scope`, a written table gives only those partitions."""
-        if scope is None:
-            return self._present(table, self._scan(table), lambda changes: changes)
-        in_scope = partial(layout.within, layout=self._layout(table), scope=scope)
-        return self._present(table, self._scan(table, scope), in_scope)
+        base = self._scan(table, scope)
+        if (changes := self._revisions(table)) is None:
+            return base
+        is_large = estimated_bytes(changes) > revisions.SIFTED_BYTES
+        if scope is not None:
+            changes = layout.within(changes, self._layout(table), scope)
+        resolve = revisions.sifted_present_rows if is_large else revisions.present_rows
+        return resolve(base, changes, self._key(table))
 
     def lookup(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The present rows with the `key` of any of `rows`. Others are dropped as they are read."""
         self.finish_rewrite(table)
-        keys = as_lookup(rows.select(*key))
-        matching = partial(join_null_safe, right=keys, keys=key, how="left_semi")
-        stored = self._scan(table, self.scope_of(table, keys))
-        return self._present(table, matching(stored), matching)
+        wanted = KeySet.of(rows, key)
+        base = wanted.matching(self._scan(table, self.scope_of(table, wanted.keys)))
+        if (changes := self._revisions(table)) is None:
+            return base
+        return revisions.present_rows(base, wanted.matching(changes), self._key(table))
 
     def scope_of(self, table: Table, rows: DataFrame) -> list[str] | None:
         """The partitions of `table` in which `rows` belong, or None if it is not split."""
@@ -167,11 +172,18 @@ class Warehouse:
             self._clear(self.path(pending), rows.schema)
 
     def upsert(
-        self, table: Table, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        key: Sequence[str],
+        delete: DataFrame | None = None,
+        *,
+        rebalance: bool = True,
     ) -> None:
         """Remove the keys in `delete`, then store `rows` in place of any with the same key.
 
-        Nulls in the key equal each other. No stored row is read or written again.
+        Nulls in the key equal each other. No stored row is read or written again. Rows whose
+        partitions already make files of a fair size need no `rebalance`, which is a shuffle.
         """
         self.finish_rewrite(table)
         if not self.exists(table):
@@ -188,8 +200,8 @@ class Warehouse:
 
         changes = table.beside("revisions")
         number = len(self._partitions(changes, None)) + 1
-        batch = revisions.revision(rows, key, delete).hint("rebalance")
-        self.write_batch(changes, batch, number)
+        batch = revisions.revision(rows, key, delete)
+        self.write_batch(changes, batch.hint("rebalance") if rebalance else batch, number)
         self.register(table, [])
 
     def compact(self, table: Table) -> bool:
@@ -314,12 +326,9 @@ class Warehouse:
         rows = self._files(table, scope)
         return rows.selectExpr(layout.shown_columns(self._schema(table).names, rows.columns))
 
-    def _present(
-        self, table: Table, base: DataFrame, narrow: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        if not self.exists(changes := table.beside("revisions")):
-            return base
-        return revisions.present_rows(base, narrow(self._files(changes)), self._key(table))
+    def _revisions(self, table: Table) -> DataFrame | None:
+        changes = table.beside("revisions")
+        return self._files(changes) if self.exists(changes) else None
 
     def _supersede(self, table: Table, rows: DataFrame, scope: Collection[str] | None) -> int:
         """Put `rows` in place of the partitions in `scope` and of all revisions."""

@@ -70,7 +70,7 @@ def curate_rows(
     def revise(winners: DataFrame, displaced: DataFrame) -> None:
         judged = curation.validate(winners, clock)
         valid, quarantined = curation.valid_rows(judged), curation.quarantined_rows(judged)
-        curate.revise_silver(warehouse, valid, quarantined, displaced)
+        curate.revise_silver(warehouse, valid, quarantined, displaced, displaced)
 
     def upsert(batch: DataFrame, _: int) -> None:
         absorb(warehouse, tables.CURRENT, batch, revise)
