@@ -15,6 +15,7 @@ from wardlake import tables
 from wardlake.jobs import curate, load
 from wardlake.operators.joins import join_null_safe
 from wardlake.operators.schema_check import require_schema
+from wardlake.operators.sieve import Sieve
 from wardlake.plans import curation, publishing
 from wardlake.schemas import RAW_SCHEMA, STAY_KEY, VALID_SCHEMA
 from wardlake.sources.landing import STREAM_MEMORY, LandingArea, load_feeds
@@ -127,8 +128,11 @@ def absorb(
     displaced = changed.limit(0)
     if warehouse.exists(winners):
         stored = materialize(warehouse.lookup(winners, changed, STAY_KEY))
-        won = curation.deduplicate(changed.unionByName(stored))
-        changed = materialize(join_null_safe(won, stored, won.columns, "left_anti"))
-        displaced = join_null_safe(stored, changed, STAY_KEY, "left_semi")
+        # A stay that is not stored has won already, and is not shuffled again.
+        known = Sieve.of(stored, STAY_KEY)
+        won = curation.deduplicate(known.caught(changed).unionByName(stored))
+        won = materialize(join_null_safe(won, stored.hint("merge"), won.columns, "left_anti"))
+        changed = materialize(known.passed(changed).unionByName(won))
+        displaced = join_null_safe(stored, won, STAY_KEY, "left_semi")
     derive(changed, displaced.select(*STAY_KEY))
-    warehouse.upsert(winners, changed, STAY_KEY)
+    warehouse.upsert(winners, changed, STAY_KEY, rebalance=False)
