@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.schemas import FILE_FIELDS, FILE_SCHEMA
-from wardlake.session import overridden
+from wardlake.session import overridden, sibling
 from wardlake.sources import files, scratch
 from wardlake.sources.frames import collect_bounded, local_frame
 
@@ -95,7 +95,9 @@ class LandingArea:
 
     def read_stream(self, feeds: Sequence[Feed], files_per_batch: int | None = None) -> DataFrame:
         """The rows of `read` as a stream of the files within `STREAM_MEMORY`."""
-        reader = self.spark.readStream.schema(FILE_SCHEMA)
+        # A stream lists its files in its reader's session, long after `packed_reads` has ended.
+        session = sibling(self.spark, self._packed_settings())
+        reader = session.readStream.schema(FILE_SCHEMA)
         reader = reader.options(maxFileAge=f"{STREAM_MEMORY.days}d", **_LISTING_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -114,13 +116,9 @@ class LandingArea:
 
         Most deliveries have a few kilobytes. Spark reckons every file at 4 MB more than its size
         and lists each in a task of its own, which would give a flood of tiny tasks and outputs.
+        Nor is it worth telling the driver where the blocks of such files lie.
         """
-        listing_tasks = 2 * self.spark.sparkContext.defaultParallelism
-        settings = {
-            "spark.sql.files.openCostInBytes": "32k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
-        }
-        return overridden(self.spark, settings)
+        return overridden(self.spark, self._packed_settings())
 
     def locate(self, folder: str) -> str:
         """Where a feed's folder is."""
@@ -131,6 +129,14 @@ class LandingArea:
         """The name under which a stored file was delivered."""
         return stored_name
 
+    def _packed_settings(self) -> dict[str, str]:
+        listing_tasks = 2 * self.spark.sparkContext.defaultParallelism
+        return {
+            "spark.sql.files.openCostInBytes": "32k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+            "spark.sql.sources.ignoreDataLocality": "true",
+        }
+
     def _locations(self, feeds: Sequence[Feed]) -> list[str]:
         return sorted({self.locate(feed.folder) for feed in feeds if feed.folder is not None})
 
@@ -175,10 +181,12 @@ class LandingArea:
         uri, encoded_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
         folder_uri = F.substring(uri, 1, F.length(uri) - F.length(encoded_name) - 1)
         name = self.delivered_name(percent_decode(encoded_name))
+        own = scan.where(folder_uri.isin(list(uris.values())))
+        located = own.withColumns({"uri": uri, "folder_uri": folder_uri, "file_name": name})
+        # A join belongs to the session of its left side, whichever the scan was made in.
         return (
-            scan.where(folder_uri.isin(list(uris.values())))
-            .withColumns({"uri": uri, "folder_uri": folder_uri, "file_name": name})
-            .join(F.broadcast(owners), "folder_uri")
+            F.broadcast(owners)
+            .join(located, "folder_uri")
             .withColumn("source_path", F.concat_ws("/", "folder", "file_name"))
             .select("tenant_id", "tenant_name", *payload, "source_path")
         )

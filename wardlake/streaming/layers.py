@@ -37,8 +37,8 @@ def ingest_files(
     """Append each landing file to the raw table once, as `jobs.load` does and with its ledger.
 
     The stream itself remembers only recent files. Those that land with an old modification time
-    are looked up in the ledger at the start and after each batch. The tenant configuration is read
-    at the start.
+    are looked up in the ledger at the start and, if the stream keeps running, after each batch. The
+    tenant configuration is read at the start.
     """
     feeds = load_feeds(warehouse.read(tables.TENANT_CONFIG))
 
@@ -50,7 +50,8 @@ def ingest_files(
         name = f"stream-{batch}"
         new = load.not_loaded(warehouse, landed, name)
         load.append_load(warehouse, new, name, clock, merge_loads)
-        load_backdated_files()
+        if every:
+            load_backdated_files()
 
     load_backdated_files()
     with landing.packed_reads():
