@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions.times import instant
+from wardlake.session import SMALL_SPLITS, overridden
 from wardlake.sources import files, scratch
 from wardlake.streaming.runner import finish
 
@@ -21,10 +22,12 @@ def replay(
     spark = rows.sparkSession
     inbox = f"{scratch.new_folder(spark, 'inbox')}/rows"
     _write_deliveries(rows, inbox, deliveries)
-    for count in range(1, deliveries + 1):
-        arrived = ",".join(map(str, range(count)))
-        reader = spark.readStream.schema(rows.schema)
-        finish(start(reader.parquet(f"{files.escape_glob(inbox)}/delivery={{{arrived}}}")))
+    # Batches are split by the settings that the reader's session has at that time.
+    with overridden(spark, SMALL_SPLITS):
+        for count in range(1, deliveries + 1):
+            arrived = ",".join(map(str, range(count)))
+            reader = spark.readStream.schema(rows.schema)
+            finish(start(reader.parquet(f"{files.escape_glob(inbox)}/delivery={{{arrived}}}")))
 
 
 def _write_deliveries(rows: DataFrame, inbox: str, deliveries: int) -> None:
@@ -35,5 +38,7 @@ def _write_deliveries(rows: DataFrame, inbox: str, deliveries: int) -> None:
         rows.write.parquet(f"{inbox}/delivery=0")
     else:
         passed = [(F.col("ingest_ts") > instant(end)).cast("int") for end in ends[:-1]]
-        numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
-        numbered.write.parquet(inbox, partitionBy="delivery")
+        delivery = sum(passed, F.lit(0))
+        # A partitioned write would sort all rows, and spill them.
+        for number in range(deliveries):
+            rows.where(delivery == number).write.parquet(f"{inbox}/delivery={number}")
