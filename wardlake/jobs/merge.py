@@ -14,6 +14,7 @@ from wardlake import tables
 from wardlake.jobs import curate
 from wardlake.jobs.publish import write_gold, write_monthly_totals
 from wardlake.operators.joins import join_lookup
+from wardlake.operators.sieve import Sieve
 from wardlake.plans import changes, curation, publishing
 from wardlake.plans.publishing import METRIC_KEY, MONTHLY_KEY
 from wardlake.schemas import STAY_KEY, VALID_SCHEMA
@@ -92,8 +93,9 @@ def update_metrics(warehouse: Warehouse, merge_log: DataFrame) -> None:
     months = scratch.materialize(changes.affected_months(merge_log))
     scope = warehouse.scope_of(tables.VALID, changes.effective(merge_log))
     members = publishing.monthly_members(warehouse.read(tables.VALID, scope))
-    affected = join_lookup(members, months, MONTHLY_KEY, "left_semi")
-    recounted = publishing.totals(affected, MONTHLY_KEY)
+    # Stays are added up before the exact join, so none is shuffled however many groups changed.
+    counted = publishing.totals(Sieve.of(months, MONTHLY_KEY).caught(members), MONTHLY_KEY)
+    recounted = join_lookup(counted, months, MONTHLY_KEY, "left_semi")
     warehouse.upsert(tables.MONTHLY_TOTALS, recounted, MONTHLY_KEY, delete=months)
 
     groups = months.select(*METRIC_KEY).distinct()
