@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import month_of
-from wardlake.operators.joins import join_lookup
+from wardlake.operators.joins import join_lookup, join_null_safe
 from wardlake.operators.rules import is_valid
 from wardlake.operators.sieve import Sieve
 from wardlake.operators.timeline import Timeline
@@ -74,25 +74,29 @@ def refused_rows(log: DataFrame) -> DataFrame:
     return with_action(log, REJECTED, DELETED).drop("merge_action", "previous")
 
 
-def explain_merge(merged: DataFrame, log: DataFrame) -> DataFrame:
+def explain_merge(merged: DataFrame, log: DataFrame, stored: DataFrame) -> DataFrame:
     """The merged rows, each with the `merge_action` that put or left it there.
 
-    A row is presumed inserted if its file brought any new stay, and kept otherwise. The keys alone
-    show where that is wrong, and only those rows are joined to the log.
+    A row is presumed inserted if its file brought any new stay, and kept otherwise. That is wrong
+    only for updated stays and for rows of such a file that were `stored` before the merge. These
+    exceptions are found without resolving the merged table, and only they are joined.
     """
-    actions = with_action(log, INSERTED, UPDATED).select(*STAY_KEY, "merge_action")
     new_files = with_action(log, INSERTED).select("source_path", F.lit(INSERTED).alias("presumed"))
-    rows = join_lookup(merged, new_files.distinct(), ["source_path"], "left")
+    new_files = materialize(new_files.distinct())
+    rows = join_lookup(merged, new_files, ["source_path"], "left")
 
-    arrived = rows.where(F.col("presumed").isNotNull()).select(*STAY_KEY, "presumed")
-    compared = arrived.join(actions, STAY_KEY, "full")
-    sieve = Sieve.of(compared.where("presumed IS DISTINCT FROM merge_action"), STAY_KEY).computed()
+    earlier = join_lookup(stored, new_files, ["source_path"], "left_semi").select(*STAY_KEY)
+    updated = with_action(log, UPDATED).select(*STAY_KEY, "merge_action")
+    exceptions = updated.join(earlier.distinct(), STAY_KEY, "full").fillna(KEPT, "merge_action")
+    exceptions = materialize(exceptions)
+    sieve = Sieve.of(exceptions, STAY_KEY).computed()
 
-    def explained(some: DataFrame, action: str) -> DataFrame:
-        return some.select(*merged.columns, F.coalesce(action, F.lit(KEPT)).alias("merge_action"))
+    def explained(some: DataFrame, *actions: str) -> DataFrame:
+        return some.select(*merged.columns, F.coalesce(*actions, F.lit(KEPT)).alias("merge_action"))
 
-    looked_up = sieve.caught(merged).join(sieve.caught(actions).hint("merge"), STAY_KEY, "left")
-    return explained(sieve.passed(rows), "presumed").union(explained(looked_up, "merge_action"))
+    looked_up = join_null_safe(sieve.caught(rows), exceptions.hint("merge"), STAY_KEY, "left")
+    as_presumed = explained(sieve.passed(rows), "presumed")
+    return as_presumed.union(explained(looked_up, "merge_action", "presumed"))
 
 
 def change_feed(log: DataFrame) -> DataFrame:

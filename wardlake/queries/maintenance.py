@@ -85,7 +85,7 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.replace(tables.VALID, snapshot.valid)
         merge.merge(warehouse, snapshot.raw, CLOCK, _LOAD, publish=False)
         merge_log = warehouse.read_batch(tables.MERGE_LOG, _LOAD)
-        return changes.explain_merge(warehouse.read(tables.VALID), merge_log)
+        return changes.explain_merge(warehouse.read(tables.VALID), merge_log, snapshot.valid)
 
 
 def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -214,18 +214,24 @@ class Warehouse:
         return True
 
     def write_batch(
-        self, table: Table, rows: DataFrame, batch: int | str, month_of: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        batch: int | str,
+        month_of: str | None = None,
+        sort_by: Sequence[str] = (),
     ) -> int:
         """Add `rows` to the table as `batch`. Writing a batch again replaces it.
 
-        With a time column as `month_of`, the table is split by its month first.
+        With a time column as `month_of`, the table is split by its month first. Each file is in the
+        order of `sort_by`, so that a filter on those columns skips the pages without a match.
         """
         columns, place = {BATCH: F.lit(str(batch))}, layout.batch_partition(batch)
         if month_of:
             by_month = Partitioning.MONTH
             columns = {by_month.value: by_month.expression(month_of), **columns}
             place = f"{by_month.value}=*/{place}"
-        row_count, written = self._overwrite(table, rows, columns, [place])
+        row_count, written = self._overwrite(table, rows, columns, [place], sort_by)
         self.register(table, written)
         return row_count
 
@@ -339,7 +345,12 @@ class Warehouse:
         return row_count
 
     def _overwrite(
-        self, table: Table, rows: DataFrame, columns: Layout, scope: Collection[str] | None
+        self,
+        table: Table,
+        rows: DataFrame,
+        columns: Layout,
+        scope: Collection[str] | None,
+        sort_by: Sequence[str] = (),
     ) -> tuple[int, set[str]]:
         """Write `rows` over `scope`, and return their count and the partitions that got any."""
         stored_layout = self._stored_layout(table)
@@ -353,6 +364,9 @@ class Warehouse:
             placed = cluster_for_writing(placed, list(columns))
         paths = F.collect_set(layout.partition_path({name: F.col(name) for name in columns}))
         counted = placed.observe(seen, F.count("*").alias("rows"), paths.alias("paths"))
+        if sort_by:
+            # This takes the place of the writer's own sort by partition.
+            counted = counted.sortWithinPartitions(*columns, *sort_by)
         # Only a change of layout cannot be swapped in partition by partition.
         mode = "static" if is_relaid else "dynamic"
         writer = counted.write.partitionBy(*columns).option("partitionOverwriteMode", mode)
