Replay only the stays that can change a silver table

Symptom: quarantine_replay shuffled 765 MB for 0.04 GB of raw input.
Evidence: The replay deduplicated every repaired row (193 MB) and shuffled all valid winners again to compare them with the stored table (183 MB), to recover 25,664 stays.
Fix: Compare keys first and drop the stored stays whose copies all pass, so only the rest are shuffled as whole rows; the only broadcast added is the bitmap of bounded size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1188 -> 669 s, shuffle 7.90 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.28 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3898 -> 3175 s, shuffle 49.00 -> 29.87 GB, spill 20.59 -> 10.98 GB, read 6.08 -> 7.81 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 742 -> 710 s, shuffle 7.86 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.27 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from wardlake import tables
 from wardlake.jobs import curate
 from wardlake.operators.joins import join_null_safe
+from wardlake.operators.schema_check import require_schema
 from wardlake.plans import curation, recovery
-from wardlake.schemas import RECORD_COLUMNS, STAY_KEY
+from wardlake.schemas import RAW_SCHEMA, RECORD_COLUMNS, STAY_KEY
 from wardlake.session import run_together
 from wardlake.sources import scratch
 from wardlake.sources.warehouse import Warehouse
@@ -23,10 +24,14 @@ def replay_quarantine(warehouse: Warehouse, clock: datetime) -> DataFrame:
     """Curate the repaired raw rows, and return the stays that this adds to the valid table.
 
     Stays that are valid already stay as they are, so a second replay recovers nothing. The
-    quarantine table is left with the rows that fail even when repaired. Only changes are written.
+    quarantine table is left with the rows that fail even when repaired. Only changes are written,
+    and stays that can bring none are dropped before whole rows are shuffled.
     """
-    judged = curate.judge_once(recovery.repair(warehouse.read(tables.RAW)), clock)
-    unseen = curation.valid_rows(judged).join(warehouse.read(tables.VALID), STAY_KEY, "left_anti")
+    repaired = require_schema(recovery.repair(warehouse.read(tables.RAW)), RAW_SCHEMA)
+    valid = warehouse.read(tables.VALID)
+    unsettled = scratch.materialize(recovery.unsettled_stays(repaired, valid, clock))
+    judged = curate.judge_once(recovery.copies_of(repaired, unsettled), clock)
+    unseen = curation.valid_rows(judged).join(unsettled.where("NOT stored"), STAY_KEY, "left_semi")
     recovered = scratch.materialize(unseen.select(*RECORD_COLUMNS))
     failing, quarantined = curation.quarantined_rows(judged), warehouse.read(tables.QUARANTINE)
     changed = join_null_safe(failing, quarantined, failing.columns, "left_anti")

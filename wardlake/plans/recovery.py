@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.text import trim_upper
 from wardlake.operators.joins import join_lookup, join_null_safe
 from wardlake.operators.rules import is_valid
+from wardlake.operators.sieve import Sieve
 from wardlake.plans import curation
 from wardlake.schemas import STAY_KEY
 from wardlake.sources.scratch import materialize
@@ -35,6 +36,33 @@ def repair(raw: DataFrame) -> DataFrame:
     )
 
 
+def unsettled_stays(raw: DataFrame, valid: DataFrame, clock: datetime) -> DataFrame:
+    """The keys for which curating `raw` can add to `valid` or quarantine a row.
+
+    Each says whether it is `stored` in `valid`. A stored stay whose copies all pass is settled
+    whichever of them wins, and only keys are shuffled to find that out.
+    """
+    copies = curation.validate(curation.cleanse(raw), clock)
+    sent = copies.select(*STAY_KEY, is_valid().alias("passes"), F.lit(False).alias("stored"))
+    stored = valid.select(*STAY_KEY, F.lit(True).alias("passes"), F.lit(True).alias("stored"))
+    # A stored time may carry a zone, and would then hash unlike the same time in a raw row.
+    stored = stored.withColumn("admit_datetime", F.col("admit_datetime").cast("timestamp_ntz"))
+    return (
+        sent.union(stored)
+        .groupBy(*STAY_KEY)
+        .agg(F.bool_and("passes").alias("passes"), F.bool_or("stored").alias("stored"))
+        .where("NOT (passes AND stored)")
+        .drop("passes")
+    )
+
+
+def copies_of(raw: DataFrame, stays: DataFrame) -> DataFrame:
+    """Every raw row of the `stays` and of a few others. No stay loses only some of its copies."""
+    key = {f"_{name}": curation.cleansed_columns()[name] for name in STAY_KEY}
+    sieve = Sieve.of(stays.select(*STAY_KEY).toDF(*key), list(key))
+    return sieve.caught(raw.withColumns(key)).drop(*key)
+
+
 def bad_files(raw: DataFrame, clock: datetime) -> DataFrame:
     """The files in which most rows are invalid, with `row_count` and `invalid_count`."""
     return (
