@@ -1,4 +1,6 @@
-"""What recounting the metrics after a merge sends through a join."""
+"""What recounting the metrics after a merge reads, and sends through a join."""
+
+from datetime import datetime
 
 from tests.builders import raw_frame, raw_row, stay, valid_frame
 from tests.compare import assert_same_rows
@@ -7,6 +9,8 @@ from wardlake.jobs import merge, publish
 from wardlake.operators.joins import join_lookup
 from wardlake.plans import publishing
 from wardlake.queries.snapshot import CLOCK
+from wardlake.sources.layout import Partitioning
+from wardlake.sources.warehouse import Warehouse
 
 
 def test_totals_and_not_stays_are_joined_to_the_changed_groups(spark, warehouse, monkeypatch):
@@ -26,3 +30,31 @@ def test_totals_and_not_stays_are_joined_to_the_changed_groups(spark, warehouse,
     assert joined == [len(publishing.BREAKDOWNS)]
     expected = publishing.metrics(warehouse.read(tables.VALID))
     assert_same_rows(warehouse.read(tables.METRICS), expected)
+
+
+def test_only_partitions_with_changed_groups_are_recounted(spark, tmp_path, namespace, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path), namespace, Partitioning)
+    older = stay(mrn="older", admit_datetime=datetime(2024, 1, 1))
+    warehouse.replace(tables.VALID, valid_frame(spark, stay(), stay(), stay(mrn=None), older))
+    publish.write_metrics(warehouse)
+    publish.write_monthly_totals(warehouse)
+    # The faults are made up for the test.
+    load = raw_frame(
+        spark,
+        raw_row(gender="X", ingest_ts=datetime(2024, 5, 1)),
+        raw_row(tenant_id="S", tenant_name=None, department="", length_of_stay_days=None),
+        raw_row(mrn="rejected", gender="X", admit_datetime="2024-01-05 10:00"),
+        raw_row(mrn="undated", admit_datetime=None),
+    )
+    merge.merge(warehouse, load, CLOCK, "one", publish=False)
+    scopes, read = {}, warehouse.read
+
+    def noting(table, scope=None):
+        scopes[table] = scope
+        return read(table, scope)
+
+    monkeypatch.setattr(warehouse, "read", noting)
+    merge.update_metrics(warehouse, warehouse.read_batch(tables.MERGE_LOG, "one"))
+    assert_same_rows(read(tables.METRICS), publishing.metrics(read(tables.VALID)))
+    changed = [f"tenant_part={tenant}/month_part=2024-03-01" for tenant in ("north", "~53")]
+    assert sorted(scopes[tables.VALID]) == changed

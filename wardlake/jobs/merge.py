@@ -93,8 +93,10 @@ def update_metrics(warehouse: Warehouse, merge_log: DataFrame) -> None:
     and are combined with the stored totals of the rest. Unlike adding differences, this can be
     repeated safely and lets a minimum or maximum go.
     """
-    months = scratch.materialize(changes.affected_months(merge_log))
-    scope = warehouse.scope_of(tables.VALID, changes.effective(merge_log))
+    months = scratch.materialize(changes.affected_months(changes.effective(merge_log)))
+    # A tenant and a month name a partition, so the log need not be read again for them.
+    places = months.withColumnRenamed("admit_month", "admit_datetime")
+    scope = warehouse.scope_of(tables.VALID, places)
     members = publishing.monthly_members(warehouse.read(tables.VALID, scope))
     # Stays are added up before the exact join, so none is shuffled however many groups changed.
     counted = publishing.totals(Sieve.of(months, MONTHLY_KEY).caught(members), MONTHLY_KEY)
